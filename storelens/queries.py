@@ -1,0 +1,26 @@
+"""Finds the library's queries: the ``query_<name>`` functions of a session and a data folder."""
+
+from __future__ import annotations
+
+import importlib
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from storelens import incremental, jobs, models, plans, streaming
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_PREFIX = "query_"
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query by its name."""
+    queries = {}
+    for package in (jobs, plans, incremental, streaming, models):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            members = vars(importlib.import_module(module.name))
+            for name in filter(lambda name: name.startswith(_PREFIX), members):
+                queries[name.removeprefix(_PREFIX)] = members[name]
+    return queries
