@@ -12,16 +12,31 @@ from pyspark.sql import functions as F
 
 from storelens.functions.columns import ColumnOrName, as_column
 
-# A quoted, a bare or an empty field. Possessive repeats keep matching linear on any line.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
-_WELL_FORMED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# Possessive repeats keep matching linear, and off the stack, on any line.
+_QUOTED = r'"(?:[^"]++|"")*+"(?=,)'
+_BARE = r'[^",][^,]*+'
+
+# What is kept of a quoted field that does not close properly. No real field is a lone quote.
+_BROKEN = '"'
+
+_NEXT_FIELD = rf"(?s)\G({_QUOTED}|{_BARE}|{_BROKEN}|)(?:,|.++)"
 
 
 def split_fields(line: ColumnOrName) -> Column:
-    """A line's fields with their quotes still on, or null if the line is badly quoted."""
+    """A line's fields with their quotes still on. They mean nothing if :func:`is_badly_quoted`."""
     line = as_column(line)
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_FORMED), fields)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(line.contains('"'), fields).otherwise(F.split(line, ","))
+
+
+def is_badly_quoted(fields: ColumnOrName) -> Column:
+    """Whether a split line has a quoted field that does not close before a comma or its end."""
+    return F.array_contains(fields, _BROKEN)
+
+
+def may_have_fields(line: ColumnOrName, count: int) -> Column:
+    """Whether a line has commas enough for this many fields. Far cheaper than splitting it."""
+    return F.substring_index(line, ",", count - 1) != as_column(line)
 
 
 def unquoted(field: ColumnOrName) -> Column:

@@ -13,6 +13,9 @@ PADDING = "".join(map(chr, range(0x21)))
 # What the exports write in place of a missing review text, label or score.
 MISSING = "nan"
 
+# A word is a run of Unicode letters. Digits and apostrophes separate words.
+WORD = r"\p{L}+"
+
 
 def trimmed(text: ColumnOrName) -> Column:
     """The text without padding at either end. Null stays null."""
@@ -45,11 +48,11 @@ def review_text(text: ColumnOrName = "translated_review") -> Column:
     return F.when(~written.isin("", MISSING), written)
 
 
-def words(text: ColumnOrName) -> Column:
-    """The lower-cased runs of Unicode letters in a text, in order. Null has none."""
-    # Runs are cut before lowering, because lowering can turn a letter into a letter and a mark.
-    spaced = F.regexp_replace(or_empty(text), r"\P{L}+", " ")
-    return F.array_remove(F.split(F.lower(spaced), " "), "")
+def words(text: ColumnOrName, pattern: str = WORD) -> Column:
+    """The lower-cased words of a text, in order. Null has none."""
+    # The dotted capital I alone would lower to a letter and a mark, and so cut its word in two.
+    lowered = F.lower(F.replace(or_empty(text), F.lit("İ"), F.lit("i")))
+    return F.regexp_extract_all(lowered, F.lit(pattern), 0)
 
 
 def review_terms(text: ColumnOrName = "translated_review") -> Column:

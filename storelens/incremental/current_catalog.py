@@ -24,6 +24,10 @@ class Catalog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, LISTING_UPDATES, ["app"])
 
+    def is_started(self) -> bool:
+        """Whether the first crawl is stored."""
+        return self._table.last_batch() >= 0
+
     def start(self, listings: DataFrame) -> None:
         """Store a full crawl, repeats included, unless the catalog has been started before."""
         no_update = {"update_id": F.lit(None), "crawled_at": F.lit(None), "delisted": F.lit(False)}
@@ -31,6 +35,8 @@ class Catalog:
 
     def merge(self, updates: DataFrame) -> None:
         """Put each app's latest update in place of its rows, if it is newer than they are."""
+        if not self.is_started():
+            raise RuntimeError("start the catalog from a full crawl before merging updates")
         recency = F.struct("crawled_at", "update_id")
         newest = F.max_by(F.struct(*updates.drop("app").columns), recency).alias("newest")
         offers = updates.groupBy(clean_key("app").alias("app")).agg(newest).select("app", "newest.*")
@@ -58,7 +64,8 @@ def run_catalog_upsert(
 ) -> DataFrame:
     """Start the catalog in ``output`` if need be, merge the updates, and return the catalog."""
     catalog = Catalog(spark, output)
-    catalog.start(read_listings(spark, listings))
+    if not catalog.is_started():
+        catalog.start(read_listings(spark, listings))
     for batch in arrival_batches(read_listing_updates(spark, updates), "update_id", batches):
         catalog.merge(batch)
     return catalog.read()

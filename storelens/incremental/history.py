@@ -10,17 +10,17 @@ from storelens.functions.numbers import TWO_PLACES, parse_price
 from storelens.functions.text import clean_key, or_empty
 from storelens.incremental.batches import DEFAULT_BATCHES, arrival_batches
 from storelens.operators.skew import lookup
-from storelens.operators.timeline import with_nearest
+from storelens.operators.timeline import periods
 from storelens.sinks.stored_tables import AppendTable, KeyedTable
 from storelens.sources.lines import Paths
 from storelens.sources.tables import read_listing_updates, table_path
-from storelens.workspace import materialize, scratch_path
+from storelens.workspace import scratch_path
 
 TRACKED = ("category", "type", "price", "content_rating")
 
-_TRACKED_SCHEMA = f"category string, type string, price {TWO_PLACES}, content_rating string"
-_VISITS = f"app string, crawled_at timestamp, update_id bigint, delisted boolean, {_TRACKED_SCHEMA}"
-_VERSIONS = f"app string, valid_from timestamp, valid_to timestamp, {_TRACKED_SCHEMA}"
+_STATE = f"delisted boolean, category string, type string, price {TWO_PLACES}, content_rating string"
+_VISITS = f"app string, crawled_at timestamp, update_id bigint, {_STATE}"
+_VERSIONS = f"app string, valid_from timestamp, valid_to timestamp, {_STATE}"
 
 
 def clean_visits(updates: DataFrame) -> DataFrame:
@@ -32,20 +32,14 @@ def clean_visits(updates: DataFrame) -> DataFrame:
 
 
 def listing_versions(visits: DataFrame) -> DataFrame:
-    """One row per period in which an app was listed with the same tracked fields.
+    """One row per period in which an app kept the same tracked fields, or stayed delisted.
 
-    A period ends at the next change or removal; ``valid_to`` is null while it lasts. Of several
-    visits at one time, the one with the greatest ``update_id`` counts.
+    ``valid_to`` is null while a period lasts. Of several visits at one time, the one with the
+    greatest ``update_id`` counts.
     """
     seen = F.max_by(F.struct("delisted", *TRACKED), "update_id").alias("state")
-    states = visits.groupBy("app", F.col("crawled_at").alias("valid_from")).agg(seen)
-    compared = with_nearest(states, "app", "valid_from", F.col("state"), "previous")
-    changes = compared.where(~F.col("state").eqNullSafe(F.col("previous"))).drop("previous")
-    periods = with_nearest(
-        materialize(changes), "app", "valid_from", F.col("valid_from"), "valid_to", later=True
-    )
-    listed = periods.where(~F.col("state.delisted"))
-    return listed.select("app", "valid_from", "valid_to", *[f"state.{name}" for name in TRACKED])
+    states = visits.groupBy("app", "crawled_at").agg(seen)
+    return periods(states, "app", "crawled_at", "state").select("*", "state.*").drop("state")
 
 
 class ListingHistory:
@@ -65,11 +59,11 @@ class ListingHistory:
         self._visits.append(batch_id, clean_visits(updates))
         touched = self._visits.read(after=self._versions.last_batch()).select("app").distinct()
         versions = listing_versions(lookup(self._visits.read(), touched, ["app"], "left_semi"))
-        self._versions.replace(batch_id, versions, scope=touched)
+        self._versions.replace(batch_id, versions)
 
     def read(self) -> DataFrame:
-        """The periods of all apps."""
-        return self._versions.read()
+        """The periods in which apps were listed."""
+        return self._versions.read().where(~F.col("delisted")).drop("delisted")
 
 
 def run_listing_history(

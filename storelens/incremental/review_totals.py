@@ -40,6 +40,8 @@ class ReviewTotals:
         They go to the ledger first, and the totals then catch up with it. A stop between the two
         is made good by the next merge.
         """
+        if not self.is_started():
+            raise RuntimeError("start the totals from a crawl's reviews before merging the feed")
         batch_id = max(self._counted.next_batch(), self._totals.next_batch())
         # Copies have the same time of first receipt, so older parts of the ledger can be skipped.
         known = self._counted.read().where(during(feed, "received_at"))

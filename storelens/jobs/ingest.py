@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.csv_fields import is_badly_quoted
 from storelens.functions.numbers import parse_polarity, parse_price
 from storelens.functions.text import MISSING, null_if_empty, trimmed
 from storelens.operators.pricing import PAID
@@ -114,7 +115,7 @@ def rejection_reason() -> Column:
     polarity = field(REVIEW, "sentiment_polarity")
     bad_polarity = (trimmed(polarity) != MISSING) & parse_polarity(polarity).isNull()
     return (
-        F.when(F.col("fields").isNull(), "bad_quoting")
+        F.when(is_badly_quoted("fields"), "bad_quoting")
         .when(is_kind(MALFORMED), "field_count")
         .when(is_kind(LISTING) & bad_price, "bad_price")
         .when(is_kind(REVIEW) & bad_polarity, "bad_polarity")

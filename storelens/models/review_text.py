@@ -1,25 +1,22 @@
 """Learning a review's sentiment label and its polarity from its text alone.
 
-Both are linear models over hashed words and word pairs; the pairs catch turns such as "not good".
-Each different text is one example, weighted by its rows, so a text posted a billion times is
-examined once. The models have a fixed size whatever the vocabulary.
+Both are linear models over hashed words, so their size is fixed whatever the vocabulary. Each
+different text is one example, weighted by its rows: a text posted a billion times is read once.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import evaluated_once
 from storelens.functions.numbers import parse_polarity
-from storelens.functions.text import review_text, words
+from storelens.functions.text import WORD, review_text, words
 from storelens.models import evaluation
 from storelens.models.evaluation import PRIOR_WEIGHT, is_held_out, model_path
-from storelens.session import parallelism
 from storelens.sinks.output import check_output
 from storelens.sources.lines import Paths
 from storelens.sources.tables import read_reviews, table_path
@@ -27,23 +24,23 @@ from storelens.workspace import materialize, scratch_path
 
 LABELS = ["Positive", "Negative", "Neutral"]
 
-_FEATURES = 2**16
-_TRAINING = {"weightCol": "weight", "regParam": 0.01, "maxIter": 20}
+# A negation stays attached to the word after it, so that "not good" is a feature of its own.
+_TOKEN = rf"(?:(?:not|no|never|{WORD}n't) )?{WORD}"
 
+_FEATURES = 2**15
+_TRAINING = {"weightCol": "weight", "regParam": 0.005, "maxIter": 10}
 
-def _with_tokens(texts: DataFrame, column: str) -> DataFrame:
-    said = F.col("_words")
-    pairs = F.zip_with(said, F.slice(said, 2, F.size(said)), lambda a, b: F.concat_ws(" ", a, b))
-    worded = texts.withColumn("_words", evaluated_once(words(column)))
-    return worded.withColumn("_tokens", F.concat(said, pairs))
 
-
-def _hashing(output: str) -> HashingTF:
-    return HashingTF(inputCol="_tokens", outputCol=output, numFeatures=_FEATURES, binary=True)
+def _with_features(rows: DataFrame, text: str) -> DataFrame:
+    """Add the ``features`` of a text column. They have length 1, so long texts do not score higher."""
+    hashing = HashingTF(inputCol="_tokens", outputCol="_seen", numFeatures=_FEATURES, binary=True)
+    hashed = hashing.transform(rows.withColumn("_tokens", words(text, _TOKEN)))
+    scaled = Normalizer(inputCol="_seen", outputCol="features").transform(hashed)
+    return scaled.drop("_tokens", "_seen")
 
 
 def _distinct_texts(reviews: DataFrame, *summaries: Column) -> DataFrame:
-    """One row per ``review_text``, with ``held_out`` and aggregates of its reviews."""
+    """One row per ``review_text``, with ``held_out``, its features and aggregates of its reviews."""
     texts = (
         reviews.withColumn("review_text", evaluated_once(review_text()))
         .where(F.col("review_text").isNotNull())
@@ -51,37 +48,37 @@ def _distinct_texts(reviews: DataFrame, *summaries: Column) -> DataFrame:
         .agg(*summaries)
         .withColumn("held_out", is_held_out("review_text"))
     )
-    return materialize(texts)
+    return materialize(_with_features(texts, "review_text"))
 
 
-def _train(stages: list, examples: DataFrame, prior_labels: int, output: str) -> PipelineModel:
-    """Fit on ``review_text``, ``label`` and ``weight`` of the examples not held out, and save."""
-    spark = examples.sparkSession
-    prior = spark.range(prior_labels, numPartitions=1).select(
-        F.lit("").alias("review_text"), F.col("id").alias("label"), F.lit(PRIOR_WEIGHT).alias("weight")
+def _training_set(examples: DataFrame, prior_labels: int) -> DataFrame:
+    """The examples that are not held out, and an empty text with each of the first few labels."""
+    prior = examples.sparkSession.range(prior_labels, numPartitions=1).select(
+        F.lit("").alias("text"), F.col("id").alias("label"), F.lit(PRIOR_WEIGHT).alias("weight")
     )
-    training = examples.where(~F.col("held_out") & (F.col("weight") > 0)).select(prior.columns)
-    spread = training.unionByName(prior).repartition(parallelism(spark), "review_text")
-    model = Pipeline(stages=stages).fit(_with_tokens(spread, "review_text"))
-    model.save(model_path(output))
-    return model
+    columns = ["features", "label", "weight"]
+    training = examples.where(~F.col("held_out") & (F.col("weight") > 0)).select(columns)
+    return training.union(_with_features(prior, "text").select(columns))
+
 
+def _label() -> Column:
+    return F.get(F.lit(LABELS), F.col("prediction").cast("int")).alias("predicted")
 
-def load_model(folder: str) -> PipelineModel:
-    """The model that one of the two jobs saved in its output folder."""
-    return PipelineModel.load(model_path(folder))
 
+def _polarity() -> Column:
+    return evaluation.clipped("prediction", -1, 1).alias("predicted_polarity")
 
-def predict_labels(model: PipelineModel, rows: DataFrame, text: str) -> DataFrame:
-    """Add the ``predicted`` sentiment label of a text column."""
-    label = F.get(F.lit(LABELS), F.col("prediction").cast("int"))
-    return model.transform(_with_tokens(rows, text)).select(*rows.columns, label.alias("predicted"))
 
+def predict_labels(folder: str, rows: DataFrame, text: str) -> DataFrame:
+    """Add the ``predicted`` label of a text column, by the model saved in a job's output folder."""
+    model = LogisticRegressionModel.load(model_path(folder))
+    return model.transform(_with_features(rows, text)).select(*rows.columns, _label())
 
-def predict_polarities(model: PipelineModel, rows: DataFrame, text: str) -> DataFrame:
-    """Add the ``predicted_polarity`` of a text column, from -1 to 1."""
-    polarity = evaluation.clipped("prediction", -1, 1).alias("predicted_polarity")
-    return model.transform(_with_tokens(rows, text)).select(*rows.columns, polarity)
+
+def predict_polarities(folder: str, rows: DataFrame, text: str) -> DataFrame:
+    """Add the ``predicted_polarity`` of a text column, by the model saved in an output folder."""
+    model = LinearRegressionModel.load(model_path(folder))
+    return model.transform(_with_features(rows, text)).select(*rows.columns, _polarity())
 
 
 def run_sentiment_classifier(spark: SparkSession, reviews: Paths, output: str) -> DataFrame:
@@ -91,12 +88,14 @@ def run_sentiment_classifier(spark: SparkSession, reviews: Paths, output: str) -
     texts = _distinct_texts(read_reviews(spark, reviews), votes.alias("votes"))
     examples = texts.select("*", F.posexplode("votes").alias("label", "weight"))
     classifier = LogisticRegression(family="multinomial", **_TRAINING)
-    model = _train([_hashing("features"), classifier], examples, len(LABELS), output)
+    model = classifier.fit(_training_set(examples, len(LABELS)))
+    model.save(model_path(output))
 
-    predictions = evaluation.store_predictions(predict_labels(model, texts, "review_text"), output)
-    labelled = F.explode(F.map_from_arrays(F.lit(LABELS), "votes")).alias("actual", "rows")
-    evaluation.record_accuracy(predictions.where("held_out").select("predicted", labelled), output)
-    return predictions.select("review_text", "held_out", "predicted")
+    labelled = model.transform(texts).select("review_text", "held_out", _label(), "votes")
+    predictions = evaluation.store_predictions(labelled, output)
+    actual = F.explode(F.map_from_arrays(F.lit(LABELS), "votes")).alias("actual", "rows")
+    evaluation.record_accuracy(predictions.where("held_out").select("predicted", actual), output)
+    return predictions.drop("votes")
 
 
 def run_polarity_regression(spark: SparkSession, reviews: Paths, output: str) -> DataFrame:
@@ -112,12 +111,12 @@ def run_polarity_regression(spark: SparkSession, reviews: Paths, output: str) ->
         F.avg("polarity").alias("actual"),
         F.var_pop("polarity").alias("variance"),
     )
-    examples = texts.withColumnsRenamed({"actual": "label", "rows": "weight"})
-    # Polarity is a mean over a review's opinions, so a longer text must not score higher.
-    scaling = Normalizer(inputCol="_counts", outputCol="features")
-    model = _train([_hashing("_counts"), scaling, LinearRegression(**_TRAINING)], examples, 1, output)
+    # A wild score still counts as valid, but it must not bend the fit more than a perfect one.
+    examples = texts.withColumns({"label": evaluation.clipped("actual", -1, 1), "weight": texts.rows})
+    model = LinearRegression(**_TRAINING).fit(_training_set(examples, 1))
+    model.save(model_path(output))
 
-    scored = predict_polarities(model, texts, "review_text")
+    scored = model.transform(texts).select(*texts.drop("features").columns, _polarity())
     predictions = evaluation.store_predictions(scored, output)
     evaluation.record_rmse(predictions.withColumnRenamed("predicted_polarity", "predicted"), output)
     return predictions.select("review_text", "held_out", "unscored_reviews", "predicted_polarity")

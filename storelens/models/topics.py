@@ -1,8 +1,9 @@
 """The themes of reviews, found by latent Dirichlet allocation, and each category's mix of them.
 
-A single review is too short to show which words belong together, so each app's reviews are pooled
-into one document (Hong and Davison, "Empirical Study of Topic Modeling in Twitter", 2010). Counts
-are damped by a logarithm, so the busiest app neither sets the themes nor makes a large row.
+A single review is too short to show which words belong together, so reviews are pooled (Hong and
+Davison, "Empirical Study of Topic Modeling in Twitter", 2010): one document for each app's praise,
+one for its complaints and one for the rest. Counts are damped by a logarithm, so the busiest app
+neither sets the themes nor makes a large row.
 """
 
 from __future__ import annotations
@@ -22,51 +23,56 @@ from storelens.workspace import materialize
 # The size of the model. It bounds what is collected and broadcast here.
 VOCABULARY_SIZE = 5000
 
-_MIN_APPS_PER_TERM = 3
+_MIN_DOCUMENTS_PER_TERM = 3
 _TERMS_IN_LABEL = 6
+_DOCUMENT = ["app", "tone"]
+
+# A word belongs to the topic that has this much more of its probability than an even share.
+# Words without such a topic are background.
+_MIN_LEAD = 0.3
 
 
 def _vocabulary(term_counts: DataFrame) -> DataFrame:
-    """The most widespread words that are no stop words, each with its ``rarity`` among apps."""
-    n_apps = term_counts.select("app").distinct().count()
+    """The most widespread words that are no stop words, each with its ``rarity`` in documents."""
+    n_documents = term_counts.select(_DOCUMENT).distinct().count()
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     return (
         term_counts.groupBy("term")
         .count()
-        .where((F.col("count") >= _MIN_APPS_PER_TERM) & ~F.col("term").isin(stop_words))
+        .where((F.col("count") >= _MIN_DOCUMENTS_PER_TERM) & ~F.col("term").isin(stop_words))
         .orderBy(F.desc("count"), "term")
         .limit(VOCABULARY_SIZE)
-        .select("term", F.log((n_apps + 1) / F.col("count")).alias("rarity"))
+        .select("term", F.log((n_documents + 1) / F.col("count")).alias("rarity"))
     )
 
 
 def _documents(term_counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One bag of ``terms`` per app, in which frequent and distinctive words are repeated."""
+    """One bag of ``terms`` per document, in which frequent and distinctive words are repeated."""
     repeats = F.round(F.log2("mentions") * F.col("rarity")).cast("int")
     return (
         term_counts.join(F.broadcast(vocabulary), "term")
         .where(repeats > 0)
-        .repartition(parallelism(term_counts.sparkSession), "app")
-        .groupBy("app")
+        .repartition(parallelism(term_counts.sparkSession), *_DOCUMENT)
+        .groupBy(_DOCUMENT)
         .agg(F.flatten(F.collect_list(F.array_repeat("term", repeats))).alias("terms"))
     )
 
 
 def _themes(term_counts: DataFrame, topics: int, seed: int) -> list[tuple[str, int, str]]:
-    """Each word of the vocabulary with its likeliest topic, and the leading words of that topic."""
-    vocabulary = materialize(_vocabulary(term_counts))
-    documents = _documents(term_counts, vocabulary)
-    if documents.isEmpty():
+    """Each word that belongs to a topic, with that topic and its leading words."""
+    documents = materialize(_documents(term_counts, _vocabulary(term_counts)))
+    terms = sorted(term for (term,) in documents.select(F.explode("terms")).distinct().collect())
+    if not terms:
         return []
-    terms = sorted(term for (term,) in vocabulary.select("term").collect())
     counter = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
     lda = LDA(k=topics, seed=seed, maxIter=10, subsamplingRate=1.0, learningOffset=1.0)
-    corpus = counter.transform(documents).select("features")
-    weights = lda.fit(corpus).topicsMatrix().toArray()
-    likeliest = weights.argmax(axis=1)
+    weights = lda.fit(counter.transform(documents)).topicsMatrix().toArray()
+    probability = weights / weights.sum(axis=0)
+    is_telling = probability.max(axis=1) / probability.sum(axis=1) >= 1 / topics + _MIN_LEAD
+    home = np.where(is_telling, probability.argmax(axis=1), -1)
     themes = []
     for topic in range(topics):
-        members = [terms[i] for i in np.argsort(-weights[:, topic]) if likeliest[i] == topic]
+        members = [terms[i] for i in np.argsort(-probability[:, topic]) if home[i] == topic]
         themes += [(term, topic, ", ".join(members[:_TERMS_IN_LABEL])) for term in members]
     return themes
 
@@ -81,18 +87,22 @@ def review_topics(
     """
     term_counts = materialize(
         sentiment.scored_reviews(reviews)
-        .select("app", "polarity", F.explode(review_terms()).alias("term"))
-        .groupBy("app", "term")
+        .withColumn("tone", F.zeroifnull(F.signum("polarity")).cast("int"))
+        .select(*_DOCUMENT, "polarity", F.explode(review_terms()).alias("term"))
+        .groupBy(*_DOCUMENT, "term")
         .agg(F.count("*").alias("mentions"), *sentiment.polarity_totals())
     )
     themes = reviews.sparkSession.createDataFrame(
         _themes(term_counts, topics, seed), "term string, topic int, top_terms string"
     )
+    sums = [F.sum("mentions").alias("mentions"), *sentiment.merged_polarity_totals()]
     mixes = (
         term_counts.join(F.broadcast(themes), "term")
+        .groupBy("app", "topic", "top_terms")
+        .agg(*sums)
         .join(sentiment.app_categories(listings), "app")
         .groupBy("category", "topic", "top_terms")
-        .agg(F.sum("mentions").alias("mentions"), *sentiment.merged_polarity_totals())
+        .agg(*sums)
     )
     share = F.col("mentions") / F.sum("mentions").over(Window.partitionBy("category"))
     return mixes.select(

@@ -16,22 +16,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.ranking import top_per_group
-from storelens.operators.skew import lookup, with_group_totals
+from storelens.operators.skew import lookup
 from storelens.workspace import materialize
 
-_AUDITED_ITEMS = 48
+_AUDITED_ITEMS = 32
 _STANDARD_ERRORS = 3
 _WIDENING = 4
 
 
 def _unit_vectors(weights: DataFrame) -> DataFrame:
-    positive = weights.where(F.col("weight") > 0)
-    norm = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm")
-    return with_group_totals(positive, ["item"], [norm], spread_by="feature").select(
-        "item",
-        F.xxhash64("feature").alias("feature"),
-        (F.col("weight") / F.col("norm")).alias("weight"),
-    )
+    """The vectors at length 1, with hashed features. Each item's rows are stored together."""
+    positive = weights.where(F.col("weight") > 0).withColumn("feature", F.xxhash64("feature"))
+    stored = materialize(positive.hint("rebalance", "item"))
+    norms = stored.groupBy("item").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
+    unit = (F.col("weight") / F.col("norm")).alias("weight")
+    return materialize(lookup(stored, norms, ["item"]).select("item", "feature", unit))
 
 
 def _as_other(vectors: DataFrame) -> DataFrame:
@@ -127,7 +126,7 @@ def nearest_neighbours(
     """
     if not 0 <= quality <= 1:
         raise ValueError(f"quality must be from 0 to 1, got {quality}")
-    vectors = materialize(_unit_vectors(weights))
+    vectors = _unit_vectors(weights)
     audit = materialize(_audit(items, vectors, count))
     width = max(count + 1, 8)
     while True:

@@ -7,20 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions.columns import evaluated_once
 from storelens.session import parallelism
 
 # Several salts per shuffle partition even out the partitions that hashing gives more than one.
 _SALTS_PER_PARTITION = 4
 
 
+def _unpartitioned(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, which the planner no longer takes to be partitioned by the key."""
+    return rows.withColumn(key, evaluated_once(F.col(key)))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregated table in a shape that adaptive execution can balance.
+    """Join rows to a smaller table in a shape that adaptive execution can always balance.
 
-    Spark broadcasts the table if it measures small. Otherwise it splits a hot key's rows over
-    several tasks, but only if both sides come straight from a shuffle. An aggregate on the join
-    key does not, so the rebalance gives it one.
+    Spark broadcasts the table if it measures small, and otherwise splits a hot key's rows over
+    several tasks. But it gives up on splitting if the table is already partitioned by the key, or
+    if the next step could reuse the join's partitioning. Both are ruled out here.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    joined = rows.join(_unpartitioned(table, keys[0]), list(keys), how)
+    return _unpartitioned(joined, keys[0])
 
 
 def salt(rows: DataFrame, *columns: str) -> Column:

@@ -1,64 +1,78 @@
-"""Looking back and ahead along each key's timeline, however long the timeline is."""
+"""Following each key's timeline, however long it is.
 
-from __future__ import annotations
+A timeline is cut into UTC days. One window runs inside each day and another over one row per day,
+which carries what is needed across midnight. So no task sorts the whole timeline of a busy key.
+"""
 
-from datetime import timedelta
+from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.times import DAY, span_number
+from storelens.functions.columns import ColumnOrName
+from storelens.functions.times import utc_date
 
 
-def with_nearest(
-    rows: DataFrame,
-    key: str,
-    time: str,
-    value: Column,
-    name: str,
-    *,
-    later: bool = False,
-    span: timedelta = DAY,
-) -> DataFrame:
-    """Add the nearest non-null ``value`` strictly before each row, or strictly after if ``later``.
-
-    There must be one row per key and time. A timeline is cut into spans. One window runs inside
-    each span and another over one row per span, which carries values across the cuts.
-    """
-    direction, closing = (F.desc, F.min_by) if later else (F.asc, F.max_by)
-
-    def nearest(partition: list[str], order: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(direction(order))
-        passed = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.last("_value", ignorenulls=True).over(passed)
-
-    spanned = rows.withColumns({"_span": span_number(time, span), "_value": value})
-    time_of_value = F.when(F.col("_value").isNotNull(), F.col(time))
-    carried = (
-        spanned.groupBy(key, "_span")
-        .agg(closing("_value", time_of_value).alias("_value"))
-        .select(key, "_span", nearest([key], "_span").alias("_carried"))
-    )
-    found = F.coalesce(nearest([key, "_span"], time), "_carried")
-    return spanned.join(carried, [key, "_span"]).select(*rows.columns, found.alias(name))
+def _last_passed(value: ColumnOrName, partition: list[str], order: Column) -> Column:
+    """The nearest non-null value among the rows that come before this one in the given order."""
+    window = Window.partitionBy(*partition).orderBy(order)
+    return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def as_of_join(
-    rows: DataFrame, changes: DataFrame, key: str, time: str, value: str
-) -> DataFrame:
+def as_of_join(rows: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Add to each row the ``value`` of its key's latest change at or before its time, else null.
 
     Both sides have the ``key`` and ``time`` columns. Of several changes at one time, the greatest
     value wins. The search runs over distinct instants, so rows are never paired with changes.
     """
+    day = [key, "_day"]
     instants = (
         changes.select(key, time, value)
         .unionByName(rows.select(key, time), allowMissingColumns=True)
         .where(F.col(time).isNotNull())
         .groupBy(key, time)
         .agg(F.max(value).alias(value))
+        .withColumn("_day", utc_date(time))
+    )
+    time_of_change = F.when(F.col(value).isNotNull(), F.col(time))
+    mornings = (
+        instants.groupBy(*day)
+        .agg(F.max_by(value, time_of_change).alias(value))
+        .select(*day, _last_passed(value, [key], F.asc("_day")).alias("_morning"))
+    )
+    in_force = F.coalesce(value, _last_passed(value, day, F.asc(time)), "_morning").alias(value)
+    return rows.join(instants.join(mornings, day).select(key, time, in_force), [key, time], "left")
+
+
+def periods(observations: DataFrame, key: str, time: str, state: str) -> DataFrame:
+    """One row per run of equal states: the key, the state, ``valid_from`` and ``valid_to``.
+
+    There must be one observation per key and time, and no state may be null. A run ends where the
+    next one starts, and the last has no end.
+    """
+    day, at = [key, "_day"], F.col(time)
+    previous = F.lag(state).over(Window.partitionBy(*day).orderBy(time))
+    # The flag stays null on a day's first observation, which only the day before can decide.
+    marked = observations.withColumn("_day", utc_date(time)).withColumn(
+        "_changes", F.col(state) != previous
+    )
+    change = F.when(F.col("_changes"), at)
+    evening_before = F.lag("evening").over(Window.partitionBy(key).orderBy("_day"))
+    first_change = F.when(F.col("_opens"), F.col("start")).otherwise(F.col("change"))
+    days = (
+        marked.groupBy(*day)
+        .agg(
+            F.min(at).alias("start"),
+            F.min(change).alias("change"),
+            F.min_by(state, at).alias("morning"),
+            F.max_by(state, at).alias("evening"),
+        )
+        .withColumn("_opens", ~F.col("morning").eqNullSafe(evening_before))
+        .select(*day, "_opens", _last_passed(first_change, [key], F.desc("_day")).alias("_later"))
     )
-    in_force = with_nearest(instants, key, time, F.col(value), "_earlier").select(
-        key, time, F.coalesce(value, "_earlier").alias(value)
+    valid_to = F.coalesce(_last_passed(change, day, F.desc(time)), "_later")
+    return (
+        marked.join(days, day)
+        .where(F.coalesce("_changes", "_opens"))
+        .select(key, state, at.alias("valid_from"), valid_to.alias("valid_to"))
     )
-    return rows.join(in_force, [key, time], "left")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.skew import lookup
-from storelens.workspace import materialize
+from storelens.workspace import materialize, materialize_with
 
 _CARRIED = ("effect", "residual", "direction")
 
@@ -42,15 +42,13 @@ def _inner(left: str, right: str) -> Column:
 
 def _step(cells: DataFrame, state: DataFrame, settled: float) -> tuple[DataFrame, float]:
     """Move the effects along the current direction. Returns the new state and its squared error."""
-    applied = materialize(
-        _excess_by_setting(cells.join(state, "setting"), "direction", *_CARRIED)
-    )
-    error, overlap, change, curvature = applied.agg(
+    applied, (error, overlap, change, curvature) = materialize_with(
+        _excess_by_setting(lookup(cells, state, ["setting"]), "direction", *_CARRIED),
         _inner("residual", "residual"),
         _inner("residual", "excess"),
         _inner("excess", "excess"),
         F.sum(F.col("direction") * F.col("excess")),
-    ).first()
+    )
     if error <= settled:
         return state, error
     length = error / curvature

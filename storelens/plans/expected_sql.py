@@ -231,16 +231,18 @@ REVIEWS_WITH_LISTING_AS_OF = f"""
 
 COLUMN_PROFILE = f"""
     WITH cells AS (
-        SELECT 'apps' AS table_name, *
+        SELECT 'apps' AS table_name, 1 AS cell, *
         FROM apps UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
         UNION ALL
-        SELECT 'app_reviews', *
+        SELECT 'app_reviews', 1, *
         FROM app_reviews UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))
-    SELECT table_name, column_name, count(*) AS total_rows, count(*) - count(value) AS null_values,
+    SELECT table_name, column_name, count(cell) AS total_rows,
+        count(cell) - count(value) AS null_values,
         count(*) FILTER (value IN ('nan', 'NaN')) AS nan_values,
         count(*) FILTER (value <> {sql.trim("value")}) AS padded_values,
         count(DISTINCT value) AS distinct_values, max(length(value)) AS max_length
-    FROM cells GROUP BY ALL"""
+    FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
+    WHERE table_name IN ('apps', 'app_reviews') GROUP BY ALL"""
 
 REVIEW_LABEL_CONSISTENCY = f"""
     WITH signed AS (

@@ -14,6 +14,7 @@ from storelens.operators import pricing
 from storelens.operators.ranking import exact_quantiles, top_per_group
 from storelens.operators.skew import lookup
 from storelens.sources.tables import read_table
+from storelens.workspace import materialize
 
 ALL = "ALL"
 QUARTILES = {
@@ -71,16 +72,15 @@ def genre_pricing(listings: DataFrame) -> DataFrame:
     return pricing.pricing_report(by_genre.agg(*pricing.merged_pricing_totals()), "genre")
 
 
-def _price_histogram(listings: DataFrame) -> DataFrame:
-    return pricing.paid_listings(listings).groupBy("category", "price").count()
+def _quartiles(histogram: DataFrame) -> DataFrame:
+    band = F.floor(F.col("price") / _PRICE_BAND)
+    return exact_quantiles(histogram, ["category"], "price", QUARTILES, block=band)
 
 
 def paid_price_quartiles(listings: DataFrame) -> DataFrame:
     """The range and exact quartiles of each category's paid prices. Nothing is interpolated."""
-    band = F.floor(F.col("price") / _PRICE_BAND)
-    histogram = _price_histogram(listings)
-    quartiles = exact_quantiles(histogram, ["category"], "price", QUARTILES, block=band)
-    return quartiles.withColumnRenamed("count", "paid_apps")
+    histogram = pricing.paid_listings(listings).groupBy("category", "price").count()
+    return _quartiles(histogram).withColumnRenamed("count", "paid_apps")
 
 
 def paid_price_outliers(listings: DataFrame, spreads: int = 3) -> DataFrame:
@@ -88,18 +88,20 @@ def paid_price_outliers(listings: DataFrame, spreads: int = 3) -> DataFrame:
 
     The fence lies ``spreads`` interquartile ranges above the third quartile.
     """
+    paid = pricing.paid_listings(listings)
+    histogram = paid.groupBy("category", "price").count()
     q1, q3 = F.col("q1_price"), F.col("q3_price")
-    fence = (q3 + spreads * (q3 - q1)).try_cast(TWO_PLACES)
-    fences = paid_price_quartiles(listings).select("category", fence.alias("fence"))
+    fence = (q3 + spreads * (q3 - q1)).try_cast(TWO_PLACES).alias("fence")
     total = F.sum(F.col("price") * F.col("count"))
     ordinary = (
-        lookup(_price_histogram(listings), fences, ["category"])
+        lookup(histogram, _quartiles(histogram).select("category", fence), ["category"])
         .where(F.col("price") <= F.col("fence"))
         .groupBy("category", "fence")
         .agg(rounded_mean(total, F.sum("count")).alias("avg_without_outliers"))
     )
+    # Once stored, the fences have a known size, and the listings need no shuffle to meet them.
     return (
-        lookup(pricing.paid_listings(listings), ordinary, ["category"])
+        lookup(paid, materialize(ordinary), ["category"])
         .where(F.col("price") > F.col("fence"))
         .groupBy("category", "app", "price", "fence", "avg_without_outliers")
         .agg(F.count("*").alias("listings"))

@@ -92,6 +92,8 @@ def approx_most_reviewed_apps(reviews: DataFrame, min_share: float = 0.001) -> D
         reviews.select(clean_key("app").alias("app"), group.alias("group"))
         .groupBy("group")
         .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        # Without a key, an empty partition would be asked for a merged sketch of nothing, and fail.
+        .groupBy(F.lit(True))
         .agg(F.sum("rows").alias("total_reviews"), merged.alias("sketch"))
         .select("*", F.inline(F.call_function("approx_top_k_estimate", "sketch", most_possible)))
         .where(F.col("count") >= cutoff * F.col("total_reviews"))

@@ -69,7 +69,7 @@ class ReportFormat:
             return key
         if self.key_style is KeyStyle.CSV:
             return quoted(key)
-        return F.replace(quoted(key, ',"\t\n﻿'), F.lit("\n"), F.lit(_LINE_BREAK))
+        return F.replace(quoted(key, ',"\t\n\ufeff'), F.lit("\n"), F.lit(_LINE_BREAK))
 
 
 def write_report(

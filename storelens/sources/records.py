@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import evaluated_once
-from storelens.functions.csv_fields import split_fields, unquoted
+from storelens.functions.csv_fields import is_badly_quoted, may_have_fields, split_fields, unquoted
 from storelens.functions.text import trimmed
 from storelens.sources.schemas import LISTING_COLUMNS, LISTING_HEADER, REVIEW_COLUMNS, REVIEW_HEADER
 
@@ -49,20 +50,23 @@ STRICT = Dialect(cut_trailing_commas=True, header_by_first_field=True)
 
 
 def classify_lines(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
-    """Add each line's raw ``fields`` (null if badly quoted) and its ``kind``, one of ``KINDS``."""
+    """Add each line's raw ``fields`` and its ``kind``, which is one of ``KINDS``."""
     line, width = F.col("line"), F.array_size("fields")
     content = F.rtrim(line, F.lit(",")) if dialect.cut_trailing_commas else line
     if dialect.header_by_first_field:
         is_header = field(LISTING, "app") == "App"
     else:
         is_header = line.isin(LISTING_HEADER, REVIEW_HEADER)
-    complaint = F.concat(F.lit("malformed line in "), F.col("file_name"), F.lit(": "), line)
+    malformed = F.lit(MALFORMED)
+    if dialect.fail_on_malformed:
+        malformed = F.raise_error(F.format_string("malformed line in %s: %s", "file_name", line))
     kind = (
-        F.when(is_header, HEADER)
+        F.when(is_badly_quoted("fields"), malformed)
+        .when(is_header, HEADER)
         .when(width == len(LISTING_COLUMNS), LISTING)
         .when(width == len(REVIEW_COLUMNS), REVIEW)
         .when(trimmed(line) == "", BLANK)
-        .otherwise(F.raise_error(complaint) if dialect.fail_on_malformed else MALFORMED)
+        .otherwise(malformed)
     )
     split = lines.withColumn("fields", evaluated_once(split_fields(content)))
     return split.withColumn("kind", kind)
@@ -73,6 +77,7 @@ def is_kind(*kinds: str) -> Column:
     return F.col("kind").isin(*kinds)
 
 
+@cache
 def field(kind: str, name: str) -> Column:
     """The unquoted value of a named field, for a classified line of that kind."""
     return unquoted(F.get("fields", RECORD_COLUMNS[kind].index(name)))
@@ -86,6 +91,8 @@ def records_of(classified: DataFrame, kind: str, keep: Sequence[str] = ()) -> Da
 
 def parse_listings(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     """The listings among raw lines, as 13 text columns."""
+    if not dialect.fail_on_malformed:
+        lines = lines.where(may_have_fields("line", len(LISTING_COLUMNS)))
     return records_of(classify_lines(lines, dialect), LISTING)
 
 

@@ -6,8 +6,6 @@ A data folder holds each table as ``<name>.parquet``, which may be one file or a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from storelens import filesystem
 from storelens.sources import schemas
@@ -32,8 +30,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def _read_parquet_as(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
     """Fails if a column is missing, where a declared schema would read it as all null."""
-    table = spark.read.parquet(*path_list(paths))
-    return table.select([F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)])
+    columns = (column.split() for column in schema.split(", "))
+    casts = [f"CAST({name} AS {data_type})" for name, data_type in columns]
+    return spark.read.parquet(*path_list(paths)).selectExpr(*casts)
 
 
 def read_listings(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -13,7 +13,7 @@ from storelens.operators.sentiment import valid_reviews
 from storelens.session import parallelism
 from storelens.sources.schemas import REVIEW_FEED
 from storelens.sources.tables import table_path
-from storelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
+from storelens.streaming.runner import CATCH_UP, Pace, start_and_wait, stream_table
 from storelens.workspace import scratch_path
 
 UNKNOWN_DAY = "unknown"
@@ -67,7 +67,7 @@ def run_review_archive(
         .partitionBy("posted_day")
         .option("path", filesystem.join(output, "archive"))
     )
-    run_stream(spark, writer, output, pace)
+    start_and_wait(spark, writer, output, pace)
     return arrival_summary(read_archive(spark, output))
 
 

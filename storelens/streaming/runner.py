@@ -90,7 +90,7 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
                 spark.conf.unset(key)
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
+def start_and_wait(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> None:
     """Start or resume a stream, and wait until it has caught up or is stopped."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     checkpoint = filesystem.join(output, "_checkpoint")
@@ -122,4 +122,4 @@ def for_each_batch(
             batch.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    run_stream(stream.sparkSession, writer, output, pace)
+    start_and_wait(stream.sparkSession, writer, output, pace)

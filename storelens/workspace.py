@@ -8,7 +8,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from storelens import filesystem
 
@@ -44,3 +44,12 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = scratch_path(spark, "rows")
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
+    """As :func:`materialize`, with the values of aggregates that are taken during the write."""
+    observation = Observation()
+    named = {f"figure_{number}": figure for number, figure in enumerate(figures)}
+    stored = materialize(rows.observe(observation, *[named[name].alias(name) for name in named]))
+    values = observation.get
+    return stored, [values[name] for name in named]

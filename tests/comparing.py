@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from storelens.queries import all_queries
+from storelens.registry import all_queries
 from storelens.sources.schemas import TABLES
 
 QUERIES = all_queries()

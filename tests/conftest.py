@@ -1,16 +1,19 @@
-"""One Spark session for all tests."""
+"""The Spark session and the data folders that all tests share."""
 
 from __future__ import annotations
 
 import os
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from storelens.session import build_session
+from tests.awkward import AwkwardStore
+from tests.building import write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +25,10 @@ def spark() -> Iterator[SparkSession]:
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        # Tests run many short queries, so compiling costs them more than running.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("storelens-tests", settings)
@@ -34,3 +41,69 @@ def spark() -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample data folders."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    """A sample data folder that is large enough to score models on."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward() -> dict[str, list[dict]]:
+    """The rows of the awkward store, by table."""
+    return AwkwardStore().tables
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward: dict, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward store as a data folder."""
+    return write_data_dir(tmp_path_factory.mktemp("awkward"), awkward)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_data_dir(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def out(tmp_path: Path) -> Path:
+    """An output folder that does not exist yet."""
+    return tmp_path / "out"
+
+
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture
+def stopping(monkeypatch: pytest.MonkeyPatch) -> Callable:
+    """Expects a block to be stopped just as it is about to write one batch of a stored table."""
+    write = DataFrameWriter.parquet
+
+    @contextmanager
+    def stop_at(table: str, batch_id: int | None = None) -> Iterator[None]:
+        target = f"/{table}/batch-" + ("" if batch_id is None else f"{batch_id:010d}")
+
+        def write_or_stop(writer: DataFrameWriter, path: str) -> None:
+            if target in path:
+                raise InterruptedError("stopped by the test")
+            write(writer, path)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(DataFrameWriter, "parquet", write_or_stop)
+            yield
+
+    return stop_at
