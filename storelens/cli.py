@@ -50,7 +50,9 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 def _add_option(parser: argparse.ArgumentParser, name: str, hint: type, default: object) -> None:
     flags = ["--" + name.replace("_", "-"), *_ALIASES.get(name, [])]
     kind = next(iter(typing.get_args(hint)), hint)
-    how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": _READERS.get(kind)}
+    how = {"type": _READERS.get(kind)}
+    if kind is bool:
+        how = {"action": argparse.BooleanOptionalAction}
     parser.add_argument(*flags, default=default, help="default: %(default)s", **how)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,22 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember the expression that a function builds from column names.
+
+    Each node of an expression costs several calls into the JVM, and streams and incremental jobs
+    ask for the same ones in every batch.
+    """
+    remembered = functools.cache(build)
+
+    @functools.wraps(build)
+    def build_or_reuse(*args: object, **kwargs: object) -> Column:
+        by_name = not any(isinstance(value, Column) for value in (*args, *kwargs.values()))
+        return (remembered if by_name else build)(*args, **kwargs)
+
+    return build_or_reuse
+
+
 def evaluated_once(expression: Column) -> Column:
     """Wrap a costly expression so that each row computes it once, however it is filtered later.
 

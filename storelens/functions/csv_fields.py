@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import ColumnOrName, as_column
+from storelens.functions.columns import ColumnOrName, as_column, reusable
 
 # Possessive repeats keep matching linear, and off the stack, on any line.
 _QUOTED = r'"(?:[^"]++|"")*+"(?=,)'
@@ -22,6 +22,7 @@ _BROKEN = '"'
 _NEXT_FIELD = rf"(?s)\G({_QUOTED}|{_BARE}|{_BROKEN}|)(?:,|.++)"
 
 
+@reusable
 def split_fields(line: ColumnOrName) -> Column:
     """A line's fields with their quotes still on. They mean nothing if :func:`is_badly_quoted`."""
     line = as_column(line)

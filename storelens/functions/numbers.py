@@ -10,22 +10,22 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import ColumnOrName, as_column
+from storelens.functions.columns import ColumnOrName, as_column, reusable
+from storelens.functions.text import PADDING
 
 TWO_PLACES = "decimal(18,2)"
 POLARITY = "decimal(28,20)"
 POLARITY_TOTAL = "decimal(38,20)"
 
-_PADDING = r"[\x00-\x20]*+"
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _EXPONENT = r"[eE][+-]?[0-9]++"
 
-# Anything smaller rounds to zero in every decimal type.
+# Anything smaller becomes zero in every decimal type.
 _NEGLIGIBLE = 1e-40
 
 
 def _is(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{_PADDING}{pattern}{_PADDING}\z")
+    return text.rlike(rf"\A{PADDING}*+{pattern}{PADDING}*+\z")
 
 
 def to_decimal(text: ColumnOrName, decimal_type: str) -> Column:
@@ -53,32 +53,37 @@ def to_count(text: ColumnOrName, max_digits: int | None = None) -> Column:
     return F.when(text.rlike(rf"\A[0-9]{{1,{max_digits or ''}}}\z"), text.try_cast("bigint"))
 
 
+@reusable
 def parse_price(text: ColumnOrName = "price") -> Column:
     """A price such as ``$4.99`` to two places, or null if it is unreadable."""
     return to_decimal(F.replace(text, F.lit("$"), F.lit("")), TWO_PLACES)
 
 
+@reusable
 def parse_polarity(text: ColumnOrName = "sentiment_polarity") -> Column:
     """A review's score, or null if it has none. A review with a score is called valid."""
     return to_decimal(text, POLARITY)
 
 
+@reusable
 def rounded_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
     """The exact mean to two places, halves away from zero. Null if the count is zero.
 
-    Decimal division rounds its own result, and rounding that again can land on the wrong side of
-    a half. Taking the remainder off first makes the quotient exact, cut after three places.
+    A decimal quotient is already rounded, and rounding it again can land on the wrong side of a
+    half. Taking the remainder off first makes the quotient exact, cut after three places.
     """
     total, count = as_column(total), F.nullifzero(count)
     divisible = total - total % (count * F.lit(Decimal("0.001")))
     return F.round(divisible / count, 2).cast(TWO_PLACES)
 
 
+@reusable
 def rounded_mean_or_zero(total: ColumnOrName, count: ColumnOrName) -> Column:
     """As :func:`rounded_mean`, with 0.00 as the mean of nothing."""
     return F.coalesce(rounded_mean(total, count), F.lit(0).cast(TWO_PLACES))
 
 
+@reusable
 def total_for_mean(mean: Decimal, count: ColumnOrName) -> Column:
     """The polarity total of ``count`` reviews with exactly this mean.
 

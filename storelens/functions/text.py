@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import ColumnOrName, as_column
+from storelens.functions.columns import ColumnOrName, as_column, reusable
 
-# Exports pad values with spaces, tabs and other control characters: U+0000 to U+0020.
-PADDING = "".join(map(chr, range(0x21)))
+# Exports pad values with spaces, tabs and other control characters: all that comes before "!".
+PADDING = r"[\x00-\x20]"
 
 # What the exports write in place of a missing review text, label or score.
 MISSING = "nan"
@@ -17,9 +17,18 @@ MISSING = "nan"
 WORD = r"\p{L}+"
 
 
+def is_padded(text: ColumnOrName) -> Column:
+    """Whether the text starts or ends with padding."""
+    text = as_column(text)
+    return ((text < "!") | (text.substr(-1, 1) < "!")) & (text != "")
+
+
+@reusable
 def trimmed(text: ColumnOrName) -> Column:
     """The text without padding at either end. Null stays null."""
-    return F.btrim(text, F.lit(PADDING))
+    at_either_end = rf"\A{PADDING}++|(?<!{PADDING}){PADDING}++\z"
+    bare = F.regexp_replace(text, at_either_end, "")
+    return F.when(is_padded(text), bare).otherwise(as_column(text))
 
 
 def or_empty(text: ColumnOrName) -> Column:
@@ -32,20 +41,16 @@ def null_if_empty(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+@reusable
 def clean_key(text: ColumnOrName, trim: bool = True) -> Column:
     """The form in which names, categories and types are compared: trimmed and never null."""
     return or_empty(trimmed(text) if trim else text)
 
 
-def is_padded(text: ColumnOrName) -> Column:
-    """Whether the text starts or ends with padding."""
-    return trimmed(text) != as_column(text)
-
-
+@reusable
 def review_text(text: ColumnOrName = "translated_review") -> Column:
     """A review's trimmed text, or null if nothing was written."""
-    written = trimmed(text)
-    return F.when(~written.isin("", MISSING), written)
+    return F.nullif(null_if_empty(trimmed(text)), F.lit(MISSING))
 
 
 def words(text: ColumnOrName, pattern: str = WORD) -> Column:
@@ -55,6 +60,7 @@ def words(text: ColumnOrName, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(lowered, F.lit(pattern), 0)
 
 
+@reusable
 def review_terms(text: ColumnOrName = "translated_review") -> Column:
     """The different words of a review. The marker for a missing text has none."""
     return F.array_distinct(words(F.nullif(text, F.lit(MISSING))))

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import ColumnOrName
+from storelens.functions.columns import ColumnOrName, reusable
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -29,6 +29,7 @@ def span_number(instant: ColumnOrName, length: timedelta) -> Column:
     return F.call_function("div", elapsed - F.pmod(elapsed, width), width)
 
 
+@reusable
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(span_number(instant, DAY).cast("int"))

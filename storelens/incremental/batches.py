@@ -2,42 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BATCHES = 3
 
 
-def _bounds(rows: DataFrame, column: str) -> tuple[int | None, int | None]:
-    """The least and greatest value of an id or, in whole seconds, of a timestamp."""
-    return tuple(rows.agg(F.min(column).cast("bigint"), F.max(column).cast("bigint")).first())
-
-
-def _value(rows: DataFrame, column: str, number: int | None) -> Column:
-    return F.lit(number).cast(rows.schema[column].dataType)
-
-
 def arrival_batches(rows: DataFrame, column: str, count: int = DEFAULT_BATCHES) -> list[DataFrame]:
     """Cut rows into at most ``count`` equal spans of an id or timestamp that is never null.
 
-    Each batch is merged on its own, so a stop loses the work of one at most. The spans are plain
+    Each batch is merged on its own, so a stop never undoes an earlier one. The spans are plain
     range filters, which let a scan skip the files of the other batches.
     """
-    first, last = _bounds(rows, column)
+    if count < 1:
+        raise ValueError(f"the number of batches must be at least 1, got {count}")
+    first, last = rows.agg(F.min(column).cast("bigint"), F.max(column).cast("bigint")).first()
     if first is None:
         return []
     step = (last - first) // count + 1
     batches, rest = [], rows
     for start_of_next in range(first + step, last + 1, step):
-        is_earlier = F.col(column) < _value(rows, column, start_of_next)
+        is_earlier = F.col(column) < F.lit(start_of_next).cast(rows.schema[column].dataType)
         batches.append(rest.where(is_earlier))
         rest = rest.where(~is_earlier)
     return [*batches, rest]
-
-
-def during(batch: DataFrame, column: str) -> Column:
-    """A range filter on a timestamp column that covers every row of the batch."""
-    first, last = _bounds(batch, column)
-    if first is None:
-        return F.lit(False)
-    return F.col(column).between(F.timestamp_seconds(F.lit(first)), F.timestamp_seconds(F.lit(last + 1)))

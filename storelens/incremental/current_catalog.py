@@ -39,7 +39,8 @@ class Catalog:
             raise RuntimeError("start the catalog from a full crawl before merging updates")
         recency = F.struct("crawled_at", "update_id")
         newest = F.max_by(F.struct(*updates.drop("app").columns), recency).alias("newest")
-        offers = updates.groupBy(clean_key("app").alias("app")).agg(newest).select("app", "newest.*")
+        by_app = updates.groupBy(clean_key("app").alias("app"))
+        offers = by_app.agg(newest).select("app", "newest.*")
         stored = (
             self._table.read(among=offers.select("app"))
             .where(F.col("update_id").isNotNull())

@@ -18,7 +18,9 @@ from storelens.workspace import scratch_path
 
 TRACKED = ("category", "type", "price", "content_rating")
 
-_STATE = f"delisted boolean, category string, type string, price {TWO_PLACES}, content_rating string"
+_STATE = (
+    f"delisted boolean, category string, type string, price {TWO_PLACES}, content_rating string"
+)
 _VISITS = f"app string, crawled_at timestamp, update_id bigint, {_STATE}"
 _VERSIONS = f"app string, valid_from timestamp, valid_to timestamp, {_STATE}"
 
@@ -54,7 +56,7 @@ class ListingHistory:
         self._versions = KeyedTable(spark, filesystem.join(path, "versions"), _VERSIONS, ["app"])
 
     def merge(self, updates: DataFrame) -> None:
-        """Record the visits and redo the periods of their apps, and of any that a stop left over."""
+        """Record the visits, and redo the periods of their apps and of any that a stop left."""
         batch_id = self._visits.next_batch()
         self._visits.append(batch_id, clean_visits(updates))
         touched = self._visits.read(after=self._versions.last_batch()).select("app").distinct()

@@ -24,7 +24,8 @@ def monthly_pricing_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def crawled_months(updates: DataFrame) -> list[date]:
     """The first day of every UTC month with an update."""
-    return sorted(month for (month,) in updates.select(utc_month("crawled_at")).distinct().collect())
+    months = updates.select(utc_month("crawled_at")).distinct()
+    return sorted(month for (month,) in months.collect())
 
 
 def _each_month(months: Sequence[date]) -> Column:
@@ -93,7 +94,7 @@ def run_pricing_refresh(
     snapshots = monthly_pricing(read_listings(spark, listings), crawls, months)
     table = monthly_pricing_table(spark, output)
     refreshed = spark.range(1, numPartitions=1).select(_each_month(months))
-    table.replace(table.next_batch(), snapshots, scope=refreshed)
+    table.replace(table.next_batch(), snapshots, removed=refreshed)
     return table.read()
 
 

@@ -30,7 +30,8 @@ def _published_figures(spark: SparkSession, folder: str, prefix: str) -> DataFra
 
 def compare_reports(spark: SparkSession, old_report: str, new_report: str) -> DataFrame:
     """The apps that ``entered``, ``left`` or ``changed`` between two published reports."""
-    old, new = _published_figures(spark, old_report, OLD), _published_figures(spark, new_report, NEW)
+    old = _published_figures(spark, old_report, OLD)
+    new = _published_figures(spark, new_report, NEW)
     moved = (F.col("old_reviews") != F.col("new_reviews")) | (
         F.col("old_polarity") != F.col("new_polarity")
     )

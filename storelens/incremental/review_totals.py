@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from storelens import filesystem
 from storelens.functions.numbers import POLARITY
-from storelens.incremental.batches import DEFAULT_BATCHES, arrival_batches, during
+from storelens.functions.times import utc_date
+from storelens.incremental.batches import DEFAULT_BATCHES, arrival_batches
 from storelens.operators import sentiment
-from storelens.sinks.stored_tables import AppendTable, KeyedTable
+from storelens.sinks.stored_tables import AppendTable, KeyedTable, within_range_of
 from storelens.sources.lines import Paths
 from storelens.sources.tables import read_review_feed, read_reviews, table_path
 from storelens.workspace import scratch_path
 
-_COUNTED = f"review_id bigint, received_at timestamp, app string, polarity {POLARITY}"
+_COUNTED = f"review_id bigint, received_at timestamp, day date, app string, polarity {POLARITY}"
 _TOTALS = f"app string, {sentiment.TOTALS_SCHEMA}, new_reviews bigint, last_received_at timestamp"
 
 
 class ReviewTotals:
-    """The totals, and a ledger of the feed's reviews that keeps a redelivery from counting twice."""
+    """The totals, and a ledger of the feed's reviews that keeps any from counting twice."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._counted = AppendTable(spark, filesystem.join(path, "counted"), _COUNTED)
@@ -43,8 +44,9 @@ class ReviewTotals:
         if not self.is_started():
             raise RuntimeError("start the totals from a crawl's reviews before merging the feed")
         batch_id = max(self._counted.next_batch(), self._totals.next_batch())
-        # Copies have the same time of first receipt, so older parts of the ledger can be skipped.
-        known = self._counted.read().where(during(feed, "received_at"))
+        feed = feed.withColumn("day", utc_date("received_at"))
+        # Copies have the same day of first receipt, so the ledger's other files can be skipped.
+        known = self._counted.read().where(within_range_of(feed, "day"))
         arrived = sentiment.valid_reviews(feed).select(known.columns).distinct()
         self._counted.append(batch_id, arrived.join(known, "review_id", "left_anti"))
 

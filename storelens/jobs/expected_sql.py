@@ -45,7 +45,8 @@ APP_SENTIMENT_VERBATIM = f"""
         SELECT coalesce(app, '') AS app, min(category) AS category FROM apps
         WHERE content_rating = 'Everyone' AND category <> '' GROUP BY 1),
     reviewed AS (
-        SELECT coalesce(app, '') AS app, count({sql.polarity()}) AS n, sum({sql.polarity()}) AS total
+        SELECT coalesce(app, '') AS app, count({sql.polarity()}) AS n,
+            sum({sql.polarity()}) AS total
         FROM app_reviews GROUP BY 1),
     report AS (
         SELECT app, category, n AS valid_reviews, {sql.mean()} AS avg_polarity
@@ -97,7 +98,8 @@ INGEST_APPS = f"""
 
 INGEST_REVIEWS = f"""
     WITH {sql.raw_records()}
-    SELECT {_loaded(REVIEW_COLUMNS, ("app",), sentiment_polarity=sql.polarity())} FROM raw_reviews"""
+    SELECT {_loaded(REVIEW_COLUMNS, ("app",), sentiment_polarity=sql.polarity())}
+    FROM raw_reviews"""
 
 INGEST_MIXED = f"""
     WITH {sql.raw_records()}
@@ -130,7 +132,8 @@ TYPED_APP_CATALOG = rf"""
         try_cast(
             try_cast(regexp_extract(size, '^([0-9]+(\.[0-9]+)?)[kM]$', 1) AS DECIMAL(30,10))
             * if(size[-1] = 'k', 1000, 1000000) AS BIGINT) AS size_bytes,
-        try_cast(regexp_extract(translate(installs, ',+', ''), '^[0-9]+$') AS BIGINT) AS min_installs,
+        try_cast(regexp_extract(translate(installs, ',+', ''), '^[0-9]+$') AS BIGINT)
+            AS min_installs,
         if(regexp_full_match(last_updated, '[A-Z][a-z]+ [0-9]{{1,2}}, [0-9]{{4}}'),
             try_strptime(last_updated, '%B %d, %Y')::DATE, NULL) AS last_updated,
         list_filter(pieces, lambda g, i: g <> '' AND list_position(pieces, g) = i) AS genres

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.columns import evaluated_once
 from storelens.functions.csv_fields import is_badly_quoted
 from storelens.functions.numbers import parse_polarity, parse_price
 from storelens.functions.text import MISSING, null_if_empty, trimmed
@@ -16,7 +17,7 @@ from storelens.sources import records
 from storelens.sources.lines import Paths, number_lines, read_lines, read_placed_lines
 from storelens.sources.records import LISTING, MALFORMED, REVIEW, Dialect, field, is_kind
 from storelens.sources.tables import table_path
-from storelens.workspace import materialize, scratch_path
+from storelens.workspace import materialize, release, scratch_path
 
 # The table of a data folder that each kind of line is loaded into.
 TABLE_NAMES = {LISTING: "apps", REVIEW: "app_reviews", MALFORMED: "quarantine"}
@@ -105,21 +106,26 @@ def run_ingest_mixed(
             rows.write.parquet(table_path(folder, TABLE_NAMES[kind]))
         counts = line_counts(classified)
         counts.write.parquet(table_path(folder, "line_counts"))
+    release(classified)
     return spark.read.schema(counts.schema).parquet(table_path(output, "line_counts"))
 
 
-def rejection_reason() -> Column:
-    """Why a classified line would be skipped or misread, or null if it is sound."""
-    is_paid = trimmed(field(LISTING, "type")) == PAID
-    bad_price = is_paid & parse_price(field(LISTING, "price")).isNull()
-    polarity = field(REVIEW, "sentiment_polarity")
-    bad_polarity = (trimmed(polarity) != MISSING) & parse_polarity(polarity).isNull()
-    return (
+def with_rejection_reason(lines: DataFrame) -> DataFrame:
+    """Add the ``reason`` why each raw line would be skipped or misread, null if it is sound."""
+    is_paid = is_kind(LISTING) & (trimmed(field(LISTING, "type")) == PAID)
+    numbers = F.struct(
+        F.when(is_paid, field(LISTING, "price")).alias("price"),
+        F.when(is_kind(REVIEW), field(REVIEW, "sentiment_polarity")).alias("polarity"),
+    )
+    price, polarity = F.col("numbers.price"), F.col("numbers.polarity")
+    reason = (
         F.when(is_badly_quoted("fields"), "bad_quoting")
         .when(is_kind(MALFORMED), "field_count")
-        .when(is_kind(LISTING) & bad_price, "bad_price")
-        .when(is_kind(REVIEW) & bad_polarity, "bad_polarity")
+        .when(price.isNotNull() & parse_price(price).isNull(), "bad_price")
+        .when((trimmed(polarity) != MISSING) & parse_polarity(polarity).isNull(), "bad_polarity")
     )
+    parsed = records.classify_lines(lines).withColumn("numbers", evaluated_once(numbers))
+    return parsed.select(*lines.columns, evaluated_once(reason).alias("reason"))
 
 
 def run_quarantine(
@@ -130,8 +136,7 @@ def run_quarantine(
     With ``strict``, the run fails after writing the table if that holds any line.
     """
     check_output(spark, output, replace, exports)
-    classified = records.classify_lines(read_placed_lines(spark, exports))
-    judged = classified.withColumn("reason", rejection_reason()).drop("fields", "kind")
+    judged = with_rejection_reason(read_placed_lines(spark, exports))
     rejected = number_lines(judged, F.col("reason").isNotNull())
     table = write_table(rejected.select("file_name", "line_no", "reason", "line"), output, replace)
     if strict and (count := table.count()):

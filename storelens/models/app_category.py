@@ -20,7 +20,7 @@ from storelens.operators.skew import lookup, with_group_totals
 from storelens.sinks.output import check_output, write_table
 from storelens.sources.lines import Paths
 from storelens.sources.tables import read_listings, read_reviews, table_path
-from storelens.workspace import materialize, scratch_path
+from storelens.workspace import materialize, release, scratch_path
 
 # A word is a clue to a category that has at least this many of the word's apps and this share of
 # them. The share bounds the clues per word, and with it the rows that scoring a word makes.
@@ -60,7 +60,8 @@ class CategoryModel:
             .groupBy("app")
             .agg(F.max(F.struct("score", "category")).category.alias("predicted"))
         )
-        return apps.join(best, "app", "left").withColumn("predicted", F.coalesce("predicted", fallback))
+        predicted = F.coalesce("predicted", fallback)
+        return apps.join(best, "app", "left").withColumn("predicted", predicted)
 
 
 def app_terms(apps: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def _train(training: DataFrame, terms: DataFrame, output: str) -> CategoryModel:
 def run_category_classifier(
     spark: SparkSession, listings: Paths, reviews: Paths, output: str
 ) -> DataFrame:
-    """Train and save the model, and return every named app with its known and predicted category."""
+    """Train and save the model, and return each app with its known and predicted category."""
     check_output(spark, output, replace=False)
     written = read_reviews(spark, reviews)
     apps = materialize(
@@ -108,6 +109,7 @@ def run_category_classifier(
     model = _train(apps.where(has_category & ~F.col("held_out")), terms, output)
 
     predictions = evaluation.store_predictions(model.predict(apps, terms), output)
+    release(apps, terms)
     tested = predictions.where(has_category & F.col("held_out"))
     evaluation.record_accuracy(
         tested.withColumns({"actual": F.col("category"), "rows": F.lit(1)}), output

@@ -49,10 +49,11 @@ def record_accuracy(held_out: DataFrame, folder: str) -> None:
 
     ``held_out`` has the ``actual`` and ``predicted`` label, and the ``rows`` that each stands for.
     """
-    right = F.when(F.col("actual") == F.col("predicted"), F.col("rows")).otherwise(0)
-    labels = held_out.groupBy("actual").agg(F.sum("rows").alias("rows"), F.sum(right).alias("right"))
     rows = F.sum("rows")
-    figures = labels.agg(rows, F.try_divide(F.sum("right"), rows), F.try_divide(F.max("rows"), rows))
+    right = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("rows")).otherwise(0))
+    labels = held_out.groupBy("actual").agg(rows.alias("rows"), right.alias("right"))
+    accuracy, commonest = F.try_divide(F.sum("right"), rows), F.try_divide(F.max("rows"), rows)
+    figures = labels.agg(rows, accuracy, commonest)
     _record(figures, "accuracy", folder)
 
 

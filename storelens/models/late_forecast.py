@@ -95,6 +95,6 @@ def run_late_forecast(spark: SparkSession, flights: Paths, output: str) -> DataF
 
 
 def query_airline_late_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each airline's monthly share of late flights at each airport, forecast for the latest year."""
+    """Each airline's monthly share of late flights per airport, forecast for the latest year."""
     flights = table_path(data_dir, "flights")
     return run_late_forecast(spark, flights, scratch_path(spark, "forecast"))

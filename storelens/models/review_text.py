@@ -20,7 +20,7 @@ from storelens.models.evaluation import PRIOR_WEIGHT, is_held_out, model_path
 from storelens.sinks.output import check_output
 from storelens.sources.lines import Paths
 from storelens.sources.tables import read_reviews, table_path
-from storelens.workspace import materialize, scratch_path
+from storelens.workspace import materialize, release, scratch_path
 
 LABELS = ["Positive", "Negative", "Neutral"]
 
@@ -32,7 +32,7 @@ _TRAINING = {"weightCol": "weight", "regParam": 0.005, "maxIter": 10}
 
 
 def _with_features(rows: DataFrame, text: str) -> DataFrame:
-    """Add the ``features`` of a text column. They have length 1, so long texts do not score higher."""
+    """Add the ``features`` of a text, at length 1 so that long texts do not score higher."""
     hashing = HashingTF(inputCol="_tokens", outputCol="_seen", numFeatures=_FEATURES, binary=True)
     hashed = hashing.transform(rows.withColumn("_tokens", words(text, _TOKEN)))
     scaled = Normalizer(inputCol="_seen", outputCol="features").transform(hashed)
@@ -40,7 +40,7 @@ def _with_features(rows: DataFrame, text: str) -> DataFrame:
 
 
 def _distinct_texts(reviews: DataFrame, *summaries: Column) -> DataFrame:
-    """One row per ``review_text``, with ``held_out``, its features and aggregates of its reviews."""
+    """One row per ``review_text``, with ``held_out``, features and aggregates of its reviews."""
     texts = (
         reviews.withColumn("review_text", evaluated_once(review_text()))
         .where(F.col("review_text").isNotNull())
@@ -93,6 +93,7 @@ def run_sentiment_classifier(spark: SparkSession, reviews: Paths, output: str) -
 
     labelled = model.transform(texts).select("review_text", "held_out", _label(), "votes")
     predictions = evaluation.store_predictions(labelled, output)
+    release(texts)
     actual = F.explode(F.map_from_arrays(F.lit(LABELS), "votes")).alias("actual", "rows")
     evaluation.record_accuracy(predictions.where("held_out").select("predicted", actual), output)
     return predictions.drop("votes")
@@ -112,12 +113,14 @@ def run_polarity_regression(spark: SparkSession, reviews: Paths, output: str) ->
         F.var_pop("polarity").alias("variance"),
     )
     # A wild score still counts as valid, but it must not bend the fit more than a perfect one.
-    examples = texts.withColumns({"label": evaluation.clipped("actual", -1, 1), "weight": texts.rows})
+    label = evaluation.clipped("actual", -1, 1)
+    examples = texts.withColumns({"label": label, "weight": F.col("rows")})
     model = LinearRegression(**_TRAINING).fit(_training_set(examples, 1))
     model.save(model_path(output))
 
     scored = model.transform(texts).select(*texts.drop("features").columns, _polarity())
     predictions = evaluation.store_predictions(scored, output)
+    release(texts)
     evaluation.record_rmse(predictions.withColumnRenamed("predicted_polarity", "predicted"), output)
     return predictions.select("review_text", "held_out", "unscored_reviews", "predicted_polarity")
 

@@ -1,4 +1,4 @@
-"""Estimating star ratings from an app's other listing fields and its reviews, by ridge regression."""
+"""Estimating star ratings from an app's other fields and its reviews, by ridge regression."""
 
 from __future__ import annotations
 
@@ -35,6 +35,7 @@ _NEUTRAL_REVIEWS = 5
 
 def app_features(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """One row per listed app: its best ``rating``, and what the model knows besides."""
+    update_day = F.datediff(listing_fields.parse_date(), F.lit(_ORIGIN))
     listed = listings.groupBy(clean_key("app").alias("app")).agg(
         F.max(listing_fields.parse_stars()).alias("rating"),
         sentiment.least_category(),
@@ -43,7 +44,7 @@ def app_features(listings: DataFrame, reviews: DataFrame) -> DataFrame:
         F.log1p(F.max(to_count(trimmed("reviews")))).alias("log_votes"),
         F.log1p(F.max(listing_fields.parse_installs(trimmed("installs")))).alias("log_installs"),
         F.log1p(F.max(listing_fields.parse_size())).alias("log_size"),
-        F.datediff(F.max(listing_fields.parse_date()), F.lit(_ORIGIN)).cast("double").alias("updated"),
+        F.max(update_day).cast("double").alias("updated"),
     )
     weight = F.col("valid_reviews") + _NEUTRAL_REVIEWS
     reviewed = sentiment.review_totals(reviews).select(

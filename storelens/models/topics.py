@@ -9,6 +9,7 @@ neither sets the themes nor makes a large row.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,6 +27,7 @@ VOCABULARY_SIZE = 5000
 _MIN_DOCUMENTS_PER_TERM = 3
 _TERMS_IN_LABEL = 6
 _DOCUMENT = ["app", "tone"]
+_THEMES = pa.schema({"term": pa.string(), "topic": pa.int32(), "top_terms": pa.string()})
 
 # A word belongs to the topic that has this much more of its probability than an even share.
 # Words without such a topic are background.
@@ -58,7 +60,7 @@ def _documents(term_counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _themes(term_counts: DataFrame, topics: int, seed: int) -> list[tuple[str, int, str]]:
+def _themes(term_counts: DataFrame, topics: int, seed: int) -> list[dict]:
     """Each word that belongs to a topic, with that topic and its leading words."""
     documents = materialize(_documents(term_counts, _vocabulary(term_counts)))
     terms = sorted(term for (term,) in documents.select(F.explode("terms")).distinct().collect())
@@ -73,7 +75,8 @@ def _themes(term_counts: DataFrame, topics: int, seed: int) -> list[tuple[str, i
     themes = []
     for topic in range(topics):
         members = [terms[i] for i in np.argsort(-probability[:, topic]) if home[i] == topic]
-        themes += [(term, topic, ", ".join(members[:_TERMS_IN_LABEL])) for term in members]
+        label = ", ".join(members[:_TERMS_IN_LABEL])
+        themes += [{"term": term, "topic": topic, "top_terms": label} for term in members]
     return themes
 
 
@@ -93,7 +96,7 @@ def review_topics(
         .agg(F.count("*").alias("mentions"), *sentiment.polarity_totals())
     )
     themes = reviews.sparkSession.createDataFrame(
-        _themes(term_counts, topics, seed), "term string, topic int, top_terms string"
+        pa.Table.from_pylist(_themes(term_counts, topics, seed), _THEMES)
     )
     sums = [F.sum("mentions").alias("mentions"), *sentiment.merged_polarity_totals()]
     mixes = (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.skew import with_group_totals
-from storelens.workspace import materialize
+from storelens.workspace import materialize, release
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.select("node", "other").where(F.col("node") != F.col("other")))
     while True:
-        edges = materialize(_small_star(_large_star(edges)))
+        previous, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(previous)
         if _only_stars(edges):
             break
     members = F.explode(F.array("node", "other")).alias("node")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators.ranking import top_per_group
 from storelens.operators.skew import lookup
+from storelens.session import parallelism
 from storelens.workspace import materialize
 
 _AUDITED_ITEMS = 32
@@ -24,10 +25,15 @@ _STANDARD_ERRORS = 3
 _WIDENING = 4
 
 
+def _by_item(rows: DataFrame) -> DataFrame:
+    """Spread over all tasks, however few the rows: the joins that follow multiply them."""
+    return rows.repartition(parallelism(rows.sparkSession), "item")
+
+
 def _unit_vectors(weights: DataFrame) -> DataFrame:
     """The vectors at length 1, with hashed features. Each item's rows are stored together."""
     positive = weights.where(F.col("weight") > 0).withColumn("feature", F.xxhash64("feature"))
-    stored = materialize(positive.hint("rebalance", "item"))
+    stored = materialize(_by_item(positive))
     norms = stored.groupBy("item").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
     unit = (F.col("weight") / F.col("norm")).alias("weight")
     return materialize(lookup(stored, norms, ["item"]).select("item", "feature", unit))
@@ -85,13 +91,13 @@ def _shortlist(items: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
 
 
 def _cosines(shared_features: DataFrame) -> DataFrame:
-    cosine = F.zeroifnull(F.sum(F.col("weight") * F.col("other_weight")))
-    return shared_features.groupBy("item", "other").agg(F.least(cosine, F.lit(1.0)).alias("similarity"))
+    cosine = F.least(F.zeroifnull(F.sum(F.col("weight") * F.col("other_weight"))), F.lit(1.0))
+    return shared_features.groupBy("item", "other").agg(cosine.alias("similarity"))
 
 
 def _search(items: DataFrame, vectors: DataFrame, count: int, width: int) -> DataFrame:
     features = (
-        _shortlist(items, vectors, width)
+        _by_item(_shortlist(items, vectors, width))
         .join(vectors, "item", "left")
         .join(_as_other(vectors), ["other", "feature"], "left")
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,11 +24,11 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= limit)
 
 
-def _sums_around(partition: Sequence[str], order: str, measures: Sequence[str]) -> dict[str, Column]:
+def _sums_around(keys: Sequence[str], order: str, measures: Sequence[str]) -> dict[str, Column]:
     # A frame that runs to the end of its partition is quadratic in Spark; a reversed sort is not.
     sums = {}
     for side, direction in (("before", F.asc), ("after", F.desc)):
-        window = Window.partitionBy(*partition).orderBy(direction(order))
+        window = Window.partitionBy(*keys).orderBy(direction(order))
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         for measure in measures:
             sums[f"{measure}_{side}"] = F.coalesce(F.sum(measure).over(earlier), F.lit(0))
@@ -65,11 +66,15 @@ def in_ranges(rows: DataFrame, order: str) -> DataFrame:
 
 
 def with_row_numbers(ranged: DataFrame, order: str, name: str) -> DataFrame:
-    """Number the rows of :func:`in_ranges` from 1 by that column, which must be unique."""
-    counted = with_running_totals(
-        ranged.withColumn("rows", F.lit(1)), [], ["rows"], block=F.col("range_no"), order=order
-    )
-    return counted.select(*ranged.columns, (F.col("rows_before") + 1).alias(name))
+    """Number the rows of :func:`in_ranges` from 1 by that column, which must be unique.
+
+    Each range is sorted on its own. Only their sizes are collected, one per shuffle partition.
+    """
+    sizes = dict(ranged.groupBy("range_no").count().collect())
+    earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    offsets = F.lit(list(accumulate(earlier, initial=0))).cast("array<bigint>")
+    in_range = F.row_number().over(Window.partitionBy("range_no").orderBy(order))
+    return ranged.withColumn(name, F.get(offsets, "range_no") + in_range)
 
 
 def exact_quantiles(

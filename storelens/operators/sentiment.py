@@ -96,7 +96,7 @@ VERBATIM_SENTIMENT = SentimentRules(trim_names=False, trim_categories=False)
 
 
 def scored_reviews(reviews: DataFrame, rules: SentimentRules = STANDARD_SENTIMENT) -> DataFrame:
-    """All reviews with a clean ``app`` and their ``polarity``, which is null if they are invalid."""
+    """All reviews with a clean ``app`` and their ``polarity``, null if they are invalid."""
     return reviews.withColumns({"app": rules.app(), "polarity": rules.polarity()})
 
 

@@ -31,7 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def salt(rows: DataFrame, *columns: str) -> Column:
-    """A small number that scatters rows by these columns, and is the same when a task is retried."""
+    """A small number that scatters rows by these columns, the same when a task is retried."""
     return F.pmod(F.xxhash64(*columns), _SALTS_PER_PARTITION * parallelism(rows.sparkSession))
 
 

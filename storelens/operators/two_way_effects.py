@@ -26,7 +26,7 @@ def _weighted_mean(column: Column) -> Column:
 
 
 def _excess_by_setting(cells: DataFrame, column: str, *carried: str) -> DataFrame:
-    """Per setting, its ``weight`` and the weighted ``excess`` of a column over the subjects' means."""
+    """Per setting, its ``weight`` and a column's weighted ``excess`` over the subjects' means."""
     means = cells.groupBy("subject").agg(_weighted_mean(F.col(column)).alias("mean"))
     excess = F.sum(F.col("weight") * (F.col(column) - F.col("mean")))
     return (

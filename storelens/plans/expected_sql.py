@@ -117,7 +117,8 @@ CATEGORY_REVENUE_LEADERS = f"""
         FROM {sql.priced()} WHERE type = 'Paid')
     SELECT category, (row_number() OVER (PARTITION BY category ORDER BY revenue DESC, app))::INT
             AS place,
-        app, revenue, revenue / nullif(sum(revenue) OVER (PARTITION BY category), 0) AS revenue_share
+        app, revenue,
+        revenue / nullif(sum(revenue) OVER (PARTITION BY category), 0) AS revenue_share
     FROM (SELECT category, app, max(revenue) AS revenue FROM sold GROUP BY ALL)
     WHERE revenue IS NOT NULL QUALIFY place <= 5"""
 
@@ -135,7 +136,8 @@ APP_SENTIMENT_VERDICTS = f"""
     named AS (SELECT app FROM listed UNION SELECT app FROM {sql.scored()})
     SELECT app, category, coalesce(n, 0) AS valid_reviews, {sql.mean()} AS avg_polarity, CASE
         WHEN app NOT IN (SELECT app FROM listed) THEN 'unlisted'
-        WHEN app NOT IN (SELECT app FROM listed WHERE content_rating = 'Everyone') THEN 'not_everyone'
+        WHEN app NOT IN (SELECT app FROM listed WHERE content_rating = 'Everyone')
+            THEN 'not_everyone'
         WHEN category IS NULL THEN 'no_category'
         WHEN coalesce(n, 0) < 50 THEN 'too_few_reviews'
         WHEN total < 0.3 * n THEN 'low_polarity'
@@ -206,8 +208,8 @@ TOP_APPS_PER_CATEGORY = f"""
         SELECT category, app, n AS valid_reviews, {sql.mean()} AS avg_polarity
         FROM {sql.totals()} JOIN {sql.categories()} USING (app) WHERE n >= 50)
     SELECT category, (row_number() OVER (
-            PARTITION BY category ORDER BY avg_polarity DESC, valid_reviews DESC, app))::INT AS place,
-        app, valid_reviews, avg_polarity
+            PARTITION BY category ORDER BY avg_polarity DESC, valid_reviews DESC, app))::INT
+        AS place, app, valid_reviews, avg_polarity
     FROM contenders QUALIFY place <= 10"""
 
 RATING_POLARITY_CORRELATION = f"""
@@ -221,11 +223,14 @@ RATING_POLARITY_CORRELATION = f"""
 
 REVIEWS_WITH_LISTING_AS_OF = f"""
     SELECT review_id, r.app,
-        CASE delisted WHEN true THEN 'delisted' WHEN false THEN 'listed' ELSE 'unknown' END AS status,
-        update_id, if(delisted, NULL, current_ver) AS current_ver, if(delisted, NULL, price) AS price
+        CASE delisted WHEN true THEN 'delisted' WHEN false THEN 'listed' ELSE 'unknown' END
+            AS status,
+        update_id, if(delisted, NULL, current_ver) AS current_ver,
+        if(delisted, NULL, price) AS price
     FROM {sql.scored(sql.FEED)} r
         LEFT JOIN {sql.listings(sql.UPDATES)} u ON u.app = r.app AND crawled_at <= posted_at
-    QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY crawled_at DESC, update_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY review_id ORDER BY crawled_at DESC, update_id DESC) = 1"""
 
 # Data quality
 
@@ -247,7 +252,8 @@ COLUMN_PROFILE = f"""
 REVIEW_LABEL_CONSISTENCY = f"""
     WITH signed AS (
         SELECT app, coalesce(sentiment, '') AS label,
-            coalesce(['negative', 'zero', 'positive'][sign(polarity) + 2], 'invalid') AS polarity_sign
+            coalesce(['negative', 'zero', 'positive'][sign(polarity) + 2], 'invalid')
+                AS polarity_sign
         FROM {sql.scored()})
     SELECT label, polarity_sign, count(*) AS n_reviews, count(DISTINCT app) AS n_apps,
         (label, polarity_sign) IN (('Positive', 'positive'), ('Negative', 'negative'),
@@ -299,7 +305,8 @@ APP_COMPLAINT_TERMS = f"""
     WITH complaints AS (SELECT * FROM {sql.valid()} WHERE polarity < 0),
     weighed AS (
         SELECT app, term, count(*) AS n_reviews, count(*) * ln(
-            (SELECT count(DISTINCT app) FROM complaints) / count(*) OVER (PARTITION BY term)) AS score
+            (SELECT count(DISTINCT app) FROM complaints)
+            / count(*) OVER (PARTITION BY term)) AS score
         FROM (SELECT app, {_TERMS} FROM complaints) GROUP BY app, term)
     SELECT app,
         (row_number() OVER (PARTITION BY app ORDER BY round(score, 6) DESC, term))::INT AS place,

@@ -1,4 +1,4 @@
-"""Punctuality of airports and airlines. Names are taken as filed, and repeated returns all count."""
+"""Punctuality of airports and airlines. Names are taken as filed; repeated returns all count."""
 
 from __future__ import annotations
 
@@ -44,7 +44,8 @@ def airport_delay_trend(flights: DataFrame) -> DataFrame:
     """
     dated = flights.where(punctuality.has_direction() & punctuality.has_month())
     keys = ["airport", "direction", "year", "month"]
-    calendar = Window.partitionBy("airport", "direction").orderBy(F.col("year") * 12 + F.col("month"))
+    month_number = F.col("year") * 12 + F.col("month")
+    calendar = Window.partitionBy("airport", "direction").orderBy(month_number)
 
     def mean_over(first: int, last: int) -> Column:
         months = calendar.rangeBetween(first, last)

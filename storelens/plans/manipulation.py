@@ -45,7 +45,7 @@ def copied_review_groups(reviews: DataFrame, min_length: int = 200) -> DataFrame
 
 
 def _review_habits(feed: DataFrame) -> DataFrame:
-    """One row per app of the feed: its totals, its busiest day, and how often its wording repeats."""
+    """One row per app: its totals, its busiest day, and how often its wording repeats."""
     said = F.col("words")
     wording = F.when(F.size(said) >= _MIN_TELLING_WORDS, F.xxhash64(said))
     reviews = materialize(

@@ -22,7 +22,8 @@ from storelens.workspace import scratch_path
 
 
 def _category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pricing.category_totals(read_table(spark, data_dir, "apps")).where(pricing.has_listings())
+    totals = pricing.category_totals(read_table(spark, data_dir, "apps"))
+    return totals.where(pricing.has_listings())
 
 
 def _review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def _review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_drop_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines without the header lines, wherever in a file those stand."""
     lines = read_table(spark, data_dir, "store_lines")
-    return records.classify_lines(lines).where(~records.is_kind(records.HEADER)).select(lines.columns)
+    classified = records.classify_lines(lines)
+    return classified.where(~records.is_kind(records.HEADER)).select(lines.columns)
 
 
 def query_drop_malformed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,5 +159,6 @@ def query_write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-liked report of the loaded tables, written as text and read back from the files."""
     listings, reviews = (read_table(spark, data_dir, name) for name in ("apps", "app_reviews"))
     folder = scratch_path(spark, "sentiment")
-    write_report(sentiment.well_liked_apps(listings, reviews), folder, SENTIMENT_FORMAT.reversible())
+    report = sentiment.well_liked_apps(listings, reviews)
+    write_report(report, folder, SENTIMENT_FORMAT.reversible())
     return read_report(spark, folder)

@@ -1,4 +1,4 @@
-"""Approximate answers from small, mergeable summaries, where exact ones would shuffle every value."""
+"""Approximate answers from small, mergeable summaries, where exact ones shuffle every value."""
 
 from __future__ import annotations
 
@@ -80,7 +80,7 @@ def approx_most_reviewed_apps(reviews: DataFrame, min_share: float = 0.001) -> D
     """The apps that dominate the reviews, from a frequent-items sketch in one scan.
 
     Every app with ``min_share`` of all rows is listed and none with under half of that. Counts are
-    off by at most a quarter of it. These bounds always hold; they are not a matter of chance.
+    off by at most a quarter of it.
     """
     error, cutoff = min_share / 4, min_share * 3 / 4
     counters = F.lit(math.ceil(_FREQUENCY_ERROR / error))

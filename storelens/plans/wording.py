@@ -49,7 +49,7 @@ def app_review_highlights(reviews: DataFrame) -> DataFrame:
 
 
 def review_term_polarity(reviews: DataFrame, min_reviews: int = 50) -> DataFrame:
-    """Each common word with the valid reviews and the apps it occurs in, and their mean polarity."""
+    """Each common word with its number of valid reviews and of apps, and its mean polarity."""
     return (
         sentiment.valid_reviews(reviews)
         .select("app", "polarity", F.explode(review_terms()).alias("term"))
@@ -65,7 +65,7 @@ def review_term_polarity(reviews: DataFrame, min_reviews: int = 50) -> DataFrame
 
 
 def _count_terms(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From rows of ``app`` and ``terms``, in one pass: ``n_reviews`` per app, and per app and term."""
+    """From rows of ``app`` and ``terms``: ``n_reviews`` per app, and per app and term."""
     terms = F.explode(F.array_append("terms", _ANY_TERM)).alias("term")
     counts = materialize(
         reviews.select("app", terms).groupBy("app", "term").agg(F.count("*").alias("n_reviews"))

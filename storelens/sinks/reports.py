@@ -16,7 +16,7 @@ from storelens.workspace import materialize
 # What a report prints for a mean that does not exist.
 NO_VALUE = "NaN"
 
-# Stands for a line break inside a quoted key. It is unambiguous, as real quotes come in pairs there.
+# Stands for a line break inside a quoted key, where real quotes only come in pairs.
 _LINE_BREAK = '"n'
 _KEY_AND_VALUE = r'(?s)\A("(?:[^"]++|"["n])*+"|[^\t]*+)\t(.*)\z'
 

@@ -21,6 +21,12 @@ _BATCH, _SNAPSHOT = "batch", "snapshot"
 _FOLDER_NUMBER = re.compile(r"-([0-9]+)-[0-9a-f]+$")
 
 
+def within_range_of(batch: DataFrame, column: str) -> Column:
+    """A filter for the span of a batch's dates or ids, by which a scan can skip whole files."""
+    first, last = batch.agg(F.min(column), F.max(column)).first()
+    return F.col(column).between(F.lit(first), F.lit(last))
+
+
 class _BatchFolders:
     """The numbered folders of one table."""
 
@@ -115,17 +121,17 @@ class KeyedTable(_BatchFolders):
         rows = self._read([self._folders(_BATCH)[batch_id]])
         return rows.where(~F.col("_removed")).select(*self.columns)
 
-    def replace(self, batch_id: int, rows: DataFrame, scope: DataFrame | None = None) -> None:
-        """Store ``rows`` in place of the rows with the same keys, unless the batch is stored already.
+    def replace(self, batch_id: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Store rows in place of those with the same keys, unless the batch is stored already.
 
-        Stored rows that match a row of ``scope`` go as well, even where nothing takes their place.
+        The keys in ``removed`` lose their stored rows too, even where nothing takes their place.
         """
         last_batch = self.last_batch()
         if batch_id <= last_batch:
             return
         changes = rows.select(*self.columns, F.lit(False).alias("_removed"))
-        if scope is not None and last_batch >= 0:
-            removals = self.read(among=scope).select(*self.keys, F.lit(True).alias("_removed"))
+        if removed is not None and last_batch >= 0:
+            removals = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = removals.unionByName(changes, allowMissingColumns=True)
         self._store(_BATCH, batch_id, changes)
         self._compact_if_due(batch_id)

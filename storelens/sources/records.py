@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import evaluated_once
+from storelens.functions.columns import evaluated_once, reusable
 from storelens.functions.csv_fields import is_badly_quoted, may_have_fields, split_fields, unquoted
 from storelens.functions.text import trimmed
 from storelens.sources.schemas import LISTING_COLUMNS, LISTING_HEADER, REVIEW_COLUMNS, REVIEW_HEADER
@@ -49,10 +48,9 @@ STANDARD = Dialect()
 STRICT = Dialect(cut_trailing_commas=True, header_by_first_field=True)
 
 
-def classify_lines(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
-    """Add each line's raw ``fields`` and its ``kind``, which is one of ``KINDS``."""
+@reusable
+def _kind(dialect: Dialect) -> Column:
     line, width = F.col("line"), F.array_size("fields")
-    content = F.rtrim(line, F.lit(",")) if dialect.cut_trailing_commas else line
     if dialect.header_by_first_field:
         is_header = field(LISTING, "app") == "App"
     else:
@@ -60,7 +58,7 @@ def classify_lines(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
     malformed = F.lit(MALFORMED)
     if dialect.fail_on_malformed:
         malformed = F.raise_error(F.format_string("malformed line in %s: %s", "file_name", line))
-    kind = (
+    return (
         F.when(is_badly_quoted("fields"), malformed)
         .when(is_header, HEADER)
         .when(width == len(LISTING_COLUMNS), LISTING)
@@ -68,8 +66,13 @@ def classify_lines(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
         .when(trimmed(line) == "", BLANK)
         .otherwise(malformed)
     )
+
+
+def classify_lines(lines: DataFrame, dialect: Dialect = STANDARD) -> DataFrame:
+    """Add each line's raw ``fields`` and its ``kind``, which is one of ``KINDS``."""
+    content = F.expr("TRIM(TRAILING ',' FROM line)") if dialect.cut_trailing_commas else "line"
     split = lines.withColumn("fields", evaluated_once(split_fields(content)))
-    return split.withColumn("kind", kind)
+    return split.withColumn("kind", _kind(dialect))
 
 
 def is_kind(*kinds: str) -> Column:
@@ -77,7 +80,7 @@ def is_kind(*kinds: str) -> Column:
     return F.col("kind").isin(*kinds)
 
 
-@cache
+@reusable
 def field(kind: str, name: str) -> Column:
     """The unquoted value of a named field, for a classified line of that kind."""
     return unquoted(F.get("fields", RECORD_COLUMNS[kind].index(name)))

@@ -20,9 +20,7 @@ from storelens.streaming.runner import CATCH_UP, Pace, for_each_batch
 from storelens.workspace import scratch_path
 
 ALERT_WINDOW, ALERT_SLIDE = "6 hours", "1 hour"
-BURST_GAP = timedelta(minutes=30)
-
-_STRETCH = "app string, first_posted_at timestamp, last_posted_at timestamp"
+BURST_GAP, BURST_REVIEWS = timedelta(minutes=30), 5
 
 
 def alert_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -46,78 +44,78 @@ def run_negative_alerts(
     """
     alerts = alert_table(spark, output)
     count = F.col("valid_reviews")
-    alarming = (count >= min_reviews) & (
-        F.col("total_polarity") <= total_for_mean(max_polarity, count)
-    )
+    alarming = F.col("total_polarity") <= total_for_mean(max_polarity, count)
 
     def store(changed: DataFrame, batch_id: int) -> None:
         standing = changed.where(alarming).select("*", avg_polarity())
-        alerts.replace(batch_id, standing, scope=changed.select(*alerts.keys))
-
-    windows = (
-        stream_dated_reviews(spark, feed, pace)
-        .groupBy("app", F.window("posted_at", ALERT_WINDOW, ALERT_SLIDE).start.alias("window_start"))
-        .agg(*sentiment.polarity_totals())
-    )
-    for_each_batch(windows, store, output, pace)
+        earlier = alerts.read(among=changed.select(*alerts.keys))
+        alerts.replace(batch_id, standing, removed=earlier)
+
+    start = F.window("posted_at", ALERT_WINDOW, ALERT_SLIDE).start.alias("window_start")
+    windows = stream_dated_reviews(spark, feed, pace).groupBy("app", start)
+    # Counts only grow, so a window that is still too small has never had an alert to withdraw.
+    busy = windows.agg(*sentiment.polarity_totals()).where(count >= min_reviews)
+    for_each_batch(busy, store, output, pace)
     return alerts.read()
 
 
-def review_slots(reviews: DataFrame) -> DataFrame:
+def _short_stretches(reviews: DataFrame) -> DataFrame:
     """Each app's reviews summed up in slots as long as the gap, so none has a break inside it."""
-    return reviews.groupBy("app", span_number("posted_at", BURST_GAP).alias("slot")).agg(
-        F.min("posted_at").alias("first_posted_at"),
-        F.max("posted_at").alias("last_posted_at"),
-        *sentiment.polarity_totals(),
-    )
+    slots = reviews.groupBy("app", span_number("posted_at", BURST_GAP).alias("slot"))
+    ends = [F.min("posted_at").alias("first_posted_at"), F.max("posted_at").alias("last_posted_at")]
+    return slots.agg(*ends, *sentiment.polarity_totals()).drop("slot")
 
 
-def review_stretches(slots: DataFrame) -> DataFrame:
-    """Chain each app's slots into stretches, which only a pause longer than the gap ends.
+def _chained(stretches: DataFrame) -> DataFrame:
+    """Join those stretches of an app that overlap or are no more than the gap apart.
 
-    The window sees 48 rows a day at most, however many reviews the app gets.
+    The window sees two rows per half hour at most, however many reviews the app gets.
     """
-    in_order = Window.partitionBy("app").orderBy("slot")
-    pause = micros_between(F.lag("last_posted_at").over(in_order), "first_posted_at")
+    in_order = Window.partitionBy("app").orderBy("first_posted_at")
+    reached = F.max("last_posted_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_break = micros_between(reached, "first_posted_at") > micros(BURST_GAP)
     return (
-        slots.withColumn("after_break", pause > micros(BURST_GAP))
-        .withColumn("stretch", F.count_if("after_break").over(in_order))
-        .groupBy("app", "stretch")
+        stretches.withColumn("after_break", after_break)
+        .withColumn("chain", F.count_if("after_break").over(in_order))
+        .groupBy("app", "chain")
         .agg(
             F.min("first_posted_at").alias("first_posted_at"),
             F.max("last_posted_at").alias("last_posted_at"),
             *sentiment.merged_polarity_totals(),
         )
-        .select("app", "first_posted_at", "last_posted_at", "valid_reviews", avg_polarity())
     )
 
 
-def burst_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The bursts that :func:`run_review_bursts` keeps."""
-    path = filesystem.join(output, "bursts")
-    return KeyedTable(spark, path, f"{_STRETCH}, {FIGURES_SCHEMA}", ["app"])
+def _stretch_table(spark: SparkSession, output: str) -> KeyedTable:
+    schema = f"app string, first_posted_at timestamp, last_posted_at timestamp, {TOTALS_SCHEMA}"
+    return KeyedTable(spark, filesystem.join(output, "bursts"), schema, ["app", "first_posted_at"])
+
+
+def read_bursts(spark: SparkSession, output: str, min_reviews: int = BURST_REVIEWS) -> DataFrame:
+    """The bursts that :func:`run_review_bursts` has stored, those still open included."""
+    bursts = _stretch_table(spark, output).read().where(F.col("valid_reviews") >= min_reviews)
+    return bursts.select("*", avg_polarity()).drop("total_polarity")
 
 
 def run_review_bursts(
-    spark: SparkSession, feed: str, output: str, *, min_reviews: int = 5, pace: Pace = CATCH_UP
+    spark: SparkSession, feed: str, output: str, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the stretches in which an app's reviews follow each other closely, and return them.
+    """Keep the stretches in which an app's reviews come close together, and return the bursts.
 
-    Bursts that are still open are included. A late review can join two of them, so each batch
-    redoes its apps from their stored slots.
+    Stretches too short for a burst are stored too, since a late review can extend or join them. A
+    batch rewrites only those that end after, or shortly before, their app's earliest new review.
     """
-    slots_schema = f"{_STRETCH}, slot bigint, {TOTALS_SCHEMA}"
-    slots = KeyedTable(spark, filesystem.join(output, "slots"), slots_schema, ["app", "slot"])
-    bursts = burst_table(spark, output)
+    table = _stretch_table(spark, output)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        slots.replace(batch_id, changed)
-        apps = slots.written_by(batch_id).select("app").distinct()
-        stretches = review_stretches(slots.read(among=apps))
-        bursts.replace(batch_id, stretches.where(F.col("valid_reviews") >= min_reviews), scope=apps)
+    def store(reviews: DataFrame, batch_id: int) -> None:
+        starts = reviews.groupBy("app").agg(F.min("posted_at").alias("start"))
+        in_reach = micros_between("last_posted_at", "start") <= micros(BURST_GAP)
+        stored = table.read(among=starts.select("app")).join(starts, "app").where(in_reach)
+        chained = _chained(stored.drop("start").unionByName(_short_stretches(reviews)))
+        table.replace(batch_id, chained, removed=stored)
 
-    for_each_batch(review_slots(stream_dated_reviews(spark, feed, pace)), store, output, pace)
-    return bursts.read()
+    for_each_batch(stream_dated_reviews(spark, feed, pace), store, output, pace)
+    return read_bursts(spark, output)
 
 
 def query_stream_negative_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def run_category_daily_polarity(
     """
     table = category_days_table(spark, output)
     categories = materialize(sentiment.app_categories(read_listings(spark, listings)))
-    sums = [*sentiment.merged_polarity_totals(), F.sum("negative_reviews").alias("negative_reviews")]
+    sums = [F.sum(name).alias(name) for name in table.columns if name not in table.keys]
 
     def store(reviews: DataFrame, batch_id: int) -> None:
         app_days = reviews.groupBy("app", utc_date("posted_at").alias("posted_day")).agg(
@@ -96,9 +96,11 @@ def run_first_qualification(
     def store(changed: DataFrame, batch_id: int) -> None:
         days.replace(batch_id, changed)
         apps = days.written_by(batch_id).select("app").distinct()
-        qualified.replace(batch_id, first_qualification(days.read(among=apps), rules), scope=apps)
+        firsts = first_qualification(days.read(among=apps), rules)
+        qualified.replace(batch_id, firsts, removed=qualified.read(among=apps))
 
-    by_day = stream_dated_reviews(spark, feed, pace).groupBy("app", utc_date("posted_at").alias("day"))
+    reviews = stream_dated_reviews(spark, feed, pace)
+    by_day = reviews.groupBy("app", utc_date("posted_at").alias("day"))
     for_each_batch(by_day.agg(*sentiment.polarity_totals()), store, output, pace)
     return qualified.read()
 

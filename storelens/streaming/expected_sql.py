@@ -37,7 +37,8 @@ STREAM_CATEGORY_DAILY_POLARITY = f"""
 STREAM_FIRST_QUALIFICATION = f"""
     WITH {_DATED},
     running AS (
-        SELECT DISTINCT app, posted_day, count(*) OVER so_far AS n, sum(polarity) OVER so_far AS total
+        SELECT DISTINCT app, posted_day,
+            count(*) OVER so_far AS n, sum(polarity) OVER so_far AS total
         FROM dated WINDOW so_far AS (PARTITION BY app ORDER BY posted_day)),
     overall AS (
         SELECT app, count(*) >= 50 AND sum(polarity) >= 0.3 * count(*) AS still_qualifies
@@ -61,7 +62,8 @@ STREAM_REVIEW_BURSTS = f"""
             + INTERVAL 30 MINUTE AS after_break
         FROM dated),
     numbered AS (
-        SELECT *, count(*) FILTER (after_break) OVER (PARTITION BY app ORDER BY posted_at) AS stretch
+        SELECT *,
+            count(*) FILTER (after_break) OVER (PARTITION BY app ORDER BY posted_at) AS stretch
         FROM marked)
     SELECT app, min(posted_at) AS first_posted_at, max(posted_at) AS last_posted_at,
         count(*) AS valid_reviews, {sql.AVG_POLARITY}

@@ -19,13 +19,17 @@ from storelens.sources.tables import table_path
 from storelens.streaming.runner import CATCH_UP, Pace, for_each_batch, stream_lines
 from storelens.workspace import scratch_path
 
-_SCHEMAS = {LISTING: schemas.LISTINGS, REVIEW: schemas.REVIEWS, MALFORMED: "line string"}
+_SCHEMAS = {
+    LISTING: f"{schemas.LISTINGS}, file_name string",
+    REVIEW: f"{schemas.REVIEWS}, file_name string",
+    MALFORMED: "line string, file_name string",
+}
 
 
 def ingested_tables(spark: SparkSession, output: str) -> dict[str, AppendTable]:
     """The tables that :func:`run_stream_ingest` fills, by the kind of line they hold."""
     return {
-        kind: AppendTable(spark, filesystem.join(output, name), f"{_SCHEMAS[kind]}, file_name string")
+        kind: AppendTable(spark, filesystem.join(output, name), _SCHEMAS[kind])
         for kind, name in TABLE_NAMES.items()
     }
 
@@ -90,10 +94,12 @@ def run_stream_app_sentiment(
 
     def store(changed: DataFrame, batch_id: int) -> None:
         well_liked = sentiment.well_liked_report(changed, rules)
-        report.replace(batch_id, well_liked, scope=changed.select("app"))
+        report.replace(batch_id, well_liked, removed=report.read(among=changed.select("app")))
 
     mixed = records.parse_mixed(stream_lines(spark, landing, pace))
-    for_each_batch(sentiment.mixed_app_totals(mixed, rules), store, output, pace)
+    # Counts only grow, so an app that still has too few reviews has never been in the report.
+    contenders = sentiment.mixed_app_totals(mixed, rules).where(rules.enough_reviews())
+    for_each_batch(contenders, store, output, pace)
     return report.read()
 
 

@@ -7,7 +7,7 @@ come from running sums along it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storelens import filesystem
@@ -16,7 +16,7 @@ from storelens.functions.times import DAY, micros, utc_date
 from storelens.operators import sentiment
 from storelens.operators.sentiment import FIGURES_SCHEMA, TOTALS_SCHEMA
 from storelens.operators.skew import lookup
-from storelens.sinks.stored_tables import AppendTable, KeyedTable
+from storelens.sinks.stored_tables import AppendTable, KeyedTable, within_range_of
 from storelens.sources.schemas import LISTING_UPDATES
 from storelens.sources.tables import table_path
 from storelens.streaming.feed import stream_dated_reviews
@@ -36,20 +36,22 @@ def _following_totals(moments: DataFrame, reviews: DataFrame) -> DataFrame:
     So a window never spans more than one app's distinct instants of one day.
     """
     clock = F.pmod(F.unix_micros("at"), F.lit(micros(DAY))).alias("clock")
+    next_day = F.date_add("day", 1).alias("day")
     opens = moments.select("app", "day", clock, F.col("at").alias("opens"))
-    closes = moments.select("app", F.date_add("day", 1).alias("day"), clock, F.col("at").alias("closes"))
+    closes = moments.select("app", next_day, clock, F.col("at").alias("closes"))
+    ends = [F.max(end).alias(end) for end in ("opens", "closes")]
     instants = (
         reviews.select("app", "day", clock, *_TOTALS)
         .unionByName(opens, allowMissingColumns=True)
         .unionByName(closes, allowMissingColumns=True)
         .groupBy("app", "day", "clock")
-        .agg(*sentiment.merged_polarity_totals(), *[F.max(end).alias(end) for end in ("opens", "closes")])
+        .agg(*sentiment.merged_polarity_totals(), *ends)
     )
     one_day = Window.partitionBy("app", "day")
     from_here = one_day.orderBy(F.desc("clock")).rowsBetween(Window.unboundedPreceding, 0)
     before_here = one_day.orderBy("clock").rowsBetween(Window.unboundedPreceding, -1)
 
-    def part(end: str, frame: Window) -> Column:
+    def part(end: str, frame: WindowSpec) -> Column:
         sums = [F.sum(name).over(frame).alias(name) for name in _TOTALS]
         return F.struct(F.col(end).alias("at"), *sums).alias(end)
 
@@ -69,16 +71,13 @@ def _days_around(app_days: DataFrame, *offsets: int) -> DataFrame:
 
 def _affected_receptions(events: DataFrame, arrived: DataFrame) -> DataFrame:
     """The figures of every update that newly arrived events can bear on."""
-    first, last = arrived.agg(F.date_add(F.min("day"), -1), F.date_add(F.max("day"), 1)).first()
-    recent = events.where(F.col("day").between(F.lit(first), F.lit(last)))
     is_update = F.col("update_id").isNotNull()
-    app_day = ["app", "day"]
-    updates = lookup(recent.where(is_update), _days_around(arrived, -1, 0), app_day, "left_semi")
-    reviews = lookup(recent.where(~is_update), _days_around(arrived, -1, 0, 1), app_day, "left_semi")
+    update_days, review_days = _days_around(arrived, -1, 0), _days_around(arrived, -1, 0, 1)
+    recent = events.where(within_range_of(review_days, "day"))
+    updates = lookup(recent.where(is_update), update_days, ["app", "day"], "left_semi")
+    reviews = lookup(recent.where(~is_update), review_days, ["app", "day"], "left_semi")
     followed = lookup(updates.drop(*_TOTALS), _following_totals(updates, reviews), ["app", "at"])
-    return followed.select(
-        "update_id", "app", F.col("at").alias("crawled_at"), "valid_reviews", sentiment.avg_polarity()
-    )
+    return followed.select("*", F.col("at").alias("crawled_at"), sentiment.avg_polarity())
 
 
 def reception_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,6 +15,8 @@ from storelens import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, filesystem.OwnFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -27,11 +30,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that does not exist yet and that nothing else uses."""
+def _scratch_folder(spark: SparkSession) -> filesystem.OwnFolder:
     folder = filesystem.OwnFolder(spark, shared_folder(spark), "storelens")
     folder.remove_at_exit()
-    return filesystem.join(folder.path, label)
+    return folder
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that does not exist yet and that nothing else uses."""
+    return filesystem.join(_scratch_folder(spark).path, label)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -41,9 +48,12 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     not snowball in iterative jobs, and later steps read only the columns they need.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    folder = _scratch_folder(spark)
+    path = filesystem.join(folder.path, "rows")
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders[stored] = folder
+    return stored
 
 
 def materialize_with(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list]:
@@ -53,3 +63,9 @@ def materialize_with(rows: DataFrame, *figures: Column) -> tuple[DataFrame, list
     stored = materialize(rows.observe(observation, *[named[name].alias(name) for name in named]))
     values = observation.get
     return stored, [values[name] for name in named]
+
+
+def release(*materialized: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again."""
+    for rows in materialized:
+        _folders.pop(rows).remove()

@@ -22,7 +22,7 @@ LISTING_VALUES = {
     "category": ["GAME", "GAME", " GAME ", "game", "", None, "ALL", 'A, "B"', "TOOLS\t", "T\tAB"],
     "rating": ["4.5", "1", "5.0", " 3.25 ", "5.01", "0.9", "NaN", "4,2", "4e0", None],
     "reviews": ["0", "7", "7", "007", " 12", "2.5k", "9" * 18, "9" * 19, "٣", "", None],
-    "size": ["8.7M", "640k", "0.0005k", "1.2345k", " 3M ", "Varies", "1,200k", "9" * 17 + "M", None],
+    "size": ["8.7M", "0.0005k", "1.2345k", " 3M ", "Varies", "1,200k", "9" * 17 + "M", "6k", None],
     "installs": ["10,000+", "0", "5+", " 50+", "many", "9" * 12, "9" * 13, "+", None],
     "type": ["Paid", "Paid", "Paid", "Free", "Free", " Paid ", "paid", "NaN", "", None],
     "price": [
@@ -49,7 +49,8 @@ TEXTS = [
     *["slow and ugly", "Slow; ADS", "123", "nan", " nan ", " ", "", None],
 ]
 BROKEN_LINES = [
-    *["", " \t", ",,,,", "," * 12, '"', 'Busy,"open,Positive,0.5,0.1', 'Busy,"a"b,Positive,0.5,0.1'],
+    *["", " \t", ",,,,", "," * 12, '"'],
+    *['Busy,"open,Positive,0.5,0.1', 'Busy,"a"b,Positive,0.5,0.1'],
     *['Busy,7" tablet,Positive,0.5,0.1', "Busy,ok,Positive,0.5", "Busy,ok,Positive,0.5,0.1,"],
     *['"App",ok,Positive,0.5,0.1', 'App,"x', LISTING_HEADER, REVIEW_HEADER, REVIEW_HEADER + " "],
 ]
@@ -79,9 +80,9 @@ class AwkwardStore:
         return rows
 
     def _instant(self) -> datetime:
-        choice = self._random.choice
-        nudge = timedelta(minutes=30 * self._random.randint(-7, 7), microseconds=choice([0, 0, 1, -1]))
-        return utc(choice(MIDNIGHTS)) + nudge
+        minutes, microseconds = 30 * self._random.randint(-7, 7), self._random.choice([0, 0, 1, -1])
+        nudge = timedelta(minutes=minutes, microseconds=microseconds)
+        return utc(self._random.choice(MIDNIGHTS)) + nudge
 
     def _listing(self, app: str | None) -> dict:
         return listing(app, **{name: self._random.choice(v) for name, v in LISTING_VALUES.items()})
@@ -148,6 +149,7 @@ class AwkwardStore:
         }
         rows = [{name: self._random.choice(v) for name, v in values.items()} for _ in range(900)]
         usual = {"year": 2024, "month": 3, "direction": "D", "n_flights": 2, "n_late": 1}
-        for airport, airline, delay in [("ISLE", "SOLO", 5.0), ("FOG", "STUCK", 1e18), ("FOG", "SPRY", 1.5)]:
+        apart = [("ISLE", "SOLO", 5.0), ("FOG", "STUCK", 1e18), ("FOG", "SPRY", 1.5)]
+        for airport, airline, delay in apart:
             rows.append(usual | {"airport": airport, "airline": airline, "avg_delay": delay})
         return self._with_repeats(rows)

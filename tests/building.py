@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens.sources.schemas import LISTING_COLUMNS, REVIEW_COLUMNS, TABLES
 
+PADDING = "".join(map(chr, range(0x21)))
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -71,13 +73,13 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-def listing(app: str | None, category: str | None = "TOOLS", **fields: object) -> dict:
+def listing(app: str | None, category: str | None = "TOOLS", **fields) -> dict:
     """A free listing rated Everyone, unless the fields say otherwise."""
     usual = [app, category, "4.0", "9", "1M", "1,000+", "Free", "0", "Everyone", "Tools"]
     return dict(zip(LISTING_COLUMNS, [*usual, "May 9, 2024", "1.0", "8.0 and up"])) | fields
 
 
-def review(app: str | None, polarity: str | None, text: str | None = "ok", **fields: object) -> dict:
+def review(app: str | None, polarity: str | None, text: str | None = "ok", **fields) -> dict:
     """A review labelled Positive, unless the fields say otherwise."""
     return dict(zip(REVIEW_COLUMNS, [app, text, "Positive", polarity, "0.5"])) | fields
 
@@ -88,7 +90,7 @@ def posted(review_id: int, app: str, at: datetime | None, polarity: str = "0.5",
     return review(app, polarity, review_id=review_id, **(times | fields))
 
 
-def update(update_id: int, app: str, at: datetime, delisted: bool = False, **fields: object) -> dict:
+def update(update_id: int, app: str, at: datetime, delisted: bool = False, **fields) -> dict:
     """A later visit to one listing."""
     seen = {"app": app} if delisted else listing(app, **fields)
     return seen | {"update_id": update_id, "crawled_at": at, "delisted": delisted}

@@ -60,7 +60,7 @@ def _same(actual, expected) -> bool:
 
 
 def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
-    """The result has exactly these rows, in any order. Only floats may differ, in their last bits."""
+    """The result has exactly these rows, in any order. Floats may differ in their last bits."""
     actual, expected = _in_order(result.collect()), _in_order(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"

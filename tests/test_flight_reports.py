@@ -31,7 +31,8 @@ def test_airport_delay_lines(spark, tmp_path, out):
 
 
 def test_airline_late_share_lines(spark, tmp_path, out):
-    flight_reports.run_airline_late_share(spark, write_lines(tmp_path / "in.csv", RETURNS), str(out))
+    path = write_lines(tmp_path / "in.csv", RETURNS)
+    flight_reports.run_airline_late_share(spark, path, str(out))
     assert report_lines(out) == ['"OMEGA, ""O""",2012\t83.33333333333333', "ALPHA,2011\t50.0"]
 
 
@@ -40,7 +41,7 @@ def least_squares_levels(returns):
     airlines, airports = (sorted({row[key] for row in returns}) for key in ("airline", "airport"))
     by_airline = np.array([[row["airline"] == name for name in airlines] for row in returns])
     by_airport = np.array([[row["airport"] == name for name in airports] for row in returns])
-    weights, delays = (np.array([row[key] for row in returns]) for key in ("n_flights", "avg_delay"))
+    weights, delays = np.array([(row["n_flights"], row["avg_delay"]) for row in returns]).T
     design = np.hstack([by_airline, by_airport]) * np.sqrt(weights)[:, None]
     solution = np.linalg.lstsq(design, delays * np.sqrt(weights))[0]
     levels, effects = np.split(solution, [len(airlines)])
@@ -68,7 +69,7 @@ def test_adjusted_delays_equal_least_squares_in_each_network(spark):
     ]
     flights = frame(spark, "flights", [row for rows in [*networks, unusable] for row in rows])
     fitted = {row.airline: row.adjusted_delay for row in airline_adjusted_delay(flights).collect()}
-    expected = {name: level for rows in networks for name, level in least_squares_levels(rows).items()}
+    expected = dict(level for rows in networks for level in least_squares_levels(rows).items())
     assert fitted == pytest.approx(expected, rel=1e-5)
 
 

@@ -111,7 +111,8 @@ def test_rounded_mean_is_exact_next_to_every_half(spark, places):
     cases = []
     for count in (2, 6, 20_002, 10**7, 10**12 + 2, 10**15):
         for nudge in (-step, 0, step) * 10:
-            cases.append((Fraction(2 * generator.randint(-300, 300) + 1, 200) * count + nudge, count))
+            half = Fraction(2 * generator.randint(-300, 300) + 1, 200)
+            cases.append((half * count + nudge, count))
     rows = [(f"{total / step}e-{places}", count) for total, count in cases]
     mean = numbers.rounded_mean(F.col("total").cast(f"decimal(38,{places})"), "count")
     means = frame(spark, "total string, count bigint", rows).select(mean).collect()
@@ -132,4 +133,5 @@ def test_a_mean_just_under_the_threshold_fails_it(spark):
 def test_dates_are_utc_in_any_session_time_zone(spark):
     texts = ["2025-01-31 23:59:59.999999", "2025-02-01", "1969-12-31 23:59:59", "1969-12-31"]
     instants = list(map(utc, texts))
-    assert applied(spark, times.utc_date, instants, "timestamp") == {at: at.date() for at in instants}
+    dates = applied(spark, times.utc_date, instants, "timestamp")
+    assert dates == {instant: instant.date() for instant in instants}

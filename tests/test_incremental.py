@@ -76,7 +76,9 @@ def test_totals_count_a_review_once_across_batches_and_stops(
     assert_matches_sql(merged, expected_sql.REVIEW_TOTALS_MERGE, awkward_dir)
 
 
-@pytest.mark.parametrize(("kind", "table"), [(Catalog, "app_updates"), (ReviewTotals, "review_feed")])
+@pytest.mark.parametrize(
+    ("kind", "table"), [(Catalog, "app_updates"), (ReviewTotals, "review_feed")]
+)
 def test_merging_needs_a_started_table(spark, out, kind, table):
     with pytest.raises(RuntimeError, match="start"):
         kind(spark, str(out)).merge(frame(spark, table, []))
@@ -96,9 +98,12 @@ def test_rerunning_a_month_replaces_that_month_only(spark, tmp_path, out):
 
 
 def test_published_reports_are_compared_from_their_files(spark, out):
-    write_lines(out / "old/part-0", ['"A, ""1"""\tX, Y, 50, 0.30', "B\tX, 50, 0.40", "C\tX, 60, 0.50"])
-    write_lines(out / "new/part-0", ['"A, ""1"""\tX, Y, 51, 0.30', "C\tZ, 60, 0.50", "D\tX, 50, 0.40"])
-    for name in ("old", "new"):
+    reports = {
+        "old": ['"A, ""1"""\tX, Y, 50, 0.30', "B\tX, 50, 0.40", "C\tX, 60, 0.50"],
+        "new": ['"A, ""1"""\tX, Y, 51, 0.30', "C\tZ, 60, 0.50", "D\tX, 50, 0.40"],
+    }
+    for name, lines in reports.items():
+        write_lines(out / name / "part-0", lines)
         write_lines(out / name / "_SUCCESS", [])
     low, high = Decimal("0.30"), Decimal("0.40")
     assert_rows(

@@ -47,7 +47,7 @@ def test_the_mixed_load_writes_as_many_rows_as_it_accounts_for(spark, exports, a
         assert_rows(written, counts.select("file_name", f"{kind}_lines").collect())
 
 
-def test_line_numbers_run_on_across_the_blocks_of_a_file(spark, exports, awkward_dir, out, settings):
+def test_line_numbers_run_on_across_blocks(spark, exports, awkward_dir, out, settings):
     settings({"spark.sql.files.maxPartitionBytes": "9001", "spark.sql.files.openCostInBytes": "1"})
     rejected = ingest.run_quarantine(spark, exports, str(out))
     assert_matches_sql(rejected, expected_sql.QUARANTINE_BAD_LINES, awkward_dir)
@@ -60,7 +60,8 @@ def test_strict_validation_fails_only_on_rejected_lines(spark, tmp_path, out):
     dirty = write_lines(tmp_path / "dirty.csv", [*sound, "Fine,ok"])
     with pytest.raises(ingest.RejectedLinesError):
         ingest.run_quarantine(spark, dirty, str(out / "dirty"), strict=True)
-    assert_rows(spark.read.parquet(str(out / "dirty")), [("dirty.csv", 5, "field_count", "Fine,ok")])
+    quarantine = spark.read.parquet(str(out / "dirty"))
+    assert_rows(quarantine, [("dirty.csv", 5, "field_count", "Fine,ok")])
 
 
 def test_a_load_can_stop_at_a_malformed_line(spark, tmp_path, out):

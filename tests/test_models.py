@@ -1,4 +1,4 @@
-"""Models beat their baselines on held-out rows, learn nothing from those rows, and can be reloaded."""
+"""Models beat their baselines on held-out rows, learn nothing from those, and can be reloaded."""
 
 from __future__ import annotations
 
@@ -11,12 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from storelens import sql_fragments as sql
-from storelens.functions.text import PADDING
 from storelens.models import app_category, late_forecast, review_text, segments, star_rating, topics
 from storelens.models.evaluation import read_score
 from storelens.plans.manipulation import suspicious_review_scores
 from storelens.sources.tables import table_path
-from tests.building import frame, listing, posted, review, utc, write_rows
+from tests.building import PADDING, frame, listing, posted, review, utc, write_rows
 from tests.comparing import QUERIES, assert_rows, expected_sql, sql_rows
 
 WRITTEN = f"""
@@ -28,13 +27,18 @@ def held_out(text):
     return len((text or "").strip(PADDING)) % 5 == 0
 
 
+def has_held_out_text(row):
+    return held_out(row["translated_review"])
+
+
 def rmse(actual, predicted):
     return float(np.sqrt(np.mean(np.subtract(actual, predicted) ** 2)))
 
 
 def accuracy_and_baseline(pairs):
     commonest = max(Counter(actual for actual, _ in pairs).values())
-    return sum(actual == predicted for actual, predicted in pairs) / len(pairs), commonest / len(pairs)
+    right = sum(actual == predicted for actual, predicted in pairs)
+    return right / len(pairs), commonest / len(pairs)
 
 
 def assert_recorded(spark, folder, rows, score, baseline):
@@ -57,7 +61,8 @@ def test_sentiment_classifier(spark, sample_dir, tampered, out):
     job, folder = review_text.run_sentiment_classifier, str(out / "real")
     rows = job(spark, table_path(sample_dir, "app_reviews"), folder).collect()
     written = sql_rows(WRITTEN, sample_dir)
-    assert sorted(row[:2] for row in rows) == sorted({(text, held_out(text)) for text, *_ in written})
+    texts = {text for text, _, _ in written}
+    assert sorted(row[:2] for row in rows) == [(text, held_out(text)) for text in sorted(texts)]
     predicted = {row.review_text: row.predicted for row in rows}
     tested = [
         (label, predicted[text])
@@ -72,7 +77,7 @@ def test_sentiment_classifier(spark, sample_dir, tampered, out):
     labels = review_text.predict_labels(folder, fresh, "said").collect()
     assert [row.predicted for row in labels] == ["Positive", "Negative"]
 
-    other = tampered("app_reviews", lambda r: held_out(r["translated_review"]), sentiment="Neutral")
+    other = tampered("app_reviews", has_held_out_text, sentiment="Neutral")
     assert_rows(job(spark, other, str(out / "other")), rows)
 
 
@@ -81,11 +86,13 @@ def test_polarity_regression(spark, sample_dir, tampered, out):
     rows = job(spark, table_path(sample_dir, "app_reviews"), folder).collect()
     written = sql_rows(WRITTEN, sample_dir)
     unscored = Counter(text for text, _, polarity in written if polarity is None)
-    assert {row[:3] for row in rows} == {(text, held_out(text), unscored[text]) for text, *_ in written}
+    expected = {(text, held_out(text), unscored[text]) for text, _, _ in written}
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     predicted = {row.review_text: row.predicted_polarity for row in rows}
     assert all(-1 <= polarity <= 1 for polarity in predicted.values())
     scored = [(text, polarity) for text, _, polarity in written if polarity is not None]
-    actual, guesses = zip(*[(polarity, predicted[text]) for text, polarity in scored if held_out(text)])
+    tested = [(polarity, predicted[text]) for text, polarity in scored if held_out(text)]
+    actual, guesses = zip(*tested)
     baseline = rmse(actual, np.mean([polarity for text, polarity in scored if not held_out(text)]))
     assert rmse(actual, guesses) <= 0.6 * baseline
     assert_recorded(spark, folder, len(actual), rmse(actual, guesses), baseline)
@@ -94,7 +101,7 @@ def test_polarity_regression(spark, sample_dir, tampered, out):
     warm, cold = review_text.predict_polarities(folder, fresh, "said").collect()
     assert warm.predicted_polarity > 0.5 and cold.predicted_polarity < -0.5
 
-    other = tampered("app_reviews", lambda r: held_out(r["translated_review"]), sentiment_polarity="1")
+    other = tampered("app_reviews", has_held_out_text, sentiment_polarity="1")
     again = job(spark, other, str(out / "other")).select("review_text", "predicted_polarity")
     assert_rows(again, predicted.items())
 
@@ -116,9 +123,10 @@ def test_category_classifier(spark, sample_dir, tampered, out):
     assert_recorded(spark, folder, len(tested), score, baseline)
 
     fresh = frame(spark, "app string", [("Zzz",)])
-    said = frame(spark, "app_reviews", [review("Zzz", "nan", "The lullaby and the crayon are good")])
+    said = frame(spark, "app_reviews", [review("Zzz", "nan", "Lullaby and crayon are good")])
     model = app_category.CategoryModel.load(spark, folder)
-    assert_rows(model.predict(fresh, app_category.app_terms(fresh, said)), [("Zzz", "KIDS_AND_PARENTS")])
+    placed = model.predict(fresh, app_category.app_terms(fresh, said))
+    assert_rows(placed, [("Zzz", "KIDS_AND_PARENTS")])
 
     other = tampered("apps", lambda row: held_out(row["app"]), category="OTHER")
     again = job(spark, other, reviews, str(out / "other"))
@@ -129,16 +137,19 @@ def test_rating_imputation(spark, sample_dir, tampered, out):
     job, folder = star_rating.run_rating_imputation, str(out / "real")
     reviews = table_path(sample_dir, "app_reviews")
     result = job(spark, table_path(sample_dir, "apps"), reviews, folder)
-    known = f"SELECT app, max({sql.stars()}), length(app) % 5 = 0 FROM {sql.listings()} GROUP BY app"
+    known = f"""SELECT app, max({sql.stars()}), length(app) % 5 = 0
+        FROM {sql.listings()} GROUP BY app"""
     assert_rows(result.drop("predicted_rating"), sql_rows(known, sample_dir))
     rows = result.collect()
     assert all(1 <= row.predicted_rating <= 5 for row in rows)
-    actual, guesses = zip(*[(r.rating, r.predicted_rating) for r in rows if r.held_out and r.rating])
-    baseline = rmse(actual, np.mean([row.rating for row in rows if row.rating and not row.held_out]))
+    rated = [row for row in rows if row.rating]
+    actual, guesses = zip(*[(row.rating, row.predicted_rating) for row in rated if row.held_out])
+    baseline = rmse(actual, np.mean([row.rating for row in rated if not row.held_out]))
     assert rmse(actual, guesses) <= 0.8 * baseline
     assert_recorded(spark, folder, len(actual), rmse(actual, guesses), baseline)
 
-    bare = star_rating.app_features(frame(spark, "apps", [{"app": "New"}]), frame(spark, "app_reviews", []))
+    tables = frame(spark, "apps", [{"app": "New"}]), frame(spark, "app_reviews", [])
+    bare = star_rating.app_features(*tables)
     estimate = star_rating.predict_ratings(star_rating.load_model(folder), bare).first()
     assert 3 < estimate.predicted_rating < 5
 
@@ -159,7 +170,8 @@ def test_late_forecast(spark, sample_dir, tampered, out):
     assert_rows(result.drop("predicted_pct"), known)
     ((overall,),) = sql_rows(f"SELECT {late_pct} {counted} AND year < {latest}", sample_dir)
     weights, actual, guesses = np.array([row[3:] for row in result.collect()]).T
-    score, baseline = (np.average(abs(guess - actual), weights=weights) for guess in (guesses, overall))
+    score = np.average(abs(guesses - actual), weights=weights)
+    baseline = np.average(abs(overall - actual), weights=weights)
     assert score <= 0.65 * baseline
     assert_recorded(spark, folder, len(known), score, baseline)
 
@@ -217,7 +229,8 @@ def test_planted_manipulation_outscores_honest_apps(spark):
 
     def post(app, day, polarity, text=None):
         text = text or " ".join(generator.choices("abcdefghijklmnopqrstuvwxyz", k=9))
-        feed.append(posted(len(feed), app, start + timedelta(days=day), f"{polarity:.2f}", text=text))
+        at = start + timedelta(days=day)
+        feed.append(posted(len(feed), app, at, f"{polarity:.2f}", text=text))
 
     honest = [f"Honest {number}" for number in range(10)]
     for app in [*honest, "Stormed", "Scripted"]:
@@ -225,7 +238,7 @@ def test_planted_manipulation_outscores_honest_apps(spark):
             post(app, generator.uniform(0, 60), generator.uniform(-0.5, 0.7))
     for _ in range(40):
         post("Stormed", 30.5, 1)
-        post("Scripted", generator.uniform(0, 60), 0.1, "this is the one app that you will ever need")
+        post("Scripted", generator.uniform(0, 60), 0.1, "this is the one app you will ever need")
     feed += [*feed[:80] * 3, posted(-1, "Undated", None, "nan")]
     tables = frame(spark, "apps", [listing("Stormed")]), frame(spark, "review_feed", feed)
     found = {row.app: row for row in suspicious_review_scores(*tables).collect()}

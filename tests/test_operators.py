@@ -10,12 +10,11 @@ import numpy as np
 import pytest
 import regex
 
-from storelens.functions.text import PADDING
 from storelens.operators.components import connected_components
 from storelens.operators.name_matching import closest_names
 from storelens.operators.neighbours import nearest_neighbours
 from storelens.plans.wording import query_similar_apps_by_reviews
-from tests.building import frame
+from tests.building import PADDING, frame
 from tests.comparing import assert_rows, sql_rows
 
 
@@ -52,7 +51,8 @@ def test_closest_names_among_a_crowd_of_similar_ones(spark):
     wanted = set(generator.sample(names, 400) + names[:42])
     expected = []
     for name in wanted:
-        distances = (edit_distance(name.replace("A", "a"), other.replace("A", "a")) for other in known)
+        folded = name.replace("A", "a")
+        distances = (edit_distance(folded, other.replace("A", "a")) for other in known)
         distance, match = min(zip(distances, known))
         if distance <= 1:
             expected.append((name, match, distance))
@@ -73,7 +73,8 @@ def assert_good_neighbours(rows, vectors, count, quality):
         _, places, others, similarities = zip(*own)
         assert places == tuple(range(1, count + 1)) and len(set(others)) == count
         assert similarities == tuple(sorted(similarities, reverse=True))
-        assert similarities == pytest.approx([cosines[index[item], index[other]] for other in others])
+        exact = [cosines[index[item], index[other]] for other in others]
+        assert similarities == pytest.approx(exact)
     assert sum(row[3] for row in rows) >= quality * np.sort(cosines)[:, -count:].sum() - 1e-9
 
 

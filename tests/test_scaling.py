@@ -36,19 +36,21 @@ def skewed(spark):
     return spark.range(60_000, numPartitions=8).withColumn("key", key)
 
 
-def test_each_report_from_raw_lines_is_one_scan_one_split_and_one_shuffle(spark, sample_dir, plan_of):
+def test_a_report_from_raw_lines_scans_splits_and_shuffles_once(spark, sample_dir, plan_of):
     lines = read_table(spark, sample_dir, "store_lines")
     for report in (
         pricing.category_pricing(records.parse_listings(lines)),
         sentiment.well_liked_report(sentiment.mixed_app_totals(records.parse_mixed(lines))),
     ):
         plan = plan_of(report)
-        assert [plan.count(step) for step in ("FileScan", "regexp_extract_all", "Exchange")] == [1] * 3
+        for step in ("FileScan", "regexp_extract_all", "Exchange"):
+            assert plan.count(step) == 1
         assert "partial_sum" in plan and "Python" not in plan
 
 
 def test_the_join_needs_no_shuffle_of_its_own_and_reads_no_text(spark, sample_dir, plan_of):
-    plan = plan_of(sentiment.well_liked_apps(*read_tables(spark, sample_dir, "apps", "app_reviews")))
+    tables = read_tables(spark, sample_dir, "apps", "app_reviews")
+    plan = plan_of(sentiment.well_liked_apps(*tables))
     assert plan.count("Exchange") == 2
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [
         "app:string,category:string,content_rating:string",
@@ -80,8 +82,9 @@ def test_leaders_are_picked_before_the_shuffle(spark, awkward_dir, plan_of, name
     ],
 )
 def test_windows_run_inside_blocks_or_over_their_summaries(spark, awkward_dir, plan_of, name):
-    windows = re.findall(r"windowspecdefinition\((.*?)specified", plan_of(QUERIES[name](spark, awkward_dir)))
-    assert windows and all(re.search(r"\b_(block|day)#", window) for window in windows)
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    windows = re.findall(r"windowspecdefinition\((.*?)specified", plan)
+    assert windows and all(re.search(r"(_block|_day|range_no)#", window) for window in windows)
 
 
 def test_a_lookup_splits_a_hot_key_between_two_aggregations(skewed, plan_of, settings):

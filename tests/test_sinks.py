@@ -67,10 +67,10 @@ def test_an_append_table_stores_each_batch_once(spark, rows, out):
     assert_rows(table.read(after=0), [("a", 1)])
 
 
-def test_a_batch_replaces_all_rows_of_its_keys_and_of_its_scope(spark, rows, out):
+def test_a_batch_replaces_all_rows_of_its_keys_and_drops_removed_keys(spark, rows, out):
     table = KeyedTable(spark, str(out), SCHEMA, ["key"])
     table.replace(0, rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), ("c", 4)))
-    table.replace(1, rows(("a", 5), ("d", 6)), scope=rows(("a", 0), ("b", 0)).select("key"))
+    table.replace(1, rows(("a", 5), ("d", 6)), removed=rows(("a", 0), ("b", 0)))
     table.replace(1, rows(("a", 7)))
     assert_rows(table.read(), [("a", 5), ("c", 4), ("c", 4), ("d", 6)])
     assert_rows(table.read(among=rows(("a", 0), ("b", 0)).select("key")), [("a", 5)])

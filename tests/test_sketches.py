@@ -71,8 +71,11 @@ def test_no_reviews_give_no_most_reviewed_apps(spark, empty_dir):
 
 def test_trailing_app_counts_from_overlapping_deliveries(spark, tmp_path, out):
     days = {utc("2025-01-01 23:59") + timedelta(days=n): n for n in (0, 1, 6, 7, 27, 28, 70)}
-    apps = {day: {f"App {n * 900 + k}" for k in range(5000 if n < 70 else 1)} for day, n in days.items()}
-    feed = [posted(0, app, day, "nan") for day in days for app in apps[day]] + [posted(0, "X", None)]
+    apps = {
+        day: {f"App {n * 900 + k}" for k in range(5000 if n < 70 else 1)} for day, n in days.items()
+    }
+    feed = [posted(0, app, day, "nan") for day in days for app in apps[day]]
+    feed.append(posted(0, "Undated", None))
     for name, delivery in (("first", feed[:18_000]), ("second", feed[12_000:])):
         path = write_rows(tmp_path / f"{name}.parquet", "review_feed", delivery)
         found = run_reviewed_app_counts(spark, path, str(out))

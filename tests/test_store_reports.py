@@ -131,7 +131,9 @@ def test_reports_do_not_depend_on_files_or_partitions(spark, tmp_path, out, sett
     assert len(parts) > 1 and all(part == sorted(part) for part in parts)
 
 
-@pytest.mark.parametrize("job", [store_reports.run_category_pricing, store_reports.run_app_sentiment])
+@pytest.mark.parametrize(
+    "job", [store_reports.run_category_pricing, store_reports.run_app_sentiment]
+)
 def test_an_existing_output_fails_the_job_and_stays(spark, exports, out, job):
     write_lines(out / "part-old", ["old"])
     with pytest.raises(FileExistsError):
@@ -154,7 +156,7 @@ def test_a_restart_keeps_complete_reports_and_redoes_the_rest(spark, exports, ou
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_the_sorted_report_is_in_one_order_across_files(spark, tmp_path, out, settings, single_file):
+def test_the_sorted_report_has_one_total_order(spark, tmp_path, out, settings, single_file):
     names = [f"{start}{n}" for start in ("a", "B", "z,", "ｚ", "🌟") for n in range(40)]
     records = [record for name in names for record in (listing(name), review(name, "-0.004"))]
     path = write_lines(tmp_path / "mixed.csv", map(csv_line, records))

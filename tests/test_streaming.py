@@ -105,7 +105,7 @@ def test_daily_totals_do_not_add_a_repeated_batch(spark, awkward, awkward_dir, l
     assert_matches_sql(days, expected_sql.STREAM_CATEGORY_DAILY_POLARITY, awkward_dir)
 
 
-def test_the_archive_holds_each_review_once_in_its_day(spark, awkward, awkward_dir, land_reviews, out):
+def test_the_archive_holds_each_review_once(spark, awkward, awkward_dir, land_reviews, out):
     rows = awkward["review_feed"]
     feed.run_review_archive(spark, land_reviews(rows[::2]), str(out))
     forget_last_commit(out)
