@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.registry import all_jobs, all_queries
@@ -24,6 +24,17 @@ from storelens.sinks.output import check_output, write_table
 
 log = logging.getLogger("storelens")
 
+_PATHS = {
+    "exports": "raw CSV files, or a Parquet table of their lines",
+    "landing": "the folder in which raw CSV files land",
+    "listings": "a Parquet table of listings, or CSV exports",
+    "reviews": "a Parquet table of reviews, or CSV exports",
+    "feed": "the Parquet files of the review feed",
+    "updates": "the Parquet files of listing updates",
+    "flights": "flight returns, as Parquet or CSV",
+    "output": "the folder to write to",
+}
+
 # Further spellings of the paths that have defaults.
 _ALIASES = {"exports": ["--data", "-data"], "output": ["-output"]}
 
@@ -47,25 +58,27 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job, eval_str=True).parameters.values())[1:]
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, hint: type, default: object) -> None:
+def _add_option(add_argument: Callable, name: str, hint: type, default: object) -> None:
     flags = ["--" + name.replace("_", "-"), *_ALIASES.get(name, [])]
     kind = next(iter(typing.get_args(hint)), hint)
     how = {"type": _READERS.get(kind)}
     if kind is bool:
         how = {"action": argparse.BooleanOptionalAction}
-    parser.add_argument(*flags, default=default, help="default: %(default)s", **how)
+    add_argument(*flags, default=default, help="default: %(default)s", **how)
 
 
 def _add_job_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
+    """Parameters without a default are positional. A set of rules gives one option per field."""
     for parameter in _parameters(job):
         default = parameter.default
         if default is inspect.Parameter.empty:
-            parser.add_argument(parameter.name)
+            parser.add_argument(parameter.name, help=_PATHS.get(parameter.name))
         elif dataclasses.is_dataclass(default):
+            group = parser.add_argument_group(parameter.name, inspect.getdoc(default))
             for name, hint in typing.get_type_hints(type(default)).items():
-                _add_option(parser, name, hint, getattr(default, name))
+                _add_option(group.add_argument, name, hint, getattr(default, name))
         else:
-            _add_option(parser, parameter.name, parameter.annotation, default)
+            _add_option(parser.add_argument, parameter.name, parameter.annotation, default)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,7 +94,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.output:
-        check_output(spark, options.output, options.replace, options.data_dir)
+        check_output(spark, options.output, options.data_dir, replace=options.replace)
     result: DataFrame = options.function(spark, options.data_dir)
     if options.output:
         write_table(result, options.output, options.replace)
@@ -95,7 +108,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, job in all_jobs().items():
         command = commands.add_parser(
-            name.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job)
+            name.replace("_", "-"),
+            help=_summary(job),
+            description=inspect.getdoc(job),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         _add_job_arguments(command, job)
         command.set_defaults(runner=_run_job, function=job)
@@ -119,7 +135,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.runner(SparkSession.getActiveSession() or build_session(), options)
-    except (OSError, ValueError, AnalysisException) as error:
+    except (OSError, ValueError, PySparkException) as error:
         log.error("%s failed: %s", options.command, error)
         return 1
     except Exception:

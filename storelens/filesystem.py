@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# Writer options that leave the marker even on a cluster that has it switched off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the absolute path within it."""

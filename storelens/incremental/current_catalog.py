@@ -30,6 +30,8 @@ class Catalog:
 
     def start(self, listings: DataFrame) -> None:
         """Store a full crawl, repeats included, unless the catalog has been started before."""
+        if self.is_started():
+            return
         no_update = {"update_id": F.lit(None), "crawled_at": F.lit(None), "delisted": F.lit(False)}
         self._table.replace(0, listings.withColumns({"app": clean_key("app"), **no_update}))
 

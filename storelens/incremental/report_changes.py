@@ -60,7 +60,7 @@ def run_sentiment_changes(
 
     The crawl's reviews are summed up once, for both reports.
     """
-    check_output(spark, output, replace, listings, reviews, feed)
+    check_output(spark, output, listings, reviews, feed, replace=replace)
     delivered = read_review_feed(spark, feed).select("review_id", "app", "sentiment_polarity")
     crawled = sentiment.review_totals(read_reviews(spark, reviews)).withColumn("since", F.lit(OLD))
     later = sentiment.review_totals(delivered.distinct()).withColumn("since", F.lit(NEW))

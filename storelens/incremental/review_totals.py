@@ -32,6 +32,8 @@ class ReviewTotals:
 
     def start(self, reviews: DataFrame) -> None:
         """Store the totals of a crawl's reviews, unless the table has been started before."""
+        if self.is_started():
+            return
         no_feed = {"new_reviews": F.lit(0), "last_received_at": F.lit(None)}
         self._totals.replace(0, sentiment.review_totals(reviews).withColumns(no_feed))
 

@@ -54,7 +54,7 @@ def run_typed_catalog(
     spark: SparkSession, listings: Paths, output: str, *, replace: bool = False
 ) -> DataFrame:
     """Store the listings with typed fields, ready for analysis, and return the table."""
-    check_output(spark, output, replace, listings)
+    check_output(spark, output, listings, replace=replace)
     return write_table(typed_listings(read_listings(spark, listings)), output, replace)
 
 
@@ -62,7 +62,7 @@ def run_catalog_dedup(
     spark: SparkSession, listings: Paths, output: str, *, replace: bool = False
 ) -> DataFrame:
     """Store one listing per app, and return the table."""
-    check_output(spark, output, replace, listings)
+    check_output(spark, output, listings, replace=replace)
     return write_table(one_listing_per_app(read_listings(spark, listings)), output, replace)
 
 

@@ -21,7 +21,7 @@ def run_airport_delay(
     spark: SparkSession, flights: Paths, output: str, *, replace: bool = False
 ) -> DataFrame:
     """Write each airport's mean arrival and departure delay, and return the rows written."""
-    check_output(spark, output, replace, flights)
+    check_output(spark, output, flights, replace=replace)
     report = airport_delay(read_flights(spark, flights))
     return publish_report(report, output, DELAY_FORMAT, replace).drop("line")
 
@@ -35,7 +35,7 @@ def run_airline_late_share(
     replace: bool = False,
 ) -> DataFrame:
     """Write the airlines and years with a high share of late flights, and return the rows."""
-    check_output(spark, output, replace, flights)
+    check_output(spark, output, flights, replace=replace)
     report = airline_late_share(read_flights(spark, flights), min_pct)
     return publish_report(report, output, LATE_SHARE_FORMAT, replace).drop("line")
 

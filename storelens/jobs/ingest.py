@@ -52,7 +52,7 @@ def run_ingest_apps(
     replace: bool = False,
 ) -> DataFrame:
     """Load every listing of the exports into one table, and return that table."""
-    check_output(spark, output, replace, exports)
+    check_output(spark, output, exports, replace=replace)
     listings = records.parse_listings(read_lines(spark, exports), dialect)
     return write_table(tidy_listings(listings), output, replace)
 
@@ -66,7 +66,7 @@ def run_ingest_reviews(
     replace: bool = False,
 ) -> DataFrame:
     """Load every review of the exports into one table, texts intact, and return that table."""
-    check_output(spark, output, replace, exports)
+    check_output(spark, output, exports, replace=replace)
     reviews = records.parse_reviews(read_lines(spark, exports), dialect)
     return write_table(tidy_reviews(reviews), output, replace)
 
@@ -97,7 +97,7 @@ def run_ingest_mixed(
     The exports are read and split once, into one scratch folder per kind. Each table then reads
     its own folder, so the account matches the tables even if files land during the run.
     """
-    check_output(spark, output, replace, exports)
+    check_output(spark, output, exports, replace=replace)
     split = records.classify_lines(read_lines(spark, exports))
     kept_line = F.when(is_kind(MALFORMED), F.col("line"))
     classified = materialize(split.withColumn("line", kept_line), partition_by=["kind"])
@@ -135,7 +135,7 @@ def run_quarantine(
 
     With ``strict``, the run fails after writing the table if that holds any line.
     """
-    check_output(spark, output, replace, exports)
+    check_output(spark, output, exports, replace=replace)
     judged = with_rejection_reason(read_placed_lines(spark, exports))
     rejected = number_lines(judged, F.col("reason").isNotNull())
     table = write_table(rejected.select("file_name", "line_no", "reason", "line"), output, replace)

@@ -6,6 +6,8 @@ lists the apps rated Everyone whose reviews are many and warm. Each job returns
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from storelens.sources import records
 from storelens.sources.lines import Paths, read_lines
 from storelens.sources.records import Dialect
 from storelens.sources.tables import read_listings, read_reviews, table_path
-from storelens.workspace import materialize, scratch_path
+from storelens.workspace import materialize, release, scratch_path
 
 PRICING_FORMAT = ReportFormat(("category",), ("free_apps", "paid_apps", "avg_paid_price"))
 SENTIMENT_FORMAT = ReportFormat(("app",), ("category", "valid_reviews", "avg_polarity"))
@@ -40,7 +42,7 @@ def run_category_pricing(
     replace: bool = False,
 ) -> DataFrame:
     """Write the category pricing report from raw exports, skipping all lines but listings."""
-    check_output(spark, output, replace, exports)
+    check_output(spark, output, exports, replace=replace)
     listings = records.parse_listings(read_lines(spark, exports), dialect)
     report = pricing.category_pricing(listings, rules)
     return publish_report(report, output, PRICING_FORMAT, replace)
@@ -56,7 +58,7 @@ def run_app_sentiment(
     replace: bool = False,
 ) -> DataFrame:
     """Write the well-liked apps report from mixed raw exports, in one scan and one shuffle."""
-    check_output(spark, output, replace, exports)
+    check_output(spark, output, exports, replace=replace)
     mixed = records.parse_mixed(read_lines(spark, exports), dialect)
     report = sentiment.well_liked_report(sentiment.mixed_app_totals(mixed, rules), rules)
     return publish_report(report, output, SENTIMENT_FORMAT, replace)
@@ -85,7 +87,7 @@ def run_category_pricing_verbatim(
     spark: SparkSession, listings: Paths, output: str, *, replace: bool = False
 ) -> DataFrame:
     """Category pricing with untrimmed keys, and ``NaN`` as the mean where nothing is paid."""
-    check_output(spark, output, replace, listings)
+    check_output(spark, output, listings, replace=replace)
     report = pricing.category_pricing(read_listings(spark, listings), pricing.VERBATIM_PRICING)
     return publish_report(report, output, PRICING_FORMAT, replace)
 
@@ -94,7 +96,7 @@ def run_app_sentiment_verbatim(
     spark: SparkSession, listings: Paths, reviews: Paths, output: str, *, replace: bool = False
 ) -> DataFrame:
     """Well-liked apps with names matched exactly as they stand, padding included."""
-    check_output(spark, output, replace, listings, reviews)
+    check_output(spark, output, listings, reviews, replace=replace)
     report = sentiment.well_liked_apps(
         read_listings(spark, listings), read_reviews(spark, reviews), sentiment.VERBATIM_SENTIMENT
     )
@@ -114,7 +116,7 @@ def run_sorted_app_report(
 
     Returns each ``app`` with its ``line`` and that line's ``line_no`` in the whole report.
     """
-    check_output(spark, output, replace, listings, reviews)
+    check_output(spark, output, listings, reviews, replace=replace)
     rows = (
         sentiment.joined_app_totals(read_listings(spark, listings), read_reviews(spark, reviews))
         .select("app", "category", "valid_reviews", sentiment.avg_polarity())
@@ -127,9 +129,8 @@ def run_sorted_app_report(
     return numbered.select("app", "line_no", SENTIMENT_FORMAT.line().alias("line"))
 
 
-def _both_reports(mixed: DataFrame) -> dict[str, tuple[DataFrame, ReportFormat]]:
-    """Both reports by folder name, from a summary that takes one scan of the exports."""
-    rules = sentiment.STANDARD_SENTIMENT
+def _write_reports(mixed: DataFrame, folders: Mapping[str, str]) -> None:
+    """Write the named reports from one summary, so that the exports are scanned once for both."""
     summary = materialize(
         sentiment.scored_reviews(pricing.classify_pricing(mixed))
         .groupBy("app", "kind", "category", "content_rating")
@@ -137,13 +138,16 @@ def _both_reports(mixed: DataFrame) -> dict[str, tuple[DataFrame, ReportFormat]]
     )
     listings = summary.where(records.is_kind(records.LISTING))
     category_totals = listings.groupBy("category").agg(*pricing.merged_pricing_totals())
-    app_totals = summary.groupBy("app").agg(
-        F.min(rules.eligible_category()).alias("category"), *sentiment.merged_polarity_totals()
-    )
-    return {
+    category = F.min(sentiment.STANDARD_SENTIMENT.eligible_category()).alias("category")
+    app_totals = summary.groupBy("app").agg(category, *sentiment.merged_polarity_totals())
+    reports = {
         "category": (pricing.pricing_report(category_totals, "category"), PRICING_FORMAT),
         "sentiment": (sentiment.well_liked_report(app_totals), SENTIMENT_FORMAT),
     }
+    for name, folder in folders.items():
+        rows, report_format = reports[name]
+        write_report(rows, folder, report_format.reversible(), replace=True)
+    release(summary)
 
 
 def run_store_reports(spark: SparkSession, exports: Paths, output: str) -> DataFrame:
@@ -152,13 +156,13 @@ def run_store_reports(spark: SparkSession, exports: Paths, output: str) -> DataF
     Run it again after a stop: it keeps each report that is complete and redoes the others.
     """
     folders = {name: filesystem.join(output, name) for name in ("category", "sentiment")}
-    pending = [name for name in folders if not filesystem.is_complete(spark, folders[name])]
+    pending = {
+        name: path for name, path in folders.items() if not filesystem.is_complete(spark, path)
+    }
+    for folder in pending.values():
+        check_output(spark, folder, exports, replace=True)
     if pending:
-        reports = _both_reports(records.parse_mixed(read_lines(spark, exports)))
-    for name in pending:
-        rows, report_format = reports[name]
-        check_output(spark, folders[name], True, exports)
-        write_report(rows, folders[name], report_format.reversible(), replace=True)
+        _write_reports(records.parse_mixed(read_lines(spark, exports)), pending)
     category, well_liked = (
         read_report(spark, folder).select(F.lit(name).alias("report"), "*")
         for name, folder in folders.items()

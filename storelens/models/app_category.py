@@ -93,7 +93,7 @@ def run_category_classifier(
     spark: SparkSession, listings: Paths, reviews: Paths, output: str
 ) -> DataFrame:
     """Train and save the model, and return each app with its known and predicted category."""
-    check_output(spark, output, replace=False)
+    check_output(spark, output)
     written = read_reviews(spark, reviews)
     apps = materialize(
         read_listings(spark, listings)

@@ -74,7 +74,7 @@ def _train(months: DataFrame, output: str) -> LateModel:
 
 def run_late_forecast(spark: SparkSession, flights: Paths, output: str) -> DataFrame:
     """Train on all years but the latest, save the model, and return that year's forecasts."""
-    check_output(spark, output, replace=False)
+    check_output(spark, output)
     dated = read_flights(spark, flights).where(punctuality.has_month())
     months = materialize(punctuality.late_totals(dated, "year", *FACTORS))
     latest_year = F.lit(months.agg(F.max("year")).first()[0])

@@ -83,7 +83,7 @@ def predict_polarities(folder: str, rows: DataFrame, text: str) -> DataFrame:
 
 def run_sentiment_classifier(spark: SparkSession, reviews: Paths, output: str) -> DataFrame:
     """Train and save the label model, and return each different text with its predicted label."""
-    check_output(spark, output, replace=False)
+    check_output(spark, output)
     votes = F.array(*[F.count_if(F.col("sentiment") == label) for label in LABELS])
     texts = _distinct_texts(read_reviews(spark, reviews), votes.alias("votes"))
     examples = texts.select("*", F.posexplode("votes").alias("label", "weight"))
@@ -104,7 +104,7 @@ def run_polarity_regression(spark: SparkSession, reviews: Paths, output: str) ->
 
     ``unscored_reviews`` counts the text's reviews that lack a polarity and could now be given one.
     """
-    check_output(spark, output, replace=False)
+    check_output(spark, output)
     texts = _distinct_texts(
         read_reviews(spark, reviews).withColumn("polarity", parse_polarity().cast("double")),
         F.count_if(F.col("polarity").isNull()).alias("unscored_reviews"),

@@ -86,7 +86,7 @@ def run_rating_imputation(
     spark: SparkSession, listings: Paths, reviews: Paths, output: str
 ) -> DataFrame:
     """Train and save the model, and return every listed app with its known and predicted rating."""
-    check_output(spark, output, replace=False)
+    check_output(spark, output)
     features = app_features(read_listings(spark, listings), read_reviews(spark, reviews))
     apps = materialize(features.withColumn("held_out", is_held_out("app")))
     is_rated = F.col("rating").isNotNull()

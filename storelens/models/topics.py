@@ -22,13 +22,16 @@ from storelens.sources.tables import read_tables
 from storelens.workspace import materialize
 
 # The size of the model. It bounds what is collected and broadcast here.
-VOCABULARY_SIZE = 5000
+VOCABULARY_SIZE = 20_000
 
 _MIN_DOCUMENTS_PER_TERM = 3
 _TERMS_IN_LABEL = 6
 _DOCUMENT = ["app", "tone"]
 _THEMES = pa.schema({"term": pa.string(), "topic": pa.int32(), "top_terms": pa.string()})
 
+# Training goes in mini-batches, which together cover the documents at least this many times.
+_STEPS, _MIN_PASSES, _MIN_STEP_DOCUMENTS = 10, 2, 3000
+
 # A word belongs to the topic that has this much more of its probability than an even share.
 # Words without such a topic are background.
 _MIN_LEAD = 0.3
@@ -67,7 +70,8 @@ def _themes(term_counts: DataFrame, topics: int, seed: int) -> list[dict]:
     if not terms:
         return []
     counter = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
-    lda = LDA(k=topics, seed=seed, maxIter=10, subsamplingRate=1.0, learningOffset=1.0)
+    rate = min(max(_MIN_PASSES / _STEPS, _MIN_STEP_DOCUMENTS / documents.count()), 1.0)
+    lda = LDA(k=topics, seed=seed, maxIter=_STEPS, subsamplingRate=rate, learningOffset=1.0)
     weights = lda.fit(counter.transform(documents)).topicsMatrix().toArray()
     probability = weights / weights.sum(axis=0)
     is_telling = probability.max(axis=1) / probability.sum(axis=1) >= 1 / topics + _MIN_LEAD

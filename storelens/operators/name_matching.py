@@ -65,17 +65,18 @@ def closest_names(wanted: DataFrame, known: DataFrame, name: str) -> DataFrame:
     folded, position, rest = F.col("folded"), F.col("position"), F.col("rest")
     index = (
         _with_deletions(_plausible(known, wanted))
-        .groupBy(_key(position, rest).alias("key"))
+        .withColumn("key", _key(position, rest))
+        .groupBy("key.a", "key.b")
         .agg(F.min("match").alias("match"))
     )
     equal_or_replaced = _key(position, rest)
     known_is_shorter = _key(_WHOLE, rest)
     known_is_longer = _key(position + 1, folded)
-    keys = F.explode(F.array(equal_or_replaced, known_is_shorter, known_is_longer))
-    probes = _with_deletions(wanted).select(name, keys.alias("key"))
+    keys = F.inline(F.array(equal_or_replaced, known_is_shorter, known_is_longer))
+    probes = _with_deletions(wanted).select(name, keys)
     distance = F.levenshtein(_folded(name), _folded("match"), 1).alias("distance")
     return (
-        lookup(probes, index, ["key"])
+        lookup(probes, index, ["a", "b"])
         .select(name, "match")
         .distinct()
         .select(name, "match", distance)

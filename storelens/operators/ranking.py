@@ -44,7 +44,8 @@ def with_running_totals(
     inside each block and another over one summary row per block, so no task sorts a whole group.
     Spark drops the windows whose columns the caller does not use.
     """
-    blocked = rows.withColumn("_block", block)
+    # A key that may be null would earn one side of the join a filter, and so a scan of its own.
+    blocked = rows.withColumn("_block", F.coalesce(block, F.lit(0)))
     within = _sums_around([*keys, "_block"], order, measures)
     across = _sums_around(keys, "_block", measures)
     other_blocks = (

@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import ColumnOrName
-from storelens.functions.times import utc_date
+from storelens.functions.times import DAY, span_number
+
+
+def _day(time: str) -> Column:
+    # A key that may be null would earn one side of a join a filter, and so a scan of its own.
+    return F.coalesce(span_number(time, DAY), F.lit(0))
 
 
 def _last_passed(value: ColumnOrName, partition: list[str], order: Column) -> Column:
@@ -29,10 +34,9 @@ def as_of_join(rows: DataFrame, changes: DataFrame, key: str, time: str, value:
     instants = (
         changes.select(key, time, value)
         .unionByName(rows.select(key, time), allowMissingColumns=True)
-        .where(F.col(time).isNotNull())
         .groupBy(key, time)
         .agg(F.max(value).alias(value))
-        .withColumn("_day", utc_date(time))
+        .withColumn("_day", _day(time))
     )
     time_of_change = F.when(F.col(value).isNotNull(), F.col(time))
     mornings = (
@@ -53,7 +57,7 @@ def periods(observations: DataFrame, key: str, time: str, state: str) -> DataFra
     day, at = [key, "_day"], F.col(time)
     previous = F.lag(state).over(Window.partitionBy(*day).orderBy(time))
     # The flag stays null on a day's first observation, which only the day before can decide.
-    marked = observations.withColumn("_day", utc_date(time)).withColumn(
+    marked = observations.withColumn("_day", _day(time)).withColumn(
         "_changes", F.col(state) != previous
     )
     change = F.when(F.col("_changes"), at)

@@ -232,6 +232,21 @@ REVIEWS_WITH_LISTING_AS_OF = f"""
     QUALIFY row_number() OVER (
         PARTITION BY review_id ORDER BY crawled_at DESC, update_id DESC) = 1"""
 
+VERSION_RECEPTION = f"""
+    SELECT app, current_ver, min(posted_at) AS first_posted_at, count(*) AS valid_reviews,
+        count(*) FILTER (polarity < 0) AS negative_reviews, {sql.AVG_POLARITY}
+    FROM ({REVIEWS_WITH_LISTING_AS_OF}) JOIN {sql.valid(sql.FEED)} USING (review_id, app)
+    WHERE current_ver IS NOT NULL GROUP BY app, current_ver"""
+
+PRICE_CHANGES = f"""
+    WITH visits AS (
+        SELECT app, crawled_at, if(delisted, NULL, if(type = 'Paid', price, 0)) AS new_price
+        FROM {sql.listings("app_updates")} WHERE delisted OR new_price IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY app, crawled_at ORDER BY update_id DESC) = 1)
+    SELECT app, crawled_at AS changed_at,
+        lag(new_price) OVER (PARTITION BY app ORDER BY crawled_at) AS old_price, new_price
+    FROM visits QUALIFY old_price <> new_price"""
+
 # Data quality
 
 COLUMN_PROFILE = f"""
@@ -282,6 +297,13 @@ ORPHAN_NAME_MATCHES = f"""
     FROM names LEFT JOIN near ON near.app = names.app AND near.listed WHERE NOT names.listed
     QUALIFY row_number() OVER (PARTITION BY names.app ORDER BY distance, matched_app) = 1"""
 
+APP_SENTIMENT_WITH_MATCHED_NAMES = f"""
+    WITH repaired AS (
+        SELECT coalesce(matched_app, app) AS app, sentiment_polarity
+        FROM {sql.scored()} LEFT JOIN ({ORPHAN_NAME_MATCHES}) USING (app))
+    SELECT report.*, valid_reviews - coalesce(n, 0) AS recovered_reviews
+    FROM {sql.well_liked(review_source="repaired")} report LEFT JOIN {sql.totals()} USING (app)"""
+
 # Wording
 
 _TERMS = r"""unnest(list_distinct(list_transform(

@@ -11,6 +11,7 @@ from storelens.operators.ranking import with_running_totals
 from storelens.operators.skew import salt
 from storelens.operators.two_way_effects import fit_two_way
 from storelens.sources.tables import read_table
+from storelens.workspace import materialize
 
 # The percentage of late flights from which an airline's year is a bad one.
 MIN_LATE_PCT = 50.0
@@ -66,7 +67,7 @@ def airline_late_ranking(flights: DataFrame) -> DataFrame:
     Airlines with equal shares have the same place. Places are counted over the distinct shares in
     bands of a hundredth of a percent, so no task ranks a whole year.
     """
-    shares = late_totals(flights, "airline", "year").withColumn("late_pct", late_pct())
+    shares = materialize(late_totals(flights, "airline", "year").withColumn("late_pct", late_pct()))
     places = with_running_totals(
         shares.groupBy("year", "late_pct").count(),
         ["year"],

@@ -1,4 +1,4 @@
-"""What an app's listing said at the moment each of its reviews was posted."""
+"""Listings over time: when their prices moved, and what they said as each review was posted."""
 
 from __future__ import annotations
 
@@ -7,8 +7,19 @@ from pyspark.sql import functions as F
 
 from storelens.functions.numbers import parse_price
 from storelens.functions.text import clean_key
-from storelens.operators.timeline import as_of_join
-from storelens.sources.tables import read_tables
+from storelens.operators import pricing, sentiment
+from storelens.operators.timeline import as_of_join, periods
+from storelens.sources.tables import read_table, read_tables
+from storelens.workspace import materialize
+
+
+def _with_listing(feed: DataFrame, updates: DataFrame, *keep: str) -> DataFrame:
+    """Each review once, with the ``listing`` from its app's latest crawl up to its posting."""
+    app = clean_key("app").alias("app")
+    reviews = feed.select("review_id", app, F.col("posted_at").alias("at"), *keep).distinct()
+    listing = F.struct("update_id", "delisted", "current_ver", parse_price().alias("price"))
+    crawls = updates.select(app, F.col("crawled_at").alias("at"), listing.alias("listing"))
+    return as_of_join(reviews, crawls, "app", "at", "listing")
 
 
 def reviews_with_listing_as_of(feed: DataFrame, updates: DataFrame) -> DataFrame:
@@ -17,12 +28,8 @@ def reviews_with_listing_as_of(feed: DataFrame, updates: DataFrame) -> DataFrame
     ``status`` is ``listed``, ``delisted`` if that crawl found the app gone, or ``unknown`` if there
     was no crawl yet or the review has no time.
     """
-    app = clean_key("app").alias("app")
-    reviews = feed.select("review_id", app, F.col("posted_at").alias("at")).distinct()
-    listing = F.struct("update_id", "delisted", "current_ver", parse_price().alias("price"))
-    crawls = updates.select(app, F.col("crawled_at").alias("at"), listing.alias("listing"))
     listed = ~F.col("listing.delisted")
-    return as_of_join(reviews, crawls, "app", "at", "listing").select(
+    return _with_listing(feed, updates).select(
         "review_id",
         "app",
         F.when(listed, "listed").when(~listed, "delisted").otherwise("unknown").alias("status"),
@@ -32,6 +39,50 @@ def reviews_with_listing_as_of(feed: DataFrame, updates: DataFrame) -> DataFrame
     )
 
 
+def version_reception(feed: DataFrame, updates: DataFrame) -> DataFrame:
+    """The valid reviews posted while each version of an app was listed, to spot a bad release."""
+    reviews = _with_listing(feed, updates, "sentiment_polarity")
+    versioned = reviews.where(~F.col("listing.delisted") & F.col("listing.current_ver").isNotNull())
+    first_posted = F.min("at").alias("first_posted_at")
+    return (
+        sentiment.valid_reviews(versioned)
+        .groupBy("app", "listing.current_ver")
+        .agg(first_posted, *sentiment.polarity_totals(), sentiment.negative_reviews())
+        .select("*", sentiment.avg_polarity())
+        .drop("total_polarity")
+    )
+
+
+def price_changes(updates: DataFrame) -> DataFrame:
+    """Each crawl that found a listed app at another price than the one before. Free is 0.00.
+
+    Crawls with an unreadable price are passed over, and a return after a delisting is no change.
+    """
+    price = F.when(pricing.is_paid(), parse_price()).otherwise(0)
+    prices = (
+        updates.withColumns({"app": clean_key("app"), "price": price})
+        .where(F.col("delisted") | F.col("price").isNotNull())
+        .groupBy("app", "crawled_at")
+        .agg(F.max_by(F.struct("delisted", "price"), "update_id").alias("state"))
+    )
+    listed = materialize(periods(prices, "app", "crawled_at", "state").where("NOT state.delisted"))
+    ending, starting = (
+        listed.select("app", F.col(time).alias("changed_at"), F.col("state.price").alias(name))
+        for time, name in (("valid_to", "old_price"), ("valid_from", "new_price"))
+    )
+    return ending.join(starting, ["app", "changed_at"])
+
+
 def query_reviews_with_listing_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new review with the version and price its app had when it was posted."""
     return reviews_with_listing_as_of(*read_tables(spark, data_dir, "review_feed", "app_updates"))
+
+
+def query_version_reception(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each version of each app was reviewed while it was listed, to spot a bad release."""
+    return version_reception(*read_tables(spark, data_dir, "review_feed", "app_updates"))
+
+
+def query_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of an app's price, which is what moves the pricing report between months."""
+    return price_changes(read_table(spark, data_dir, "app_updates"))

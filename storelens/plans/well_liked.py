@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from storelens.functions.numbers import rounded_mean_or_zero, total_for_mean
 from storelens.functions.text import clean_key, fingerprint, or_empty
 from storelens.operators import sentiment
+from storelens.operators.name_matching import closest_names
 from storelens.operators.sentiment import STANDARD_SENTIMENT, SentimentRules, avg_polarity
 from storelens.sources.tables import read_table, read_tables
+from storelens.workspace import materialize
 
 REVIEW_THRESHOLDS = (10, 25, 50, 100, 200)
 POLARITY_THRESHOLDS = tuple(map(Decimal, ("0.0", "0.1", "0.2", "0.3", "0.4", "0.5")))
@@ -155,6 +157,27 @@ def app_sentiment_without_repeats(
     )
 
 
+def app_sentiment_with_matched_names(
+    listings: DataFrame, reviews: DataFrame, rules: SentimentRules = STANDARD_SENTIMENT
+) -> DataFrame:
+    """The well-liked apps when reviews under a misspelt name count for the app they probably mean.
+
+    ``recovered_reviews`` is how many valid reviews an app gains that way.
+    """
+    totals = materialize(sentiment.review_totals(reviews, rules))
+    listed = listings.select(rules.app()).distinct().where(F.col("app") != "")
+    orphans = totals.where(F.col("app") != "").select("app").join(listed, "app", "left_anti")
+    recovered = F.when(F.col("match").isNotNull(), F.col("valid_reviews")).otherwise(0)
+    return (
+        totals.join(closest_names(materialize(orphans), listed, "app"), "app", "left")
+        .groupBy(F.coalesce("match", "app").alias("app"))
+        .agg(*sentiment.merged_polarity_totals(), F.sum(recovered).alias("recovered_reviews"))
+        .where(rules.passes())
+        .join(sentiment.eligible_apps(listings, rules), "app")
+        .select("app", "category", "valid_reviews", avg_polarity(), "recovered_reviews")
+    )
+
+
 def app_polarity_confidence(
     reviews: DataFrame, rules: SentimentRules = STANDARD_SENTIMENT, z: float = Z_95
 ) -> DataFrame:
@@ -201,6 +224,11 @@ def query_app_sentiment_without_repeats(spark: SparkSession, data_dir: str) -> D
     return app_sentiment_without_repeats(*read_tables(spark, data_dir, "apps", "app_reviews"))
 
 
+def query_app_sentiment_with_matched_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-liked apps with reviews under misspelt names credited to the app they mean."""
+    return app_sentiment_with_matched_names(*read_tables(spark, data_dir, "apps", "app_reviews"))
+
+
 def query_app_polarity_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% confidence interval around each app's mean polarity."""
     return app_polarity_confidence(read_table(spark, data_dir, "app_reviews"))

@@ -11,20 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelens import filesystem
 from storelens.sources.lines import Paths, path_list
+from storelens.workspace import shared_folder
 
 log = logging.getLogger(__name__)
 
 
-def check_output(spark: SparkSession, output: str, replace: bool, *inputs: Paths) -> None:
-    """Fail before any work if the output is in the way, or if it holds one of the job's inputs."""
+def check_output(spark: SparkSession, output: str, *inputs: Paths, replace: bool = False) -> None:
+    """Fail before any work if the output is in the way, or holds something that must stay."""
     if not filesystem.exists(spark, output):
         return
     if not replace:
         raise FileExistsError(f"output folder {output} already exists")
+    needed = {".": "working directory", shared_folder(spark): "shared folder"}
+    needed |= {path: f"input {path}" for paths in inputs for path in path_list(paths)}
     folder = filesystem.absolute(spark, output).rstrip("/") + "/"
-    for path in (path for paths in inputs for path in path_list(paths)):
+    for path, description in needed.items():
         if (filesystem.absolute(spark, path) + "/").startswith(folder):
-            raise ValueError(f"refusing to replace {output}, which holds the input {path}")
+            raise ValueError(f"refusing to replace {output}, which holds the {description}")
 
 
 @contextmanager
@@ -35,7 +38,7 @@ def publishing(spark: SparkSession, output: str, replace: bool = False) -> Itera
     place. It is never deleted: it stays beside the new one as ``_<name>.replaced-<id>``, a name
     that Spark's readers skip.
     """
-    check_output(spark, output, replace)
+    check_output(spark, output, replace=replace)
     if not filesystem.exists(spark, output):
         yield output
         return

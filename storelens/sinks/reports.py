@@ -88,7 +88,7 @@ def write_report(
         lines = lines.repartition(1)
     text = lines.sortWithinPartitions("key").select(F.concat_ws("\t", "key", "value"))
     with publishing(rows.sparkSession, output, replace) as folder:
-        text.write.text(folder, lineSep="\n")
+        text.write.options(**filesystem.MARK_SUCCESS).text(folder, lineSep="\n")
 
 
 def publish_report(

@@ -2,13 +2,14 @@
 
 Each batch is one ordinary Spark write to a folder of its own, and counts once that folder has its
 ``_SUCCESS`` marker. So readers see all of a batch or none of it, a stopped write is ignored, and
-writing a batch number again changes nothing. A table has one writer at a time.
+writing the last batch again changes nothing. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,10 @@ _BATCH, _SNAPSHOT = "batch", "snapshot"
 _FOLDER_NUMBER = re.compile(r"-([0-9]+)-[0-9a-f]+$")
 
 
-def within_range_of(batch: DataFrame, column: str) -> Column:
-    """A filter for the span of a batch's dates or ids, by which a scan can skip whole files."""
+def within_range_of(batch: DataFrame, column: str, margin: timedelta = timedelta(0)) -> Column:
+    """A filter for the span of a batch's dates, by which a scan can skip whole files."""
     first, last = batch.agg(F.min(column), F.max(column)).first()
-    return F.col(column).between(F.lit(first), F.lit(last))
+    return F.col(column).between(first - margin, last + margin) if first else F.lit(False)
 
 
 class _BatchFolders:
@@ -43,6 +44,13 @@ class _BatchFolders:
         """The first batch number that is still free."""
         return self.last_batch() + 1
 
+    def _is_repeat(self, batch_id: int) -> bool:
+        """Only the last batch can come again. An older number means the writer lost its place."""
+        last_batch = self.last_batch()
+        if batch_id < last_batch:
+            raise ValueError(f"{self.path} is at batch {last_batch}, past batch {batch_id}")
+        return batch_id == last_batch
+
     def _folders(self, kind: str) -> dict[int, str]:
         pattern = filesystem.join(self.path, f"{kind}-*", filesystem.SUCCESS_MARKER)
         folders = [marker.rpartition("/")[0] for marker in filesystem.glob(self.spark, pattern)]
@@ -50,7 +58,8 @@ class _BatchFolders:
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> filesystem.OwnFolder:
         folder = filesystem.OwnFolder(self.spark, self.path, f"{kind}-{number:010d}")
-        rows.select(*self._schema.names).to(self._schema).write.parquet(folder.path)
+        typed = rows.select(*self._schema.names).to(self._schema)
+        typed.write.options(**filesystem.MARK_SUCCESS).parquet(folder.path)
         return folder
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
@@ -66,7 +75,7 @@ class AppendTable(_BatchFolders):
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch, unless it is stored already."""
-        if batch_id > self.last_batch():
+        if not self._is_repeat(batch_id):
             self._write(_BATCH, batch_id, rows)
 
     def read(self, after: int = -1) -> DataFrame:
@@ -77,9 +86,9 @@ class AppendTable(_BatchFolders):
 class KeyedTable(_BatchFolders):
     """A table in which a batch replaces all the rows of the keys it names. Keys are never null.
 
-    A batch writes only its own keys, so its cost follows the batch and not the table. Readers take
-    each key from the latest batch that has it. Every ``compact_every`` batches the current rows
-    are written out as a snapshot, which bounds the folders that a reader opens.
+    A batch writes only its own keys, never the whole table. Readers take each key from the latest
+    batch that has it. Every ``compact_every`` batches the current rows are written out as a
+    snapshot, which bounds the folders that a reader opens.
     """
 
     def __init__(
@@ -126,11 +135,10 @@ class KeyedTable(_BatchFolders):
 
         The keys in ``removed`` lose their stored rows too, even where nothing takes their place.
         """
-        last_batch = self.last_batch()
-        if batch_id <= last_batch:
+        if self._is_repeat(batch_id):
             return
         changes = rows.select(*self.columns, F.lit(False).alias("_removed"))
-        if removed is not None and last_batch >= 0:
+        if removed is not None and self.last_batch() >= 0:
             removals = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = removals.unionByName(changes, allowMissingColumns=True)
         self._store(_BATCH, batch_id, changes)

@@ -71,11 +71,10 @@ def _days_around(app_days: DataFrame, *offsets: int) -> DataFrame:
 
 def _affected_receptions(events: DataFrame, arrived: DataFrame) -> DataFrame:
     """The figures of every update that newly arrived events can bear on."""
-    is_update = F.col("update_id").isNotNull()
-    update_days, review_days = _days_around(arrived, -1, 0), _days_around(arrived, -1, 0, 1)
-    recent = events.where(within_range_of(review_days, "day"))
-    updates = lookup(recent.where(is_update), update_days, ["app", "day"], "left_semi")
-    reviews = lookup(recent.where(~is_update), review_days, ["app", "day"], "left_semi")
+    is_update, app_day = F.col("update_id").isNotNull(), ["app", "day"]
+    near = events.where(within_range_of(arrived, "day", margin=DAY))
+    updates = lookup(near.where(is_update), _days_around(arrived, -1, 0), app_day, "left_semi")
+    reviews = lookup(near.where(~is_update), _days_around(updates, 0, 1), app_day, "left_semi")
     followed = lookup(updates.drop(*_TOTALS), _following_totals(updates, reviews), ["app", "at"])
     return followed.select("*", F.col("at").alias("crawled_at"), sentiment.avg_polarity())
 

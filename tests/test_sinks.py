@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens import workspace
-from storelens.sinks.output import write_table
+from storelens.sinks.output import check_output, write_table
 from storelens.sinks.reports import ReportFormat, read_report, write_report
 from storelens.sinks.stored_tables import AppendTable, KeyedTable
 from tests.building import frame, report_lines, write_lines
@@ -58,6 +58,11 @@ def test_a_failed_replacement_leaves_the_earlier_output(failing, out):
     assert report_lines(out) == ["old"] and list(out.parent.iterdir()) == [out]
 
 
+def test_the_working_directory_is_never_replaced(spark):
+    with pytest.raises(ValueError, match="holds the working directory"):
+        check_output(spark, "..", replace=True)
+
+
 def test_an_append_table_stores_each_batch_once(spark, rows, out):
     table = AppendTable(spark, str(out), SCHEMA)
     assert table.read().isEmpty()
@@ -67,6 +72,20 @@ def test_an_append_table_stores_each_batch_once(spark, rows, out):
     assert_rows(table.read(after=0), [("a", 1)])
 
 
+def test_a_writer_that_starts_over_is_refused(spark, rows, out):
+    table = AppendTable(spark, str(out), SCHEMA)
+    table.append(3, rows(("a", 1)))
+    with pytest.raises(ValueError, match="past batch 0"):
+        table.append(0, rows(("b", 2)))
+
+
+def test_batches_count_where_success_markers_are_switched_off(spark, rows, out, settings):
+    settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    table = AppendTable(spark, str(out), SCHEMA)
+    table.append(0, rows(("a", 1)))
+    assert_rows(table.read(), [("a", 1)])
+
+
 def test_a_batch_replaces_all_rows_of_its_keys_and_drops_removed_keys(spark, rows, out):
     table = KeyedTable(spark, str(out), SCHEMA, ["key"])
     table.replace(0, rows(("a", 1), ("a", 2), ("b", 3), ("c", 4), ("c", 4)))
