@@ -16,6 +16,9 @@ from storelens.workspace import materialize, materialize_with
 
 _CARRIED = ("effect", "residual", "direction")
 
+# Residuals cannot be brought much below this share of the largest values.
+_ROUNDING_NOISE = 1e-14
+
 
 class NotConvergedError(RuntimeError):
     """The effects were still moving after the allowed number of steps."""
@@ -67,18 +70,23 @@ def fit_two_way(cells: DataFrame, tolerance: float = 1e-8, max_steps: int = 1000
     """Each ``subject`` with its ``weight``, its plain ``mean`` and its fitted ``level``.
 
     ``cells`` has one row per ``subject`` and ``setting``, with a positive ``weight`` and the mean
-    ``value`` there. ``tolerance`` is relative to the root mean square of the values.
+    ``value`` there. ``tolerance`` is relative to the typical size of a value, so that one wild
+    value does not end the fit early for all the others.
     """
-    cells = materialize(cells.select("subject", "setting", "weight", "value"))
-    scale = cells.agg(F.sum(F.col("weight") * F.col("value") * F.col("value"))).first()[0] or 0.0
-    settled = tolerance * tolerance * scale
+    cells, (weight, typical, squares) = materialize_with(
+        cells.select("subject", "setting", "weight", "value"),
+        F.zeroifnull(F.sum("weight")),
+        F.zeroifnull(F.exp(F.avg(F.log1p(F.abs("value"))))),
+        F.zeroifnull(F.sum(F.col("weight") * F.pow("value", 2))),
+    )
+    settled = max(weight * (tolerance * typical) ** 2, squares * _ROUNDING_NOISE**2)
     state = _excess_by_setting(cells, "value").select(
         "setting",
         F.lit(0.0).alias("effect"),
         F.col("excess").alias("residual"),
         (F.col("excess") / F.col("weight")).alias("direction"),
     )
-    error, steps = scale, 0
+    error, steps = squares, 0
     while error > settled:
         if steps == max_steps:
             raise NotConvergedError(f"no fit to a tolerance of {tolerance} in {max_steps} steps")

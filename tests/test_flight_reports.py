@@ -62,7 +62,9 @@ def test_adjusted_delays_equal_least_squares_in_each_network(spark):
         returns((f"A{generator.randrange(9)}", f"P{generator.randrange(5)}") for _ in range(60)),
         returns((f"CHAIN{n}", f"LINK{n + step}") for n in range(6) for step in (0, 1)),
         returns([("SOLO", "ISLE")]),
+        returns([("STUCK", "FOG"), ("STUCK", "MIST"), ("SPRY", "FOG"), ("SPRY", "MIST")]),
     ]
+    networks[-1][0]["avg_delay"] = 1e9
     unusable = [
         networks[0][0] | change
         for change in ({"airport": None}, {"n_flights": 0}, {"avg_delay": float("nan")})
