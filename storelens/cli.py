@@ -24,6 +24,8 @@ from storelens.sinks.output import check_output, write_table
 
 log = logging.getLogger("storelens")
 
+_SHOWN_WIDTH = 60
+
 _PATHS = {
     "exports": "raw CSV files, or a Parquet table of their lines",
     "landing": "the folder in which raw CSV files land",
@@ -89,7 +91,9 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
             arguments[parameter.name] = dataclasses.replace(parameter.default, **fields)
         else:
             arguments[parameter.name] = getattr(options, parameter.name)
-    options.function(spark, **arguments)
+    result = options.function(spark, **arguments)
+    if options.show:
+        result.show(options.show, truncate=_SHOWN_WIDTH)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -99,7 +103,7 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.output:
         write_table(result, options.output, options.replace)
     else:
-        result.show(options.show, truncate=60)
+        result.show(options.show, truncate=_SHOWN_WIDTH)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -114,6 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         _add_job_arguments(command, job)
+        command.add_argument("--show", type=int, default=0, help="rows of the result to print")
         command.set_defaults(runner=_run_job, function=job)
 
     query = commands.add_parser("query", help="Run an analysis over the tables of a data folder.")

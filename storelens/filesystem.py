@@ -14,7 +14,7 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the absolute path within it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return system, system.makeQualified(location)
 

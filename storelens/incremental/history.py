@@ -14,7 +14,7 @@ from storelens.operators.timeline import periods
 from storelens.sinks.stored_tables import AppendTable, KeyedTable
 from storelens.sources.lines import Paths
 from storelens.sources.tables import read_listing_updates, table_path
-from storelens.workspace import scratch_path
+from storelens.workspace import materialize, release, scratch_path
 
 TRACKED = ("category", "type", "price", "content_rating")
 
@@ -53,15 +53,35 @@ class ListingHistory:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._visits = AppendTable(spark, filesystem.join(path, "visits"), _VISITS)
-        self._versions = KeyedTable(spark, filesystem.join(path, "versions"), _VERSIONS, ["app"])
+        keys = ["app", "valid_from"]
+        self._versions = KeyedTable(spark, filesystem.join(path, "versions"), _VERSIONS, keys)
 
     def merge(self, updates: DataFrame) -> None:
-        """Record the visits, and redo the periods of their apps and of any that a stop left."""
-        batch_id = self._visits.next_batch()
+        """Record the visits, then redo each of their apps' periods from its earliest new visit on.
+
+        Visits that a stopped merge had recorded count as new too. Earlier periods are neither
+        sorted nor written again, however long an app's history is.
+        """
+        batch_id, done = self._visits.next_batch(), self._versions.last_batch()
         self._visits.append(batch_id, clean_visits(updates))
-        touched = self._visits.read(after=self._versions.last_batch()).select("app").distinct()
-        versions = listing_versions(lookup(self._visits.read(), touched, ["app"], "left_semi"))
-        self._versions.replace(batch_id, versions)
+        if done < 0:
+            self._versions.replace(batch_id, listing_versions(self._visits.read()))
+            return
+        earliest = F.min("crawled_at").alias("since")
+        touched = materialize(self._visits.read(after=done).groupBy("app").agg(earliest))
+        self._redo_periods(batch_id, touched)
+        release(touched)
+
+    def _redo_periods(self, batch_id: int, touched: DataFrame) -> None:
+        since, start, end = F.col("since"), F.col("valid_from"), F.col("valid_to")
+        stored = lookup(self._versions.read(among=touched.select("app")), touched, ["app"])
+        outdated = stored.where(end.isNull() | (end >= since))
+        # The period that was running at that time stands in for all the visits before it.
+        as_visit = {"crawled_at": start, "update_id": F.lit(0)}
+        running = outdated.where(start < since).withColumns(as_visit)
+        recent = lookup(self._visits.read(), touched, ["app"]).where(F.col("crawled_at") >= since)
+        versions = listing_versions(recent.unionByName(running, allowMissingColumns=True))
+        self._versions.replace(batch_id, versions, removed=outdated)
 
     def read(self) -> DataFrame:
         """The periods in which apps were listed."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storelens.operators.ranking import top_per_group
 from storelens.operators.skew import lookup
 from storelens.session import parallelism
-from storelens.workspace import materialize
+from storelens.workspace import materialize, release
 
 _AUDITED_ITEMS = 32
 _STANDARD_ERRORS = 3
@@ -36,7 +36,9 @@ def _unit_vectors(weights: DataFrame) -> DataFrame:
     stored = materialize(_by_item(positive))
     norms = stored.groupBy("item").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
     unit = (F.col("weight") / F.col("norm")).alias("weight")
-    return materialize(lookup(stored, norms, ["item"]).select("item", "feature", unit))
+    vectors = materialize(lookup(stored, norms, ["item"]).select("item", "feature", unit))
+    release(stored)
+    return vectors
 
 
 def _as_other(vectors: DataFrame) -> DataFrame:
@@ -107,7 +109,9 @@ def _search(items: DataFrame, vectors: DataFrame, count: int, width: int) -> Dat
 def _audit(items: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
     """For a fixed number of items picked by hash, the ``best`` possible sum of similarities."""
     audited = items.orderBy(F.xxhash64("item")).limit(_AUDITED_ITEMS)
-    features = vectors.join(audited, "item", "left_semi").join(_as_other(vectors), "feature")
+    # Once stored, their vectors have a known size, and the others need no shuffle to meet them.
+    probes = materialize(vectors.join(audited, "item", "left_semi"))
+    features = lookup(_as_other(vectors), probes, ["feature"])
     exact = _closest(_cosines(features.where(F.col("item") != F.col("other"))), count)
     return exact.groupBy("item").agg(F.sum("similarity").alias("best"))
 
@@ -138,5 +142,7 @@ def nearest_neighbours(
     while True:
         found = materialize(_search(items, vectors, count, width))
         if _reaches(found, audit, quality):
+            release(vectors, audit)
             return found
+        release(found)
         width *= _WIDENING

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.skew import lookup
-from storelens.workspace import materialize, materialize_with
+from storelens.workspace import materialize_with
 
 _CARRIED = ("effect", "residual", "direction")
 

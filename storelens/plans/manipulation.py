@@ -71,7 +71,11 @@ def _review_habits(feed: DataFrame) -> DataFrame:
         F.count("wording").alias("telling"),
         (F.count("wording") - F.count_distinct("wording")).alias("repeated_reviews"),
     )
-    return timing.join(repeats, "app")
+    off_peak = {
+        "off_peak_reviews": F.col("valid_reviews") - F.col("peak.valid_reviews"),
+        "off_peak_total": F.col("total_polarity") - F.zeroifnull("peak.total_polarity"),
+    }
+    return timing.join(repeats, "app").withColumns(off_peak)
 
 
 def _surprise(hits: Column, trials: Column, usual_rate: float) -> Column:
@@ -81,6 +85,29 @@ def _surprise(hits: Column, trials: Column, usual_rate: float) -> Column:
     return F.when(rate > usual_rate, hits * F.log(rate / usual_rate) + misses).otherwise(0.0)
 
 
+def _evidence(habits: DataFrame) -> dict[str, Column]:
+    """Each kind of evidence against an app, measured against the habits of the whole store."""
+    count = F.col("valid_reviews")
+    store_mean = F.try_divide(F.sum(F.col("total_polarity").cast("double")), F.sum(count))
+    n_days, repeat_rate, variance = habits.agg(
+        F.zeroifnull(F.datediff(F.max("last_day"), F.min("first_day"))) + 1,
+        (F.zeroifnull(F.sum("repeated_reviews")) + 1) / (F.zeroifnull(F.sum("telling")) + 2),
+        F.try_divide(F.sum("squares"), F.sum(count)) - store_mean * store_mean,
+    ).first()
+
+    peak_count, other_count = F.col("peak.valid_reviews"), F.col("off_peak_reviews")
+    peak_mean = F.try_divide("peak.total_polarity", peak_count)
+    shift = peak_mean - F.try_divide("off_peak_total", other_count)
+    precision = F.try_divide(peak_count.cast("double") * other_count, count * F.lit(variance))
+    # Some day is always the busiest, so timing pays for the choice among all days.
+    timing = _surprise(F.col("peak.dated"), F.col("dated"), 1 / n_days) - math.log(n_days)
+    return {
+        "timing_evidence": F.greatest(timing, F.lit(0.0)),
+        "wording_evidence": _surprise(F.col("repeated_reviews"), F.col("telling"), repeat_rate),
+        "polarity_evidence": F.greatest(F.pow(shift, 2) * precision / 2, F.lit(0.0)),
+    }
+
+
 def suspicious_review_scores(
     listings: DataFrame, feed: DataFrame, rules: SentimentRules = STANDARD_SENTIMENT
 ) -> DataFrame:
@@ -95,29 +122,9 @@ def suspicious_review_scores(
     feed if their busiest day were left out.
     """
     habits = materialize(_review_habits(feed))
-    count, total = F.col("valid_reviews"), F.col("total_polarity")
-    store_mean = F.try_divide(F.sum(total.cast("double")), F.sum(count))
-    n_days, repeat_rate, variance = habits.agg(
-        F.coalesce(F.datediff(F.max("last_day"), F.min("first_day")), F.lit(0)) + 1,
-        (F.zeroifnull(F.sum("repeated_reviews")) + 1) / (F.zeroifnull(F.sum("telling")) + 2),
-        F.try_divide(F.sum("squares"), F.sum(count)) - store_mean * store_mean,
-    ).first()
-
-    peak_count, peak_total = F.col("peak.valid_reviews"), F.col("peak.total_polarity")
-    other_count, other_total = count - peak_count, total - F.zeroifnull(peak_total)
-    shift = F.try_divide(peak_total, peak_count) - F.try_divide(other_total, other_count)
-    shift_weight = F.try_divide(peak_count.cast("double") * other_count, count * F.lit(variance))
-    # Some day is always the busiest, so timing pays for the choice among all days.
-    timing = _surprise(F.col("peak.dated"), F.col("dated"), 1 / n_days) - math.log(n_days)
-    evidence = {
-        "timing_evidence": F.greatest(timing, F.lit(0.0)),
-        "wording_evidence": _surprise(F.col("repeated_reviews"), F.col("telling"), repeat_rate),
-        "polarity_evidence": F.greatest(F.pow(shift, 2) * shift_weight / 2, F.lit(0.0)),
-    }
+    evidence = _evidence(habits)
     all_evidence = sum(map(F.col, evidence))
-    decides = F.col("category").isNotNull() & (
-        rules.passes(count, total) != rules.passes(other_count, other_total)
-    )
+    verdict_flips = rules.passes() != rules.passes("off_peak_reviews", "off_peak_total")
     return (
         habits.withColumns(evidence)
         .join(sentiment.eligible_apps(listings, rules), "app", "left")
@@ -129,9 +136,9 @@ def suspicious_review_scores(
             "repeated_reviews",
             F.col("peak.day").alias("peak_day"),
             F.col("peak.dated").alias("peak_reviews"),
-            rounded_mean(total, count).alias("avg_polarity"),
-            rounded_mean(other_total, other_count).alias("avg_polarity_off_peak"),
-            decides.alias("peak_decides_report"),
+            rounded_mean("total_polarity", "valid_reviews").alias("avg_polarity"),
+            rounded_mean("off_peak_total", "off_peak_reviews").alias("avg_polarity_off_peak"),
+            (F.col("category").isNotNull() & verdict_flips).alias("peak_decides_report"),
         )
     )
 

@@ -64,34 +64,44 @@ def app_sentiment_verdicts(
     )
 
 
-def sentiment_threshold_sweep(
+def _apps_by_thresholds_reached(
     listings: DataFrame,
     reviews: DataFrame,
-    review_thresholds: Sequence[int] = REVIEW_THRESHOLDS,
-    polarity_thresholds: Sequence[Decimal] = POLARITY_THRESHOLDS,
+    review_thresholds: Sequence[int],
+    polarity_thresholds: Sequence[Decimal],
 ) -> DataFrame:
-    """How many apps and reviews the report would hold, per content rating and pair of thresholds.
-
-    Apps are first counted by the highest thresholds they reach, so only those few counts, and not
-    the apps, are spread over the grid.
-    """
+    """Apps and their reviews, counted by content rating and the highest thresholds they reach."""
     count, total = F.col("valid_reviews"), F.col("total_polarity")
     most_reviews = [F.when(count >= least, least) for least in review_thresholds]
     most_polarity = [
         F.when(total >= total_for_mean(least, count), least) for least in polarity_thresholds
     ]
-    reached = (
-        listings.groupBy(clean_key("app").alias("app"), or_empty("content_rating").alias("rated"))
+    rating = or_empty("content_rating").alias("content_rating")
+    return (
+        listings.groupBy(clean_key("app").alias("app"), rating)
         .agg(F.bool_or(clean_key("category") != "").alias("has_category"))
         .join(sentiment.review_totals(reviews), "app", "left")
         .groupBy(
-            F.col("rated").alias("content_rating"),
+            "content_rating",
             "has_category",
             F.array_max(F.array(*most_reviews)).alias("reviews_reached"),
             F.array_max(F.array(*most_polarity)).alias("polarity_reached"),
         )
         .agg(F.count("*").alias("n_apps"), F.sum(count).alias("valid_reviews"))
     )
+
+
+def sentiment_threshold_sweep(
+    listings: DataFrame,
+    reviews: DataFrame,
+    review_thresholds: Sequence[int] = REVIEW_THRESHOLDS,
+    polarity_thresholds: Sequence[Decimal] = POLARITY_THRESHOLDS,
+) -> DataFrame:
+    """How many apps and reviews the report would hold, per content rating and pair of thresholds.
+
+    Only a few counts of apps, and not the apps themselves, are spread over the grid.
+    """
+    reached = _apps_by_thresholds_reached(listings, reviews, review_thresholds, polarity_thresholds)
     passes = (
         F.col("has_category")
         & (F.col("reviews_reached") >= F.col("min_reviews"))

@@ -28,9 +28,10 @@ def test_a_missing_input_fails_and_writes_nothing(exports, out):
     assert not out.exists()
 
 
-def test_rules_are_options(exports, out):
+def test_rules_are_options(exports, out, capsys):
     thresholds = ["--min-reviews", "2", "--min-polarity", "0.15"]
-    assert cli.main(["app-sentiment", exports, str(out), *thresholds]) == 0
+    assert cli.main(["app-sentiment", exports, str(out), *thresholds, "--show", "1"]) == 0
+    assert "0.15" in capsys.readouterr().out
     assert report_lines(out) == ["A\tTOOLS, 2, 0.15"]
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,8 +118,11 @@ def test_compaction_keeps_the_rows_and_removes_only_what_this_run_wrote(spark, r
 
 
 def test_scratch_goes_to_the_folder_that_the_session_names(spark):
-    (path,) = workspace.materialize(spark.range(3, numPartitions=1)).inputFiles()
-    assert workspace.shared_folder(spark).removeprefix("file:") in path
+    stored = workspace.materialize(spark.range(3, numPartitions=1))
+    (file,) = (Path(urlparse(uri).path) for uri in stored.inputFiles())
+    assert file.exists() and file.is_relative_to(urlparse(workspace.shared_folder(spark)).path)
+    workspace.release(stored)
+    assert not file.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

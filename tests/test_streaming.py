@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -171,3 +173,24 @@ def test_late_reviews_move_and_withdraw_a_first_day(spark, land_reviews, out):
     late = [posted(100, "A", eve, "0.3"), posted(101, "B", eve, "0.2")]
     moved = daily.run_first_qualification(spark, land_reviews(late), str(out))
     assert_rows(moved, [("A", eve.date(), 50, Decimal("0.30"), True)])
+
+
+def test_a_watching_stream_picks_up_files_as_they_land(spark, land_lines, out):
+    report, pace = exports.pricing_report_table(spark, str(out)), Pace(every="200 milliseconds")
+    job = exports.run_stream_category_pricing
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, land_lines.path, str(out), pace=pace)
+        try:
+            for batch_id in range(2):
+                land_lines([csv_line(listing("A"))])
+                deadline = time.monotonic() + 120
+                while report.last_batch() < batch_id:
+                    assert not running.done() and time.monotonic() < deadline
+                    time.sleep(0.1)
+                assert_rows(report.read(), [("TOOLS", batch_id + 1, 0, Decimal("0.00"))])
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 1
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
