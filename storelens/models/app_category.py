@@ -54,7 +54,7 @@ class CategoryModel:
         fallback = F.lit(commonest.category if commonest else None)
         score = F.log("prior") + F.sum(F.col("mentions") * F.col("evidence"))
         best = (
-            terms.join(self.clues, "term")
+            lookup(terms, self.clues, ["term"])
             .groupBy("app", "category", "prior")
             .agg(F.round(score, 6).alias("score"))
             .groupBy("app")
@@ -74,7 +74,7 @@ def app_terms(apps: DataFrame, reviews: DataFrame) -> DataFrame:
 def _train(training: DataFrame, terms: DataFrame, output: str) -> CategoryModel:
     shares = training.groupBy("category").agg((F.count("*") / training.count()).alias("prior"))
     priors = write_table(shares, model_path(output, "priors"))
-    counts = terms.join(training, "app").groupBy("term", "category").count()
+    counts = lookup(terms, training, ["app"]).groupBy("term", "category").count()
     reach = [F.sum("count").alias("reach")]
     frequent = with_group_totals(counts, ["term"], reach, spread_by="category").where(
         (F.col("count") >= _MIN_APPS) & (F.col("count") >= _MIN_SHARE * F.col("reach"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from storelens.models import evaluation
 from storelens.models.evaluation import model_path
 from storelens.operators import punctuality
+from storelens.operators.skew import lookup
 from storelens.sinks.output import check_output, write_table
 from storelens.sources.lines import Paths
 from storelens.sources.tables import read_flights, table_path
@@ -50,7 +51,8 @@ class LateModel:
         scored = rows.withColumn("_odds", F.lit(math.log(share / (1 - share))))
         for factor, effects in self.effects.items():
             odds = F.col("_odds") + F.zeroifnull("effect")
-            scored = scored.join(effects, factor, "left").withColumn("_odds", odds).drop("effect")
+            scored = lookup(scored, effects, [factor], "left")
+            scored = scored.withColumn("_odds", odds).drop("effect")
         percent = 100 / (1 + F.exp(-F.col("_odds")))
         return scored.select(*rows.columns, percent.alias("predicted_pct"))
 

@@ -93,7 +93,7 @@ def fit_two_way(cells: DataFrame, tolerance: float = 1e-8, max_steps: int = 1000
         state, error = _step(cells, state, settled)
         steps += 1
     return (
-        cells.join(state, "setting")
+        lookup(cells, state, ["setting"])
         .groupBy("subject")
         .agg(
             F.sum("weight").alias("weight"),

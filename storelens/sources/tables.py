@@ -6,8 +6,12 @@ A data folder holds each table as ``<name>.parquet``, which may be one file or a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens import filesystem
+from storelens.functions.columns import evaluated_once
+from storelens.functions.csv_fields import is_badly_quoted, split_fields, unquoted
+from storelens.functions.text import null_if_empty
 from storelens.sources import schemas
 from storelens.sources.lines import Paths, is_parquet, path_list, read_lines
 from storelens.sources.records import parse_listings, parse_reviews
@@ -28,13 +32,27 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def _column_types(schema: str) -> dict[str, str]:
+    return dict(column.split() for column in schema.split(", "))
+
+
 def _read_parquet_as(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
     """Fails if a column is missing, where a declared schema would read it as all null."""
-    columns = (column.split() for column in schema.split(", "))
-    casts = [f"CAST({name} AS {data_type})" for name, data_type in columns]
+    casts = [f"CAST({name} AS {data_type})" for name, data_type in _column_types(schema).items()]
     return spark.read.parquet(*path_list(paths)).selectExpr(*casts)
 
 
+def _read_csv_as(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
+    """The well-formed lines with the schema's number of fields. Unreadable values become null."""
+    types = _column_types(schema)
+    split = read_lines(spark, paths).select(evaluated_once(split_fields("line")).alias("fields"))
+    values = [
+        null_if_empty(unquoted(F.get("fields", place))).try_cast(types[name]).alias(name)
+        for place, name in enumerate(types)
+    ]
+    return split.where(~is_badly_quoted("fields") & (F.size("fields") == len(types))).select(values)
+
+
 def read_listings(spark: SparkSession, paths: Paths) -> DataFrame:
     """The listings of a Parquet table or of CSV exports, as text columns."""
     if is_parquet(spark, paths):
@@ -62,9 +80,9 @@ def read_listing_updates(spark: SparkSession, paths: Paths) -> DataFrame:
 def read_flights(spark: SparkSession, paths: Paths) -> DataFrame:
     """The flight returns of a Parquet table or of CSV files.
 
-    A CSV number that cannot be read becomes null. Every flight report skips a row without a
-    number of flights, so header lines drop out wherever they stand.
+    Every flight report skips a row without a number of flights, so header lines drop out wherever
+    they stand.
     """
     if is_parquet(spark, paths):
         return _read_parquet_as(spark, paths, schemas.FLIGHTS)
-    return spark.read.csv(path_list(paths), schema=schemas.FLIGHTS, escape='"')
+    return _read_csv_as(spark, paths, schemas.FLIGHTS)

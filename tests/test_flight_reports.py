@@ -20,6 +20,10 @@ RETURNS = [
     'NORTH,"OMEGA, ""O""",2012,1,D,6,35.0,5',
     HEADER,
     "SOUTH,BETA,2011,1,D,100,10.0,49",
+    # Made-up damage, none of which may count.
+    "SOUTH,BETA,2011,1,A,5,1",
+    'SOUTH,"BETA,2011,1,A,5,1.0,5',
+    ",,2011,1,A,5,1.0,5",
     "SOUTH,BETA,2011,1,A,many,10.0,49",
     "SOUTH,BETA,2011,1,A,5,NaN,6",
 ]
