@@ -91,7 +91,7 @@ def run_ingest_mixed(
 ) -> DataFrame:
     """Split mixed exports into the tables ``apps``, ``app_reviews`` and ``quarantine``.
 
-    Fields stay as exported, so ``output`` is a data folder that every analysis can read. Returns
+    Fields stay as exported, so ``output`` is a data folder for the analyses to read. Returns
     an account of each file's lines, which is written last as the table ``line_counts``.
 
     The exports are read and split once, into one scratch folder per kind. Each table then reads

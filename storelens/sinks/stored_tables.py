@@ -67,7 +67,7 @@ class _BatchFolders:
         if folders:
             return self.spark.read.schema(self._schema).parquet(*folders)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-        return self.spark.range(0).limit(0).select(nulls)
+        return self.spark.range(1).where(F.lit(False)).select(nulls)
 
 
 class AppendTable(_BatchFolders):

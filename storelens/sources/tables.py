@@ -36,10 +36,14 @@ def _column_types(schema: str) -> dict[str, str]:
     return dict(column.split() for column in schema.split(", "))
 
 
-def _read_parquet_as(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
+def _conformed(table: DataFrame, schema: str) -> DataFrame:
     """Fails if a column is missing, where a declared schema would read it as all null."""
     casts = [f"CAST({name} AS {data_type})" for name, data_type in _column_types(schema).items()]
-    return spark.read.parquet(*path_list(paths)).selectExpr(*casts)
+    return table.selectExpr(*casts)
+
+
+def _read_parquet_as(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
+    return _conformed(spark.read.parquet(*path_list(paths)), schema)
 
 
 def _read_csv_as(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
@@ -53,18 +57,22 @@ def _read_csv_as(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
     return split.where(~is_badly_quoted("fields") & (F.size("fields") == len(types))).select(values)
 
 
-def read_listings(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The listings of a Parquet table or of CSV exports, as text columns."""
+def _table_or_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     if is_parquet(spark, paths):
-        return _read_parquet_as(spark, paths, schemas.LISTINGS)
-    return parse_listings(read_lines(spark, paths))
+        return spark.read.parquet(*path_list(paths))
+    return read_lines(spark, paths)
+
+
+def read_listings(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The listings of a loaded table or of raw exports, as text columns."""
+    rows = _table_or_lines(spark, paths)
+    return parse_listings(rows) if "line" in rows.columns else _conformed(rows, schemas.LISTINGS)
 
 
 def read_reviews(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The reviews of a Parquet table or of CSV exports, as text columns."""
-    if is_parquet(spark, paths):
-        return _read_parquet_as(spark, paths, schemas.REVIEWS)
-    return parse_reviews(read_lines(spark, paths))
+    """The reviews of a loaded table or of raw exports, as text columns."""
+    rows = _table_or_lines(spark, paths)
+    return parse_reviews(rows) if "line" in rows.columns else _conformed(rows, schemas.REVIEWS)
 
 
 def read_review_feed(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -77,6 +77,12 @@ def test_compressed_files_and_windows_line_ends_are_read(spark, tmp_path):
     assert_rows(read_lines(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("read", [read_listings, read_reviews])
+def test_archived_lines_read_like_their_files(spark, exports, awkward_dir, read):
+    archived = read(spark, table_path(awkward_dir, "store_lines"))
+    assert_rows(archived, read(spark, exports).collect())
+
+
 def test_a_table_of_the_wrong_kind_is_refused(spark, awkward_dir):
     with pytest.raises(AnalysisException, match="translated_review"):
         read_reviews(spark, table_path(awkward_dir, "apps"))
