@@ -13,6 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -46,15 +47,18 @@ _SPAN = pa.struct(dict.fromkeys(["first_word", "end_word", "start", "end"], pa.i
 
 @dataclass(frozen=True)
 class LeakLimits:
-    """When a match is a leak, and how much of the benchmark one automaton holds.
+    """When a match is a leak, and how much of the benchmark a task holds.
 
-    A match leaks once it is ``min_words`` long or covers ``min_coverage`` of an item's words. A
-    benchmark of more than ``block_bytes`` of text is matched in several passes over the corpus.
+    A match leaks once it is ``min_words`` long or covers ``min_coverage`` of an item's words.
+
+    One automaton is built from ``block_bytes`` of items and takes about ten times that. Tasks get
+    ``blocks_per_pass`` of them at once, so a larger benchmark takes several passes over the corpus.
     """
 
     min_words: int = 10
     min_coverage: float = 1.0
-    block_bytes: int = 2 << 20
+    block_bytes: int = 1 << 20
+    blocks_per_pass: int = 8
 
     def window(self, n_words: int) -> int:
         """The length from which a match with an item of so many words leaks."""
@@ -140,15 +144,16 @@ def _add_leaks(
         leaks[row].items.update(block.automaton.owners(state, window))
 
 
-def _overlap(block: _Block, texts: pa.Array, earlier: pa.Array) -> pa.Array:
-    """The ``OVERLAP`` of each text with this block and with the blocks before it."""
+def _overlap(blocks: list[_Block], texts: pa.Array, earlier: pa.Array) -> pa.Array:
+    """The ``OVERLAP`` of each text with these blocks and with those of earlier passes."""
     data, text_starts = arrays.translated_bytes(texts, _NORMALISED)
     in_word = data != _SPACE
     starts, ends = arrays.true_runs(in_word)
     bounds = np.searchsorted(starts, text_starts)
-    words = block.number(arrays.binary_array(data[in_word], arrays.bounds_of(ends - starts)))
+    words = arrays.binary_array(data[in_word], arrays.bounds_of(ends - starts))
     leaks = _earlier_leaks(earlier)
-    _add_leaks(leaks, block, words, bounds)
+    for block in blocks:
+        _add_leaks(leaks, block, block.number(words), bounds)
 
     n_hit, longest = np.zeros((2, len(texts)), np.int64)
     items, spans, redacted = [[]] * len(texts), [[]] * len(texts), [None] * len(texts)
@@ -227,13 +232,13 @@ def find_benchmark_overlap(
     inputs = [text_of(text_col), named(found)]
     rows, stored = docs.withColumn(found, F.lit(None).cast(OVERLAP)), []
     blocks = _blocks(benchmark, limits)
-    block = next(blocks, None) or _Block([], limits)
+    held = list(islice(blocks, limits.blocks_per_pass))
     for following in blocks:
-        matched = annotate(rows, inputs, partial(_overlap, block), found, OVERLAP, carried)
+        matched = annotate(rows, inputs, partial(_overlap, held), found, OVERLAP, carried)
         rows = materialize(matched)
         release(*stored)
-        block, stored = following, [rows]
-    return annotate(rows, inputs, partial(_overlap, block), output_col, OVERLAP, kept)
+        held, stored = [following, *islice(blocks, limits.blocks_per_pass - 1)], [rows]
+    return annotate(rows, inputs, partial(_overlap, held), output_col, OVERLAP, kept)
 
 
 def decontaminate(

@@ -8,7 +8,7 @@ state of their next shorter suffixes. There are at most two states and three mov
 from __future__ import annotations
 
 from array import array
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -79,15 +79,21 @@ class SuffixAutomaton:
             self._targets.extend(moves[word] for word in words)
             self._first_move.append(len(self._words))
 
-        self._owners: dict[int, dict[int, list[str]]] = {}
-        for item in items:
-            for state in self._window_states(built, item):
-                self._owners.setdefault(state, {}).setdefault(item.window, []).append(item.item_id)
+        # A window is known by its state and its length, packed into one number.
+        owned = sorted(
+            (state << 32 | item.window, number)
+            for number, item in enumerate(items)
+            for state in self._window_states(built, item)
+        )
+        self._windows = array("q", (window for window, _ in owned))
+        self._owners = array("i", (number for _, number in owned))
+        self._item_ids = [item.item_id for item in items]
         # For each state, the first on its chain of suffix links that holds a window, or 0.
         self._nearest = array("i", [0]) * len(self._links)
+        for window in self._windows:
+            self._nearest[window >> 32] = window >> 32
         for state in sorted(range(1, len(self._links)), key=self._lengths.__getitem__):
-            inherited = self._nearest[self._links[state]]
-            self._nearest[state] = state if state in self._owners else inherited
+            self._nearest[state] = self._nearest[state] or self._nearest[self._links[state]]
 
     @staticmethod
     def _window_states(built: _Builder, item: Item) -> set[int]:
@@ -120,11 +126,19 @@ class SuffixAutomaton:
             state, matched = (target, matched + 1) if target else (0, 0)
             holder = self._nearest[state]
             while holder:
-                for window in self._owners[holder]:
-                    if window <= matched:
-                        yield end, matched, holder, window
+                for window in self._window_lengths(holder, matched):
+                    yield end, matched, holder, window
                 holder = self._nearest[self._links[holder]]
 
+    def _window_lengths(self, state: int, longest: int) -> Iterator[int]:
+        place = bisect_left(self._windows, state << 32)
+        end = bisect_right(self._windows, state << 32 | longest, place)
+        while place < end:
+            yield self._windows[place] - (state << 32)
+            place = bisect_right(self._windows, self._windows[place], place, end)
+
     def owners(self, state: int, window: int) -> list[str]:
         """The ids of the items that have the state's passage of this length as a window."""
-        return self._owners[state][window]
+        packed = state << 32 | window
+        owned = slice(bisect_left(self._windows, packed), bisect_right(self._windows, packed))
+        return [self._item_ids[number] for number in self._owners[owned]]

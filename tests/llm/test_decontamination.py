@@ -60,8 +60,12 @@ def test_the_automaton_finds_every_window_and_the_longest_match(seed):
 
 @pytest.mark.parametrize(
     "limits",
-    [LeakLimits(), LeakLimits(min_words=8, min_coverage=0.6), LeakLimits(block_bytes=300)],
-    ids=["default", "coverage", "several_blocks"],
+    [
+        LeakLimits(),
+        LeakLimits(min_words=8, min_coverage=0.6),
+        LeakLimits(block_bytes=100, blocks_per_pass=2),
+    ],
+    ids=["default", "coverage", "several_passes"],
 )
 def test_overlap_equals_brute_force(spark, limits):
     rng = random.Random(1)
