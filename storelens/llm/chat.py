@@ -142,9 +142,9 @@ def format_conversations(
     over the content of trained roles, the ``attachments`` in order, and ``attachment_tokens``.
     Offsets count code points of ``formatted`` from 0, and ends are exclusive.
 
-    Every message is a turn, repeated ones too. Null turn numbers come last, and ties are ordered by
-    role and content. A null role, text or list of parts is empty. Messages with a null id form one
-    conversation. Other columns are ignored.
+    Every message is a turn, repeated ones too, and is never cut. Null turn numbers come last. Ties
+    share a segment and are ordered by role and content. A null role, text or list of parts is
+    empty. Messages with a null id form one conversation. Other columns are ignored.
     """
     turns = messages.select(
         named(id_col).alias("id"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -22,6 +23,7 @@ _UNREAD = frozenset(
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CONTAINERS = frozenset("article body div main section td".split())
 # Elements whose end tag may be left out before the next of their kind.
 _SELF_ENDING = frozenset("dd dt li option p td th tr".split())
 
@@ -37,6 +39,8 @@ _MAIN_NAME = re.compile(r"main|content|main[-_]?content")
 # A name such as "has-sidebar" describes the layout, not the element.
 _LAYOUT_NAME = re.compile(r"(^|[-_])(has|no|with|without|and)[-_]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Far beyond any code point, and too long for Python to read as a number.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -45,6 +49,7 @@ class Block(NamedTuple):
 
     ``region`` numbers the element that declared its ``zone``, and ``container`` the nearest one
     around it that groups paragraphs. ``heading`` is 1 to 6 in a heading and otherwise 0.
+    ``named_by`` numbers the outermost element that made it furniture by its name alone, if any.
     """
 
     text: str
@@ -53,6 +58,7 @@ class Block(NamedTuple):
     region: int
     container: int
     heading: int
+    named_by: int
 
 
 class _Scope(NamedTuple):
@@ -66,15 +72,16 @@ class _Scope(NamedTuple):
     heading: int = 0
     unread: bool = False
     only_in_form: bool = False
+    named_by: int = 0
 
 
-def _declared_zone(tag: str, attributes: dict[str, str | None]) -> int:
+def _declared_zone(tag: str, attributes: dict[str, str | None], is_wrapper: bool) -> int:
     if tag in ("html", "body"):
         return UNMARKED
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
     names = [name for name in names.split() if not _LAYOUT_NAME.search(name)]
     words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-    if tag != "main" and (tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS):
+    if tag != "main" and not is_wrapper and (tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS):
         return FURNITURE
     if tag == "article" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names):
         return ARTICLE
@@ -88,43 +95,57 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 
 class _Splitter(HTMLParser):
-    """Tolerates missing and stray end tags: an end tag closes all that was opened inside it."""
+    """Tolerates missing and stray end tags: an end tag closes all that was opened inside it.
 
-    def __init__(self) -> None:
+    Elements are numbered as they open. Those in ``wrappers`` are no furniture, whatever their name.
+    """
+
+    def __init__(self, wrappers: Collection[int] = ()) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self._wrappers = wrappers
         self._scopes, self._open, self._n_elements = [_Scope("")], Counter(), 0
         self._texts, self._link_chars, self._in_link = [], 0, False
 
-    def end_block(self) -> None:
-        """Finish the block that is being read, if it has any text."""
+    def split(self, html: str) -> list[Block]:
+        """Read a whole page."""
+        self.feed(html)
+        self.close()
+        self._end_block()
+        return self.blocks
+
+    def _end_block(self) -> None:
         if self._texts:
             scope = self._scopes[-1]
             if text := " ".join("".join(self._texts).split()):
                 zone = scope.headline_zone if scope.heading == 1 else scope.zone
-                place = (zone, scope.region, scope.container, scope.heading)
+                place = (zone, scope.region, scope.container, scope.heading, scope.named_by)
                 self.blocks.append(Block(text, self._link_chars, *place))
             self._texts, self._link_chars = [], 0
 
     def _entered(self, tag: str, attributes: dict[str, str | None]) -> _Scope:
-        _, zone, headline_zone, region, container, heading, unread, only_in_form = self._scopes[-1]
         self._n_elements += 1
-        declared = _declared_zone(tag, attributes)
-        unread = unread or tag in _UNREAD or _is_hidden(attributes)
+        outer, number, own = self._scopes[-1], self._n_elements, {"tag": tag}
+        declared = _declared_zone(tag, attributes, number in self._wrappers)
         # Some sites wrap the whole page in a form.
-        may_hold_article = zone != FURNITURE or only_in_form
-        if tag in _INLINE:
-            unread = unread or (declared == FURNITURE and not self._open["pre"])
+        may_hold_article = outer.zone != FURNITURE or outer.only_in_form or tag == "main"
+        if tag in _UNREAD or _is_hidden(attributes):
+            own["unread"] = True
+        elif tag in _INLINE:
+            own["unread"] = outer.unread or (declared == FURNITURE and not self._open["pre"])
         elif declared == FURNITURE:
-            titles_article = zone == ARTICLE and "header" in f"{tag} {attributes.get('class')}"
-            only_in_form = tag == "form" and zone != FURNITURE
-            zone, headline_zone = FURNITURE, ARTICLE if titles_article else FURNITURE
-        elif declared > max(zone, UNMARKED) and (may_hold_article or tag == "main"):
-            zone, headline_zone, region = declared, declared, self._n_elements
-        if tag in ("article", "body", "div", "main", "section", "td"):
-            container = self._n_elements
-        heading = int(tag[1]) if tag in _HEADINGS else heading
-        return _Scope(tag, zone, headline_zone, region, container, heading, unread, only_in_form)
+            is_title = outer.zone == ARTICLE and "header" in f"{tag} {attributes.get('class')}"
+            own |= {"zone": FURNITURE, "headline_zone": ARTICLE if is_title else FURNITURE}
+            own["only_in_form"] = tag == "form" and outer.zone != FURNITURE
+            if outer.zone != FURNITURE and tag not in _FURNITURE_TAGS:
+                own["named_by"] = number
+        elif declared > max(outer.zone, UNMARKED) and may_hold_article:
+            own |= {"zone": declared, "headline_zone": declared, "region": number}
+        if tag in _CONTAINERS:
+            own["container"] = number
+        elif tag in _HEADINGS:
+            own["heading"] = int(tag[1])
+        return outer._replace(**own)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _SELF_ENDING and self._scopes[-1].tag == tag:
@@ -141,7 +162,7 @@ class _Splitter(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self._parts_blocks(tag):
-            self.end_block()
+            self._end_block()
         if self._open[tag]:
             while (closed := self._scopes[-1].tag) != tag:
                 self.handle_endtag(closed)
@@ -154,14 +175,25 @@ class _Splitter(HTMLParser):
             if self._in_link and self._open["a"]:
                 self._link_chars += len(" ".join(data.split()))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as browsers do. The inherited method fails on most of them."""
+        return self.parse_bogus_comment(i, report)
+
     def _parts_blocks(self, tag: str) -> bool:
         return not (tag in _INLINE or tag in _UNREAD or self._open["svg"])
 
 
 def split_blocks(html: str) -> list[Block]:
-    """The page's blocks in order, with character references decoded and white space collapsed."""
-    splitter = _Splitter()
-    splitter.feed(html)
-    splitter.close()
-    splitter.end_block()
-    return splitter.blocks
+    """The page's blocks in order, with character references decoded and white space collapsed.
+
+    An element with the headline and most of the page's text is a wrapper, even if it has a name
+    like ``content-sidebar``. Such a page is read a second time.
+    """
+    html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
+    blocks, sizes = _Splitter().split(html), Counter()
+    for block in blocks:
+        if not block.heading:
+            sizes[block.named_by] += len(block.text) - block.link_chars
+    titled = {block.named_by for block in blocks if block.heading == 1}
+    wrappers = {number for number in titled if 2 * sizes[number] > sizes.total()}
+    return _Splitter(wrappers).split(html) if wrappers and 0 not in titled else blocks

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 
 import pytest
@@ -54,6 +55,12 @@ PAGES = {
         f"<body class=sidebar><form><div class=has-sidebar><article>{LONG}</article></div></form>",
         [LONG],
     ),
+    "a wrapper with the headline and most text is no furniture whatever its name": (
+        f"<div class=content-sidebar><article><h1>Title</h1>{LONG}</article>"
+        f"<div class=sidebar>{MEDIUM}</div></div><div class=footer>{MEDIUM}</div>",
+        ["Title", LONG],
+    ),
+    "absurd references and declarations": (f"<![x]><?y?>a&#{'9' * 5000};b", ["a\ufffdb"]),
     "references are decoded and inline tags add no space": (
         "<article><p>a&amp;b &lt;i&gt; &#x1F600;&eacute;\n un<b>believ</b>able<br>next",
         ["a&b <i> 😀é unbelievable next"],
@@ -75,6 +82,13 @@ def test_page(name):
     assert main_blocks(page) == expected
 
 
+def test_no_tag_soup_stops_the_extraction():
+    scraps = "<|</|<!|<![|<?|<!--|-->|>|/>|]]>|&|&#|&#x|;|=|'|\"| |\x00|a|p|h1|div|svg|script|id|ad"
+    rng = random.Random(15)
+    for _ in range(3000):
+        assert all(main_blocks("".join(rng.choices(scraps.split("|"), k=40))))
+
+
 def test_a_very_long_article_is_kept_whole():
     assert main_blocks(f"<p>{LONG}</p><p>So.</p>" * 5000) == [LONG, "So."] * 5000
 
