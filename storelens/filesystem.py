@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -52,18 +55,35 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of one visible file at or directly in ``path``, without listing all the others."""
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave the marker of a finished write in a folder that several writes have filled."""
+    system, marker = _resolve(spark, join(folder, SUCCESS_MARKER))
+    system.create(marker).close()
+
+
+def data_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Every visible file that the paths or patterns name, at any depth. Fails if one names nothing.
+
+    The listing is Spark's own, which runs on the executors where folders are many.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    uris = reader.load(paths)._jdf.inputFiles()
+    # Joined in the JVM, since fetching an array from there costs one call per element.
+    joined = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join(" ", uris)
+    return [unquote(uri) for uri in joined.split()]
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file."""
     system, location = _resolve(spark, path)
-    if not system.exists(location):
-        return None
-    entries = system.listStatusIterator(location)
-    while entries.hasNext():
-        entry = entries.next()
-        name = entry.getPath().getName()
-        if entry.isFile() and not name.startswith(("_", ".")):
-            return name
-    return None
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(count))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they are there."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -74,6 +94,14 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def move_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Move each file to its target, whose folder is created if need be."""
+    for folder in {target.rpartition("/")[0] for target in targets.values()}:
+        make_folder(spark, folder)
+    for source, target in targets.items():
+        rename(spark, source, target)
+
+
 class OwnFolder:
     """A new folder with a unique name. It is the only thing that the library ever removes."""
 

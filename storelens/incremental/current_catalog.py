@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storelens.functions.text import clean_key
 from storelens.incremental.batches import DEFAULT_BATCHES, arrival_batches
 from storelens.sinks.stored_tables import KeyedTable
-from storelens.sources.lines import Paths
+from storelens.sources.files import Paths
 from storelens.sources.schemas import LISTING_COLUMNS, LISTING_UPDATES
 from storelens.sources.tables import read_listing_updates, read_listings, table_path
 from storelens.workspace import scratch_path

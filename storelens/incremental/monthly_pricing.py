@@ -12,7 +12,7 @@ from storelens.functions.text import clean_key
 from storelens.functions.times import utc_month
 from storelens.operators import pricing
 from storelens.sinks.stored_tables import KeyedTable
-from storelens.sources.lines import Paths
+from storelens.sources.files import Paths
 from storelens.sources.tables import read_listing_updates, read_listings, table_path
 from storelens.workspace import scratch_path
 

@@ -11,7 +11,7 @@ from storelens.jobs.store_reports import SENTIMENT_FORMAT
 from storelens.operators import sentiment
 from storelens.sinks.output import check_output, publishing
 from storelens.sinks.reports import read_report, write_report
-from storelens.sources.lines import Paths
+from storelens.sources.files import Paths
 from storelens.sources.tables import read_listings, read_review_feed, read_reviews, table_path
 from storelens.workspace import materialize, scratch_path
 

@@ -11,7 +11,7 @@ from storelens.functions.times import utc_date
 from storelens.incremental.batches import DEFAULT_BATCHES, arrival_batches
 from storelens.operators import sentiment
 from storelens.sinks.stored_tables import AppendTable, KeyedTable, within_range_of
-from storelens.sources.lines import Paths
+from storelens.sources.files import Paths
 from storelens.sources.tables import read_review_feed, read_reviews, table_path
 from storelens.workspace import scratch_path
 

@@ -11,7 +11,7 @@ from storelens.functions.text import clean_key
 from storelens.functions.times import utc_date
 from storelens.plans.sketches import distinct_sketch
 from storelens.sinks.stored_tables import KeyedTable
-from storelens.sources.lines import Paths
+from storelens.sources.files import Paths
 from storelens.sources.tables import read_review_feed, table_path
 from storelens.workspace import scratch_path
 

@@ -10,7 +10,7 @@ from storelens.functions.numbers import parse_price, to_count
 from storelens.functions.text import clean_key, trimmed
 from storelens.operators.pricing import is_paid
 from storelens.sinks.output import check_output, write_table
-from storelens.sources.lines import Paths
+from storelens.sources.files import Paths
 from storelens.sources.schemas import LISTING_COLUMNS
 from storelens.sources.tables import read_listings, table_path
 from storelens.workspace import scratch_path

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.plans.flights import MIN_LATE_PCT, airline_late_share, airport_delay
 from storelens.sinks.output import check_output
 from storelens.sinks.reports import KeyStyle, ReportFormat, publish_report
-from storelens.sources.lines import Paths
+from storelens.sources.files import Paths
 from storelens.sources.tables import read_flights, table_path
 from storelens.workspace import scratch_path
 

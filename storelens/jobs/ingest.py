@@ -14,7 +14,8 @@ from storelens.functions.text import MISSING, null_if_empty, trimmed
 from storelens.operators.pricing import PAID
 from storelens.sinks.output import check_output, publishing, write_table
 from storelens.sources import records
-from storelens.sources.lines import Paths, number_lines, read_lines, read_placed_lines
+from storelens.sources.files import Paths
+from storelens.sources.lines import number_lines, read_lines, read_placed_lines
 from storelens.sources.records import LISTING, MALFORMED, REVIEW, Dialect, field, is_kind
 from storelens.sources.tables import table_path
 from storelens.workspace import materialize, release, scratch_path
@@ -71,6 +72,13 @@ def run_ingest_reviews(
     return write_table(tidy_reviews(reviews), output, replace)
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Classified lines that hold their text once: as ``fields``, or as ``line`` if malformed."""
+    malformed = is_kind(MALFORMED)
+    once = {"line": F.when(malformed, F.col("line")), "fields": F.when(~malformed, F.col("fields"))}
+    return records.classify_lines(lines).withColumns(once)
+
+
 def route_lines(classified: DataFrame) -> dict[str, DataFrame]:
     """The rows that each kind of line adds to its table. All keep the name of their file."""
     return {
@@ -94,19 +102,20 @@ def run_ingest_mixed(
     Fields stay as exported, so ``output`` is a data folder for the analyses to read. Returns
     an account of each file's lines, which is written last as the table ``line_counts``.
 
-    The exports are read and split once, into one scratch folder per kind. Each table then reads
-    its own folder, so the account matches the tables even if files land during the run.
+    The files are listed once, so the account matches the tables even if more land during the run.
+    Reviews, which are the bulk, go straight to their table. A second scan sets the other lines and
+    the bare kind of each review aside, from which the small tables and the account are made.
     """
     check_output(spark, output, exports, replace=replace)
-    split = records.classify_lines(read_lines(spark, exports))
-    kept_line = F.when(is_kind(MALFORMED), F.col("line"))
-    classified = materialize(split.withColumn("line", kept_line), partition_by=["kind"])
+    split = split_lines(read_lines(spark, exports))
+    rest = materialize(split.withColumn("fields", F.when(is_kind(LISTING), F.col("fields"))))
+    tables = route_lines(rest) | {REVIEW: route_lines(split)[REVIEW]}
     with publishing(spark, output, replace) as folder:
-        for kind, rows in route_lines(classified).items():
+        for kind, rows in tables.items():
             rows.write.parquet(table_path(folder, TABLE_NAMES[kind]))
-        counts = line_counts(classified)
+        counts = line_counts(rest)
         counts.write.parquet(table_path(folder, "line_counts"))
-    release(classified)
+    release(rest)
     return spark.read.schema(counts.schema).parquet(table_path(output, "line_counts"))
 
 

@@ -19,7 +19,8 @@ from storelens.operators.sentiment import SentimentRules
 from storelens.sinks.output import check_output
 from storelens.sinks.reports import Layout, ReportFormat, publish_report, read_report, write_report
 from storelens.sources import records
-from storelens.sources.lines import Paths, read_lines
+from storelens.sources.files import Paths
+from storelens.sources.lines import read_lines
 from storelens.sources.records import Dialect
 from storelens.sources.tables import read_listings, read_reviews, table_path
 from storelens.workspace import materialize, release, scratch_path
@@ -57,7 +58,7 @@ def run_app_sentiment(
     dialect: Dialect = records.STANDARD,
     replace: bool = False,
 ) -> DataFrame:
-    """Write the well-liked apps report from mixed raw exports, in one scan and one shuffle."""
+    """Write the well-liked apps report from mixed raw exports, which are scanned once."""
     check_output(spark, output, exports, replace=replace)
     mixed = records.parse_mixed(read_lines(spark, exports), dialect)
     report = sentiment.well_liked_report(sentiment.mixed_app_totals(mixed, rules), rules)

@@ -18,7 +18,7 @@ from storelens.models.evaluation import is_held_out, model_path
 from storelens.operators.sentiment import least_category
 from storelens.operators.skew import lookup, with_group_totals
 from storelens.sinks.output import check_output, write_table
-from storelens.sources.lines import Paths
+from storelens.sources.files import Paths
 from storelens.sources.tables import read_listings, read_reviews, table_path
 from storelens.workspace import materialize, release, scratch_path
 

@@ -19,7 +19,7 @@ from storelens.models.evaluation import model_path
 from storelens.operators import punctuality
 from storelens.operators.skew import lookup
 from storelens.sinks.output import check_output, write_table
-from storelens.sources.lines import Paths
+from storelens.sources.files import Paths
 from storelens.sources.tables import read_flights, table_path
 from storelens.workspace import materialize, scratch_path
 

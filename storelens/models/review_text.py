@@ -18,14 +18,14 @@ from storelens.functions.text import WORD, review_text, words
 from storelens.models import evaluation
 from storelens.models.evaluation import PRIOR_WEIGHT, is_held_out, model_path
 from storelens.sinks.output import check_output
-from storelens.sources.lines import Paths
+from storelens.sources.files import Paths
 from storelens.sources.tables import read_reviews, table_path
 from storelens.workspace import materialize, release, scratch_path
 
 LABELS = ["Positive", "Negative", "Neutral"]
 
 # A negation stays attached to the word after it, so that "not good" is a feature of its own.
-_TOKEN = rf"(?:(?:not|no|never|{WORD}n't) )?{WORD}"
+_TOKEN = rf"(?:(?i:not|no|never|{WORD}n't) )?{WORD}"
 
 _FEATURES = 2**15
 _TRAINING = {"weightCol": "weight", "regParam": 0.005, "maxIter": 10}

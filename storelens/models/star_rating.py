@@ -17,7 +17,7 @@ from storelens.models import evaluation
 from storelens.models.evaluation import PRIOR_WEIGHT, clipped, is_held_out, model_path
 from storelens.operators import pricing, sentiment
 from storelens.sinks.output import check_output
-from storelens.sources.lines import Paths
+from storelens.sources.files import Paths
 from storelens.sources.tables import read_listings, read_reviews, table_path
 from storelens.workspace import materialize, scratch_path
 

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default form, this one has statistics by which scans can skip old files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -25,7 +27,11 @@ def build_session(
 def parallelism(spark: SparkSession) -> int:
     """How many ways to split work that adaptive execution cannot resize.
 
-    That is the number of shuffle partitions where the session sets it, else the cluster's cores.
+    That is the number of shuffle partitions where the session sets it, else the number of cores.
+    A cluster may not have all its executors yet, so there it is at least Spark's default.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if configured := spark.conf.get(setting, None):
+        return int(configured)
+    least = 1 if context.master.startswith("local") else int(spark.conf.get(setting))
+    return max(context.defaultParallelism, least)

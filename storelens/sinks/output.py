@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens import filesystem
-from storelens.sources.lines import Paths, path_list
+from storelens.sources.files import Paths, path_list
 from storelens.workspace import shared_folder
 
 log = logging.getLogger(__name__)
@@ -30,6 +29,21 @@ def check_output(spark: SparkSession, output: str, *inputs: Paths, replace: bool
             raise ValueError(f"refusing to replace {output}, which holds the {description}")
 
 
+def _replaced_by(staging: str) -> str:
+    """Where the output goes whose place a staging folder takes."""
+    return ".replaced-".join(staging.rsplit(".staging-", 1))
+
+
+def finish_replacing(spark: SparkSession, output: str) -> None:
+    """Put the new output in place if a run was stopped just after it had moved the old one away."""
+    if filesystem.exists(spark, output):
+        return
+    parent, _, name = filesystem.absolute(spark, output).rpartition("/")
+    for staging in filesystem.glob(spark, filesystem.join(parent, f"_{name}.staging-*")):
+        if filesystem.exists(spark, _replaced_by(staging)):
+            filesystem.rename(spark, staging, output)
+
+
 @contextmanager
 def publishing(spark: SparkSession, output: str, replace: bool = False) -> Iterator[str]:
     """Yield the folder to write to, and leave what was written at ``output``.
@@ -49,7 +63,7 @@ def publishing(spark: SparkSession, output: str, replace: bool = False) -> Itera
     except BaseException:
         staging.remove()
         raise
-    earlier = filesystem.join(parent, f"_{name}.replaced-{uuid.uuid4().hex}")
+    earlier = _replaced_by(staging.path)
     filesystem.rename(spark, output, earlier)
     filesystem.rename(spark, staging.path, output)
     log.info("the earlier content of %s is kept in %s", output, earlier)

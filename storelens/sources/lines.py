@@ -6,52 +6,31 @@ archived as a Parquet table of ``file_name``, ``line_no`` and ``line`` are read
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens import filesystem
+from storelens.sources.files import Paths, is_text, open_input, source_file_name
 from storelens.workspace import materialize
 
-Paths = str | Sequence[str]
-
-
-def path_list(paths: Paths) -> list[str]:
-    """One path or several, as a list."""
-    return [paths] if isinstance(paths, str) else list(paths)
-
-
-def is_parquet(spark: SparkSession, paths: Paths) -> bool:
-    """Whether an input is Parquet, going by its own name or by that of a file in it."""
-    verdicts = {
-        path.rstrip("/").endswith(".parquet")
-        or (filesystem.first_data_file(spark, path) or "").endswith(".parquet")
-        for path in path_list(paths)
-    }
-    if len(verdicts) != 1:
-        raise ValueError(f"expected either CSV or Parquet paths, got {paths!r}")
-    return verdicts.pop()
-
 
-def source_file_name() -> Column:
-    """The name of the file that a row was read from. Spark reports it percent-encoded."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def lines_of(opened: DataFrame) -> DataFrame:
+    """``file_name`` and ``line``, from a scan of text files or of archived lines."""
+    if is_text(opened):
+        return opened.select(source_file_name().alias("file_name"), F.col("value").alias("line"))
+    return opened.select("file_name", "line")
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Every line of every input file, repeats included: ``file_name`` and ``line``."""
-    if is_parquet(spark, paths):
-        return spark.read.parquet(*path_list(paths)).select("file_name", "line")
-    text = spark.read.text(path_list(paths))
-    return text.select(source_file_name().alias("file_name"), F.col("value").alias("line"))
+    return lines_of(open_input(spark, paths))
 
 
 def read_placed_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """As :func:`read_lines`, with the columns from which :func:`number_lines` tells their place."""
-    if is_parquet(spark, paths):
-        return spark.read.parquet(*path_list(paths)).select("file_name", "line_no", "line")
-    return spark.read.text(path_list(paths)).select(
+    opened = open_input(spark, paths)
+    if not is_text(opened):
+        return opened.select("file_name", "line_no", "line")
+    return opened.select(
         source_file_name().alias("file_name"),
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),

@@ -13,7 +13,8 @@ from storelens.functions.columns import evaluated_once
 from storelens.functions.csv_fields import is_badly_quoted, split_fields, unquoted
 from storelens.functions.text import null_if_empty
 from storelens.sources import schemas
-from storelens.sources.lines import Paths, is_parquet, path_list, read_lines
+from storelens.sources.files import Paths, is_text, open_input
+from storelens.sources.lines import lines_of
 from storelens.sources.records import parse_listings, parse_reviews
 
 
@@ -24,7 +25,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder, with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    path, schema = table_path(data_dir, name), schemas.TABLES[name]
+    if filesystem.is_file(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return _read_parquet_as(spark, path, schema)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -43,13 +47,16 @@ def _conformed(table: DataFrame, schema: str) -> DataFrame:
 
 
 def _read_parquet_as(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
-    return _conformed(spark.read.parquet(*path_list(paths)), schema)
+    opened = open_input(spark, paths)
+    if is_text(opened):
+        raise ValueError(f"found no Parquet files in {paths}")
+    return _conformed(opened, schema)
 
 
-def _read_csv_as(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
+def _parsed_as(lines: DataFrame, schema: str) -> DataFrame:
     """The well-formed lines with the schema's number of fields. Unreadable values become null."""
     types = _column_types(schema)
-    split = read_lines(spark, paths).select(evaluated_once(split_fields("line")).alias("fields"))
+    split = lines.select(evaluated_once(split_fields("line")).alias("fields"))
     values = [
         null_if_empty(unquoted(F.get("fields", place))).try_cast(types[name]).alias(name)
         for place, name in enumerate(types)
@@ -58,9 +65,8 @@ def _read_csv_as(spark: SparkSession, paths: Paths, schema: str) -> DataFrame:
 
 
 def _table_or_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    if is_parquet(spark, paths):
-        return spark.read.parquet(*path_list(paths))
-    return read_lines(spark, paths)
+    opened = open_input(spark, paths)
+    return lines_of(opened) if is_text(opened) else opened
 
 
 def read_listings(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -91,6 +97,5 @@ def read_flights(spark: SparkSession, paths: Paths) -> DataFrame:
     Every flight report skips a row without a number of flights, so header lines drop out wherever
     they stand.
     """
-    if is_parquet(spark, paths):
-        return _read_parquet_as(spark, paths, schemas.FLIGHTS)
-    return _read_csv_as(spark, paths, schemas.FLIGHTS)
+    rows = _table_or_lines(spark, paths)
+    return (_parsed_as if "line" in rows.columns else _conformed)(rows, schemas.FLIGHTS)

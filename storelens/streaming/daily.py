@@ -16,7 +16,7 @@ from storelens.operators.sentiment import (
     avg_polarity,
 )
 from storelens.sinks.stored_tables import KeyedTable
-from storelens.sources.lines import Paths
+from storelens.sources.files import Paths
 from storelens.sources.tables import read_listings, table_path
 from storelens.streaming.feed import stream_dated_reviews
 from storelens.streaming.runner import CATCH_UP, Pace, for_each_batch

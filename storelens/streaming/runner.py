@@ -19,7 +19,8 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from storelens import filesystem
 from storelens.session import parallelism
 from storelens.sources import schemas
-from storelens.sources.lines import is_parquet, source_file_name
+from storelens.sources.files import PARQUET_SUFFIX, only_text, refusing
+from storelens.sources.lines import lines_of
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,6 +32,9 @@ _STATE_SETTINGS = {
 }
 _settings_lock = threading.Lock()
 
+# Left to itself, Spark skips sub-folders, and files a week older than the newest it has seen.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "3650000d"}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -52,9 +56,10 @@ CATCH_UP = Pace()
 
 
 def _reader(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    reader = spark.readStream.options(**_EVERY_FILE)
     if pace.max_files:
-        return spark.readStream.option("maxFilesPerTrigger", pace.max_files)
-    return spark.readStream.option("maxBytesPerTrigger", pace.max_bytes)
+        return reader.option("maxFilesPerTrigger", pace.max_files)
+    return reader.option("maxBytesPerTrigger", pace.max_bytes)
 
 
 def _watchable(spark: SparkSession, path: str) -> str:
@@ -65,17 +70,28 @@ def _watchable(spark: SparkSession, path: str) -> str:
     return f"{folder}/{{{name}}}"
 
 
-def stream_table(spark: SparkSession, landing: str, schema: str, pace: Pace) -> DataFrame:
-    """The rows of the Parquet files that land in a folder."""
-    return _reader(spark, pace).schema(schema).parquet(_watchable(spark, landing))
+def stream_table(
+    spark: SparkSession, landing: str, schema: str, pace: Pace, names: str = "*"
+) -> DataFrame:
+    """The rows of the Parquet files with such ``names`` that land in a folder or below it.
+
+    The files must hold all their columns: a ``name=value`` folder for one stops the stream.
+    """
+    reader = _reader(spark, pace).option("pathGlobFilter", names).schema(schema)
+    rows, path = reader.parquet(_watchable(spark, landing)), F.col("_metadata.file_path")
+    partitioned = path.contains("=") & path.rlike(f"/({'|'.join(rows.columns)})=")
+    return refusing(rows, partitioned, "leaves a column to the name of its folder")
 
 
 def stream_lines(spark: SparkSession, landing: str, pace: Pace) -> DataFrame:
-    """``file_name`` and ``line`` of the CSV files, or archived lines, that land in a folder."""
-    if is_parquet(spark, landing):
-        return stream_table(spark, landing, schemas.LINES, pace).select("file_name", "line")
+    """``file_name`` and ``line`` of what lands in a folder or below it.
+
+    Each file is judged as it comes: one named ``*.parquet`` holds archived lines, any other text.
+    """
+    archived = stream_table(spark, landing, schemas.LINES, pace, f"*{PARQUET_SUFFIX}")
     text = _reader(spark, pace).text(_watchable(spark, landing))
-    return text.select(source_file_name().alias("file_name"), F.col("value").alias("line"))
+    text = only_text(text.where(~F.col("_metadata.file_name").endswith(PARQUET_SUFFIX)))
+    return lines_of(text).unionByName(lines_of(archived))
 
 
 @contextmanager
@@ -107,11 +123,17 @@ def start_and_wait(spark: SparkSession, writer: DataStreamWriter, output: str, p
 
 
 def for_each_batch(
-    stream: DataFrame, store: Callable[[DataFrame, int], None], output: str, pace: Pace
+    stream: DataFrame,
+    store: Callable[[DataFrame, int], None],
+    output: str,
+    pace: Pace,
+    *,
+    cached: bool = True,
 ) -> None:
     """Run a stream, passing the new or changed rows of each batch to ``store`` with its number.
 
-    After a stop the last batch may come again, so ``store`` must be safe to repeat.
+    After a stop the last batch may come again, so ``store`` must be safe to repeat. The rows need
+    not be ``cached`` if the stream has no state, or if ``store`` computes them exactly once.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -123,5 +145,5 @@ def for_each_batch(
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch if cached else store)
     start_and_wait(stream.sparkSession, writer, output, pace)

@@ -6,7 +6,6 @@ What is written here outlives the loss of any executor, and is removed when the
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,7 +40,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return filesystem.join(_scratch_folder(spark).path, label)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage by writing them to the shared folder.
 
     Unlike ``checkpoint()``, a Parquet table tells the planner its real size, so join estimates do
@@ -50,7 +49,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     folder = _scratch_folder(spark)
     path = filesystem.join(folder.path, "rows")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _folders[stored] = folder
     return stored
