@@ -11,8 +11,8 @@ from storelens.functions.text import clean_key, or_empty
 from storelens.incremental.batches import DEFAULT_BATCHES, arrival_batches
 from storelens.operators.skew import lookup
 from storelens.operators.timeline import periods
-from storelens.sinks.stored_tables import AppendTable, KeyedTable
-from storelens.sources.lines import Paths
+from storelens.sinks.stored_tables import AppendTable, KeyedTable, not_before
+from storelens.sources.files import Paths
 from storelens.sources.tables import read_listing_updates, table_path
 from storelens.workspace import materialize, release, scratch_path
 
@@ -53,14 +53,14 @@ class ListingHistory:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._visits = AppendTable(spark, filesystem.join(path, "visits"), _VISITS)
-        keys = ["app", "valid_from"]
-        self._versions = KeyedTable(spark, filesystem.join(path, "versions"), _VERSIONS, keys)
+        versions, keys = filesystem.join(path, "versions"), ["app", "valid_from"]
+        self._versions = KeyedTable(spark, versions, _VERSIONS, keys, ordered_by="valid_to")
 
     def merge(self, updates: DataFrame) -> None:
         """Record the visits, then redo each of their apps' periods from its earliest new visit on.
 
-        Visits that a stopped merge had recorded count as new too. Earlier periods are neither
-        sorted nor written again, however long an app's history is.
+        Visits that a stopped merge had recorded count as new too. Earlier periods and visits are
+        skipped by the scans, however long an app's history is.
         """
         batch_id, done = self._visits.next_batch(), self._versions.last_batch()
         self._visits.append(batch_id, clean_visits(updates))
@@ -74,12 +74,15 @@ class ListingHistory:
 
     def _redo_periods(self, batch_id: int, touched: DataFrame) -> None:
         since, start, end = F.col("since"), F.col("valid_from"), F.col("valid_to")
-        stored = lookup(self._versions.read(among=touched.select("app")), touched, ["app"])
+        earliest = not_before(touched, "since")
+        lasting = self._versions.read(touched.select("app"), end.isNull() | (end >= earliest))
+        stored = lookup(lasting, touched, ["app"])
         outdated = stored.where(end.isNull() | (end >= since))
         # The period that was running at that time stands in for all the visits before it.
         as_visit = {"crawled_at": start, "update_id": F.lit(0)}
         running = outdated.where(start < since).withColumns(as_visit)
-        recent = lookup(self._visits.read(), touched, ["app"]).where(F.col("crawled_at") >= since)
+        visits = self._visits.read().where(F.col("crawled_at") >= earliest)
+        recent = lookup(visits, touched, ["app"]).where(F.col("crawled_at") >= since)
         versions = listing_versions(recent.unionByName(running, allowMissingColumns=True))
         self._versions.replace(batch_id, versions, removed=outdated)
 

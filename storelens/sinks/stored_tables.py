@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storelens import filesystem
+from storelens.functions.times import micros
 from storelens.operators.skew import lookup
+from storelens.workspace import materialize, release
 
 _BATCH, _SNAPSHOT = "batch", "snapshot"
 _FOLDER_NUMBER = re.compile(r"-([0-9]+)-[0-9a-f]+$")
@@ -28,18 +30,32 @@ def within_range_of(batch: DataFrame, column: str, margin: timedelta = timedelta
     return F.col(column).between(first - margin, last + margin) if first else F.lit(False)
 
 
+def not_before(batch: DataFrame, column: str, margin: timedelta = timedelta(0)) -> Column:
+    """A batch's earliest instant less a margin, as a constant by which a scan can skip files."""
+    earliest = batch.agg(F.unix_micros(F.min(column)) - micros(margin)).first()[0]
+    return F.timestamp_micros(F.lit(earliest).cast("bigint"))
+
+
 class _BatchFolders:
     """The numbered folders of one table."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
+        self._partition_by = list(partition_by)
         self._schema = StructType.fromDDL(schema)
 
     def last_batch(self) -> int:
         """The number of the latest batch, or -1 if there is none."""
         return max(self._folders(_BATCH), default=-1)
 
+    def last_folder(self) -> str | None:
+        """The folder of the latest batch, if there is one."""
+        folders = self._folders(_BATCH)
+        return folders[max(folders)] if folders else None
+
     def next_batch(self) -> int:
         """The first batch number that is still free."""
         return self.last_batch() + 1
@@ -59,7 +75,8 @@ class _BatchFolders:
     def _write(self, kind: str, number: int, rows: DataFrame) -> filesystem.OwnFolder:
         folder = filesystem.OwnFolder(self.spark, self.path, f"{kind}-{number:010d}")
         typed = rows.select(*self._schema.names).to(self._schema)
-        typed.write.options(**filesystem.MARK_SUCCESS).parquet(folder.path)
+        writer = typed.write.options(**filesystem.MARK_SUCCESS).partitionBy(self._partition_by)
+        writer.parquet(folder.path)
         return folder
 
     def _read(self, folders: Iterable[str]) -> DataFrame:
@@ -88,7 +105,8 @@ class KeyedTable(_BatchFolders):
 
     A batch writes only its own keys, never the whole table. Readers take each key from the latest
     batch that has it. Every ``compact_every`` batches the current rows are written out as a
-    snapshot, which bounds the folders that a reader opens.
+    snapshot, which bounds the folders that a reader opens. It is cut into ranges of the column
+    ``ordered_by``, if any, so that a filter on that column skips most of its files.
     """
 
     def __init__(
@@ -98,15 +116,20 @@ class KeyedTable(_BatchFolders):
         schema: str,
         keys: Sequence[str],
         compact_every: int = 16,
+        ordered_by: str | None = None,
     ) -> None:
         super().__init__(spark, path, f"{schema}, _batch bigint, _removed boolean")
         self.columns = self._schema.names[:-2]
         self.keys = list(keys)
-        self._compact_every = compact_every
+        self._compact_every, self._ordered_by = compact_every, ordered_by
         self._written: list[tuple[int, filesystem.OwnFolder]] = []
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match a row of ``among``, which has key columns."""
+    def read(self, among: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or only those that match a row of ``among``, which has key columns.
+
+        ``where`` filters in the scan. It may test other columns than the keys only if every row
+        that a batch replaced was passed to it whole, as ``removed``.
+        """
         snapshots = self._folders(_SNAPSHOT)
         base = max(snapshots, default=-1)
         folders = {number: path for number, path in self._folders(_BATCH).items() if number > base}
@@ -115,6 +138,7 @@ class KeyedTable(_BatchFolders):
 
         def rows_of(numbers: Sequence[int]) -> DataFrame:
             rows = self._read(folders[number] for number in numbers)
+            rows = rows if where is None else rows.where(where)
             return rows if among is None else lookup(rows, among, among.columns, "left_semi")
 
         numbers = sorted(folders)
@@ -139,17 +163,21 @@ class KeyedTable(_BatchFolders):
             return
         changes = rows.select(*self.columns, F.lit(False).alias("_removed"))
         if removed is not None and self.last_batch() >= 0:
-            removals = removed.select(*self.keys, F.lit(True).alias("_removed"))
+            known = [name for name in self.columns if name in removed.columns]
+            removals = removed.select(*known, F.lit(True).alias("_removed"))
             changes = removals.unionByName(changes, allowMissingColumns=True)
         self._store(_BATCH, batch_id, changes)
         self._compact_if_due(batch_id)
 
     def accumulate(self, batch_id: int, increments: DataFrame, *combine: Column) -> None:
         """Fold one row per key into the stored rows, with aggregates that combine the two."""
-        if self.last_batch() >= 0:
-            stored = self.read(among=increments.select(*self.keys))
-            increments = stored.unionByName(increments).groupBy(*self.keys).agg(*combine)
-        self.replace(batch_id, increments)
+        if self.last_batch() < 0:
+            self.replace(batch_id, increments)
+        elif not self._is_repeat(batch_id):
+            increments = materialize(increments)
+            both = self.read(among=increments.select(*self.keys)).unionByName(increments)
+            self.replace(batch_id, both.groupBy(*self.keys).agg(*combine))
+            release(increments)
 
     def _store(self, kind: str, number: int, rows: DataFrame) -> None:
         folder = self._write(kind, number, rows.withColumn("_batch", F.lit(number)))
@@ -159,7 +187,10 @@ class KeyedTable(_BatchFolders):
         previous = max(self._folders(_SNAPSHOT), default=-1)
         if sum(number > previous for number in self._folders(_BATCH)) < self._compact_every:
             return
-        self._store(_SNAPSHOT, batch_id, self.read().withColumn("_removed", F.lit(False)))
+        current = self.read().withColumn("_removed", F.lit(False))
+        if self._ordered_by:
+            current = current.repartitionByRange(self._ordered_by, *self.keys)
+        self._store(_SNAPSHOT, batch_id, current)
         # Readers may still be on the previous snapshot. What this run wrote before it can go.
         while self._written[0][0] < previous:
             self._written.pop(0)[1].remove()

@@ -13,7 +13,7 @@ from storelens.functions.numbers import total_for_mean
 from storelens.functions.times import micros, micros_between, span_number
 from storelens.operators import sentiment
 from storelens.operators.sentiment import FIGURES_SCHEMA, TOTALS_SCHEMA, avg_polarity
-from storelens.sinks.stored_tables import KeyedTable
+from storelens.sinks.stored_tables import KeyedTable, not_before
 from storelens.sources.tables import table_path
 from storelens.streaming.feed import stream_dated_reviews
 from storelens.streaming.runner import CATCH_UP, Pace, for_each_batch
@@ -26,7 +26,8 @@ BURST_GAP, BURST_REVIEWS = timedelta(minutes=30), 5
 def alert_table(spark: SparkSession, output: str) -> KeyedTable:
     """The standing alerts that :func:`run_negative_alerts` keeps."""
     schema = f"app string, window_start timestamp, {FIGURES_SCHEMA}"
-    return KeyedTable(spark, filesystem.join(output, "alerts"), schema, ["app", "window_start"])
+    path, keys = filesystem.join(output, "alerts"), ["app", "window_start"]
+    return KeyedTable(spark, path, schema, keys, ordered_by="window_start")
 
 
 def run_negative_alerts(
@@ -48,7 +49,8 @@ def run_negative_alerts(
 
     def store(changed: DataFrame, batch_id: int) -> None:
         standing = changed.where(alarming).select("*", avg_polarity())
-        earlier = alerts.read(among=changed.select(*alerts.keys))
+        recent = F.col("window_start") >= not_before(changed, "window_start")
+        earlier = alerts.read(among=changed.select(*alerts.keys), where=recent)
         alerts.replace(batch_id, standing, removed=earlier)
 
     start = F.window("posted_at", ALERT_WINDOW, ALERT_SLIDE).start.alias("window_start")
@@ -88,7 +90,8 @@ def _chained(stretches: DataFrame) -> DataFrame:
 
 def _stretch_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = f"app string, first_posted_at timestamp, last_posted_at timestamp, {TOTALS_SCHEMA}"
-    return KeyedTable(spark, filesystem.join(output, "bursts"), schema, ["app", "first_posted_at"])
+    path, keys = filesystem.join(output, "bursts"), ["app", "first_posted_at"]
+    return KeyedTable(spark, path, schema, keys, ordered_by="last_posted_at")
 
 
 def read_bursts(spark: SparkSession, output: str, min_reviews: int = BURST_REVIEWS) -> DataFrame:
@@ -110,7 +113,8 @@ def run_review_bursts(
     def store(reviews: DataFrame, batch_id: int) -> None:
         starts = reviews.groupBy("app").agg(F.min("posted_at").alias("start"))
         in_reach = micros_between("last_posted_at", "start") <= micros(BURST_GAP)
-        stored = table.read(among=starts.select("app")).join(starts, "app").where(in_reach)
+        recent = F.col("last_posted_at") >= not_before(reviews, "posted_at", BURST_GAP)
+        stored = table.read(starts.select("app"), recent).join(starts, "app").where(in_reach)
         chained = _chained(stored.drop("start").unionByName(_short_stretches(reviews)))
         table.replace(batch_id, chained, removed=stored)
 
