@@ -160,12 +160,22 @@ def joined_app_totals(
     return review_totals(reviews, rules).join(eligible_apps(listings, rules), "app")
 
 
+def merged_app_totals() -> list[Column]:
+    """The aggregates that combine an app's rows of an eligible ``category`` and review totals."""
+    return [F.min("category").alias("category"), *merged_polarity_totals()]
+
+
 def mixed_app_totals(records: DataFrame, rules: SentimentRules = STANDARD_SENTIMENT) -> DataFrame:
-    """Each app's eligible ``category`` and review totals from mixed records, in one shuffle."""
+    """Each app's eligible ``category`` and review totals from mixed records, in one scan.
+
+    Spark sorts its input to find the least of a text. So the records are first summed up by app and
+    category in a hash table, and only those few rows per app are sorted.
+    """
     reduced = records.select(
         rules.app(), rules.eligible_category().alias("category"), rules.polarity().alias("polarity")
     )
-    return reduced.groupBy("app").agg(F.min("category").alias("category"), *polarity_totals())
+    by_category = reduced.groupBy("app", "category").agg(*polarity_totals())
+    return by_category.groupBy("app").agg(*merged_app_totals())
 
 
 def well_liked_report(

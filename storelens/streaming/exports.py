@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens import filesystem
-from storelens.jobs.ingest import TABLE_NAMES, route_lines
+from storelens.jobs.ingest import TABLE_NAMES, route_lines, split_lines
 from storelens.operators import pricing, sentiment
 from storelens.operators.sentiment import STANDARD_SENTIMENT, SentimentRules
 from storelens.sinks.stored_tables import AppendTable, KeyedTable
@@ -47,7 +47,7 @@ def run_stream_ingest(
         for kind, rows in route_lines(classified).items():
             tables[kind].append(batch_id, rows)
 
-    for_each_batch(records.classify_lines(stream_lines(spark, landing, pace)), store, output, pace)
+    for_each_batch(split_lines(stream_lines(spark, landing, pace)), store, output, pace)
     listings, reviews = (
         tables[kind].read().select(STANDARD_SENTIMENT.app(), F.lit(kind).alias("kind"))
         for kind in (LISTING, REVIEW)
@@ -87,19 +87,22 @@ def run_stream_app_sentiment(
 ) -> DataFrame:
     """Keep the well-liked apps report current after each batch of files, and return it.
 
-    The state is one row per app, so listings and reviews may land in any order. An app that stops
-    qualifying leaves the report.
+    Each batch is added to stored totals per app, so listings and reviews may land in any order. An
+    app that stops qualifying leaves the report.
     """
+    schema = f"app string, category string, {sentiment.TOTALS_SCHEMA}"
+    totals = KeyedTable(spark, filesystem.join(output, "totals"), schema, ["app"])
     report = sentiment_report_table(spark, output)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
+    def store(lines: DataFrame, batch_id: int) -> None:
+        increments = sentiment.mixed_app_totals(records.parse_mixed(lines), rules)
+        totals.accumulate(batch_id, increments, *sentiment.merged_app_totals())
+        # Counts only grow, so an app that still has too few reviews has never been in the report.
+        changed = totals.written_by(batch_id).where(rules.enough_reviews())
         well_liked = sentiment.well_liked_report(changed, rules)
         report.replace(batch_id, well_liked, removed=report.read(among=changed.select("app")))
 
-    mixed = records.parse_mixed(stream_lines(spark, landing, pace))
-    # Counts only grow, so an app that still has too few reviews has never been in the report.
-    contenders = sentiment.mixed_app_totals(mixed, rules).where(rules.enough_reviews())
-    for_each_batch(contenders, store, output, pace)
+    for_each_batch(stream_lines(spark, landing, pace), store, output, pace, cached=False)
     return report.read()
 
 
