@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.operators.skew import lookup
-from storelens.workspace import materialize_with
+from storelens.workspace import materialize_with, release
 
 _CARRIED = ("effect", "residual", "direction")
 
@@ -43,8 +43,11 @@ def _inner(left: str, right: str) -> Column:
     return F.sum(F.col(left) * F.col(right) / F.col("weight"))
 
 
-def _step(cells: DataFrame, state: DataFrame, settled: float) -> tuple[DataFrame, float]:
-    """Move the effects along the current direction. Returns the new state and its squared error."""
+def _step(cells: DataFrame, state: DataFrame, settled: float) -> tuple[DataFrame, DataFrame, float]:
+    """Move the effects along the current direction.
+
+    Returns a stored table, the new state, which reads only that table, and its squared error.
+    """
     applied, (error, overlap, change, curvature) = materialize_with(
         _excess_by_setting(lookup(cells, state, ["setting"]), "direction", *_CARRIED),
         _inner("residual", "residual"),
@@ -53,7 +56,7 @@ def _step(cells: DataFrame, state: DataFrame, settled: float) -> tuple[DataFrame
         F.sum(F.col("direction") * F.col("excess")),
     )
     if error <= settled:
-        return state, error
+        return applied, applied.select(state.columns), error
     length = error / curvature
     new_error = max(error - 2 * length * overlap + length * length * change, 0.0)
     residual = F.col("residual") - length * F.col("excess")
@@ -63,7 +66,7 @@ def _step(cells: DataFrame, state: DataFrame, settled: float) -> tuple[DataFrame
         residual.alias("residual"),
         (residual / F.col("weight") + new_error / error * F.col("direction")).alias("direction"),
     )
-    return moved, new_error
+    return applied, moved, new_error
 
 
 def fit_two_way(cells: DataFrame, tolerance: float = 1e-8, max_steps: int = 1000) -> DataFrame:
@@ -86,12 +89,13 @@ def fit_two_way(cells: DataFrame, tolerance: float = 1e-8, max_steps: int = 1000
         F.col("excess").alias("residual"),
         (F.col("excess") / F.col("weight")).alias("direction"),
     )
-    error, steps = squares, 0
+    error, steps, earlier = squares, 0, []
     while error > settled:
         if steps == max_steps:
             raise NotConvergedError(f"no fit to a tolerance of {tolerance} in {max_steps} steps")
-        state, error = _step(cells, state, settled)
-        steps += 1
+        stored, state, error = _step(cells, state, settled)
+        release(*earlier)
+        steps, earlier = steps + 1, [stored]
     return (
         lookup(cells, state, ["setting"])
         .groupBy("subject")

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.text import MISSING, clean_key, is_padded, or_empty
+from storelens.functions.text import MISSING, clean_key, fingerprint, is_padded, or_empty
 from storelens.operators.name_matching import closest_names
 from storelens.operators.sentiment import scored_reviews
 from storelens.sources.tables import read_table, read_tables
@@ -22,15 +22,28 @@ EXPECTED_LABELS = {
     "invalid": MISSING,
 }
 
+# A value of this many bytes or more is no shorter than its fingerprint.
+_FINGERPRINT_BYTES = 32
+
 
 def _value_counts(table_name: str, table: DataFrame) -> DataFrame:
-    """How often each value stands in each column. Every column has a row, even without values."""
-    names = F.lit(table.columns)
+    """How often each value stands in each column, and its traits. Every column has a row.
+
+    A long value is examined where it is read, and only its fingerprint is shuffled.
+    """
+    names, value = F.lit(table.columns), F.col("value")
+    is_long = F.octet_length(value) >= _FINGERPRINT_BYTES
+    traits = [
+        F.when(is_long, fingerprint(value)).otherwise(value.cast("binary")).alias("identity"),
+        F.length(value).alias("length"),
+        value.isin(MISSING, "NaN").alias("is_nan"),
+        is_padded(value).alias("is_padded"),
+    ]
     cells = table.select(F.posexplode(F.array(*table.columns)).alias("position", "value"))
     placeholders = table.sparkSession.range(len(table.columns), numPartitions=1).select(
         F.col("id").cast("int").alias("position"), F.lit(0).alias("count")
     )
-    counts = cells.groupBy("position", "value").count()
+    counts = cells.groupBy("position", *traits).count()
     return counts.unionByName(placeholders, allowMissingColumns=True).withColumns(
         {"table_name": F.lit(table_name), "column_name": F.get(names, "position")}
     )
@@ -39,15 +52,14 @@ def _value_counts(table_name: str, table: DataFrame) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, ``nan`` markers, padding, exact distinct values and greatest length per text column.
 
-    Each table is scanned once, and each different value is examined once.
+    Each table is scanned once.
     """
     counts = reduce(DataFrame.unionByName, (_value_counts(*table) for table in tables.items()))
-    value = F.col("value")
     conditions = {
         "total_rows": F.lit(True),
-        "null_values": value.isNull(),
-        "nan_values": value.isin(MISSING, "NaN"),
-        "padded_values": is_padded(value),
+        "null_values": F.col("identity").isNull(),
+        "nan_values": F.col("is_nan"),
+        "padded_values": F.col("is_padded"),
     }
     tallies = [
         F.sum(F.when(condition, F.col("count")).otherwise(0)).alias(name)
@@ -55,8 +67,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     ]
     return counts.groupBy("table_name", "column_name").agg(
         *tallies,
-        F.count(value).alias("distinct_values"),
-        F.max(F.length(value)).cast("bigint").alias("max_length"),
+        F.count("identity").alias("distinct_values"),
+        F.max("length").cast("bigint").alias("max_length"),
     )
 
 

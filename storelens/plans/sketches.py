@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from storelens.functions.columns import ColumnOrName, evaluated_once
 from storelens.functions.text import clean_key, review_text
 from storelens.operators import sentiment
-from storelens.operators.skew import lookup
 from storelens.sources.tables import read_table, read_tables
 
 PERCENTILES = (10, 25, 50, 75, 90)
@@ -19,8 +18,8 @@ PERCENTILES = (10, 25, 50, 75, 90)
 # 2**14 registers: at most 16 KB a sketch, and a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
 
-# Ranks are off by at most one in this many.
-_RANK_ACCURACY = 1000
+# A KLL sketch of this size keeps about 6,000 values, and its ranks are off by about 0.15%.
+_QUANTILE_SKETCH_SIZE = 2048
 
 # A frequent-items sketch of M counters miscounts by at most 3.5 / M of all rows.
 _FREQUENCY_ERROR = 3.5
@@ -60,15 +59,22 @@ def approx_category_distincts(listings: DataFrame, reviews: DataFrame) -> DataFr
 def approx_polarity_quantiles(
     listings: DataFrame, reviews: DataFrame, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Percentiles of each category's polarities, off in rank by about a thousandth at most."""
-    scores = sentiment.valid_reviews(reviews).select("app", F.col("polarity").cast("double"))
-    fractions = [pct / 100 for pct in percentiles]
+    """Percentiles of each category's polarities, off in rank by well under one percent.
+
+    Polarities are sketched per app before the join, so a busy app sends one sketch per task.
+    """
+    sketch = F.kll_sketch_agg_double(F.col("polarity").cast("double"), _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    fractions = F.lit([pct / 100 for pct in percentiles])
     return (
-        lookup(scores, sentiment.app_categories(listings), ["app"])
+        sentiment.valid_reviews(reviews)
+        .groupBy("app")
+        .agg(F.count("*").alias("valid_reviews"), sketch.alias("sketch"))
+        .join(sentiment.app_categories(listings), "app")
         .groupBy("category")
         .agg(
-            F.count("*").alias("valid_reviews"),
-            F.percentile_approx("polarity", fractions, _RANK_ACCURACY).alias("polarity"),
+            F.sum("valid_reviews").alias("valid_reviews"),
+            F.kll_sketch_get_quantile_double(merged, fractions).alias("polarity"),
         )
         .withColumn("pct", F.lit(list(percentiles)))
         .select("category", "valid_reviews", F.inline(F.arrays_zip("pct", "polarity")))

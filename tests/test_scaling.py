@@ -3,16 +3,33 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from storelens.incremental.history import ListingHistory
+from storelens.jobs.ingest import run_ingest_mixed, split_lines
 from storelens.operators import pricing, sentiment
 from storelens.operators.skew import lookup, with_group_totals
 from storelens.plans import flights
 from storelens.sources import records
 from storelens.sources.tables import read_table, read_tables
-from tests.comparing import QUERIES
+from storelens.streaming import alerts
+from tests.building import (
+    csv_line,
+    frame,
+    listing,
+    posted,
+    review,
+    update,
+    utc,
+    write_lines,
+    write_rows,
+)
+from tests.comparing import QUERIES, assert_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -29,6 +46,22 @@ def plan_of(capsys, settings):
     return explain
 
 
+@pytest.fixture
+def writes(monkeypatch, settings):
+    """The path, physical plan and content of every Parquet table that the test writes."""
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    recorded, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path)
+        content = str(pq.read_table(path.removeprefix("file:")).to_pylist())
+        recorded.append(SimpleNamespace(path=path, plan=plan, content=content))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return recorded
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have the same key."""
@@ -36,16 +69,62 @@ def skewed(spark):
     return spark.range(60_000, numPartitions=8).withColumn("key", key)
 
 
-def test_a_report_from_raw_lines_scans_splits_and_shuffles_once(spark, sample_dir, plan_of):
+def test_a_report_from_raw_lines_scans_once_and_sums_in_a_hash_table(spark, sample_dir, plan_of):
     lines = read_table(spark, sample_dir, "store_lines")
-    for report in (
-        pricing.category_pricing(records.parse_listings(lines)),
-        sentiment.well_liked_report(sentiment.mixed_app_totals(records.parse_mixed(lines))),
+    for report, shuffles in (
+        (pricing.category_pricing(records.parse_listings(lines)), 1),
+        (sentiment.well_liked_report(sentiment.mixed_app_totals(records.parse_mixed(lines))), 2),
     ):
         plan = plan_of(report)
-        for step in ("FileScan", "regexp_extract_all", "Exchange"):
-            assert plan.count(step) == 1
-        assert "partial_sum" in plan and "Python" not in plan
+        assert plan.count("FileScan") == plan.count("regexp_extract_all") == 1
+        assert plan.count("Exchange") == shuffles and "Python" not in plan
+        first_stage = plan.rpartition("Exchange")[2]
+        assert re.search("HashAggregate.*partial_sum", first_stage) and "Sort" not in first_stage
+
+
+def test_polarities_are_sketched_before_they_are_shuffled(spark, sample_dir, plan_of):
+    plan = plan_of(QUERIES["approx_polarity_quantiles"](spark, sample_dir))
+    assert re.search(r"keys=\[app#\d+\].*partial_kll_sketch_agg_double", plan)
+
+
+def test_the_profile_shuffles_fingerprints_of_long_values(spark, sample_dir, plan_of):
+    plan = plan_of(QUERIES["column_profile"](spark, sample_dir))
+    assert "sha2(" in plan and not re.search(r"Exchange .*value#", plan)
+
+
+def test_the_mixed_load_writes_a_review_only_to_its_table(spark, tmp_path, out, writes):
+    lines = [csv_line(review("A", "1", "telltale")), csv_line(listing("A")), "cut,short"]
+    run_ingest_mixed(spark, write_lines(tmp_path / "mixed.csv", lines), str(out))
+    holding = [write.path for write in writes if "telltale" in write.content]
+    assert holding == [str(out / "app_reviews.parquet")]
+
+
+def test_a_split_line_holds_its_text_once(spark):
+    lines = frame(spark, "store_lines", [("a", 1, csv_line(review("A", "1"))), ("a", 2, "cut,off")])
+    held = split_lines(lines).selectExpr("kind", "line IS NULL", "fields IS NULL")
+    assert_rows(held, [("review", True, False), ("malformed", False, True)])
+
+
+@pytest.mark.parametrize(
+    ("job", "bounded"),
+    [(alerts.run_negative_alerts, "window_start"), (alerts.run_review_bursts, "last_posted_at")],
+)
+def test_a_feed_batch_reads_only_recent_stored_rows(spark, tmp_path, out, writes, job, bounded):
+    for month in (1, 2):
+        storm = [posted(100 * month + n, "A", utc(f"2025-0{month}-01"), "-1") for n in range(10)]
+        write_rows(tmp_path / f"feed/{month}.parquet", "review_feed", storm)
+        job(spark, str(tmp_path / "feed"), str(out))
+    scans = [line for line in writes[-1].plan.splitlines() if f"{out}/" in line and "Scan" in line]
+    assert scans and all(f"GreaterThanOrEqual({bounded},2025-01-31" in scan for scan in scans)
+
+
+def test_a_history_merge_reads_only_recent_visits_and_periods(spark, out, writes):
+    history = ListingHistory(spark, str(out))
+    for month in (1, 2):
+        history.merge(frame(spark, "app_updates", [update(month, "A", utc(f"2025-0{month}-01"))]))
+    scans = re.findall("FileScan.*(?:/visits/|/versions/).*", writes[-1].plan)
+    bound = r"GreaterThanOrEqual\((crawled_at|valid_to),2025-02-01"
+    assert scans and all(re.search(bound, scan) for scan in scans)
 
 
 def test_the_join_needs_no_shuffle_of_its_own_and_reads_no_text(spark, sample_dir, plan_of):
