@@ -1,69 +1,60 @@
-"""Nearest neighbours by cosine among sparse vectors, without comparing all pairs.
+"""Nearest neighbours by cosine among sparse vectors, with a proof of how good they are.
 
-An item's *head* is its few heaviest features. Items meet in cells, one for each feature of their
-head and one for each leading set of those features, and are compared only with the members that
-fit a cell best. That costs a fixed number of comparisons per item, however crowded a cell is.
+An item's *head* is its few heaviest features among those that another item has too. Items meet in
+cells, one for each feature of their head and one for each leading set of those features, and are
+compared only with the members that fit a cell best. That costs a fixed number of comparisons per
+item, however crowded a cell is.
 
-The outcome is measured and not assumed: a few items are also searched exactly, and the search is
-widened until it reaches the wanted quality on them. At full width it is the exact search.
+Every item also gets a *ceiling*: the most that its cosine can be with any item that was not scored.
+The search ends once the ceilings prove the wanted quality. Until then it widens, but only for the
+items whose own ceiling leaves that in doubt.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.ranking import top_per_group
 from storelens.operators.skew import lookup
 from storelens.session import parallelism
-from storelens.workspace import materialize, release
+from storelens.workspace import materialize, materialize_with, release
 
-_AUDITED_ITEMS = 32
-_STANDARD_ERRORS = 3
-_WIDENING = 4
+_FIRST_WIDTH, _WIDENING = 8, 4
+_ROUNDING = 1e-12
 
 
-def _by_item(rows: DataFrame) -> DataFrame:
-    """Spread over all tasks, however few the rows: the joins that follow multiply them."""
-    return rows.repartition(parallelism(rows.sparkSession), "item")
+def _mass() -> Column:
+    return F.col("weight") * F.col("weight")
 
 
-def _unit_vectors(weights: DataFrame) -> DataFrame:
-    """The vectors at length 1, with hashed features. Each item's rows are stored together."""
+def _shared_parts(weights: DataFrame) -> DataFrame:
+    """The vectors at length 1, with hashed features, less the features that only one item has."""
     positive = weights.where(F.col("weight") > 0).withColumn("feature", F.xxhash64("feature"))
-    stored = materialize(_by_item(positive))
-    norms = stored.groupBy("item").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"))
+    stored = materialize(positive)
+    norms = stored.groupBy("item").agg(F.sqrt(F.sum(_mass())).alias("norm"))
+    shared = stored.groupBy("feature").count().where(F.col("count") > 1)
     unit = (F.col("weight") / F.col("norm")).alias("weight")
-    vectors = materialize(lookup(stored, norms, ["item"]).select("item", "feature", unit))
+    vectors = materialize(
+        lookup(lookup(stored, shared, ["feature"]), norms, ["item"])
+        .select("item", "feature", unit)
+        .repartition(parallelism(weights.sparkSession), "item", "feature")
+    )
     release(stored)
     return vectors
 
 
-def _as_other(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumnsRenamed({"item": "other", "weight": "other_weight"})
-
-
 def _closest(pairs: DataFrame, limit: int) -> DataFrame:
     return top_per_group(pairs, ["item"], [F.desc("similarity"), F.asc("other")], limit)
 
 
-def _cells(vectors: DataFrame, width: int) -> DataFrame:
-    """Each item's cells, with its ``head`` and its ``fit``: the part of its length in the cell."""
-    heavier = [F.desc("weight"), F.asc("feature")]
-    in_head = Window.partitionBy("item").orderBy(*heavier)
-    whole_head = in_head.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    mass = F.col("weight") * F.col("weight")
-    heads = top_per_group(vectors, ["item"], heavier, width).select(
-        "item",
-        F.collect_list(F.struct("feature", "weight")).over(whole_head).alias("head"),
-        F.struct(F.col("feature").alias("cell"), mass.alias("fit")).alias("single"),
-        F.bit_xor("feature").over(in_head).alias("cell"),
-        F.sum(mass).over(in_head).alias("fit"),
-    )
-    cells = F.array_distinct(F.array("single", F.struct("cell", "fit")))
-    return heads.select("item", F.map_from_entries("head").alias("head"), F.inline(cells))
+def _cells(heads: DataFrame) -> DataFrame:
+    """Each item's cells, with its ``fit``: the part of its squared length that lies in the cell."""
+    leading = Window.partitionBy("item").orderBy("place")
+    single = F.struct(F.col("feature").alias("cell"), _mass().alias("fit"))
+    sets = {"cell": F.bit_xor("feature").over(leading), "fit": F.sum(_mass()).over(leading)}
+    cells = F.array_distinct(F.array(single, F.struct("cell", "fit")))
+    return heads.withColumns(sets).select("item", F.inline(cells))
 
 
 def _dot(left: str, right: str) -> Column:
@@ -71,58 +62,74 @@ def _dot(left: str, right: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _shortlist(items: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
-    """For each item, the ``width`` others whose heads are most like its own."""
-    cells = _cells(vectors, width)
-    leaders = top_per_group(cells, ["cell"], [F.desc("fit"), F.asc("item")], width).select(
-        "cell", F.col("item").alias("other"), F.col("head").alias("other_head")
-    )
-    met = lookup(cells, leaders, ["cell"]).select(
-        "item", "other", _dot("head", "other_head").alias("similarity")
-    )
-    # An item that meets too few others fills its places from the same few spare items.
-    spares = [row.item for row in items.orderBy("item").limit(width + 1).collect()]
-    fillers = items.select("item", F.explode(F.lit(spares).cast("array<string>")).alias("other"))
-    candidates = (
-        met.unionByName(fillers, allowMissingColumns=True)
-        .where(F.col("item") != F.col("other"))
-        .groupBy("item", "other")
-        .agg(F.max("similarity").alias("similarity"))
-    )
-    return _closest(candidates, width).select("item", "other")
+def _met(seekers: DataFrame, heads: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each seeker with each ``other`` that leads a cell of it, and their heads' ``similarity``."""
+    own_cells = _cells(heads.join(seekers, "item", "left_semi"))
+    pairs = lookup(own_cells, leaders, ["cell"]).select("item", "other").distinct()
+    head = F.map_from_entries(F.collect_list(F.struct("feature", "weight")))
+    maps = heads.groupBy("item").agg(head.alias("head"))
+    both = lookup(pairs.join(maps, "item"), maps.toDF("other", "other_head"), ["other"])
+    return both.select("item", "other", _dot("head", "other_head").alias("similarity"))
 
 
-def _cosines(shared_features: DataFrame) -> DataFrame:
-    cosine = F.least(F.zeroifnull(F.sum(F.col("weight") * F.col("other_weight"))), F.lit(1.0))
-    return shared_features.groupBy("item", "other").agg(cosine.alias("similarity"))
+def _slack(vectors: DataFrame, heads: DataFrame, leaders: DataFrame, longest: float) -> DataFrame:
+    """Per item, the most by which a cosine can exceed what the heads that it met show.
 
-
-def _search(items: DataFrame, vectors: DataFrame, count: int, width: int) -> DataFrame:
-    features = (
-        _by_item(_shortlist(items, vectors, width))
-        .join(vectors, "item", "left")
-        .join(_as_other(vectors), ["other", "feature"], "left")
+    Another item that does not lead a feature's cell weighs no more there than the feature's
+    ``cap``. What is left is bounded by its length times the ``longest`` of any vector.
+    """
+    led = leaders.select(F.col("other").alias("item"), F.col("cell").alias("feature"))
+    followers = vectors.join(led, ["item", "feature"], "left_anti")
+    caps = followers.groupBy("feature").agg(F.max("weight").alias("cap"))
+    capped = lookup(heads, caps, ["feature"], "left").groupBy("item")
+    in_head = capped.agg(
+        F.sum(_mass()).alias("head"),
+        F.zeroifnull(F.sum(F.when(F.col("cap").isNull(), _mass()))).alias("closed"),
+        F.zeroifnull(F.sum(F.col("weight") * F.col("cap"))).alias("capped"),
     )
-    return _closest(_cosines(features), count)
+    totals = vectors.groupBy("item").agg(F.sum(_mass()).alias("total"))
+
+    def beyond(mass: Column) -> Column:
+        return longest * F.sqrt(F.greatest(F.col("total") - mass - _ROUNDING, F.lit(0.0)))
 
+    slack = F.least(F.col("capped") + beyond(F.col("head")), beyond(F.col("closed")))
+    most = longest * F.sqrt("total")
+    return in_head.join(totals, "item").select("item", slack.alias("slack"), most.alias("most"))
+
+
+def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The exact ``similarity`` of each pair. A long vector's rows are split over tasks."""
+    others = vectors.toDF("other", "feature", "other_weight")
+    products = lookup(vectors, pairs, ["item"]).join(others, ["other", "feature"])
+    cosine = F.least(F.zeroifnull(F.sum(F.col("weight") * F.col("other_weight"))), F.lit(1.0))
+    every_pair = products.unionByName(pairs, allowMissingColumns=True)
+    return every_pair.groupBy("item", "other").agg(cosine.alias("similarity"))
 
-def _audit(items: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
-    """For a fixed number of items picked by hash, the ``best`` possible sum of similarities."""
-    audited = items.orderBy(F.xxhash64("item")).limit(_AUDITED_ITEMS)
-    # Once stored, their vectors have a known size, and the others need no shuffle to meet them.
-    probes = materialize(vectors.join(audited, "item", "left_semi"))
-    features = lookup(_as_other(vectors), probes, ["feature"])
-    exact = _closest(_cosines(features.where(F.col("item") != F.col("other"))), count)
-    return exact.groupBy("item").agg(F.sum("similarity").alias("best"))
 
+def _search(
+    seekers: DataFrame, vectors: DataFrame, spares: list[str], width: int, longest: float
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The scored pairs of the seekers, each with its item's ``ceiling``, and the tables they read.
 
-def _reaches(found: DataFrame, audit: DataFrame, quality: float) -> bool:
-    """Whether the audited items beat the wanted quality by more than chance would explain."""
-    sums = found.join(audit, "item").groupBy("item", "best").agg(F.sum("similarity").alias("sum"))
-    surplus, shortfall = F.col("sum") - quality * F.col("best"), F.col("best") - F.col("sum")
-    outcome = sums.agg(F.count("*"), F.avg(surplus), F.stddev_pop(shortfall)).first()
-    size, mean, deviation = outcome
-    return size == 0 or mean + 1e-12 >= _STANDARD_ERRORS * deviation / math.sqrt(size)
+    An item that meets too few others fills its places from the ``spares``.
+    """
+    heads = materialize(top_per_group(vectors, ["item"], [F.desc("weight"), "feature"], width))
+    best_fits = top_per_group(_cells(heads), ["cell"], [F.desc("fit"), "item"], width)
+    leaders = materialize(best_fits.select("cell", F.col("item").alias("other")))
+    fillers = seekers.withColumn("other", F.explode(F.lit(spares).cast("array<string>")))
+    candidates = (
+        _met(seekers, heads, leaders)
+        .unionByName(fillers, allowMissingColumns=True)
+        .where(F.col("item") != F.col("other"))
+        .groupBy("item", "other")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    ranked = materialize(_closest(candidates, width + 1))
+    passed_over = ranked.where(F.col("place") > width).select("item", "similarity")
+    ceiling = F.least(F.zeroifnull("similarity") + F.col("slack"), F.col("most")).alias("ceiling")
+    ceilings = _slack(vectors, heads, leaders, longest).join(passed_over, "item", "left")
+    scored = _cosines(ranked.where(F.col("place") <= width).select("item", "other"), vectors)
+    return scored.join(ceilings.select("item", ceiling), "item", "left"), [heads, leaders, ranked]
 
 
 def nearest_neighbours(
@@ -131,18 +138,27 @@ def nearest_neighbours(
     """For each ``item``, ``count`` others with their ``place`` and exact cosine ``similarity``.
 
     ``weights`` has a non-negative ``weight`` per ``item`` and ``feature``. An item without any has
-    similarity 0 to all. ``quality`` is the share, up to 1, of the greatest possible sum of
-    similarities that the result must reach.
+    similarity 0 to all. The similarities are certain to add up to ``quality`` times the greatest
+    possible sum. Where many items have no telling features, proving that takes an exact search.
     """
     if not 0 <= quality <= 1:
         raise ValueError(f"quality must be from 0 to 1, got {quality}")
-    vectors = _unit_vectors(weights)
-    audit = materialize(_audit(items, vectors, count))
-    width = max(count + 1, 8)
+    vectors = _shared_parts(weights)
+    lengths = vectors.groupBy("item").agg(F.sqrt(F.sum(_mass())).alias("length"))
+    longest = lengths.agg(F.max("length")).first()[0] or 0.0
+    spares = [row.item for row in items.orderBy("item").take(count + 1)]
+    # At each place, the true neighbour is no better than the one found or than the ceiling.
+    surplus = F.sum(F.col("similarity") - quality * F.greatest("similarity", "ceiling") + _ROUNDING)
+    width, seekers, earlier = max(count + 1, _FIRST_WIDTH), items, []
     while True:
-        found = materialize(_search(items, vectors, count, width))
-        if _reaches(found, audit, quality):
-            release(vectors, audit)
-            return found
-        release(found)
-        width *= _WIDENING
+        scored, scratch = _search(seekers, vectors, spares, width, longest)
+        rows = _closest(scored, count)
+        if earlier:
+            rows = rows.unionByName(earlier[0].join(seekers, "item", "left_anti"))
+        found, (proven_surplus,) = materialize_with(rows, F.zeroifnull(surplus))
+        release(*scratch, *earlier)
+        if proven_surplus >= 0:
+            release(vectors)
+            return found.drop("ceiling")
+        doubtful = found.groupBy("item").agg(surplus.alias("surplus")).where("surplus < 0")
+        width, seekers, earlier = width * _WIDENING, doubtful.select("item"), [found]

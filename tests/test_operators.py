@@ -10,13 +10,15 @@ import numpy as np
 import pytest
 import regex
 
+from storelens.operators import neighbours
 from storelens.operators.components import connected_components
 from storelens.operators.name_matching import closest_names
-from storelens.operators.neighbours import nearest_neighbours
 from storelens.plans.wording import query_similar_apps_by_reviews
 from tests.building import PADDING, frame
 from tests.comparing import assert_rows, sql_rows
 
+WEIGHTS = "item string, feature bigint, weight double"
+
 
 def test_components_of_chains_stars_and_random_links(spark):
     generator = random.Random(2)
@@ -80,8 +82,9 @@ def assert_good_neighbours(rows, vectors, count, quality):
 
 def neighbours_of(spark, vectors, count, quality):
     cells = [(item, n, float(w)) for item, vector in vectors.items() for n, w in enumerate(vector)]
-    weights = frame(spark, "item string, feature bigint, weight double", cells)
-    found = nearest_neighbours(frame(spark, "item string", zip(vectors)), weights, count, quality)
+    weights = frame(spark, WEIGHTS, cells)
+    items = frame(spark, "item string", zip(vectors))
+    found = neighbours.nearest_neighbours(items, weights, count, quality)
     return found.select("item", "place", "other", "similarity").collect()
 
 
@@ -91,6 +94,38 @@ def test_the_search_widens_where_vectors_have_no_clear_head(spark):
     assert_good_neighbours(neighbours_of(spark, vectors, 5, 0.99), vectors, 5, 0.99)
 
 
+@pytest.fixture
+def scored_pairs(monkeypatch):
+    """How many pairs each pass of the search scores exactly."""
+    counts, score = [], neighbours._cosines
+
+    def counting(pairs, vectors):
+        counts.append(pairs.count())
+        return score(pairs, vectors)
+
+    monkeypatch.setattr(neighbours, "_cosines", counting)
+    return counts
+
+
+@pytest.mark.parametrize("size", [240, 960])
+def test_heavy_private_features_keep_the_search_linear(spark, scored_pairs, size):
+    private = [(f"{n}", 1000 * n + k, 3.0) for n in range(size) for k in range(130)]
+    shared = [(f"{n}", -1 - 20 * (n // 6) - k, 1.0) for n in range(size) for k in range(20)]
+    weights = frame(spark, WEIGHTS, private + shared)
+    found = neighbours.nearest_neighbours(weights.select("item").distinct(), weights, 5, 0.9)
+    assert found.where("int(item) div 6 = int(other) div 6").count() == 5 * size
+    assert sum(scored_pairs) <= 20 * size
+
+
+def test_only_doubtful_items_are_searched_again(spark, scored_pairs):
+    generator = np.random.default_rng(3)
+    plain = np.hstack([np.repeat(np.eye(50), 6, axis=0), np.zeros((300, 30))])
+    vague = np.hstack([np.zeros((30, 50)), generator.random((30, 30))])
+    vectors = {f"i{n}": vector for n, vector in enumerate([*plain, *vague])}
+    assert_good_neighbours(neighbours_of(spark, vectors, 5, 1.0), vectors, 5, 1.0)
+    assert scored_pairs[0] <= 8 * 330 and 0 < sum(scored_pairs[1:]) <= 32 * 30
+
+
 def test_few_items_and_zero_vectors_still_get_all_others(spark):
     vectors = {"a": [1, 2, 0], "b": [2, 4, 0], "apart": [0, 0, 1], "": [0, 0, 0]}
     assert_good_neighbours(neighbours_of(spark, vectors, 5, 1.0), vectors, 5, 1.0)
