@@ -1,87 +1,121 @@
-"""The themes of reviews, found by latent Dirichlet allocation, and each category's mix of them.
+"""The themes of reviews, found by clustering their words, and each category's mix of them.
 
 A single review is too short to show which words belong together, so reviews are pooled (Hong and
 Davison, "Empirical Study of Topic Modeling in Twitter", 2010): one document for each app's praise,
-one for its complaints and one for the rest. Counts are damped by a logarithm, so the busiest app
-neither sets the themes nor makes a large row.
+one for its complaints and one for the rest. The documents are clustered as unit vectors (Dhillon
+and Modha, "Concept Decompositions for Large Sparse Text Data Using Clustering", 2001).
+
+Every step of the fit sees every document. Words are hashed for it, so the model has a fixed size,
+and it serves only to give each document a topic. The real words then take their topics from the
+documents they occur in, as a table of any length.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storelens.functions.text import review_terms
 from storelens.operators import sentiment
+from storelens.operators.ranking import top_per_group
+from storelens.operators.skew import lookup
 from storelens.session import parallelism
 from storelens.sources.tables import read_tables
-from storelens.workspace import materialize
+from storelens.workspace import materialize, release
 
-# The size of the model. It bounds what is collected and broadcast here.
-VOCABULARY_SIZE = 20_000
+_DOCUMENT = ["app", "tone"]
+_HASH_BUCKETS = 1 << 15
+_STEPS = 10
+_TERMS_IN_LABEL = 6
 
+# A word has to recur before it can tie documents together.
 _MIN_DOCUMENTS_PER_TERM = 3
-_TERMS_IN_LABEL = 6
-_DOCUMENT = ["app", "tone"]
-_THEMES = pa.schema({"term": pa.string(), "topic": pa.int32(), "top_terms": pa.string()})
 
-# Training goes in mini-batches, which together cover the documents at least this many times.
-_STEPS, _MIN_PASSES, _MIN_STEP_DOCUMENTS = 10, 2, 3000
+# A word that is spread over the topics as the documents are is background. One that has a topic has
+# gone at least this part of the way from there to lying wholly in that topic.
+_MIN_SHIFT = 0.4
 
-# A word belongs to the topic that has this much more of its probability than an even share.
-# Words without such a topic are background.
-_MIN_LEAD = 0.3
 
+def _term_weights(term_counts: DataFrame) -> DataFrame:
+    """The ``weight`` of each word in each document: its mentions times its rarity, at length 1.
 
-def _vocabulary(term_counts: DataFrame) -> DataFrame:
-    """The most widespread words that are no stop words, each with its ``rarity`` in documents."""
+    So a single mention counts, and the busiest app does not set the themes.
+    """
     n_documents = term_counts.select(_DOCUMENT).distinct().count()
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    return (
+    rarities = (
         term_counts.groupBy("term")
         .count()
         .where((F.col("count") >= _MIN_DOCUMENTS_PER_TERM) & ~F.col("term").isin(stop_words))
-        .orderBy(F.desc("count"), "term")
-        .limit(VOCABULARY_SIZE)
         .select("term", F.log((n_documents + 1) / F.col("count")).alias("rarity"))
     )
-
-
-def _documents(term_counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One bag of ``terms`` per document, in which frequent and distinctive words are repeated."""
-    repeats = F.round(F.log2("mentions") * F.col("rarity")).cast("int")
-    return (
-        term_counts.join(F.broadcast(vocabulary), "term")
-        .where(repeats > 0)
-        .repartition(parallelism(term_counts.sparkSession), *_DOCUMENT)
+    raw = F.col("mentions") * F.col("rarity")
+    weighed = lookup(term_counts, rarities, ["term"])
+    lengths = weighed.groupBy(_DOCUMENT).agg(F.sqrt(F.sum(raw * raw)).alias("length"))
+    weight = (raw / F.col("length")).alias("weight")
+    return lookup(weighed, lengths, _DOCUMENT).select(*_DOCUMENT, "term", weight)
+
+
+def _sparse_vector(entries: Column) -> Column:
+    """Sorted pairs of ``bucket`` and ``weight`` as an MLlib vector, built without Python."""
+    fields = {
+        "type": F.lit(0),
+        "size": F.lit(_HASH_BUCKETS),
+        "indices": entries["bucket"],
+        "values": entries["weight"],
+    }
+    stored = F.struct(*[value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT())).vector
+
+
+def _document_topics(weights: DataFrame, topics: int, seed: int) -> DataFrame:
+    """Each document's ``topic``. No document's row outgrows the hash buckets."""
+    entries = F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("entries")
+    documents = materialize(
+        weights.groupBy(*_DOCUMENT, F.pmod(F.hash("term"), _HASH_BUCKETS).alias("bucket"))
+        .agg(F.sum("weight").alias("weight"))
+        .repartition(parallelism(weights.sparkSession), *_DOCUMENT)
         .groupBy(_DOCUMENT)
-        .agg(F.flatten(F.collect_list(F.array_repeat("term", repeats))).alias("terms"))
+        .agg(entries)
+        .select(*_DOCUMENT, _sparse_vector(F.col("entries")).alias("features"))
+    )
+    if documents.isEmpty():
+        return documents.select(*_DOCUMENT, F.lit(0).alias("topic"))
+    # The block solver fails where there are fewer different documents than topics.
+    clustering = KMeans(k=topics, seed=seed, maxIter=_STEPS, solver="row", predictionCol="topic")
+    assigned = materialize(clustering.fit(documents).transform(documents).drop("features"))
+    release(documents)
+    return assigned
+
+
+def _themes(weights: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each ``term`` that is no background, the ``topic`` it leans to, and its ``weight`` there."""
+    sizes = documents.groupBy("topic").agg((F.count("*") / documents.count()).alias("size"))
+    in_topics = (
+        lookup(weights, documents, _DOCUMENT)
+        .groupBy("term", "topic")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("term"))
+    home = F.max(F.struct("excess", "topic", "weight", "size")).alias("home")
+    return (
+        lookup(in_topics, sizes, ["topic"])
+        .withColumn("excess", F.greatest(share - F.col("size"), F.lit(0.0)))
+        .groupBy("term")
+        .agg(home, F.sum("excess").alias("shift"))
+        .where(F.col("shift") >= _MIN_SHIFT * (1 - F.col("home.size")))
+        .select("term", "home.topic", "home.weight")
     )
 
 
-def _themes(term_counts: DataFrame, topics: int, seed: int) -> list[dict]:
-    """Each word that belongs to a topic, with that topic and its leading words."""
-    documents = materialize(_documents(term_counts, _vocabulary(term_counts)))
-    terms = sorted(term for (term,) in documents.select(F.explode("terms")).distinct().collect())
-    if not terms:
-        return []
-    counter = CountVectorizerModel.from_vocabulary(terms, "terms", "features")
-    rate = min(max(_MIN_PASSES / _STEPS, _MIN_STEP_DOCUMENTS / documents.count()), 1.0)
-    lda = LDA(k=topics, seed=seed, maxIter=_STEPS, subsamplingRate=rate, learningOffset=1.0)
-    weights = lda.fit(counter.transform(documents)).topicsMatrix().toArray()
-    probability = weights / weights.sum(axis=0)
-    is_telling = probability.max(axis=1) / probability.sum(axis=1) >= 1 / topics + _MIN_LEAD
-    home = np.where(is_telling, probability.argmax(axis=1), -1)
-    themes = []
-    for topic in range(topics):
-        members = [terms[i] for i in np.argsort(-probability[:, topic]) if home[i] == topic]
-        label = ", ".join(members[:_TERMS_IN_LABEL])
-        themes += [{"term": term, "topic": topic, "top_terms": label} for term in members]
-    return themes
+def _labels(themes: DataFrame) -> DataFrame:
+    leading = top_per_group(themes, ["topic"], [F.desc("weight"), "term"], _TERMS_IN_LABEL)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))
+    return leading.groupBy("topic").agg(F.array_join(in_order["term"], ", ").alias("top_terms"))
 
 
 def review_topics(
@@ -89,8 +123,9 @@ def review_topics(
 ) -> DataFrame:
     """One row per category and topic that its reviews touch, labelled by the topic's ``top_terms``.
 
-    A mention is one of the topic's words in one review. ``share`` is the topic's part of the
-    category's mentions, and ``avg_polarity`` the mean score of the reviews behind them.
+    A mention is one of the topic's words in one review, so a review of background words alone has
+    none. ``share`` is the topic's part of the category's mentions, and ``avg_polarity`` the mean
+    score of the reviews behind them.
     """
     term_counts = materialize(
         sentiment.scored_reviews(reviews)
@@ -99,17 +134,18 @@ def review_topics(
         .groupBy(*_DOCUMENT, "term")
         .agg(F.count("*").alias("mentions"), *sentiment.polarity_totals())
     )
-    themes = reviews.sparkSession.createDataFrame(
-        pa.Table.from_pylist(_themes(term_counts, topics, seed), _THEMES)
-    )
+    weights = materialize(_term_weights(term_counts))
+    themes = materialize(_themes(weights, _document_topics(weights, topics, seed)))
+    release(weights)
     sums = [F.sum("mentions").alias("mentions"), *sentiment.merged_polarity_totals()]
     mixes = (
-        term_counts.join(F.broadcast(themes), "term")
-        .groupBy("app", "topic", "top_terms")
+        lookup(term_counts, themes, ["term"])
+        .groupBy("app", "topic")
         .agg(*sums)
         .join(sentiment.app_categories(listings), "app")
-        .groupBy("category", "topic", "top_terms")
+        .groupBy("category", "topic")
         .agg(*sums)
+        .join(_labels(themes), "topic")
     )
     share = F.col("mentions") / F.sum("mentions").over(Window.partitionBy("category"))
     return mixes.select(
