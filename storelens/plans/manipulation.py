@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.numbers import rounded_mean
-from storelens.functions.text import clean_key, fingerprint, trimmed, words
+from storelens.functions.text import MISSING, clean_key, fingerprint, trimmed, words
 from storelens.functions.times import utc_date
-from storelens.operators import sentiment
+from storelens.operators import sentiment, suspicion
 from storelens.operators.components import connected_components
 from storelens.operators.sentiment import STANDARD_SENTIMENT, SentimentRules
 from storelens.operators.skew import with_group_totals
 from storelens.sources.tables import read_table, read_tables
 from storelens.workspace import materialize
 
-# Shorter reviews are too often worded alike by chance for a repeat to mean anything.
-_MIN_TELLING_WORDS = 8
+_SIGNS = (
+    suspicion.storms,
+    suspicion.regular_gaps,
+    suspicion.repeated_wording,
+    suspicion.uniform_scores,
+)
 
 # The evidence, in natural log units, at which a suspicion score reaches one half.
-_EVIDENCE_AT_HALF = 10.0
+_EVIDENCE_AT_HALF = 20.0
 
 
 def copied_review_groups(reviews: DataFrame, min_length: int = 200) -> DataFrame:
@@ -44,68 +48,23 @@ def copied_review_groups(reviews: DataFrame, min_length: int = 200) -> DataFrame
     return sized.select("app", "group_app", "group_size")
 
 
-def _review_habits(feed: DataFrame) -> DataFrame:
-    """One row per app: its totals, its busiest day, and how often its wording repeats."""
-    said = F.col("words")
-    wording = F.when(F.size(said) >= _MIN_TELLING_WORDS, F.xxhash64(said))
-    reviews = materialize(
-        sentiment.scored_reviews(feed)
-        .withColumns({"words": words("translated_review"), "day": utc_date("posted_at")})
-        .select("review_id", "app", "day", "polarity", wording.alias("wording"))
-        .distinct()
-    )
-    days = reviews.groupBy("app", "day").agg(
+def _busiest_days(reviews: DataFrame) -> DataFrame:
+    """One row per app: its totals, its busiest day as ``peak``, and the totals without that day."""
+    days = reviews.groupBy("app", utc_date("posted_at").alias("day")).agg(
         F.count("*").alias("n_reviews"),
-        F.count("day").alias("dated"),
-        F.sum(F.pow("polarity", 2)).alias("squares"),
+        F.count("posted_at").alias("dated"),
         *sentiment.polarity_totals(),
     )
-    timing = days.groupBy("app").agg(
-        *[F.sum(name).alias(name) for name in ("n_reviews", "dated", "squares")],
+    apps = days.groupBy("app").agg(
+        F.sum("n_reviews").alias("n_reviews"),
         *sentiment.merged_polarity_totals(),
-        F.min("day").alias("first_day"),
-        F.max("day").alias("last_day"),
         F.max(F.struct("dated", "day", "valid_reviews", "total_polarity")).alias("peak"),
     )
-    repeats = reviews.groupBy("app").agg(
-        F.count("wording").alias("telling"),
-        (F.count("wording") - F.count_distinct("wording")).alias("repeated_reviews"),
-    )
     off_peak = {
         "off_peak_reviews": F.col("valid_reviews") - F.col("peak.valid_reviews"),
         "off_peak_total": F.col("total_polarity") - F.zeroifnull("peak.total_polarity"),
     }
-    return timing.join(repeats, "app").withColumns(off_peak)
-
-
-def _surprise(hits: Column, trials: Column, usual_rate: float) -> Column:
-    """The binomial log-likelihood ratio of a rate above the usual one, and 0 for any other."""
-    rate = F.try_divide(hits, trials)
-    misses = F.zeroifnull((trials - hits) * F.log(F.try_divide(1 - rate, F.lit(1 - usual_rate))))
-    return F.when(rate > usual_rate, hits * F.log(rate / usual_rate) + misses).otherwise(0.0)
-
-
-def _evidence(habits: DataFrame) -> dict[str, Column]:
-    """Each kind of evidence against an app, measured against the habits of the whole store."""
-    count = F.col("valid_reviews")
-    store_mean = F.try_divide(F.sum(F.col("total_polarity").cast("double")), F.sum(count))
-    n_days, repeat_rate, variance = habits.agg(
-        F.zeroifnull(F.datediff(F.max("last_day"), F.min("first_day"))) + 1,
-        (F.zeroifnull(F.sum("repeated_reviews")) + 1) / (F.zeroifnull(F.sum("telling")) + 2),
-        F.try_divide(F.sum("squares"), F.sum(count)) - store_mean * store_mean,
-    ).first()
-
-    peak_count, other_count = F.col("peak.valid_reviews"), F.col("off_peak_reviews")
-    peak_mean = F.try_divide("peak.total_polarity", peak_count)
-    shift = peak_mean - F.try_divide("off_peak_total", other_count)
-    precision = F.try_divide(peak_count.cast("double") * other_count, count * F.lit(variance))
-    # Some day is always the busiest, so timing pays for the choice among all days.
-    timing = _surprise(F.col("peak.dated"), F.col("dated"), 1 / n_days) - math.log(n_days)
-    return {
-        "timing_evidence": F.greatest(timing, F.lit(0.0)),
-        "wording_evidence": _surprise(F.col("repeated_reviews"), F.col("telling"), repeat_rate),
-        "polarity_evidence": F.greatest(F.pow(shift, 2) * precision / 2, F.lit(0.0)),
-    }
+    return apps.withColumns(off_peak)
 
 
 def suspicious_review_scores(
@@ -113,20 +72,30 @@ def suspicious_review_scores(
 ) -> DataFrame:
     """Score each app of the review feed from 0 to 1 by how unlike honest traffic its reviews are.
 
-    Three kinds of evidence are added up, each a log-likelihood ratio against the whole store:
-    *timing*, that its busiest day holds too many of its reviews; *wording*, that too many of its
-    longer reviews repeat each other; and *polarity*, that its busiest day has another tone than
-    the rest. The score ranks apps for inspection and is not a calibrated probability.
+    Five kinds of evidence are added up: *timing*, that some hours or days hold too many of its
+    reviews; *polarity*, that they have another tone than the rest; *regularity*, that reviews come
+    at even intervals; *wording*, that texts of any length recur more than they do elsewhere; and
+    *uniformity*, that scores do. The score ranks apps for inspection and is not a probability.
 
     ``peak_decides_report`` marks the apps that would enter or leave a well-liked report over the
     feed if their busiest day were left out.
     """
-    habits = materialize(_review_habits(feed))
-    evidence = _evidence(habits)
+    n_words = F.size("words").alias("n_words")
+    wording = F.when(F.size("words") > 0, F.xxhash64("words")).alias("wording")
+    reviews = materialize(
+        sentiment.scored_reviews(feed)
+        .withColumn("words", words(F.nullif("translated_review", F.lit(MISSING))))
+        .select("review_id", "app", "posted_at", "polarity", wording, n_words)
+        .distinct()
+    )
+    apps = reduce(
+        lambda known, sign: known.join(sign(reviews), "app", "left"), _SIGNS, _busiest_days(reviews)
+    )
+    evidence = [name for name in apps.columns if name.endswith("_evidence")]
     all_evidence = sum(map(F.col, evidence))
     verdict_flips = rules.passes() != rules.passes("off_peak_reviews", "off_peak_total")
     return (
-        habits.withColumns(evidence)
+        apps.fillna(0, [*evidence, "repeated_reviews"])
         .join(sentiment.eligible_apps(listings, rules), "app", "left")
         .select(
             "app",

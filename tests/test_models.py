@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import string
 from collections import Counter
 from datetime import timedelta
 
@@ -224,6 +226,67 @@ def test_planted_topics_are_found_in_their_categories(spark):
         assert (row.mentions, row.share, float(row.avg_polarity)) == (480, 1.0, float(polarity))
 
 
+def assert_one_theme_per_category(spark, themes, apps_each, other_reviews=()):
+    """Apps with a single review each, of three of their category's words, show both themes."""
+    generator, listings, reviews = random.Random(7), [], list(other_reviews)
+    for category, terms in themes.items():
+        for app in (f"{category} {number}" for number in range(apps_each)):
+            listings.append(listing(app, category))
+            reviews.append(review(app, "0.5", " ".join(generator.sample(terms, 3))))
+    tables = frame(spark, "apps", listings), frame(spark, "app_reviews", reviews)
+    found = topics.review_topics(*tables, topics=20 if other_reviews else 2).collect()
+    assert sorted(row.category for row in found) == sorted(themes)
+    assert len({row.topic for row in found}) == len(themes)
+    for row in found:
+        assert set(themes[row.category]) <= set(row.top_terms.split(", "))
+        assert row.mentions == 3 * apps_each
+
+
+def test_topics_are_found_with_one_review_per_app(spark):
+    themes = {"FOOD": ["oven", "soup", "spice", "pantry"], "TRIPS": ["ferry", "hostel", "visa"]}
+    assert_one_theme_per_category(spark, themes, 200)
+
+
+def test_a_theme_is_found_behind_twenty_thousand_commoner_words(spark):
+    spellings = itertools.islice(itertools.product(string.ascii_lowercase, repeat=5), 21_000)
+    babble = " ".join(map("".join, spellings))
+    wordy = [review(f"Wordy {number}", "0.5", babble) for number in range(6)]
+    assert_one_theme_per_category(spark, {"TRIPS": ["ferry", "hostel", "visa"]}, 5, wordy)
+
+
+def test_each_kind_of_manipulation_is_told_from_large_honest_apps(spark):
+    generator, start, feed = random.Random(9), utc("2025-01-01"), []
+
+    def post(app, day=None, polarity=None, text=None, good_share=0.1):
+        said = " ".join(generator.choices(string.ascii_lowercase, k=generator.randint(2, 12)))
+        usual = (said, generator.uniform(-0.5, 0.9))
+        usual = ("Good app", 0.7) if generator.random() < good_share else usual
+        at = start + timedelta(days=day or generator.uniform(0, 90))
+        text, polarity = text or usual[0], polarity or usual[1]
+        feed.append(posted(len(feed), app, at, f"{polarity:.2f}", text=text))
+
+    honest = [f"Honest {number}" for number in range(10)]
+    for app in [*honest, "Midnight", "Squalls", "Same words", "Same score"] * 150:
+        post(app)
+    for _ in range(20_000):
+        post("Large", good_share=0.25)
+    for number in range(1, 601):
+        post("Steady bot", number * 0.15, 1, "Best app ever five stars")
+        post("Clockwork", number * 0.15)
+    for _ in range(200):
+        post("Same words", text="Must have app")
+        post("Same score", polarity=1)
+    for number in range(40):
+        post("Midnight", 30 + generator.uniform(-0.04, 0.04))
+        post("Squalls", 5.3 + 10 * (number % 8) + generator.uniform(0, 0.04))
+    tables = frame(spark, "apps", []), frame(spark, "review_feed", feed)
+    found = {row.app: row for row in suspicious_review_scores(*tables).collect()}
+    assert max(found.pop(app).score for app in [*honest, "Large"]) < 0.3
+    assert {app for app, row in found.items() if row.score < 0.6} == set()
+    bot = found["Steady bot"]
+    assert min(bot.wording_evidence, bot.uniformity_evidence, bot.regularity_evidence) > 100
+
+
 def test_planted_manipulation_outscores_honest_apps(spark):
     generator, start, feed = random.Random(8), utc("2025-01-01"), []
 
