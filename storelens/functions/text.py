@@ -54,10 +54,10 @@ def review_text(text: ColumnOrName = "translated_review") -> Column:
 
 
 def words(text: ColumnOrName, pattern: str = WORD) -> Column:
-    """The lower-cased words of a text, in order. Null has none."""
-    # The dotted capital I alone would lower to a letter and a mark, and so cut its word in two.
-    lowered = F.lower(F.replace(or_empty(text), F.lit("İ"), F.lit("i")))
-    return F.regexp_extract_all(lowered, F.lit(pattern), 0)
+    """The words of a text, in order, each lower-cased on its own. Null has none."""
+    # The dotted capital I would lower to a letter and a mark.
+    undotted = F.replace(or_empty(text), F.lit("İ"), F.lit("i"))
+    return F.transform(F.regexp_extract_all(undotted, F.lit(pattern), 0), F.lower)
 
 
 @reusable

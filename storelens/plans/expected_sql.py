@@ -5,6 +5,7 @@ from __future__ import annotations
 import string
 
 from storelens import sql_fragments as sql
+from storelens.sources.schemas import LISTING_COLUMNS
 
 # Flights
 
@@ -232,19 +233,40 @@ REVIEWS_WITH_LISTING_AS_OF = f"""
     QUALIFY row_number() OVER (
         PARTITION BY review_id ORDER BY crawled_at DESC, update_id DESC) = 1"""
 
+
+def _most_voted(condition: str) -> str:
+    """Each app's listing with the most votes, among those that meet the condition."""
+    fields = ", ".join(f"{name} NULLS FIRST" for name in LISTING_COLUMNS[1:])
+    return f"""(
+        SELECT * FROM apps WHERE {condition}
+        QUALIFY 1 = row_number() OVER (PARTITION BY {sql.key("app")} ORDER BY
+            if(regexp_full_match(reviews, '[0-9]{{1,18}}'), reviews::BIGINT, -1) DESC, {fields}))"""
+
+
 VERSION_RECEPTION = f"""
+    WITH loaded AS (
+        SELECT app, current_ver AS first_ver
+        FROM {sql.listings(_most_voted("current_ver IS NOT NULL"))}),
+    versioned AS (
+        SELECT review_id, if(status = 'unknown', first_ver, current_ver) AS current_ver
+        FROM ({REVIEWS_WITH_LISTING_AS_OF}) LEFT JOIN loaded USING (app))
     SELECT app, current_ver, min(posted_at) AS first_posted_at, count(*) AS valid_reviews,
         count(*) FILTER (polarity < 0) AS negative_reviews, {sql.AVG_POLARITY}
-    FROM ({REVIEWS_WITH_LISTING_AS_OF}) JOIN {sql.valid(sql.FEED)} USING (review_id, app)
-    WHERE current_ver IS NOT NULL GROUP BY app, current_ver"""
+    FROM versioned JOIN {sql.valid(sql.FEED)} USING (review_id)
+    WHERE current_ver IS NOT NULL AND posted_at IS NOT NULL GROUP BY app, current_ver"""
+
+_HAS_PRICE = f"{sql.key('type')} <> 'Paid' OR {sql.price()} IS NOT NULL"
 
 PRICE_CHANGES = f"""
     WITH visits AS (
         SELECT app, crawled_at, if(delisted, NULL, if(type = 'Paid', price, 0)) AS new_price
         FROM {sql.listings("app_updates")} WHERE delisted OR new_price IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY app, crawled_at ORDER BY update_id DESC) = 1)
+        QUALIFY row_number() OVER (PARTITION BY app, crawled_at ORDER BY update_id DESC) = 1
+        UNION ALL
+        SELECT app, NULL, coalesce(paid_price, 0) FROM {sql.priced(_most_voted(_HAS_PRICE))})
     SELECT app, crawled_at AS changed_at,
-        lag(new_price) OVER (PARTITION BY app ORDER BY crawled_at) AS old_price, new_price
+        lag(new_price) OVER (PARTITION BY app ORDER BY crawled_at NULLS FIRST) AS old_price,
+        new_price
     FROM visits QUALIFY old_price <> new_price"""
 
 # Data quality

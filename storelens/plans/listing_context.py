@@ -7,11 +7,26 @@ from pyspark.sql import functions as F
 
 from storelens.functions.numbers import parse_price
 from storelens.functions.text import clean_key
+from storelens.jobs.catalog import one_listing_per_app
 from storelens.operators import pricing, sentiment
 from storelens.operators.timeline import as_of_join, periods
-from storelens.sources.tables import read_table, read_tables
+from storelens.sources.tables import read_tables
 from storelens.workspace import materialize
 
+# The loaded crawl has no time of its own. It stands at the start of 1900, before any update.
+_FIRST_CRAWL_SECONDS = -2_208_988_800
+
+
+def _visits(listings: DataFrame, updates: DataFrame) -> DataFrame:
+    """The updates, after one first visit per app: its loaded listing with the most votes."""
+    first_visit = {
+        "update_id": F.lit(0),
+        "crawled_at": F.timestamp_seconds(F.lit(_FIRST_CRAWL_SECONDS)),
+        "delisted": F.lit(False),
+    }
+    loaded = one_listing_per_app(listings).withColumns(first_visit)
+    return updates.unionByName(loaded.select(updates.columns))
+
 
 def _with_listing(feed: DataFrame, updates: DataFrame, *keep: str) -> DataFrame:
     """Each review once, with the ``listing`` from its app's latest crawl up to its posting."""
@@ -39,9 +54,13 @@ def reviews_with_listing_as_of(feed: DataFrame, updates: DataFrame) -> DataFrame
     )
 
 
-def version_reception(feed: DataFrame, updates: DataFrame) -> DataFrame:
-    """The valid reviews posted while each version of an app was listed, to spot a bad release."""
-    reviews = _with_listing(feed, updates, "sentiment_polarity")
+def version_reception(listings: DataFrame, feed: DataFrame, updates: DataFrame) -> DataFrame:
+    """The valid reviews posted while each version of an app was listed, to spot a bad release.
+
+    Until its first update, an app has the version of its most voted loaded listing that names one.
+    """
+    visits = _visits(listings.where(F.col("current_ver").isNotNull()), updates)
+    reviews = _with_listing(feed, visits, "sentiment_polarity")
     versioned = reviews.where(~F.col("listing.delisted") & F.col("listing.current_ver").isNotNull())
     first_posted = F.min("at").alias("first_posted_at")
     return (
@@ -53,14 +72,16 @@ def version_reception(feed: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def price_changes(updates: DataFrame) -> DataFrame:
+def price_changes(listings: DataFrame, updates: DataFrame) -> DataFrame:
     """Each crawl that found a listed app at another price than the one before. Free is 0.00.
 
-    Crawls with an unreadable price are passed over, and a return after a delisting is no change.
+    An app starts at the price of its most voted loaded listing. Listings and crawls with an
+    unreadable price are passed over, and a return after a delisting is no change.
     """
     price = F.when(pricing.is_paid(), parse_price()).otherwise(0)
     prices = (
-        updates.withColumns({"app": clean_key("app"), "price": price})
+        _visits(listings.where(price.isNotNull()), updates)
+        .withColumns({"app": clean_key("app"), "price": price})
         .where(F.col("delisted") | F.col("price").isNotNull())
         .groupBy("app", "crawled_at")
         .agg(F.max_by(F.struct("delisted", "price"), "update_id").alias("state"))
@@ -80,9 +101,9 @@ def query_reviews_with_listing_as_of(spark: SparkSession, data_dir: str) -> Data
 
 def query_version_reception(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each version of each app was reviewed while it was listed, to spot a bad release."""
-    return version_reception(*read_tables(spark, data_dir, "review_feed", "app_updates"))
+    return version_reception(*read_tables(spark, data_dir, "apps", "review_feed", "app_updates"))
 
 
 def query_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of an app's price, which is what moves the pricing report between months."""
-    return price_changes(read_table(spark, data_dir, "app_updates"))
+    return price_changes(*read_tables(spark, data_dir, "apps", "app_updates"))
