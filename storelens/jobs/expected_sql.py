@@ -149,3 +149,56 @@ APP_CATALOG_DEDUP = f"""
         PARTITION BY app
         ORDER BY try_cast(regexp_extract(reviews, '^[0-9]{{1,18}}$') AS BIGINT) DESC NULLS LAST,
             {", ".join(f"{name} NULLS FIRST" for name in LISTING_COLUMNS)})"""
+
+
+def _sign(number: str) -> str:
+    return f"""CASE sign({number}) WHEN -1 THEN 'negative' WHEN 0 THEN 'zero'
+        WHEN 1 THEN 'positive' ELSE 'unreadable' END"""
+
+
+def _crawls(old: str, new: str) -> str:
+    return f"(SELECT false AS is_new, * FROM {old} UNION ALL SELECT true, * FROM {new})"
+
+
+_LISTINGS, _REVIEWS = _crawls("apps", "raw_listings"), _crawls("app_reviews", "raw_reviews")
+
+CRAWL_RELEASE_GATE = f"""
+    WITH {sql.raw_records()},
+    cells AS (
+        SELECT is_new, unnest(['category', 'type', 'content_rating', 'price']) AS field,
+            unnest([{sql.key("category")}, {sql.key("type")}, coalesce(content_rating, ''),
+                {_sign(sql.price())}]) AS bucket
+        FROM {_LISTINGS}
+        UNION ALL
+        SELECT is_new, unnest(['sentiment', 'sentiment_polarity']),
+            unnest([{sql.key("sentiment")}, {_sign(sql.polarity())}])
+        FROM {_REVIEWS}),
+    counts AS (
+        SELECT field, bucket, count(*) FILTER (NOT is_new) AS old_rows,
+            count(*) FILTER (is_new) AS new_rows,
+            sum(old_rows) OVER (PARTITION BY field) AS n_old,
+            sum(new_rows) OVER (PARTITION BY field) AS n_new
+        FROM cells GROUP BY field, bucket)
+    SELECT field, bucket, old_rows, new_rows,
+        sum(abs(old_rows * n_new - new_rows * n_old)) OVER (PARTITION BY field)
+            / nullif(2 * n_old * n_new, 0) AS drift,
+        coalesce(drift <= 0.1, false) AS passed
+    FROM counts"""
+
+_TRIMMED_FIELDS = ", ".join(f"{sql.key(name)} AS {name}" for name in LISTING_COLUMNS)
+_CHANGED_FIELDS = ", ".join(
+    f"""if(list_sort(list(DISTINCT {name}) FILTER (is_new))
+        <> list_sort(list(DISTINCT {name}) FILTER (NOT is_new)), '{name}', NULL)"""
+    for name in LISTING_COLUMNS
+)
+
+CRAWL_CHANGE_SET = f"""
+    WITH {sql.raw_records()},
+    listings AS (SELECT DISTINCT is_new, {_TRIMMED_FIELDS} FROM {_LISTINGS})
+    SELECT app,
+        CASE WHEN bool_and(is_new) THEN 'added' WHEN bool_or(is_new) THEN 'changed'
+            ELSE 'missing' END AS status,
+        count(*) FILTER (NOT is_new) AS old_listings, count(*) FILTER (is_new) AS new_listings,
+        list_filter([{_CHANGED_FIELDS}], lambda name: name IS NOT NULL) AS changed_fields
+    FROM listings WHERE app <> '' GROUP BY app
+    HAVING count(*) <> 2 * count(DISTINCT ({", ".join(LISTING_COLUMNS)}))"""
