@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from storelens import filesystem
 from storelens.functions.times import HOUR, micros, micros_between, utc_date
 from storelens.operators.sentiment import valid_reviews
-from storelens.session import parallelism
+from storelens.sinks.output import finish_replacing
+from storelens.sinks.partitioned import PartitionedTable
 from storelens.sources.schemas import REVIEW_FEED
 from storelens.sources.tables import table_path
-from storelens.streaming.runner import CATCH_UP, Pace, start_and_wait, stream_table
+from storelens.streaming.runner import CATCH_UP, Pace, for_each_batch, stream_table
 from storelens.workspace import scratch_path
 
 UNKNOWN_DAY = "unknown"
@@ -32,10 +33,15 @@ def stream_dated_reviews(spark: SparkSession, feed: str, pace: Pace) -> DataFram
     )
 
 
+def archive_table(spark: SparkSession, output: str) -> PartitionedTable:
+    """The table that :func:`run_review_archive` fills."""
+    schema = f"{REVIEW_FEED}, posted_day string"
+    return PartitionedTable(spark, filesystem.join(output, "archive"), schema, ["posted_day"])
+
+
 def read_archive(spark: SparkSession, output: str) -> DataFrame:
     """The reviews that :func:`run_review_archive` has stored, with their ``posted_day``."""
-    schema = f"{REVIEW_FEED}, posted_day string"
-    return spark.read.schema(schema).parquet(filesystem.join(output, "archive"))
+    return archive_table(spark, output).read()
 
 
 def arrival_summary(archive: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
@@ -55,20 +61,19 @@ def run_review_archive(
 
     Returns the :func:`arrival_summary` of the archive.
     """
+    archive = archive_table(spark, output)
+    finish_replacing(spark, archive.path)
+    archive.settle()
+
+    def store(reviews: DataFrame, batch_id: int) -> None:
+        # A repeated batch must still be computed, since that is how its ids enter the state.
+        if not archive.append(batch_id, reviews):
+            reviews.count()
+
     day = F.coalesce(utc_date("posted_at").cast("string"), F.lit(UNKNOWN_DAY))
-    # A quarter of the tasks share each day: enough for a busy day, without a file from every task.
-    writer_no = F.pmod(F.xxhash64("review_id"), max(parallelism(spark) // 4, 2))
-    writer = (
-        stream_table(spark, feed, REVIEW_FEED, pace)
-        .dropDuplicates(["review_id"])
-        .withColumn("posted_day", day)
-        .repartition("posted_day", writer_no)
-        .writeStream.format("parquet")
-        .partitionBy("posted_day")
-        .option("path", filesystem.join(output, "archive"))
-    )
-    start_and_wait(spark, writer, output, pace)
-    return arrival_summary(read_archive(spark, output))
+    once = stream_table(spark, feed, REVIEW_FEED, pace).dropDuplicates(["review_id"])
+    for_each_batch(once.withColumn("posted_day", day), store, output, pace, cached=False)
+    return arrival_summary(archive.read())
 
 
 def query_stream_review_archive(spark: SparkSession, data_dir: str) -> DataFrame:
