@@ -24,7 +24,9 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges of these starts and lengths, one after another."""
     bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    places = np.repeat(starts - bounds[:-1], lengths)
+    places += np.arange(bounds[-1])
+    return places
 
 
 def sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.float64) -> np.ndarray:
@@ -41,14 +43,15 @@ def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2].copy(), edges[1::2].copy()
 
 
-def lockstep(bounds: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """A plan for walking all sequences at once, with one array operation per step.
+def lockstep(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which to walk all sequences at once, and the bounds of each step in it.
 
-    It is their starts, longest sequence first, and for each step how many are still running.
+    The first elements of all sequences come first, longest sequence first, then the second ones.
     """
     lengths = np.diff(bounds)
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    return bounds[np.argsort(-lengths, kind="stable")], running.tolist()
+    starts = bounds[np.argsort(-lengths, kind="stable")]
+    return starts[ranges(np.zeros_like(running), running)] + owners_of(running), bounds_of(running)
 
 
 def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

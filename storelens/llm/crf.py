@@ -24,15 +24,11 @@ def forward_backward(
     into chains. ``transitions[a, b]`` is the score of label ``b`` following label ``a``.
     """
     factors = np.exp(np.maximum(transitions - transitions.max(), _FLOOR), dtype=np.float32)
-    starts, running = arrays.lockstep(bounds)
-    steps = arrays.bounds_of(running).tolist()
-    places = np.empty(len(words), np.int64)
-    for step, n_chains in enumerate(running):
-        places[steps[step] : steps[step + 1]] = starts[:n_chains] + step
+    places, steps = arrays.lockstep(bounds)
     local = potentials.take(words[places], axis=1)
     moves = [
-        (slice(steps[step - 1], steps[step - 1] + running[step]), slice(*steps[step : step + 2]))
-        for step in range(1, len(running))
+        (slice(before, before + end - start), slice(start, end))
+        for before, start, end in zip(steps, steps[1:], steps[2:])
     ]
 
     forward = local.copy()

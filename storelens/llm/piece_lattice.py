@@ -16,14 +16,14 @@ import pandas as pd
 import pyarrow as pa
 
 from storelens.llm import arrays
+from storelens.llm.merge_order import MergeOrder
 
 # Scores are whole multiples of this many nats, so that their sums and ties are exact.
 SCORE_UNIT = 2.0**-16
 
 NO_ALTERNATIVE = 1 << 30
 
-_IMPOSSIBLE = -(1 << 51)
-_LENGTH_BITS = 10
+_START = 0
 _POINT_BITS = 21
 _PAIR_SLOTS = 1 << 20
 
@@ -38,6 +38,9 @@ class PieceVocabulary:
     ``surfaces`` are the bytes that each id decodes to and ``scores`` their log-probabilities.
     ``pieces`` gives the id of each text that may be matched, and ``byte_ids`` the id of each of the
     256 bytes, in which a character without a piece is spelled.
+
+    A path scores the sum of its pieces. But with the ``merges`` of a BPE model it pays only for
+    neighbours that those rule out, so that the model's own encoding is the one path that scores 0.
     """
 
     def __init__(
@@ -46,13 +49,13 @@ class PieceVocabulary:
         scores: Sequence[float],
         pieces: Mapping[str, int],
         byte_ids: Sequence[int],
+        merges: MergeOrder | None = None,
     ) -> None:
         self.surfaces, self.byte_ids = pa.array(surfaces, pa.large_binary()), list(byte_ids)
         whole = np.rint(np.divide(scores, SCORE_UNIT)).astype(np.int64)
-        # The first id after the real ones stands for a character in bytes, and -1 for no piece.
-        self.in_bytes = len(surfaces)
-        self.scores = np.append(whole, [2 * whole.min(), _IMPOSSIBLE])
-        self.longest = max(map(len, pieces))
+        # The two ids after the real ones stand for a character in bytes and for a path's ends.
+        self.in_bytes, self.boundary = len(surfaces), len(surfaces) + 1
+        self._scores, self._merges = np.array([*whole, 2 * whole.min(), 0], np.int32), merges
 
         edges: dict[int, int] = {}
         ends = {}
@@ -63,7 +66,7 @@ class PieceVocabulary:
                 node = edges.setdefault(node << _POINT_BITS | ord(character), len(edges))
             ends[node] = piece_id
         self._trie = pd.Index(np.fromiter(edges, np.int64))
-        self._piece_at = np.array([ends.get(node, -1) for node in range(len(edges))], np.int32)
+        self._piece_at = np.array([ends.get(node, -1) for node in range(len(edges) + 1)])
         points, bounds = arrays.code_points(list(pieces))
         self._joined[np.delete(_pair_slots(points), bounds[1:-1] - 1)] = True
 
@@ -74,106 +77,154 @@ class PieceVocabulary:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def matches(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """At ``[k, i]``, the id of the piece of ``k + 1`` characters ending with the ``i``-th."""
-        found = np.full((self.longest, len(points)), -1, np.int32)
+    def matches(self, points: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        """For each length from 1: the places at which a piece that long ends, and below, its id."""
         goes_on = np.ones(len(points), bool)
         goes_on[bounds[1:] - 1] = False
         places, nodes = np.arange(len(points)), np.full(len(points), -1)
-        for row in found:
+        found = []
+        while len(places):
             nodes = self._trie.get_indexer(nodes << _POINT_BITS | points[places])
-            alive = np.flatnonzero(nodes >= 0)
-            places, nodes = places[alive], nodes[alive]
-            row[places] = self._piece_at[nodes]
-            alive = np.flatnonzero(goes_on[places])
+            pieces = self._piece_at[nodes]
+            if not found:
+                pieces[pieces < 0] = self.in_bytes
+            whole = np.flatnonzero(pieces >= 0)
+            found.append(np.array([places[whole], pieces[whole]]))
+            alive = np.flatnonzero((nodes >= 0) & goes_on[places])
             places, nodes = places[alive] + 1, nodes[alive]
-        found[0, found[0] < 0] = self.in_bytes
         return found
 
+    def arc_scores(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """What a path scores for each right piece that follows the left one beside it."""
+        if self._merges is None:
+            return self._scores[right]
+        return (self._scores[left] + self._scores[right]) * ~self._merges.allows(left, right)
+
     def spelled(self, point: int) -> list[int]:
         """The ids of the UTF-8 bytes of a character."""
         return [self.byte_ids[byte] for byte in chr(point).encode()]
 
 
 class Lattice:
-    """The forward pass over many independent stretches of text at once.
+    """The lattice of many independent stretches of text, after the forward pass.
 
-    For each stretch, ``totals`` is its best score and ``regrets`` what its second best path loses.
-    Of equally good paths, the one whose last pieces are longest comes first.
+    Node 0 is the start of all paths. Then comes a node for each piece found, ordered by how far
+    into its stretch it ends, and last an end node for each stretch. So one array operation settles
+    the nodes that end equally far into all stretches. ``totals`` is each stretch's best score. Of
+    equally good paths, the one whose last pieces are shortest comes first.
     """
 
     def __init__(self, vocabulary: PieceVocabulary, points: np.ndarray, bounds: np.ndarray) -> None:
         self._vocabulary, self._points, self._bounds = vocabulary, points, bounds
-        self._pieces = vocabulary.matches(points, bounds)
-        self._forward, self._extra_length = np.zeros((2, len(points)), np.int64)
-        before = np.zeros(len(points), np.int64)
-        regret_before, regret_after = np.full((2, len(points)), NO_ALTERNATIVE)
-        starts, running = arrays.lockstep(bounds)
-        for step, (n_here, n_next) in enumerate(zip(running, [*running[1:], 0])):
-            places = starts[:n_here] + step
-            extra = np.arange(min(step + 1, vocabulary.longest))[:, None]
-            pieces = self._pieces[: len(extra)].take(places, axis=1)
-            # A candidate's length rides in its low bits, so the maximum tells which one won.
-            ranked = (vocabulary.scores[pieces] + before[places - extra]) << _LENGTH_BITS | extra
-            best = ranked.max(0)
-            scores, lengths = best >> _LENGTH_BITS, best & ((1 << _LENGTH_BITS) - 1)
-            second = np.where(ranked == best, _IMPOSSIBLE, ranked >> _LENGTH_BITS).max(0)
-            regrets = np.minimum(scores - second, regret_before[places - lengths])
-            self._forward[places], self._extra_length[places] = scores, lengths
-            regret_after[places], following = regrets, places[:n_next] + 1
-            before[following], regret_before[following] = scores[:n_next], regrets[:n_next]
-        self.totals, self.regrets = self._forward[bounds[1:] - 1], regret_after[bounds[1:] - 1]
-
-    def best_paths(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ids on the best path of every stretch, and each stretch's bounds among them."""
-        on_path = np.zeros(len(self._points), bool)
-        firsts, places = self._bounds[:-1], self._bounds[1:] - 1
-        while len(places):
-            on_path[places] = True
-            places = places - self._extra_length[places] - 1
-            firsts, places = firsts[places >= firsts], places[places >= firsts]
-        ends = np.flatnonzero(on_path)
-        pieces = self._pieces[self._extra_length[ends], ends]
+        layers = self._connect()
+        targets = np.repeat(self._pieces, np.diff(self._first_arc))
+        self._arc_scores = vocabulary.arc_scores(self._pieces[self._sources], targets)
+        self._forward = np.zeros(len(self._pieces), np.int64)
+        for first, end in zip(layers, layers[1:]):
+            arcs = slice(self._first_arc[first], self._first_arc[end])
+            reached = self._forward[self._sources[arcs]] + self._arc_scores[arcs]
+            own_arcs = self._first_arc[first:end] - arcs.start
+            np.maximum.reduceat(reached, own_arcs, out=self._forward[first:end])
+        self._first_end = layers[-2]
+        self.totals = self._forward[self._first_end :]
+
+    def _connect(self) -> list[int]:
+        """Make the nodes and the arcs into each. Returns the bounds of the layers of nodes."""
+        n_points, bounds = len(self._points), self._bounds
+        found = self._vocabulary.matches(self._points, bounds)
+        n_ending = np.zeros(n_points, np.int64)
+        for ends, _ in found:
+            n_ending[ends] += 1
+        places, steps = arrays.lockstep(bounds)
+        in_order = 1 + arrays.bounds_of(n_ending[places])
+        first_node = np.empty(n_points, np.int64)
+        first_node[places] = in_order[:-1]
+        first_end, n_nodes = in_order[-1], in_order[-1] + len(bounds) - 1
+
+        # What comes before each character: the nodes that end just there, or the start node.
+        first_before, n_before = np.roll(first_node, 1), np.roll(n_ending, 1)
+        first_before[bounds[:-1]], n_before[bounds[:-1]] = _START, 1
+        self._pieces = np.full(n_nodes, self._vocabulary.boundary, np.int32)
+        self._places, first_source, n_sources = (np.zeros(n_nodes, np.int32) for _ in range(3))
+        first_source[first_end:] = first_node[bounds[1:] - 1]
+        n_sources[first_end:] = n_ending[bounds[1:] - 1]
+        self._places[first_end:] = bounds[1:] - 1
+        for extra_length, (ends, pieces) in enumerate(found):
+            nodes, starts = first_node[ends], ends - extra_length
+            first_node[ends] = nodes + 1
+            self._pieces[nodes], self._places[nodes] = pieces, ends
+            first_source[nodes], n_sources[nodes] = first_before[starts], n_before[starts]
+
+        self._first_arc = arrays.bounds_of(n_sources)
+        self._sources = arrays.ranges(first_source, n_sources)
+        return [*in_order[steps].tolist(), int(n_nodes)]
+
+    def _backtrack(self) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes on all best paths, in text order, and what each second best path loses."""
+        regrets = np.full(len(self.totals), NO_ALTERNATIVE)
+        node_at = np.zeros(len(self._points), np.int64)
+        stretches = np.arange(len(self.totals))
+        nodes = self._first_end + stretches
+        while len(nodes):
+            n_arcs = self._first_arc[nodes + 1] - self._first_arc[nodes]
+            arcs, firsts = arrays.ranges(self._first_arc[nodes], n_arcs), n_arcs.cumsum() - n_arcs
+            reached = self._forward[self._sources[arcs]] + self._arc_scores[arcs]
+            losses = np.repeat(self._forward[nodes], n_arcs) - reached
+            lossless = np.flatnonzero(losses == 0)
+            taken = lossless[np.searchsorted(lossless, firsts)]
+            losses[taken] = regrets[stretches]
+            regrets[stretches] = np.minimum.reduceat(losses, firsts)
+            nodes = self._sources[arcs[taken]]
+            nodes, stretches = nodes[nodes != _START], stretches[nodes != _START]
+            node_at[self._places[nodes]] = nodes
+        return node_at[node_at != _START], regrets
+
+    def best_paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids on all best paths, each stretch's bounds among them, and its *regret*.
+
+        That is what its second best path loses, or ``NO_ALTERNATIVE``.
+        """
+        nodes, regrets = self._backtrack()
+        pieces, ends = self._pieces[nodes], self._places[nodes]
         unknown = np.flatnonzero(pieces == self._vocabulary.in_bytes)
         spellings = list(map(self._vocabulary.spelled, self._points[ends[unknown]].tolist()))
         widths = np.ones(len(pieces), np.int64)
         widths[unknown] = list(map(len, spellings))
         ids, offsets = np.repeat(pieces, widths), arrays.bounds_of(widths)
         ids[arrays.ranges(offsets[unknown], widths[unknown])] = list(itertools.chain(*spellings))
-        return ids, offsets[np.searchsorted(ends, self._bounds)]
+        return ids, offsets[np.searchsorted(ends, self._bounds)], regrets
 
     def search(self, stretches: Sequence[int]) -> Iterator[tuple[int, list[list[int]]]]:
         """All paths through some stretches in a row, best first, by backward A-star search.
 
         Each comes as what it loses against the best one, and its ids in each of the stretches.
         """
-        endings, forward, origins = [], [0], []
-        for number, stretch in enumerate(stretches):
-            start, end = self._bounds[stretch : stretch + 2].tolist()
-            endings += self._pieces[: end - start, start:end].T.tolist()
-            forward += (self._forward[start:end] + forward[-1]).tolist()
-            origins += zip(itertools.repeat(number), range(start, end))
-        score_of, arrival = self._vocabulary.scores.item, itertools.count(1)
+        tables = self._forward, self._first_arc, self._sources, self._arc_scores
+        forward, first_arc, sources, arc_scores = map(memoryview, tables)
+        ends = [self._first_end + stretch for stretch in stretches]
+        earlier = list(itertools.accumulate((forward[end] for end in ends), initial=0))
         # Among ties the hypothesis nearest the start goes first, so they cannot fan the search out.
-        frontier = [(-forward[-1], len(endings), 0, 0, None)]
+        frontier, arrival = [(-earlier[-1], len(ends), _START, 0, 0, None)], itertools.count(1)
         while frontier:
-            _, position, _, suffix_score, suffix = heapq.heappop(frontier)
-            if position == 0:
-                yield forward[-1] - suffix_score, self._ids_by_stretch(suffix, len(stretches))
+            _, number, node, _, suffix_score, suffix = heapq.heappop(frontier)
+            if node != _START:
+                suffix = (number, node, suffix)
+            elif number:
+                number, node = number - 1, ends[number - 1]
+            else:
+                yield earlier[-1] - suffix_score, self._ids_by_stretch(suffix, len(ends))
                 continue
-            for length, piece in enumerate(endings[position - 1], 1):
-                if piece >= 0:
-                    start, score = position - length, suffix_score + score_of(piece)
-                    longer = (origins[position - 1], piece, suffix)
-                    hypothesis = (-forward[start] - score, start, next(arrival), score, longer)
-                    heapq.heappush(frontier, hypothesis)
+            for arc in range(first_arc[node], first_arc[node + 1]):
+                source, score = sources[arc], suffix_score + arc_scores[arc]
+                estimate = earlier[number] + forward[source] + score
+                heapq.heappush(frontier, (-estimate, number, source, next(arrival), score, suffix))
 
     def _ids_by_stretch(self, path: tuple | None, n_stretches: int) -> list[list[int]]:
         ids = [[] for _ in range(n_stretches)]
         while path:
-            (number, place), piece, path = path
-            if piece == self._vocabulary.in_bytes:
-                ids[number] += self._vocabulary.spelled(self._points[place])
+            number, node, path = path
+            if (piece := self._pieces.item(node)) == self._vocabulary.in_bytes:
+                ids[number] += self._vocabulary.spelled(self._points[self._places[node]])
             else:
                 ids[number].append(piece)
         return ids

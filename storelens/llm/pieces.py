@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm import arrays
 from storelens.llm.batches import Keep, annotate, named, text_of
+from storelens.llm.merge_order import MergeOrder
 from storelens.llm.piece_lattice import NO_ALTERNATIVE, SCORE_UNIT, Lattice, PieceVocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -37,9 +38,9 @@ _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 def load_vocabulary(model_path: str | None = None) -> PieceVocabulary:
     """Read a SentencePiece model with byte fallback, by default from ``$TOKENIZER_DIR``.
 
-    A unigram model's scores are used as they are. A BPE model stores only the rank of each piece,
-    from which Zipf's law gives a log-probability. Its best path is then a valid encoding of about
-    the usual length, but not always the one that applying the merges in order would give.
+    A unigram model's scores are used as they are. A BPE model has only ranks, and its best path is
+    the encoding that its merges give. Its other paths are ordered by how common, by Zipf's law, the
+    pieces are with which they depart from the merges.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -57,10 +58,11 @@ def load_vocabulary(model_path: str | None = None) -> PieceVocabulary:
     if len(byte_ids) != 256:
         raise ValueError(f"{path} has no byte fallback, so it cannot spell every text")
     scores = np.array([model.get_score(piece_id) for piece_id in range(len(model))])
+    merges = None
     if np.array_equal(scores, scores.round()):
-        frequencies = 1 / np.arange(1, len(model) + 1)
+        merges, frequencies = MergeOrder(pieces, -scores), 1 / np.arange(1, len(model) + 1)
         scores = np.log(frequencies / frequencies.sum())
-    return PieceVocabulary(surfaces, scores, pieces, [byte_ids[byte] for byte in range(256)])
+    return PieceVocabulary(surfaces, scores, pieces, [*map(byte_ids.get, range(256))], merges)
 
 
 def _decoded_bytes(vocabulary: PieceVocabulary, id_lists: pa.Array) -> pa.Array:
@@ -91,11 +93,11 @@ def _encode(vocabulary: PieceVocabulary, n_best: int, texts: pa.Array) -> pa.Arr
     different = np.frombuffer(encoded.dictionary.buffers()[2], points.dtype, edges[-1])
     lattice = Lattice(vocabulary, different, edges)
 
-    best_ids, best_bounds = lattice.best_paths()
+    best_ids, best_bounds, regrets = lattice.best_paths()
     widths = np.diff(best_bounds)[stretches]
     ids, offsets = best_ids[arrays.ranges(best_bounds[stretches], widths)], arrays.bounds_of(widths)
     scores = arrays.sums(lattice.totals[stretches], firsts, np.int64)
-    regrets = lattice.regrets[stretches]
+    regrets = regrets[stretches]
 
     def alternatives(first: int, last: int, score: int) -> list[tuple]:
         places = [first + place for place in _cheapest(regrets[first:last], n_best - 1)]

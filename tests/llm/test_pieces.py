@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from storelens.llm.corpus import read_corpus_table
-from storelens.llm.piece_lattice import PieceVocabulary
+from storelens.llm.piece_lattice import SCORE_UNIT, PieceVocabulary
 from storelens.llm.pieces import (
     DEFAULT_MODEL,
     apply_edits,
@@ -90,9 +91,34 @@ def test_unusable_ids_decode_to_the_replacement_character(spark, vocabulary, pro
     assert by_id(decode_pieces(rows, vocabulary), "text") == expected
 
 
-def test_the_sample_round_trips_in_no_more_pieces_than_merging_gives(spark, sample_dir, processor):
+def test_the_best_path_is_the_encoding_of_the_model_itself(spark, vocabulary, processor):
+    rng = random.Random(16)
+    known = [processor.id_to_piece(number).replace("▁", " ") for number in range(259, 32_000)]
+    texts = [*known, *("".join(rng.choices(known, k=12)) for _ in range(3000)), *ODD_TEXTS[1:]]
+    texts += ["".join(rng.choices("  a=-.\n", k=40)) for _ in range(1000)]
+    texts += [unit * size for unit in (" ", "a", "ab", "=", "ha ") for size in range(1, 70)]
+    encoded = encode_pieces(documents(spark, texts), vocabulary).select("doc_id", "pieces.ids")
+    assert by_id(encoded, "ids") == processor.encode(texts)
+
+
+def test_the_other_paths_of_a_merge_model_equal_brute_force(spark, vocabulary, processor):
+    def segmentations(text):
+        heads = [(processor.piece_to_id(text[:end]), text[end:]) for end in range(1, len(text) + 1)]
+        found = [[head, *rest] for head, tail in heads if head for rest in segmentations(tail)]
+        return found if text else [[]]
+
+    def score(ids):
+        padded = np.array([vocabulary.boundary, *ids, vocabulary.boundary])
+        return vocabulary.arc_scores(padded[:-1], padded[1:]).sum() * SCORE_UNIT
+
+    texts = ["the other", "tokenizing", "a  über", "aaaaaaa"]
+    for text, found in zip(texts, paths(encode_pieces(documents(spark, texts), vocabulary, 9))):
+        scores = sorted(map(score, segmentations("▁" + text.replace(" ", "▁"))), reverse=True)
+        assert [(given, score(ids)) for given, ids in found] == list(zip(scores, scores))[:9]
+
+
+def test_the_sample_gets_the_ids_of_the_model_and_round_trips(spark, sample_dir, processor):
     texts = by_id(read_corpus_table(spark, sample_dir, "documents"), "text")
     rows = sorted(query_piece_encoding(spark, sample_dir).drop("alternatives").collect())
-    assert processor.decode([row.ids for row in rows]) == texts
-    assert all(row.round_trip for row in rows)
-    assert sum(row.n_pieces for row in rows) <= sum(map(len, processor.encode(texts)))
+    assert [row.ids for row in rows] == processor.encode(texts)
+    assert all(row.round_trip and row.n_pieces == len(row.ids) for row in rows)
