@@ -25,6 +25,7 @@ from storelens.llm import arrays
 from storelens.llm.batches import annotate, named, slices
 from storelens.llm.linking import Forest, with_group_leader
 from storelens.operators.skew import lookup
+from storelens.session import parallelism
 from storelens.workspace import materialize, release
 
 # The rotation goes to every task, so longer vectors are compared in their own coordinates.
@@ -161,8 +162,11 @@ def _positions(axes: _Axes, vectors: pa.Array) -> pa.Array:
     return pa.array(positions)
 
 
-def _tiled(nodes: DataFrame, axes: _Axes, threshold: float, n_tiles: int) -> DataFrame:
-    """Add each vector's ``tile``, and how many tiles ``below`` and ``above`` are within reach."""
+def _tiled(nodes: DataFrame, axes: _Axes, threshold: float, n_tiles: int) -> tuple[DataFrame, int]:
+    """Add each vector's ``tile``, and how many tiles ``below`` and ``above`` are within reach.
+
+    Also gives the greatest gap between two tiles that can be within reach of each other.
+    """
     # A tiny offset lets quantiles part any number of vectors that have the same position.
     offset = F.pmod(F.xxhash64("node"), 1 << 30) * (_SLACK / (1 << 31))
     placed = annotate(nodes, [F.col("vector")], partial(_positions, axes), "at", "double", ["node"])
@@ -178,7 +182,8 @@ def _tiled(nodes: DataFrame, axes: _Axes, threshold: float, n_tiles: int) -> Dat
 
     inputs, fields = [F.col("vector"), offset], "struct<tile: int, below: int, above: int>"
     tiled = annotate(nodes, inputs, tiles, "tiles", fields, ["node", "copies", "vector"])
-    return tiled.select("node", "copies", "vector", "tiles.*")
+    gaps = np.searchsorted(edges, edges + reach, "right") - np.arange(len(edges))
+    return tiled.select("node", "copies", "vector", "tiles.*"), int(gaps.max(initial=0))
 
 
 def _links(nodes: DataFrame, threshold: float, tile_values: int, wave: int) -> DataFrame:
@@ -188,14 +193,16 @@ def _links(nodes: DataFrame, threshold: float, tile_values: int, wave: int) -> D
     n_values, dims = nodes.agg(F.sum(F.size("vector")), F.mode(F.size("vector"), True)).first()
     if not n_values:
         return links
-    axes, n_tiles = _fit_axes(nodes, dims), math.ceil(n_values / tile_values)
-    tiled, stored = _tiled(nodes, axes, threshold, n_tiles), []
+    # Large tiles save shuffling, but there should be a pair of them for every task.
+    enough = min(math.sqrt(2 * parallelism(nodes.sparkSession)), n_values / (2 * _BLOCK * dims))
+    axes, stored = _fit_axes(nodes, dims), []
+    tiled, widest = _tiled(nodes, axes, threshold, math.ceil(max(n_values / tile_values, enough)))
 
     def compare(key: tuple[pa.Scalar, ...], tiles: pa.Table) -> pa.Table:
         return _compare_tiles(axes, threshold, key[1].as_py(), tiles.sort_by("node"))
 
-    for first_gap in range(0, n_tiles, wave):
-        gaps = range(first_gap, min(first_gap + wave, n_tiles))
+    for first_gap in range(0, widest + 1, wave):
+        gaps = range(first_gap, min(first_gap + wave, widest + 1))
         steps, step = F.lit(sorted({*gaps, *(-gap for gap in gaps)})), F.col("step")
         sent = tiled.withColumn("step", F.explode(steps))
         pairs = sent.where(step.between(-F.col("below"), F.col("above"))).select(
@@ -224,7 +231,7 @@ def embedding_groups(
     *,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    tile_values: int = 1 << 20,
+    tile_values: int = 1 << 22,
     wave: int = 8,
 ) -> DataFrame:
     """Each row's id, ``n_links``, ``component_id`` and whether it is ``kept``.
@@ -237,8 +244,8 @@ def embedding_groups(
     and vectors link only with those of their own length. A row with a null id is kept only if its
     group has no id at all. Other columns are ignored.
 
-    A tile holds about ``tile_values`` numbers, and one shuffle sends a vector to at most ``wave``
-    tiles on each side. Neither affects the result.
+    A tile holds up to about ``tile_values`` numbers, and one shuffle sends a vector to at most
+    ``wave`` tiles on each side. Neither affects the result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine, from -1 to 1")
