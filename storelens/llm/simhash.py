@@ -214,6 +214,8 @@ def drop_near_duplicates(
     keyed = docs.select(key.alias("key"), named(text_col).alias("text"))
     leaders = fingerprint_leaders(with_fingerprint(keyed, rules, keep=["key"]), rules)
     staying = leaders.select(F.col("leader").alias(key_col)).distinct()
+    # With the very type of the stored keys, the window and the join share one shuffle of the texts.
+    key = key.cast(staying.schema[key_col].dataType)
     copy = F.row_number().over(Window.partitionBy(key_col).orderBy(key_col))
     single = docs.withColumn(key_col, key).withColumn(copy_col, copy).where(named(copy_col) == 1)
     return single.join(staying, key_col, "left_semi").drop(key_col, copy_col)

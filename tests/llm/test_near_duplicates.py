@@ -97,12 +97,19 @@ def test_exactly_one_row_of_a_group_stays_whatever_its_ids(spark):
     assert_rows(simhash_groups(docs).drop("fingerprint"), groups)
 
 
+def test_dropping_shuffles_the_texts_once(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    drop_near_duplicates(documents(spark, ["a", "a"])).explain()
+    of_texts = capsys.readouterr().out.partition("Scan ExistingRDD")[0]
+    assert of_texts.count("Exchange") == 1 and "row_number(), 1, Partial" in of_texts
+
+
 def test_a_distance_that_bytes_cannot_vouch_for_is_refused():
     with pytest.raises(ValueError, match="max_distance"):
         SimHashRules(max_distance=8)
 
 
-@pytest.mark.parametrize("tile_values", [1 << 20, 4000], ids=["one_tile", "many_tiles"])
+@pytest.mark.parametrize("tile_values", [1 << 20, 4000], ids=["few_tiles", "many_tiles"])
 def test_embedding_groups_equal_brute_force(spark, tile_values):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(150, 24)) * np.geomspace(4, 0.5, 24) @ rng.normal(size=(24, 24))
