@@ -1,4 +1,4 @@
-"""Made-up texts and plain reference computations that several test modules share."""
+"""Made-up texts and plain computations that several test modules share."""
 
 from __future__ import annotations
 
