@@ -51,6 +51,8 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.diff(piece, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow would otherwise keep all that it ever used.
+        pa.default_memory_pool().release_unused()
 
 
 def map_slices(
