@@ -29,10 +29,10 @@ _SELF_ENDING = frozenset("dd dt li option p td th tr".split())
 
 # Words in a class, id or role that name page furniture, and names of an article's container.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu"
-    " modal nav navbar navigation newsletter notice pagination popup promo related replies reply"
-    " share sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement alert banner breadcrumb breadcrumbs comment"
+    " comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header"
+    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
+    " replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE_NAME = re.compile(r"(article|entry|post|story)([-_]*(body|content|text))?")
 _MAIN_NAME = re.compile(r"main|content|main[-_]?content")
@@ -61,6 +61,13 @@ class Block(NamedTuple):
     named_by: int
 
 
+class Page(NamedTuple):
+    """A page's blocks, and the container around each container, outer ones first. 0 is the page."""
+
+    blocks: list[Block]
+    parents: dict[int, int]
+
+
 class _Scope(NamedTuple):
     """An open element. ``headline_zone`` is the zone of an ``h1`` in it."""
 
@@ -102,17 +109,17 @@ class _Splitter(HTMLParser):
 
     def __init__(self, wrappers: Collection[int] = ()) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
+        self._page = Page([], {})
         self._wrappers = wrappers
         self._scopes, self._open, self._n_elements = [_Scope("")], Counter(), 0
         self._texts, self._link_chars, self._in_link = [], 0, False
 
-    def split(self, html: str) -> list[Block]:
+    def split(self, html: str) -> Page:
         """Read a whole page."""
         self.feed(html)
         self.close()
         self._end_block()
-        return self.blocks
+        return self._page
 
     def _end_block(self) -> None:
         if self._texts:
@@ -120,7 +127,7 @@ class _Splitter(HTMLParser):
             if text := " ".join("".join(self._texts).split()):
                 zone = scope.headline_zone if scope.heading == 1 else scope.zone
                 place = (zone, scope.region, scope.container, scope.heading, scope.named_by)
-                self.blocks.append(Block(text, self._link_chars, *place))
+                self._page.blocks.append(Block(text, self._link_chars, *place))
             self._texts, self._link_chars = [], 0
 
     def _entered(self, tag: str, attributes: dict[str, str | None]) -> _Scope:
@@ -142,7 +149,7 @@ class _Splitter(HTMLParser):
         elif declared > max(outer.zone, UNMARKED) and may_hold_article:
             own |= {"zone": declared, "headline_zone": declared, "region": number}
         if tag in _CONTAINERS:
-            own["container"] = number
+            own["container"], self._page.parents[number] = number, outer.container
         elif tag in _HEADINGS:
             own["heading"] = int(tag[1])
         return outer._replace(**own)
@@ -183,17 +190,17 @@ class _Splitter(HTMLParser):
         return not (tag in _INLINE or tag in _UNREAD or self._open["svg"])
 
 
-def split_blocks(html: str) -> list[Block]:
+def split_blocks(html: str) -> Page:
     """The page's blocks in order, with character references decoded and white space collapsed.
 
     An element with the headline and most of the page's text is a wrapper, even if it has a name
     like ``content-sidebar``. Such a page is read a second time.
     """
     html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
-    blocks, sizes = _Splitter().split(html), Counter()
-    for block in blocks:
+    page, sizes = _Splitter().split(html), Counter()
+    for block in page.blocks:
         if not block.heading:
             sizes[block.named_by] += len(block.text) - block.link_chars
-    titled = {block.named_by for block in blocks if block.heading == 1}
+    titled = {block.named_by for block in page.blocks if block.heading == 1}
     wrappers = {number for number in titled if 2 * sizes[number] > sizes.total()}
-    return _Splitter(wrappers).split(html) if wrappers and 0 not in titled else blocks
+    return _Splitter(wrappers).split(html) if wrappers and 0 not in titled else page

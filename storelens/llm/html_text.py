@@ -2,20 +2,22 @@
 
 The first pass judges each block alone, by its length, its link density and its stop-word density.
 The second lets the blocks that were too short to judge inherit from their nearest decided
-neighbours. Where the markup declares menus, adverts or the article itself, both passes use that.
+neighbours. Where the markup declares menus, adverts or the article itself, both passes use that,
+and where it does not, the first pass goes by the page's layout.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from storelens.llm import html_layout
 from storelens.llm.batches import Keep, annotate, text_of
-from storelens.llm.html_blocks import ARTICLE, FURNITURE, MAIN, UNMARKED, Block, split_blocks
+from storelens.llm.html_blocks import ARTICLE, FURNITURE, MAIN, UNMARKED, Block, Page, split_blocks
 
 # The commonest function words of English, German, French and Spanish, a language per string.
 STOP_WORDS = frozenset(
@@ -77,20 +79,33 @@ def _content_zone(blocks: Sequence[Block], labels: Sequence[str]) -> int:
     return next((zone for zone in (ARTICLE, MAIN) if zone in zones), UNMARKED)
 
 
-def _first_pass(blocks: Sequence[Block], rules: BlockRules) -> tuple[list[str], bool]:
-    """Each block's own label, and whether the page declares where its article is.
+def _first_pass(page: Page, rules: BlockRules) -> tuple[list[Block], list[str], bool]:
+    """The blocks, each one's own label, and whether the page declares where its article is.
 
-    If it does, all else is bad. If it does not and nothing is good, the longest block has to be.
+    If it does, all else is bad, but for the headline of an article that holds none. If it does not
+    and nothing is good, the longest block has to be.
     """
-    labels = [rules.judge(block) for block in blocks]
-    zone = _content_zone(blocks, labels)
-    for place, block in enumerate(blocks):
-        if block.zone < zone and block.heading != 1:
+    labels = [rules.judge(block) for block in page.blocks]
+
+    def reject(find: Callable[[Page, list[bool]], Iterable[int]]) -> None:
+        for place in find(page, [label != BAD for label in labels]):
             labels[place] = BAD
+
+    reject(html_layout.appendices)
+    reject(html_layout.teasers)
+    zone = _content_zone(page.blocks, labels)
+    if zone != UNMARKED:
+        has_headline = any(block.heading == 1 and block.zone >= zone for block in page.blocks)
+        for place, block in enumerate(page.blocks):
+            if block.zone < zone and (has_headline or block.heading != 1):
+                labels[place] = BAD
+        return page.blocks, labels, True
+    page = html_layout.unwrapped(page)
+    reject(html_layout.surroundings)
     undecided = [place for place, label in enumerate(labels) if label != BAD]
-    if zone == UNMARKED and undecided and GOOD not in labels:
-        labels[max(undecided, key=lambda place: len(blocks[place].text))] = GOOD
-    return labels, zone != UNMARKED
+    if undecided and GOOD not in labels:
+        labels[max(undecided, key=lambda place: len(page.blocks[place].text))] = GOOD
+    return page.blocks, labels, False
 
 
 def _support(blocks: Sequence[Block], labels: Sequence[str], declared: bool) -> list[int]:
@@ -120,8 +135,7 @@ def _support(blocks: Sequence[Block], labels: Sequence[str], declared: bool) ->
 
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The texts of the blocks that make up a page's article, in page order."""
-    blocks = split_blocks(html)
-    labels, declared = _first_pass(blocks, rules)
+    blocks, labels, declared = _first_pass(split_blocks(html), rules)
     before = _support(blocks, labels, declared)
     after = _support(blocks[::-1], labels[::-1], declared)[::-1]
     kept = []

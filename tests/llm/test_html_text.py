@@ -60,6 +60,48 @@ PAGES = {
         f"<div class=sidebar>{MEDIUM}</div></div><div class=footer>{MEDIUM}</div>",
         ["Title", LONG],
     ),
+    "nameless notices, sidebars and footers lie outside the headline's box": (
+        f"<div><p>{OTHER}</p><button>OK</button></div><div><div><h1>Title</h1><p>{LONG}</div>"
+        f"<div><h3>About us</h3><p>{OTHER}</p>{LINKS}</div></div><div>{MEDIUM}</div>",
+        ["Title", LONG],
+    ),
+    "a box with only the headline and a lead does not end the article": (
+        f"{LINKS}<div><div><h1>Title</h1><p>{MEDIUM}</div><div><p>{LONG}<p>{OTHER}</div></div>",
+        ["Title", MEDIUM, LONG, OTHER],
+    ),
+    "nor does it where many small sections follow": (
+        f"<div><h1>Title</h1><p>{LONG}</div>" + f"<section><h2>Part</h2><p>{OTHER}</section>" * 6,
+        ["Title", LONG, *["Part", OTHER] * 6],
+    ),
+    "sections beside the headline's box carry the article on": (
+        f"<div><h1>Title</h1><p>{LONG}</div><section><h2>Part</h2><p>{OTHER}</section>"
+        f"<div><h2>About us</h2><p>{LONG}</p>{LINKS}</div>",
+        ["Title", LONG, "Part", OTHER],
+    ),
+    "a wrapped headline leaves a list among wrapped paragraphs in": (
+        f"{LINKS}<div><div><h1>Title</h1></div><div>{LONG}</div><div><li>a<li>b</div>"
+        f"<div>{OTHER}</div></div>",
+        ["Title", LONG, "a", "b", OTHER],
+    ),
+    "paragraphs that are wrapped alike are neighbours": (
+        f"{LINKS}<div><h1>Title</h1><div><div>{LONG}</div></div><div><div>The end.</div></div>"
+        "<div>© 2020</div></div>",
+        ["Title", LONG, "The end."],
+    ),
+    "a heading gives reader comments away": (
+        f"<article><p>{LONG}</p><h2>2 Comments</h2><div><h4>Ann</h4>{OTHER}</div><p>{OTHER}</p>"
+        f"<h2>Update</h2><div><h3>Kommentare (1)</h3>{OTHER}</div><p>{MEDIUM}</p></article>",
+        [LONG, "Update", MEDIUM],
+    ),
+    "an article may be about comments": (
+        f"<article><h1>Comments</h1><h3>2 comments</h3><p>{LONG}<h2>Comments in C</h2><p>{OTHER}",
+        ["Comments", "2 comments", LONG, "Comments in C", OTHER],
+    ),
+    "the site's name and well-written teasers are not the article": (
+        f"<div><h1>My site</h1></div><article><h1>Title</h1><p>{LONG}<p>{LONG}</article>"
+        f"<article><h3><a href=/next>Read on</a></h3><p>{OTHER}</article>",
+        ["Title", LONG, LONG],
+    ),
     "absurd references and declarations": (f"<![x]><?y?>a&#{'9' * 5000};b", ["a\ufffdb"]),
     "references are decoded and inline tags add no space": (
         "<article><p>a&amp;b &lt;i&gt; &#x1F600;&eacute;\n un<b>believ</b>able<br>next",
@@ -91,6 +133,7 @@ def test_no_tag_soup_stops_the_extraction():
 
 def test_a_very_long_article_is_kept_whole():
     assert main_blocks(f"<p>{LONG}</p><p>So.</p>" * 5000) == [LONG, "So."] * 5000
+    assert main_blocks("<div><h1>Title</h1>" + f"<div>{LONG}" * 5000) == ["Title", *[LONG] * 5000]
 
 
 def test_the_sample_crawl_gives_its_articles(spark, sample_dir):
