@@ -2,8 +2,9 @@
 
 A single review is too short to show which words belong together, so reviews are pooled (Hong and
 Davison, "Empirical Study of Topic Modeling in Twitter", 2010): one document for each app's praise,
-one for its complaints and one for the rest. The documents are clustered as unit vectors (Dhillon
-and Modha, "Concept Decompositions for Large Sparse Text Data Using Clustering", 2001).
+one for its complaints and one for the rest. The documents are clustered by their cosines (Dhillon
+and Modha, "Concept Decompositions for Large Sparse Text Data Using Clustering", 2001). Chance
+seeds would split some themes and miss others, so there are more clusters than topics at first.
 
 Every step of the fit sees every document. Words are hashed for it, so the model has a fixed size,
 and it serves only to give each document a topic. The real words then take their topics from the
@@ -12,6 +13,7 @@ documents they occur in, as a table of any length.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.linalg import VectorUDT
@@ -28,10 +30,17 @@ from storelens.sources.tables import read_tables
 from storelens.workspace import materialize, release
 
 _DOCUMENT = ["app", "tone"]
-_HASH_BUCKETS = 1 << 15
+_HASH_BUCKETS = 1 << 12
+_CLUSTERS_PER_TOPIC = 5
 _STEPS = 10
 _TERMS_IN_LABEL = 6
 
+# A word with less than this part of the leading word's weight would only pad a topic's label.
+_MIN_WEIGHT_IN_LABEL = 0.1
+
+# Clusters whose centres have at least this cosine are parts of one theme.
+_SAME_THEME = 0.3
+
 # A word has to recur before it can tie documents together.
 _MIN_DOCUMENTS_PER_TERM = 3
 
@@ -41,9 +50,10 @@ _MIN_SHIFT = 0.4
 
 
 def _term_weights(term_counts: DataFrame) -> DataFrame:
-    """The ``weight`` of each word in each document: its mentions times its rarity, at length 1.
+    """The ``weight`` of each word in each document, from its mentions and its rarity.
 
-    So a single mention counts, and the busiest app does not set the themes.
+    A document's weights have the length ``log(1 + mentions)``, which is its say in the fit. So a
+    single mention counts, but neither many one-line apps nor the busiest one set the themes.
     """
     n_documents = term_counts.select(_DOCUMENT).distinct().count()
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
@@ -53,11 +63,12 @@ def _term_weights(term_counts: DataFrame) -> DataFrame:
         .where((F.col("count") >= _MIN_DOCUMENTS_PER_TERM) & ~F.col("term").isin(stop_words))
         .select("term", F.log((n_documents + 1) / F.col("count")).alias("rarity"))
     )
-    raw = F.col("mentions") * F.col("rarity")
+    raw = F.sqrt("mentions") * F.col("rarity")
     weighed = lookup(term_counts, rarities, ["term"])
-    lengths = weighed.groupBy(_DOCUMENT).agg(F.sqrt(F.sum(raw * raw)).alias("length"))
-    weight = (raw / F.col("length")).alias("weight")
-    return lookup(weighed, lengths, _DOCUMENT).select(*_DOCUMENT, "term", weight)
+    scale = F.log1p(F.sum("mentions")) / F.sqrt(F.sum(raw * raw))
+    scales = weighed.groupBy(_DOCUMENT).agg(scale.alias("scale"))
+    weight = (raw * F.col("scale")).alias("weight")
+    return lookup(weighed, scales, _DOCUMENT).select(*_DOCUMENT, "term", weight)
 
 
 def _sparse_vector(entries: Column) -> Column:
@@ -72,29 +83,55 @@ def _sparse_vector(entries: Column) -> Column:
     return F.from_json(F.to_json(F.struct(stored)), StructType().add("vector", VectorUDT())).vector
 
 
+def _cluster_topics(sums: np.ndarray, topics: int) -> list[int]:
+    """Each cluster's topic, from its centre times its documents' say.
+
+    What all clusters have in common is taken out, and the closest are joined while they are one
+    theme. Themes are numbered from the heaviest down, and the last topic pools those left over.
+    """
+    common = sums.sum(0) / np.linalg.norm(sums.sum(0))
+    sums, groups = sums - np.outer(sums @ common, common), np.arange(len(sums))
+    while True:
+        lengths = np.linalg.norm(sums, axis=1)
+        units = sums / np.where(lengths > 0, lengths, 1)[:, None]
+        cosines = np.triu(units @ units.T, 1)
+        kept, joined = np.unravel_index(cosines.argmax(), cosines.shape)
+        if cosines[kept, joined] < _SAME_THEME:
+            ranks = np.argsort(np.argsort(-lengths, kind="stable"))
+            return np.minimum(ranks[groups], topics - 1).tolist()
+        sums[kept], sums[joined] = sums[kept] + sums[joined], 0
+        groups[groups == joined] = kept
+
+
 def _document_topics(weights: DataFrame, topics: int, seed: int) -> DataFrame:
-    """Each document's ``topic``. No document's row outgrows the hash buckets."""
+    """Each document's ``say`` and ``topic``. No document's row outgrows the hash buckets."""
     entries = F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("entries")
     documents = materialize(
         weights.groupBy(*_DOCUMENT, F.pmod(F.hash("term"), _HASH_BUCKETS).alias("bucket"))
         .agg(F.sum("weight").alias("weight"))
         .repartition(parallelism(weights.sparkSession), *_DOCUMENT)
         .groupBy(_DOCUMENT)
-        .agg(entries)
-        .select(*_DOCUMENT, _sparse_vector(F.col("entries")).alias("features"))
+        .agg(entries, F.sqrt(F.sum(F.pow("weight", 2))).alias("say"))
+        .select(*_DOCUMENT, "say", _sparse_vector(F.col("entries")).alias("features"))
     )
     if documents.isEmpty():
-        return documents.select(*_DOCUMENT, F.lit(0).alias("topic"))
-    # The block solver fails where there are fewer different documents than topics.
-    clustering = KMeans(k=topics, seed=seed, maxIter=_STEPS, solver="row", predictionCol="topic")
-    assigned = materialize(clustering.fit(documents).transform(documents).drop("features"))
+        return documents.select(*_DOCUMENT, "say", F.lit(0).alias("topic"))
+    # The block solver fails where there are fewer different documents than clusters.
+    clustering = KMeans(k=_CLUSTERS_PER_TOPIC * topics, seed=seed, maxIter=_STEPS, solver="row")
+    model = clustering.setDistanceMeasure("cosine").setWeightCol("say").fit(documents)
+    assigned = materialize(model.transform(documents).drop("features"))
     release(documents)
-    return assigned
+    centres = np.array(model.clusterCenters())
+    says = dict(assigned.groupBy("prediction").sum("say").collect())
+    masses = np.array([says.get(cluster, 0.0) for cluster in range(len(centres))])
+    topic = F.get(F.lit(_cluster_topics(centres * masses[:, None], topics)), "prediction")
+    return assigned.select(*_DOCUMENT, "say", topic.alias("topic"))
 
 
 def _themes(weights: DataFrame, documents: DataFrame) -> DataFrame:
     """Each ``term`` that is no background, the ``topic`` it leans to, and its ``weight`` there."""
-    sizes = documents.groupBy("topic").agg((F.count("*") / documents.count()).alias("size"))
+    total = documents.agg(F.sum("say")).first()[0] or 1.0
+    sizes = documents.groupBy("topic").agg((F.sum("say") / total).alias("size"))
     in_topics = (
         lookup(weights, documents, _DOCUMENT)
         .groupBy("term", "topic")
@@ -114,12 +151,14 @@ def _themes(weights: DataFrame, documents: DataFrame) -> DataFrame:
 
 def _labels(themes: DataFrame) -> DataFrame:
     leading = top_per_group(themes, ["topic"], [F.desc("weight"), "term"], _TERMS_IN_LABEL)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))
-    return leading.groupBy("topic").agg(F.array_join(in_order["term"], ", ").alias("top_terms"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term", "weight")))
+    least = _MIN_WEIGHT_IN_LABEL * F.max("weight")
+    telling = F.filter(in_order, lambda word: word["weight"] >= least)
+    return leading.groupBy("topic").agg(F.array_join(telling["term"], ", ").alias("top_terms"))
 
 
 def review_topics(
-    listings: DataFrame, reviews: DataFrame, topics: int = 20, seed: int = 1
+    listings: DataFrame, reviews: DataFrame, topics: int = 32, seed: int = 1
 ) -> DataFrame:
     """One row per category and topic that its reviews touch, labelled by the topic's ``top_terms``.
 

@@ -254,6 +254,15 @@ def test_a_theme_is_found_behind_twenty_thousand_commoner_words(spark):
     assert_one_theme_per_category(spark, {"TRIPS": ["ferry", "hostel", "visa"]}, 5, wordy)
 
 
+def test_topics_of_the_samples_tell_most_categories_apart(spark, sample_dir):
+    found, leaders = topics.query_review_topics(spark, sample_dir).collect(), {}
+    for row in sorted(found, key=lambda row: row.mentions):
+        leaders[row.topic] = row
+    in_own_category = sum(row.mentions for row in leaders.values())
+    assert in_own_category >= 0.8 * sum(row.mentions for row in found)
+    assert len({row.category for row in leaders.values()}) > 20
+
+
 def test_each_kind_of_manipulation_is_told_from_large_honest_apps(spark):
     generator, start, feed = random.Random(9), utc("2025-01-01"), []
 
