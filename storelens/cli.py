@@ -11,7 +11,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
 
@@ -106,11 +106,13 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=_SHOWN_WIDTH)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="storelens", description="App-store analytics on Spark.")
+def parser_for(
+    program: str, description: str, jobs: Mapping[str, Callable], queries: Mapping[str, Callable]
+) -> argparse.ArgumentParser:
+    """A parser with a command for each of these jobs, and one for the queries."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(dest="command", metavar="command", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         command = commands.add_parser(
             name.replace("_", "-"),
             help=_summary(job),
@@ -123,7 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="Run an analysis over the tables of a data folder.")
     names = query.add_subparsers(metavar="name", required=True)
-    for name, function in all_queries().items():
+    for name, function in queries.items():
         command = names.add_parser(name, help=_summary(function))
         command.add_argument("data_dir")
         command.add_argument("--output", help="write the whole result here as Parquet")
@@ -133,9 +135,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all store and flight commands."""
+    return parser_for("storelens", "App-store analytics on Spark.", all_jobs(), all_queries())
+
+
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one command and return its exit status."""
-    options = build_parser().parse_args(argv)
+    options = (parser or build_parser()).parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
