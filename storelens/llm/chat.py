@@ -40,6 +40,11 @@ def content_part(kind: str, **fields: Column) -> Column:
     )
 
 
+def with_text_as_parts(messages: DataFrame) -> DataFrame:
+    """Plain messages with their ``text`` as the only one of their ``parts``."""
+    return messages.withColumn("parts", F.array(content_part("text", text=F.col("text"))))
+
+
 def escape(text: Column) -> Column:
     """Put one more backslash between every ``<`` and ``|`` that only backslashes part."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"<(\\*+\|)", r"<\\$1")
@@ -238,9 +243,7 @@ def audit_conversations(messages: DataFrame) -> DataFrame:
     SHA-256 cannot be computed in pieces. So the few conversations of several segments are
     formatted and parsed in parallel, but each must then fit into one row.
     """
-    typed = messages.select(
-        "conv_id", "turn", "role", F.array(content_part("text", text=F.col("text"))).alias("parts")
-    )
+    typed = with_text_as_parts(messages).select("conv_id", "turn", "role", "parts")
     later = messages.where(segment_of(F.col("turn")) != 0)
     long_ids = materialize(later.select(F.col("conv_id").alias("long_id")).distinct())
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
