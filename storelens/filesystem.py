@@ -49,6 +49,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in name order."""
     system, location = _resolve(spark, pattern)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens import filesystem
 from storelens.session import parallelism
-from storelens.sinks.stored_tables import AppendTable
+from storelens.sinks.stored_tables import BatchLog
 
 
 class PartitionedTable:
@@ -26,7 +26,7 @@ class PartitionedTable:
         self.path = filesystem.absolute(spark, path)
         parent, _, name = self.path.rpartition("/")
         incoming = filesystem.join(parent, f"_{name}.incoming")
-        self._incoming = AppendTable(spark, incoming, schema, partition_by)
+        self._incoming = BatchLog(spark, incoming, schema, partition_by)
 
     def exists(self) -> bool:
         """Whether the table's folder is there."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,9 @@ from storelens.functions.times import micros
 from storelens.operators.skew import lookup
 from storelens.workspace import materialize, release
 
-_BATCH, _SNAPSHOT = "batch", "snapshot"
+_BATCH, _MERGED, _SNAPSHOT = "batch", "merged", "snapshot"
 _FOLDER_NUMBER = re.compile(r"-([0-9]+)-[0-9a-f]+$")
+_BATCH_OF_FILE = r"-([0-9]+)-[0-9a-f]+/[^/]+$"
 
 
 def within_range_of(batch: DataFrame, column: str, margin: timedelta = timedelta(0)) -> Column:
@@ -67,10 +69,12 @@ class _BatchFolders:
             raise ValueError(f"{self.path} is at batch {last_batch}, past batch {batch_id}")
         return batch_id == last_batch
 
+    def _complete(self, *kinds: str) -> list[str]:
+        pattern = filesystem.join(self.path, f"{{{','.join(kinds)}}}-*", filesystem.SUCCESS_MARKER)
+        return [marker.rpartition("/")[0] for marker in filesystem.glob(self.spark, pattern)]
+
     def _folders(self, kind: str) -> dict[int, str]:
-        pattern = filesystem.join(self.path, f"{kind}-*", filesystem.SUCCESS_MARKER)
-        folders = [marker.rpartition("/")[0] for marker in filesystem.glob(self.spark, pattern)]
-        return {int(_FOLDER_NUMBER.search(folder)[1]): folder for folder in folders}
+        return {int(_FOLDER_NUMBER.search(folder)[1]): folder for folder in self._complete(kind)}
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> filesystem.OwnFolder:
         folder = filesystem.OwnFolder(self.spark, self.path, f"{kind}-{number:010d}")
@@ -87,17 +91,120 @@ class _BatchFolders:
         return self.spark.range(1).where(F.lit(False)).select(nulls)
 
 
-class AppendTable(_BatchFolders):
-    """A table to which batches only add rows."""
+class BatchLog(_BatchFolders):
+    """Batches that stay in the folders they were written to."""
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch, unless it is stored already."""
         if not self._is_repeat(batch_id):
             self._write(_BATCH, batch_id, rows)
 
+
+class _Run(NamedTuple):
+    """A folder with the batches from ``first`` to ``last``, which were merged ``tier`` times."""
+
+    tier: int
+    first: int
+    last: int
+    path: str
+
+    @classmethod
+    def at(cls, path: str) -> _Run:
+        """The run that a folder's name describes."""
+        kind, *numbers, _ = path.rpartition("/")[2].split("-")
+        return cls(*map(int, numbers if kind == _MERGED else [0, *numbers, *numbers]), path)
+
+    def replaces(self, first: int, last: int) -> bool:
+        """Whether this run holds all those batches and more."""
+        return self.first <= first and last <= self.last and last - first < self.last - self.first
+
+
+class AppendTable(_BatchFolders):
+    """A table to which batches only add rows.
+
+    Whenever ``compact_every`` folders of one tier follow each other, they are merged into one of
+    the next tier. So the folders that a reader opens, and the times that a row is rewritten, grow
+    only with the logarithm of the number of batches. Folders that average ``large_bytes`` gain
+    nothing from merging, and stay as they are.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        compact_every: int = 16,
+        large_bytes: int = 256 * 2**20,
+    ) -> None:
+        if compact_every < 2:
+            raise ValueError("compact_every must be at least 2")
+        super().__init__(spark, path, schema)
+        self._merged_schema = f"{schema}, _batch bigint"
+        self._compact_every, self._large_bytes = compact_every, large_bytes
+        self._written: dict[tuple[int, int], filesystem.OwnFolder] = {}
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch, unless it is stored already."""
+        if not self._is_repeat(batch_id):
+            self._remember(self._write(_BATCH, batch_id, rows))
+        self._compact_if_due()
+
     def read(self, after: int = -1) -> DataFrame:
         """The rows of all batches, or of those after the given one."""
-        return self._read(path for number, path in self._folders(_BATCH).items() if number > after)
+        runs = [run for run in self._runs() if run.last > after]
+        return self._numbered(runs, after).drop("_batch")
+
+    def _remember(self, folder: filesystem.OwnFolder) -> _Run:
+        run = _Run.at(folder.path)
+        self._written[run.first, run.last] = folder
+        return run
+
+    def _runs(self) -> list[_Run]:
+        """The fewest folders that hold every batch once, in order."""
+        runs: list[_Run] = []
+        stored = map(_Run.at, self._complete(_BATCH, _MERGED))
+        for run in sorted(stored, key=lambda run: (run.first, -run.last)):
+            if not runs or run.first > runs[-1].last:
+                runs.append(run)
+        return runs
+
+    def _numbered(self, runs: Sequence[_Run], after: int = -1) -> DataFrame:
+        """The rows of these runs, each with the number of its ``_batch``."""
+        rows = self._read([]).withColumn("_batch", F.lit(None).cast("bigint"))
+        if single := [run.path for run in runs if not run.tier]:
+            number = F.regexp_extract("_metadata.file_path", _BATCH_OF_FILE, 1).cast("bigint")
+            rows = self._read(single).withColumn("_batch", number)
+        if merged := [run.path for run in runs if run.tier]:
+            stored = self.spark.read.schema(self._merged_schema).parquet(*merged)
+            rows = rows.unionByName(stored.where(F.col("_batch") > after))
+        return rows
+
+    def _is_due(self, runs: Sequence[_Run]) -> bool:
+        if len(runs) < self._compact_every or len({run.tier for run in runs}) > 1:
+            return False
+        size = sum(filesystem.size(self.spark, run.path) for run in runs)
+        return size < self._large_bytes * len(runs)
+
+    def _merge(self, runs: Sequence[_Run]) -> _Run:
+        """Rows stay in order of arrival, so that a filter on time still skips most of them."""
+        name = f"{_MERGED}-{runs[0].tier + 1}-{runs[0].first:010d}-{runs[-1].last:010d}"
+        folder = filesystem.OwnFolder(self.spark, self.path, name)
+        ordered = self._numbered(runs).repartitionByRange("_batch", F.xxhash64(*self._schema.names))
+        writer = ordered.sortWithinPartitions("_batch").write.options(**filesystem.MARK_SUCCESS)
+        writer.parquet(folder.path)
+        return self._remember(folder)
+
+    def _compact_if_due(self) -> None:
+        """The latest batch keeps its own folder, by which a repeat of it is known."""
+        runs, n = self._runs()[:-1], self._compact_every
+        if not self._is_due(runs[-n:]):
+            return
+        # Readers may still be on these runs. What this writer merged away earlier can go.
+        for span in [span for span in self._written if any(run.replaces(*span) for run in runs)]:
+            self._written.pop(span).remove()
+        runs[-n:] = [self._merge(runs[-n:])]
+        while self._is_due(runs[-n:]):
+            runs[-n:] = [self._merge(runs[-n:])]
 
 
 class KeyedTable(_BatchFolders):

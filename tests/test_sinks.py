@@ -74,6 +74,48 @@ def test_an_append_table_stores_each_batch_once(spark, rows, out):
     assert_rows(table.read(after=0), [("a", 1)])
 
 
+def folders_read(rows):
+    return {file.split("/")[-2].rpartition("-")[0] for file in rows.inputFiles()}
+
+
+def test_small_batches_are_merged_in_tiers_and_stay_readable_from_any_batch(spark, rows, out):
+    AppendTable(spark, str(out), SCHEMA).append(0, rows(("a", 0), ("a", 0)))
+    (of_earlier_run,) = out.iterdir()
+    table = AppendTable(spark, str(out), SCHEMA, compact_every=2)
+    for batch_id in (1, 2, 2, 5, 6, 7, 8):
+        table.append(batch_id, rows(("a", batch_id)))
+    assert folders_read(table.read()) == {
+        "merged-2-0000000000-0000000005",
+        "merged-1-0000000006-0000000007",
+        "batch-0000000008",
+    }
+    for after in (-1, 1, 6, 8):
+        expected = [("a", number) for number in (0, 0, 1, 2, 5, 6, 7, 8) if number > after]
+        assert_rows(AppendTable(spark, str(out), SCHEMA).read(after), expected)
+    assert of_earlier_run.exists() and not list(out.glob("batch-000000000[125]-*"))
+
+
+def test_large_batches_are_not_rewritten(spark, rows, out):
+    table = AppendTable(spark, str(out), SCHEMA, compact_every=2, large_bytes=1)
+    for batch_id in range(3):
+        table.append(batch_id, rows(("a", batch_id)))
+    assert not list(out.glob("merged-*"))
+
+
+def test_a_stopped_merge_is_ignored_and_done_again(spark, rows, out):
+    table = AppendTable(spark, str(out), SCHEMA)
+    for batch_id in range(3):
+        table.append(batch_id, rows(("a", batch_id)))
+    half_written = rows(("a", 0)).withColumn("_batch", F.lit(0).cast("bigint"))
+    unmarked = half_written.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet(str(out / "merged-1-0000000000-0000000001-0"))
+    expected = [("a", 0), ("a", 1), ("a", 2)]
+    assert_rows(table.read(), expected)
+    AppendTable(spark, str(out), SCHEMA, compact_every=2).append(2, rows(("a", 2)))
+    assert len(folders_read(table.read())) == 2
+    assert_rows(table.read(), expected)
+
+
 def test_a_writer_that_starts_over_is_refused(spark, rows, out):
     table = AppendTable(spark, str(out), SCHEMA)
     table.append(3, rows(("a", 1)))
