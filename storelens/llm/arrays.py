@@ -29,6 +29,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return places
 
 
+def cut_every(bounds: np.ndarray, size: int) -> np.ndarray:
+    """The bounds of the same elements, with each sequence cut after every ``size`` of them."""
+    pieces = -(-np.diff(bounds) // size)
+    starts = np.repeat(bounds[:-1], pieces) + size * ranges(np.zeros_like(pieces), pieces)
+    return np.append(starts, bounds[-1])
+
+
 def sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     """The sum of each sequence along the last axis. An empty sequence sums to zero."""
     totals = np.zeros((*values.shape[:-1], len(bounds) - 1), dtype)

@@ -1,4 +1,8 @@
-"""Forward-backward inference for a linear-chain conditional random field, many chains at once."""
+"""Forward-backward inference for a linear-chain conditional random field, many chains at once.
+
+Throughout, ``words`` holds a column number of ``potentials`` for each place, ``bounds`` cuts the
+places into chains, and ``transitions[a, b]`` is the score of label ``b`` following label ``a``.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,10 @@ from storelens.llm import arrays
 
 # No label is ruled out by more than this many nats, so that single precision cannot underflow.
 _FLOOR = -25.0
+# A message whose entries all change by less than this share has only been rounded differently.
+_SETTLED = 1e-5
+
+_Columns = np.ndarray | slice
 
 
 def potentials_of(scores: np.ndarray) -> np.ndarray:
@@ -15,37 +23,91 @@ def potentials_of(scores: np.ndarray) -> np.ndarray:
     return np.exp(np.maximum(scores - scores.max(0), _FLOOR), dtype=np.float32)
 
 
+def _normalised(messages: np.ndarray) -> np.ndarray:
+    return messages / messages.sum(0)
+
+
+class _Trellis:
+    """The forward and backward messages of all chains, a column per place in lockstep order."""
+
+    def __init__(
+        self, potentials: np.ndarray, words: np.ndarray, bounds: np.ndarray, transitions: np.ndarray
+    ) -> None:
+        places, steps = arrays.lockstep(bounds)
+        self._column_of = np.empty_like(places)
+        self._column_of[places] = np.arange(len(places))
+        self._factors = potentials_of(transitions.ravel()).reshape(transitions.shape)
+        self._local = potentials.take(words[places], axis=1)
+        self._moves = [
+            (slice(before, before + end - start), slice(start, end))
+            for before, start, end in zip(steps, steps[1:], steps[2:])
+        ]
+        self._forward, self._backward = self._local.copy(), np.ones_like(self._local)
+        for before, after in self._moves:
+            self._forward[:, after] = self._sent_forward(before, after)
+        for before, after in reversed(self._moves):
+            self._backward[:, before] = self._sent_back(after, before)
+
+    def _sent_forward(self, source: _Columns, target: _Columns) -> np.ndarray:
+        return _normalised(self._factors.T @ self._forward[:, source] * self._local[:, target])
+
+    def _sent_back(self, source: _Columns, _: _Columns) -> np.ndarray:
+        return _normalised(self._factors @ (self._local[:, source] * self._backward[:, source]))
+
+    def join(self, cuts: np.ndarray, bounds: np.ndarray) -> None:
+        """Join the chains that meet at the ``cuts``, so that only ``bounds`` part any.
+
+        Messages cross every cut both ways, and travel on until they change nothing.
+        """
+        is_open = np.ones(bounds[-1] + 1, bool)
+        is_open[bounds] = False
+        passes = [(self._forward, self._sent_forward, 1), (self._backward, self._sent_back, -1)]
+        for messages, sent, step in passes:
+            gaps = cuts
+            while len(gaps := gaps[is_open[gaps]]):
+                source, target = (self._column_of[gaps - 1], self._column_of[gaps])[::step]
+                old, new = _normalised(messages[:, target]), sent(source, target)
+                messages[:, target] = new
+                gaps = gaps[(np.abs(new - old) > _SETTLED * new).any(0)] + step
+
+    def probabilities(self) -> np.ndarray:
+        """The probability of each label at each place, in the places' own order."""
+        return _normalised(self._forward * self._backward).take(self._column_of, axis=1)
+
+    def transition_counts(self) -> np.ndarray:
+        """How often each label is expected to follow each label."""
+        pairs = np.zeros_like(self._factors)
+        for before, after in self._moves:
+            behind = self._forward[:, before]
+            ahead = self._local[:, after] * self._backward[:, after]
+            pairs += behind / (behind * (self._factors @ ahead)).sum(0) @ ahead.T
+        return pairs * self._factors
+
+
 def forward_backward(
     potentials: np.ndarray, words: np.ndarray, bounds: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each label at each place, and the expected count of each transition.
 
-    ``words`` holds a column number of ``potentials`` for each place, and ``bounds`` cuts the places
-    into chains. ``transitions[a, b]`` is the score of label ``b`` following label ``a``.
+    It takes one array operation per place of the longest chain, so chains should be short.
+    """
+    trellis = _Trellis(potentials, words, bounds, transitions)
+    return trellis.probabilities(), trellis.transition_counts()
+
+
+def label_probabilities(
+    potentials: np.ndarray,
+    words: np.ndarray,
+    bounds: np.ndarray,
+    transitions: np.ndarray,
+    stride: int = 128,
+) -> np.ndarray:
+    """The probabilities of :func:`forward_backward`, for chains of any length.
+
+    Stretches of ``stride`` places are walked side by side and then joined. Their length does not
+    affect the result.
     """
-    factors = np.exp(np.maximum(transitions - transitions.max(), _FLOOR), dtype=np.float32)
-    places, steps = arrays.lockstep(bounds)
-    local = potentials.take(words[places], axis=1)
-    moves = [
-        (slice(before, before + end - start), slice(start, end))
-        for before, start, end in zip(steps, steps[1:], steps[2:])
-    ]
-
-    forward = local.copy()
-    for before, here in moves:
-        reached = factors.T @ forward[:, before] * local[:, here]
-        np.divide(reached, reached.sum(0), out=forward[:, here])
-
-    backward, pairs = np.ones_like(local), np.zeros_like(factors)
-    for before, here in reversed(moves):
-        ahead = local[:, here] * backward[:, here]
-        behind = factors @ ahead
-        scale = 1 / (forward[:, before] * behind).sum(0)
-        np.multiply(behind, scale, out=backward[:, before])
-        pairs += forward[:, before] * scale @ ahead.T
-
-    forward *= backward
-    forward /= forward.sum(0)
-    original = np.empty_like(places)
-    original[places] = np.arange(len(places))
-    return forward.take(original, axis=1), pairs * factors
+    stretches = arrays.cut_every(bounds, stride)
+    trellis = _Trellis(potentials, words, stretches, transitions)
+    trellis.join(stretches, bounds)
+    return trellis.probabilities()

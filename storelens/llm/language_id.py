@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm import arrays
 from storelens.llm.batches import Keep, annotate, map_slices, named, text_of, unused_name
-from storelens.llm.crf import forward_backward, potentials_of
+from storelens.llm.crf import forward_backward, label_probabilities, potentials_of
 from storelens.llm.sampling import Sample, labelled_sample
 from storelens.llm.words import Words, to_slots
 
@@ -34,8 +34,6 @@ LANGUAGE = (
 
 AFFIX_LENGTHS = (1, 2, 4)
 NGRAM_LENGTHS = (2, 3)
-# A longer text is labelled as several consecutive chains.
-CHAIN_WORDS = 128
 
 _FEATURE_BITS = 17
 _SHARD_BYTES = 2 << 20
@@ -91,13 +89,6 @@ class _Features:
         return np.concatenate(slots), np.concatenate(owners)
 
 
-def _chains(bounds: np.ndarray, size: int) -> np.ndarray:
-    """The bounds of the same places, with each sequence cut after every ``size`` of them."""
-    pieces = -(-np.diff(bounds) // size)
-    starts = np.repeat(bounds[:-1], pieces) + size * arrays.ranges(np.zeros_like(pieces), pieces)
-    return np.append(starts, bounds[-1])
-
-
 def _segments(words: Words, labels: np.ndarray, names: pa.Array) -> pa.Array:
     """Each text's maximal runs of words with one label."""
     edges = np.union1d(np.flatnonzero(np.diff(labels)) + 1, words.bounds)
@@ -121,13 +112,12 @@ class LanguageModel:
     transitions: np.ndarray
 
     def word_probabilities(self, words: Words) -> np.ndarray:
-        """The probability of each language, by row, for each word."""
+        """The probability of each language, by row, for each word given its whole text."""
         if not self.languages:
             return np.zeros((1, len(words)))
         features = _Features(words, self.lexicon)
         potentials = potentials_of(features.scores(self.weights))
-        chains = _chains(words.bounds, CHAIN_WORDS)
-        return forward_backward(potentials, features.word_at, chains, self.transitions)[0]
+        return label_probabilities(potentials, features.word_at, words.bounds, self.transitions)
 
     def identify(self, texts: pa.Array) -> pa.Array:
         """A ``LANGUAGE`` value for each text."""
@@ -205,7 +195,7 @@ def _fit_shard(lexicon: Lexicon, n_labels: int, shard: pa.Table) -> pa.Table:
         for batch in np.array_split(_spliced(words.bounds, random), n_batches):
             slots, owners = features.of_words(features.word_at[batch])
             scores = [np.bincount(owners, row) for row in weights.values.take(slots, axis=0).T]
-            chains = _chains(np.array([0, len(batch)]), _TRAINING_CHAIN_WORDS)
+            chains = arrays.cut_every(np.array([0, len(batch)]), _TRAINING_CHAIN_WORDS)
             expected, expected_pairs = forward_backward(
                 potentials_of(np.array(scores)), np.arange(len(batch)), chains, transitions.values
             )
