@@ -35,6 +35,27 @@ def _of_label(values: list[int]) -> Column:
     return F.get(F.lit(values).cast("array<bigint>"), F.col("label"))
 
 
+def _least_draws(drawn: DataFrame, totals: list[int], per_label: int) -> tuple[DataFrame, int]:
+    """Store about ``per_label`` different texts of each label, and give their bytes.
+
+    The share to draw is first guessed from a label's rows. Where those are mostly copies or null,
+    that finds too few texts, and the share grows until it has half of them or all there are.
+    """
+    shares = [_DRAWS * min(per_label, total) // total for total in totals]
+    counts = [F.count_if(F.col("label") == number) for number in range(len(totals))]
+    while True:
+        chosen = drawn.where(F.col("draw") < _of_label(shares)).distinct()
+        stored, (n_bytes, *sizes) = materialize_with(chosen, F.sum(F.octet_length("text")), *counts)
+        wider = [
+            min(_DRAWS, share * max(2, per_label // (size + 1))) if 2 * size < per_label else share
+            for share, size in zip(shares, sizes)
+        ]
+        if wider == shares:
+            return stored, n_bytes or 0
+        release(stored)
+        shares = wider
+
+
 @contextmanager
 def labelled_sample(
     rows: DataFrame, text: Column, label: Column, per_label: int
@@ -53,10 +74,7 @@ def labelled_sample(
     drawn = labelled.where("text IS NOT NULL").select(
         "text", place.cast("int").alias("label"), F.pmod(F.xxhash64("text"), _DRAWS).alias("draw")
     )
-    shares = [_DRAWS * min(per_label, total) // total for total in totals]
-    stored, (n_bytes,) = materialize_with(
-        drawn.where(F.col("draw") < _of_label(shares)).distinct(), F.sum(F.octet_length("text"))
-    )
+    stored, n_bytes = _least_draws(drawn, totals, per_label)
     try:
         sampled = stored
         if max(totals, default=0) > per_label:
@@ -64,7 +82,7 @@ def labelled_sample(
             surplus = dict(stored.groupBy("label").agg(first_surplus).dropna().collect())
             limits = [surplus.get(number, _DRAWS) for number in range(len(labels))]
             sampled = stored.where(F.col("draw") < _of_label(limits))
-        yield Sample(sampled, labels, totals, n_bytes or 0)
+        yield Sample(sampled, labels, totals, n_bytes)
     finally:
         release(stored)
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.llm.corpus import held_out_for_language, held_out_for_toxicity, read_corpus_table
-from storelens.llm.crf import forward_backward, potentials_of
+from storelens.llm.crf import forward_backward, label_probabilities, potentials_of
 from storelens.llm.language_id import filter_by_language, fit_language_model, identify_language
 from storelens.llm.queries import query_language, query_toxicity
 from storelens.llm.sampling import labelled_sample
@@ -50,6 +50,15 @@ def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
     assert drawn[0] == drawn[1] and len(sizes) == 8 and 30 <= sizes.min() <= sizes.max() == 50
 
 
+def test_copies_and_null_texts_do_not_crowd_a_label_out_of_the_sample(spark):
+    text = "CASE id % 3 WHEN 0 THEN string(id % 5) WHEN 1 THEN if(id < 60, string(id), NULL)"
+    rows = spark.range(90_000).selectExpr(f"{text} ELSE string(id % 1000) END AS text", "id % 3 k")
+    with labelled_sample(rows, F.col("text"), F.col("k"), 50) as sample:
+        sizes = np.bincount([row.label for row in sample.rows.collect()], minlength=3)
+    assert sizes[:2].tolist() == [5, 20] and 25 <= sizes[2] <= 50
+    assert sample.totals == [30_000] * 3
+
+
 def test_a_few_insults_mark_a_long_text_even_in_unseen_forms(spark):
     # The insults are made-up words.
     rng, seen, unseen = random.Random(8), ["blorkish", "blorked", "zounder"], ["BLORKING"]
@@ -117,6 +126,20 @@ def test_forward_backward_equals_summing_over_all_labellings():
     np.testing.assert_allclose(pairs, expected_pairs, atol=1e-5)
 
 
+@pytest.mark.parametrize("stride", [1, 7, 128])
+@pytest.mark.parametrize(("evidence", "stickiness"), [(0.02, 8), (3, 2), (40, 40)])
+def test_long_chains_are_labelled_as_if_walked_whole(stride, evidence, stickiness):
+    rng = np.random.default_rng(17)
+    potentials = potentials_of(evidence * rng.normal(size=(3, 50)))
+    transitions = stickiness * np.eye(3) + rng.normal(size=(3, 3))
+    chains = rng.integers(0, 50, 900), np.array([0, 0, 1, 129, 129, 385, 900])
+    np.testing.assert_allclose(
+        label_probabilities(potentials, *chains, transitions, stride),
+        forward_backward(potentials, *chains, transitions)[0],
+        atol=1e-4,
+    )
+
+
 @pytest.fixture(scope="module")
 def languages(spark):
     rng = random.Random(10)
@@ -134,6 +157,14 @@ def test_code_switched_text_is_cut_where_the_language_changes(spark, languages):
     assert found.lang == "en" and found.score == pytest.approx(1 - 13 / found.n_words, abs=0.03)
 
 
+def test_neighbours_settle_unknown_words_wherever_they_stand(languages):
+    german = PROSE["de"].split() * 20
+    texts = [" ".join([*german[-length:], "ꙮ"]) for length in range(40, 300)]
+    words = Words(pa.array(texts))
+    of_last = languages.word_probabilities(words)[:, words.bounds[1:] - 1]
+    assert np.ptp(of_last, axis=1).max() < 1e-4 and of_last[0].min() > 0.6
+
+
 def test_the_whole_text_counts_and_only_letterless_ones_are_undetermined(spark, languages):
     rng = random.Random(11)
     texts = [f"{prose('en', 20_000, rng)} {prose('fr', 30_000, rng)}", "12 ́", *ODD_TEXTS]
