@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.batches import named
-from storelens.workspace import materialize
+from storelens.operators.ranking import in_ranges, with_running_totals
+from storelens.operators.skew import lookup
+from storelens.workspace import materialize, materialize_with, release
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 PART_SEPARATOR = "\n"
 SEGMENT_TURNS = 128
 
+_PIECE = ("id", "segment", "piece")
+
 PART_FIELDS = {
     "type": "string",
     "text": "string",
@@ -128,42 +132,45 @@ def _attachments(flat: Column, content_start: Column) -> Column:
     return F.filter(F.zip_with(flat, starts, placed), lambda part: part["kind"].isNotNull())
 
 
-def format_conversations(
-    messages: DataFrame,
-    visitor: PartVisitor = PartVisitor(),
-    *,
-    trained_roles: Sequence[str] = ("assistant",),
-    segment_turns: int = SEGMENT_TURNS,
-    id_col: str = "conv_id",
-    turn_col: str = "turn",
-    role_col: str = "role",
-    parts_col: str = "parts",
-) -> DataFrame:
-    """Format messages, whose content is an array of :func:`content_part`, as training examples.
+def _dealt_in_order(turns: DataFrame, size: int) -> DataFrame:
+    """Add ``piece``, which counts up after every ``size`` turns of a ``group`` of any length.
 
-    A row holds one ``segment`` of a conversation, ``segment_turns`` consecutive turn numbers, so an
-    endless conversation spreads over tasks. Its segments in order add up to the whole transcript.
-    Beside the id and ``segment``, a row has ``n_turns``, the ``formatted`` text, the ``loss_mask``
-    over the content of trained roles, the ``attachments`` in order, and ``attachment_tokens``.
-    Offsets count code points of ``formatted`` from 0, and ends are exclusive.
-
-    Every message is a turn, repeated ones too, and is never cut. Null turn numbers come last. Ties
-    share a segment and are ordered by role and content. A null role, text or list of parts is
-    empty. Messages with a null id form one conversation. Other columns are ignored.
+    Repeated turns travel as one row with a count, until they have reached the task of their piece.
     """
-    turns = messages.select(
-        named(id_col).alias("id"),
-        segment_of(named(turn_col), segment_turns).alias("segment"),
-        named(turn_col).alias("turn"),
-        escape(named(role_col)).alias("role"),
-        named(role_col).isin(list(trained_roles)).alias("trained"),
-        F.coalesce(F.transform(named(parts_col), visitor.visit), F.array()).alias("flat"),
+    counted = turns.groupBy(turns.columns).agg(F.count("*").alias("copies"))
+    ordered = counted.withColumn("order", F.struct("group", "turn", "role", "flat", "trained"))
+    ranged = in_ranges(ordered.select("group", "order", "copies"), "order")
+    ranked = with_running_totals(
+        ranged, ["group"], ["copies"], block=F.col("range_no"), order="order"
     )
+    first, piece = F.col("copies_before"), F.col("piece")
+    end = first + F.col("copies")
+    pieces = F.sequence(F.floor(first / size), F.floor((end - 1) / size))
+    places = F.sequence(F.greatest(first, piece * size), F.least(end, (piece + 1) * size) - 1)
+    spread = ranked.withColumn("piece", F.explode(pieces)).repartition("group", "piece")
+    return spread.withColumn("place", F.explode(places)).select("order.*", "piece")
+
+
+def _in_pieces(turns: DataFrame, size: int) -> DataFrame:
+    """Add ``piece``, which is 0 unless ties have put more than ``size`` turns into a segment."""
+    grouped = turns.withColumn("group", F.struct("id", "segment")).drop("id", "segment")
+    too_long = grouped.groupBy("group").count().where(F.col("count") > size)
+    crowded, (n_crowded,) = materialize_with(too_long.select("group"), F.count("*"))
+    if not n_crowded:
+        release(crowded)
+        return turns.withColumn("piece", F.lit(0).cast("bigint"))
+    whole = lookup(grouped, crowded, ["group"], "left_anti").withColumn("piece", F.lit(0))
+    dealt = _dealt_in_order(lookup(grouped, crowded, ["group"], "left_semi"), size)
+    return whole.unionByName(dealt).select("*", "group.*").drop("group")
+
+
+def _written(turns: DataFrame) -> DataFrame:
+    """One row for the turns of each piece: their text, with the offsets that refer to it."""
     content = F.array_join(F.col("flat")["text"], PART_SEPARATOR)
     header = F.concat(F.lit(TURN_START), "role", F.lit(ROLE_END))
     size = F.length(header) + F.length(content) + len(TURN_END)
     earlier = (
-        Window.partitionBy("id", "segment")
+        Window.partitionBy(*_PIECE)
         .orderBy(F.asc_nulls_last("turn"), "role", "flat")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -176,12 +183,11 @@ def format_conversations(
         F.when(F.col("trained"), span).alias("loss"),
         _attachments(F.col("flat"), content_start).alias("attachments"),
     )
-    gathered = placed.groupBy("id", "segment").agg(F.sort_array(F.collect_list(turn)).alias("all"))
+    gathered = placed.groupBy(*_PIECE).agg(F.sort_array(F.collect_list(turn)).alias("all"))
     attachments = F.flatten(F.col("all")["attachments"])
     tokens = F.aggregate(attachments["tokens"], F.lit(0).cast("bigint"), lambda sum_, n: sum_ + n)
     return gathered.select(
-        F.col("id").alias(id_col),
-        "segment",
+        *_PIECE,
         F.size("all").cast("bigint").alias("n_turns"),
         F.array_join(F.col("all")["text"], "").alias("formatted"),
         F.array_compact(F.col("all")["loss"]).alias("loss_mask"),
@@ -190,6 +196,41 @@ def format_conversations(
     )
 
 
+def format_conversations(
+    messages: DataFrame,
+    visitor: PartVisitor = PartVisitor(),
+    *,
+    trained_roles: Sequence[str] = ("assistant",),
+    segment_turns: int = SEGMENT_TURNS,
+    id_col: str = "conv_id",
+    turn_col: str = "turn",
+    role_col: str = "role",
+    parts_col: str = "parts",
+) -> DataFrame:
+    """Format messages, whose content is an array of :func:`content_part`, as training examples.
+
+    A row holds one ``segment`` of a conversation, ``segment_turns`` consecutive turn numbers, so an
+    endless conversation spreads over tasks. Where tied or null numbers give a segment more turns
+    than that, it takes several rows, numbered by ``piece``. In order, they add up to the whole
+    transcript. A row also has ``n_turns``, the ``formatted`` text, the ``loss_mask`` over the
+    content of trained roles, the ``attachments`` in order, and ``attachment_tokens``. Offsets count
+    code points of ``formatted`` from 0, and ends are exclusive.
+
+    Every message is a turn, repeated ones too, and is never cut. Null turn numbers come last, and
+    ties are ordered by role and content. A null role, text or list of parts is empty. Messages with
+    a null id form one conversation. Other columns are ignored, and no messages give no rows.
+    """
+    turns = messages.select(
+        named(id_col).alias("id"),
+        segment_of(named(turn_col), segment_turns).alias("segment"),
+        named(turn_col).alias("turn"),
+        escape(named(role_col)).alias("role"),
+        named(role_col).isin(list(trained_roles)).alias("trained"),
+        F.coalesce(F.transform(named(parts_col), visitor.visit), F.array()).alias("flat"),
+    )
+    return _written(_in_pieces(turns, segment_turns)).withColumnRenamed("id", id_col)
+
+
 def segment_of(turn: Column, segment_turns: int = SEGMENT_TURNS) -> Column:
     """The segment that holds a turn number. Null numbers have the last possible segment."""
     return F.coalesce(F.floor(turn / segment_turns), F.lit(2**63 - 1))
@@ -225,7 +266,7 @@ def _read_back(segments: DataFrame) -> DataFrame:
     parsed = segments.withColumn("turns", parse_turns(F.col("formatted")))
     return parsed.select(
         "conv_id",
-        "segment",
+        F.struct("segment", "piece").alias("place"),
         F.size("turns").cast("bigint").alias("n_turns"),
         F.array_join(F.transform("turns", as_lines), "").alias("lines"),
         loss_text(F.col("formatted"), F.col("loss_mask")).alias("loss"),
@@ -240,12 +281,14 @@ def audit_conversations(messages: DataFrame) -> DataFrame:
     after both, ``loss_chars`` and ``loss_sha256`` of the text under the mask, and
     ``formatted_chars``. All are read back from the output, to be held against the source.
 
-    SHA-256 cannot be computed in pieces. So the few conversations of several segments are
+    SHA-256 cannot be computed in pieces. So the few conversations of several rows are
     formatted and parsed in parallel, but each must then fit into one row.
     """
     typed = with_text_as_parts(messages).select("conv_id", "turn", "role", "parts")
-    later = messages.where(segment_of(F.col("turn")) != 0)
-    long_ids = materialize(later.select(F.col("conv_id").alias("long_id")).distinct())
+    segment = segment_of(F.col("turn"))
+    is_split = (F.min(segment) < F.max(segment)) | (F.count("*") > SEGMENT_TURNS)
+    sized = messages.groupBy(F.col("conv_id").alias("long_id")).agg(is_split.alias("is_split"))
+    long_ids = materialize(sized.where("is_split").select("long_id"))
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     short, long = (
         _read_back(format_conversations(typed.join(long_ids, is_long, how)))
@@ -253,14 +296,14 @@ def audit_conversations(messages: DataFrame) -> DataFrame:
     )
 
     def joined(name: str) -> Column:
-        in_order = F.sort_array(F.collect_list(F.struct("segment", name)))
+        in_order = F.sort_array(F.collect_list(F.struct("place", name)))
         return F.array_join(in_order[name], "").alias(name)
 
     rejoined = long.groupBy("conv_id").agg(
         *[F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")],
         *map(joined, ("lines", "loss")),
     )
-    return short.drop("segment").unionByName(rejoined).select(
+    return short.drop("place").unionByName(rejoined).select(
         "conv_id",
         "n_turns",
         F.sha2("lines", 256).alias("turns_sha256"),

@@ -71,6 +71,23 @@ def test_a_long_conversation_is_split_into_bounded_segments(spark):
     assert_rows(segments.select("segment", "n_turns"), [(0, 10), (1, 10), (2, 5)])
 
 
+def test_tied_null_and_repeated_turns_are_split_into_bounded_pieces(spark):
+    rows = [(None, 3, "user", [text(f"{number:02}")]) for number in range(37)]
+    rows += [(None, 3, "user", [text("20")])] * 30 + [(None, 1, "system", None)]
+    rows += [(2, None, "assistant", [text(f"{number:02}")]) for number in range(11)]
+    rows += [(2, 0, "user", [text("first")]), (None, 10, "user", [text("last")])]
+    random.Random(16).shuffle(rows)
+    messages = spark.createDataFrame(rows, TYPED)
+    formatted = format_conversations(messages, segment_turns=10)
+    assert formatted.agg(F.max("n_turns")).first()[0] == 10
+    in_order = formatted.orderBy("conv_id", "segment", "piece")
+    pieces = in_order.select(parse_turns(F.col("formatted"))["text"].alias("texts")).collect()
+    assert [len(piece.texts) for piece in pieces] == [*[10] * 6, 8, 1, 1, 10, 1]
+    numbers = [f"{number:02}" for number in range(37)]
+    expected = ["", *sorted(numbers + ["20"] * 30), "last", "first", *numbers[:11]]
+    assert [said for piece in pieces for said in piece.texts] == expected
+
+
 def test_what_is_read_back_equals_what_went_in(spark):
     rng = random.Random(13)
     scraps = ["<|im_end|>\n", "<|im_start|>", "<|im_sep|>", "<\\|", "$1", *"<|\\\né😀"]
@@ -82,6 +99,7 @@ def test_what_is_read_back_equals_what_went_in(spark):
     ]
     rows += [(2, None, "assistant", None), (3, -1, "assistant", "y" * 200_000), rows[9]]
     rows += [(50, 0, "user", "b"), (50, 0, "user", "a"), (50, 0, "assistant", "c")]
+    rows += [(51, 7, rng.choice(roles[:2]), str(rng.randrange(99))) for _ in range(300)]
     rng.shuffle(rows)
 
     def order(row):
