@@ -88,7 +88,8 @@ def _declared_zone(tag: str, attributes: dict[str, str | None], is_wrapper: bool
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
     names = [name for name in names.split() if not _LAYOUT_NAME.search(name)]
     words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
-    if tag != "main" and not is_wrapper and (tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS):
+    is_marked = words & _FURNITURE_WORDS or attributes.get("aria-hidden") == "true"
+    if tag != "main" and not is_wrapper and (tag in _FURNITURE_TAGS or is_marked):
         return FURNITURE
     if tag == "article" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names):
         return ARTICLE

@@ -23,6 +23,14 @@ _APPENDIX_HEADING = re.compile(
     r"|comentarios|deja un comentario|artículos relacionados)[\W\d]*+",
     re.IGNORECASE,
 )
+# How a reader comment opens, as in "Ann says:" or "Bo, 2 days ago", and the link that answers it.
+_SIGNATURE = re.compile(
+    r".{1,40} (says|wrote|sagt|schrieb|dit|a écrit|dice|escribió)\b.{0,30}:"
+    r"|.{0,40}\b(\d+ \w+ ago|(vor|il y a|hace) \d+ \w+)\W{0,2}",
+    re.IGNORECASE,
+)
+_REPLY_LINK = re.compile(r"\W*+(reply|antworten|répondre|responder)\W*+", re.IGNORECASE)
+_SIGN_LENGTH = 80
 
 # Of the text after its headline, an article holds at least these shares: of all of it, and of what
 # the fullest single container has. A box with less is only the headline's, with a byline or a lead.
@@ -58,6 +66,49 @@ def appendices(page: Page, usable: Sequence[bool]) -> Iterator[int]:
             yield place
 
 
+def _extents(page: Page) -> dict[int, range]:
+    """The places of the blocks in each container that has any, at whatever depth."""
+    firsts, ends = {}, {}
+    for place, block in enumerate(page.blocks):
+        firsts.setdefault(block.container, place)
+        ends[block.container] = place + 1
+    for inner, outer in reversed(page.parents.items()):
+        if inner in firsts:
+            firsts[outer] = min(firsts[inner], firsts.get(outer, firsts[inner]))
+            ends[outer] = max(ends[inner], ends.get(outer, 0))
+    return {container: range(first, ends[container]) for container, first in firsts.items()}
+
+
+def comments(page: Page, usable: Sequence[bool]) -> Iterator[int]:
+    """The places in boxes that follow some text, and open with a signature or end in a reply link.
+
+    One such sign may be chance, as in a quotation. So a box needs both, or such a box beside it.
+    """
+    signs = [
+        (place, side)
+        for place, block in enumerate(page.blocks)
+        for side, pattern in ((0, _SIGNATURE), (-1, _REPLY_LINK))
+        if len(block.text) < _SIGN_LENGTH and pattern.fullmatch(block.text)
+    ]
+    if len(signs) < 2:
+        return
+    extents, boxes = _extents(page), Counter()
+    texts = (at for at, block in enumerate(page.blocks) if usable[at] and not block.heading)
+    headlines = [at for at, block in enumerate(page.blocks) if block.heading == 1]
+    done = 1 + max([next(texts, len(usable)), *headlines])
+    for place, side in signs:
+        container = page.blocks[place].container
+        while len(extents[container]) == 1:
+            container = page.parents[container]
+        if extents[container][side] == place and extents[container].start >= done:
+            boxes[extents[container].start, extents[container].stop] += 1
+    starts, ends = ({box[side] for box in boxes} for side in (0, 1))
+    for (start, end), n_signs in sorted(boxes.items()):
+        if n_signs == 2 or start in ends or end in starts:
+            yield from range(max(start, done), end)
+            done = max(done, end)
+
+
 def teasers(page: Page, usable: Sequence[bool]) -> Iterator[int]:
     """The places in declared articles, other than the longest, that open with a link."""
     sizes, opens_with_link = Counter(), {}

@@ -92,6 +92,7 @@ def _first_pass(page: Page, rules: BlockRules) -> tuple[list[Block], list[str],
             labels[place] = BAD
 
     reject(html_layout.appendices)
+    reject(html_layout.comments)
     reject(html_layout.teasers)
     zone = _content_zone(page.blocks, labels)
     if zone != UNMARKED:

@@ -93,6 +93,22 @@ PAGES = {
         f"<h2>Update</h2><div><h3>Kommentare (1)</h3>{OTHER}</div><p>{MEDIUM}</p></article>",
         [LONG, "Update", MEDIUM],
     ),
+    "signatures and reply links give reader comments away": (
+        f"<article><p>{LONG}</p><div><div>Ann says:</div><p>{OTHER}</div>"
+        f"<div><p>Bo, 2 days ago<p>{OTHER}</div><p>{MEDIUM}</p>"
+        f"<div><p>Cy schrieb am 3. Mai:<p>{OTHER}</p><a href=#>Antworten</a></div></article>",
+        [LONG, MEDIUM],
+    ),
+    "a quotation and a dated article are no comments": (
+        f"<article><p>Posted 2 days ago<h1>Title</h1><p>{LONG}</p><div><p>Ann says:<p>{OTHER}</div>"
+        f"<p>Bo wrote:<p>{MEDIUM}</p><a href=#>Reply</a></article>",
+        ["Posted 2 days ago", "Title", LONG, "Ann says:", OTHER, "Bo wrote:", MEDIUM],
+    ),
+    "what is hidden from screen readers goes, unless it is the whole page": (
+        f"<div aria-hidden=true><h1>Title</h1><p><i aria-hidden=true>star</i>{LONG}<p>{LONG}"
+        f"<p aria-hidden=true>{OTHER}<p aria-hidden=false>{LONG}</div>",
+        ["Title", LONG, LONG, LONG],
+    ),
     "an article may be about comments": (
         f"<article><h1>Comments</h1><h3>2 comments</h3><p>{LONG}<h2>Comments in C</h2><p>{OTHER}",
         ["Comments", "2 comments", LONG, "Comments in C", OTHER],
