@@ -113,8 +113,8 @@ def _blocks(rows: np.ndarray, matrix: np.ndarray, axes: _Axes) -> list[_Block]:
 
 def _linked_rows(
     left: _Block, right: _Block, stops: list[int], threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows of two blocks whose cosine reaches the threshold."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of two blocks that no bound rules out, and which of them reach the threshold."""
     down, across = np.arange(len(left.rows)), np.arange(len(right.rows))
     products = None
     for step, (start, stop) in enumerate(zip([0, *stops], stops)):
@@ -126,12 +126,11 @@ def _linked_rows(
         live_down, live_across = possible.any(1), possible.any(0)
         down, across = down[live_down], across[live_across]
         if not len(down):
-            return down, across
-        products = products[live_down][:, live_across]
+            return down, across, np.empty((0, 0), bool)
+        products = products.compress(live_down, 0).compress(live_across, 1)
     first, second = left.exact[down], right.exact[across]
     norms = np.sqrt(np.outer(np.square(first).sum(1), np.square(second).sum(1)))
-    in_first, in_second = np.nonzero(first @ second.T / norms >= threshold)
-    return left.rows[down[in_first]], right.rows[across[in_second]]
+    return left.rows[down], right.rows[across], first @ second.T / norms >= threshold
 
 
 def _compare_tiles(axes: _Axes, threshold: float, gap: int, tiles: pa.Table) -> pa.Table:
@@ -144,12 +143,12 @@ def _compare_tiles(axes: _Axes, threshold: float, gap: int, tiles: pa.Table) ->
         upper_blocks = _blocks(rows[upper], matrix[upper], axes)
         for place, left in enumerate(lower_blocks):
             for right in upper_blocks if gap else lower_blocks[place:]:
-                first, second = _linked_rows(left, right, stops, threshold)
+                first, second, linked = _linked_rows(left, right, stops, threshold)
                 if left is right:
-                    first, second = first[first < second], second[first < second]
-                np.add.at(n_links, first, copies[second])
-                np.add.at(n_links, second, copies[first])
-                forest.link(first, second)
+                    linked &= first[:, None] < second
+                n_links[first] += linked @ copies[second]
+                n_links[second] += np.einsum("i,ij->j", copies[first], linked)
+                forest.link_where(first, second, linked)
     found = pa.table({"node": nodes, "other": nodes[forest.roots], "n_links": n_links})
     return found.filter(n_links > 0)
 

@@ -32,6 +32,17 @@ class Forest:
             while not np.array_equal(higher := self.roots[self.roots], self.roots):
                 self.roots = higher
 
+    def link_where(self, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> None:
+        """Merge the sets of ``left[i]`` and ``right[j]`` wherever ``linked[i, j]``.
+
+        A pass takes one pair per row and column, so a dense matrix never becomes a list of pairs.
+        """
+        while (apart := linked & (self.roots[left, None] != self.roots[right])).any():
+            rows = np.flatnonzero(apart.any(1))
+            columns = np.flatnonzero(apart.any(0))
+            self.link(left[rows], right[apart.argmax(1)[rows]])
+            self.link(left[apart.argmax(0)[columns]], right[columns])
+
 
 def with_group_leader(nodes: DataFrame, links: DataFrame, order_col: str) -> DataFrame:
     """Add ``leader``, the least value of ``order_col`` among all nodes that a node can reach.
