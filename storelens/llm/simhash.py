@@ -4,6 +4,9 @@ Two 64-bit fingerprints that differ in at most ``k`` bits agree in at least ``8
 bytes. So the index lists the different fingerprints by (position, byte). Within a list, each pair's
 shared bytes are tallied, and only pairs that reach that minimum have their bits compared. No link
 is missed, and pairs exist only inside a task's arrays, never as rows.
+
+A large group of near copies crowds a few lists. One linear pass connects most of such a group, and
+members that are known to be connected are not tallied against each other again.
 """
 
 from __future__ import annotations
@@ -16,17 +19,20 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm import arrays
 from storelens.llm.batches import Keep, annotate, named, unused_name
 from storelens.llm.linking import Forest, with_group_leader
+from storelens.operators.components import connected_components
 from storelens.operators.skew import lookup
 from storelens.workspace import materialize, materialize_with
 
 _BYTES = 8
 _SEED = 42
+# From so many times the usual size of a list, looking for its core costs less than it can save.
+_CROWDING = 4
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -107,17 +113,23 @@ def _postings(nodes: DataFrame, n_nodes: int, rules: SimHashRules) -> DataFrame:
     return nodes.select("node", F.explode(F.array(lists)).alias("list"))
 
 
+def _chunk_of_node(n_chunks: Column) -> Column:
+    return F.pmod(F.xxhash64("list", "node"), n_chunks)
+
+
 def _cells(postings: DataFrame, list_size: int) -> DataFrame:
-    """Postings by ``cell``: a whole list, or two of the chunks into which a long list is cut."""
-    chunks = F.ceil(2 * F.col("count") / list_size).alias("chunks")
-    long = postings.groupBy("list").count().where(F.col("count") > list_size).select("list", chunks)
-    n_chunks = F.coalesce("chunks", F.lit(1))
-    paired = lookup(postings, materialize(long), ["list"], "left").select(
-        "node",
-        "list",
-        F.pmod(F.xxhash64("node"), n_chunks).alias("own"),
-        F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("partner"),
-    )
+    """Postings by ``cell``: a whole list, or two of the chunks into which a long list is cut.
+
+    A list has ``size`` members, of which the ``core_size`` that are ``in_core`` are connected
+    already. Those fill the last chunks, which are paired with the others but not among themselves.
+    """
+    size, core_size, in_core = F.col("size"), F.col("core_size"), F.col("in_core")
+    n_outer = F.when(size > list_size, F.ceil(2 * (size - core_size) / list_size)).otherwise(1)
+    n_core = F.ceil(2 * core_size / list_size)
+    own = F.when(in_core, n_outer + _chunk_of_node(n_core)).otherwise(_chunk_of_node(n_outer))
+    n_partners = F.when(in_core, n_outer).otherwise(n_outer + n_core)
+    partners = F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))
+    paired = postings.select("node", "list", own.alias("own"), F.explode(partners).alias("partner"))
     cell = F.xxhash64("list", F.least("own", "partner"), F.greatest("own", "partner"))
     return paired.select(cell.alias("cell"), "node")
 
@@ -158,17 +170,51 @@ def _link_partition(
     yield _link_cells(*waiting, rules)
 
 
+def _links_within(cells: DataFrame, rules: SimHashRules) -> DataFrame:
+    in_order = cells.repartition("cell").sortWithinPartitions("cell")
+    return in_order.mapInArrow(partial(_link_partition, rules), "node bigint, other bigint")
+
+
+def _with_cores(postings: DataFrame, rules: SimHashRules) -> tuple[DataFrame, DataFrame]:
+    """Mark each list's core: the largest group that links within single chunks connect.
+
+    Also gives links that span those groups.
+    """
+    chunk = F.xxhash64("list", _chunk_of_node(F.ceil(F.col("size") / rules.list_size)))
+    links = _links_within(postings.select(chunk.alias("cell"), "node"), rules)
+    groups = materialize(connected_components(links))
+    grouped = postings.join(groups, "node", "left")
+    sizes = grouped.where("component IS NOT NULL").groupBy("list", "component").count()
+    cores = sizes.groupBy("list").agg(F.max(F.struct("count", "component")).alias("core"))
+    marked = lookup(grouped, materialize(cores), ["list"], "left").select(
+        *postings.columns,
+        F.zeroifnull("core.count").alias("core_size"),
+        (F.col("component") == F.col("core.component")).eqNullSafe(True).alias("in_core"),
+    )
+    return marked, groups.toDF("node", "other")
+
+
+def _links(nodes: DataFrame, n_nodes: int, rules: SimHashRules) -> DataFrame:
+    """Rows of ``node`` and ``other`` that connect just what the fingerprints' links connect."""
+    postings = _postings(nodes, n_nodes, rules)
+    sizes = postings.groupBy("list").agg(F.count("*").alias("size"))
+    is_crowded = F.zeroifnull("size") > _CROWDING * rules.list_size
+    long, (n_crowded,) = materialize_with(
+        sizes.where(F.col("size") > rules.list_size), F.count_if(is_crowded)
+    )
+    sized = lookup(postings, long, ["list"], "left")
+    usual = sized.where(~is_crowded).withColumns({"core_size": F.lit(0), "in_core": F.lit(False)})
+    if not n_crowded:
+        return _links_within(_cells(usual, rules.list_size), rules)
+    crowded, known = _with_cores(sized.where(is_crowded), rules)
+    return _links_within(_cells(usual.unionByName(crowded), rules.list_size), rules).union(known)
+
+
 def fingerprint_leaders(rows: DataFrame, rules: SimHashRules = SimHashRules()) -> DataFrame:
     """Each different long ``fingerprint`` with ``leader``, the least ``key`` that links reach."""
     distinct = rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min("key").alias("key"))
     nodes, (n_nodes,) = materialize_with(distinct, F.count("*"))
-    cells = _cells(_postings(nodes, n_nodes, rules), rules.list_size)
-    links = (
-        cells.repartition("cell")
-        .sortWithinPartitions("cell")
-        .mapInArrow(partial(_link_partition, rules), "node bigint, other bigint")
-    )
-    led = with_group_leader(nodes, links, "key")
+    led = with_group_leader(nodes, _links(nodes, n_nodes, rules), "key")
     return led.select(F.col("node").alias("fingerprint"), "leader")
 
 

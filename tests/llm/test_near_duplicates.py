@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from storelens.llm import expected_sql
+from storelens.llm import expected_sql, simhash
 from storelens.llm.embedding_dedup import embedding_groups
 from storelens.llm.linking import Forest
 from storelens.llm.queries import query_embedding_groups, query_simhash_groups
@@ -46,6 +46,13 @@ def plain_groups(prints, distance):
     return least_reachable(len(prints), close)
 
 
+def assert_leaders_equal_brute_force(spark, prints, rules):
+    signed = np.array(prints, np.uint64).view(np.int64).tolist()
+    rows = spark.createDataFrame(list(enumerate(signed)), "key long, fingerprint long")
+    expected = set(zip(signed, plain_groups(prints, rules.max_distance)))
+    assert_rows(fingerprint_leaders(rows, rules), expected)
+
+
 def vectors(spark, rows):
     return spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(2)
 
@@ -57,6 +64,14 @@ def test_a_forest_joins_what_the_links_join():
     assert forest.roots.tolist() == least_reachable(300, links.T.tolist())
 
 
+@pytest.mark.parametrize("density", [0, 0.01, 0.03, 1])
+def test_a_forest_joins_what_a_matrix_of_links_joins(density):
+    left, right, forest = np.arange(70), np.arange(50, 110), Forest(120)
+    linked = np.random.default_rng(18).random((70, 60)) < density
+    forest.link_where(left, right, linked)
+    assert forest.roots.tolist() == least_reachable(120, (np.argwhere(linked) + [0, 50]).tolist())
+
+
 def test_fingerprints_and_groups_equal_brute_force(spark, tmp_path):
     rng = random.Random(5)
     originals = [prose("fr", 400, rng) for _ in range(8)]
@@ -81,10 +96,22 @@ def test_the_index_loses_no_link(spark, settings, rules):
     while len(prints) < 700:
         changed = rng.sample(range(8), rules.max_distance + rng.randint(0, 1))
         prints.append(rng.choice(prints) ^ sum(1 << 8 * at + rng.randrange(8) for at in changed))
-    signed = np.array(prints, np.uint64).view(np.int64).tolist()
-    rows = spark.createDataFrame(list(enumerate(signed)), "key long, fingerprint long")
-    expected = set(zip(signed, plain_groups(prints, rules.max_distance)))
-    assert_rows(fingerprint_leaders(rows, rules), expected)
+    assert_leaders_equal_brute_force(spark, prints, rules)
+
+
+def test_a_crowd_of_near_copies_is_not_paired_with_itself(spark, monkeypatch):
+    link, shuffled = simhash._links_within, []
+
+    def counting(cells, rules):
+        shuffled.append(cells.count())
+        return link(cells, rules)
+
+    monkeypatch.setattr(simhash, "_links_within", counting)
+    # The crowd shares all five lists with one member that it barely reaches and a pair beyond.
+    crowd = [number << 40 for number in range(1024)]
+    prints = [*crowd, crowd[700] ^ 0x0F << 56, 0xF8 << 56, 0xFC << 56]
+    assert_leaders_equal_brute_force(spark, prints, SimHashRules(list_size=64))
+    assert sum(shuffled) < 3 * 5 * len(prints)
 
 
 def test_exactly_one_row_of_a_group_stays_whatever_its_ids(spark):
