@@ -131,6 +131,16 @@ def test_few_items_and_zero_vectors_still_get_all_others(spark):
     assert_good_neighbours(neighbours_of(spark, vectors, 5, 1.0), vectors, 5, 1.0)
 
 
+def test_vectors_of_very_different_lengths_get_exact_cosines(spark):
+    generator = np.random.default_rng(4)
+    vectors = {
+        f"i{n}": generator.random(3000) * (generator.random(3000) < density)
+        for n, density in enumerate([0.01, 0.1, 0.3, 0.6, 1.0] * 2)
+    }
+    every_pair = neighbours_of(spark, vectors, 9, 0.0)
+    assert_good_neighbours(every_pair, vectors, 9, 1.0)
+
+
 def test_similar_apps_are_near_the_best_possible(spark, sample_dir):
     reviews, counts = Counter(), Counter()
     for name, text in sql_rows("SELECT app, translated_review FROM app_reviews", sample_dir):
