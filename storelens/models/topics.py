@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storelens.functions.text import review_terms
+from storelens.functions.text import has_terms, review_terms
 from storelens.operators import sentiment
 from storelens.operators.ranking import top_per_group
-from storelens.operators.skew import lookup
+from storelens.operators.skew import lookup, lookup_by_frequency
+from storelens.operators.term_counts import NO_TERM, count_terms
 from storelens.session import parallelism
 from storelens.sources.tables import read_tables
 from storelens.workspace import materialize, release
@@ -49,26 +50,45 @@ _MIN_DOCUMENTS_PER_TERM = 3
 _MIN_SHIFT = 0.4
 
 
+def _term_counts(listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each word's ``mentions`` and polarity totals in each document, with the app's ``category``.
+
+    Stop words are left out. A document that has no others still has a row, for ``NO_TERM``.
+    """
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    worded = sentiment.scored_reviews(reviews.where(has_terms())).select(
+        "app",
+        F.zeroifnull(F.signum("polarity")).cast("int").alias("tone"),
+        "polarity",
+        F.filter(review_terms(), lambda term: ~term.isin(stop_words)).alias("terms"),
+    )
+    sizes = worded.groupBy("app").agg(F.count("*").alias("n_reviews"))
+    apps = materialize(sizes.join(sentiment.app_categories(listings), "app", "left"))
+    totals = [F.count("*").alias("mentions"), *sentiment.polarity_totals()]
+    term_counts = count_terms(worded, apps, ["tone", "category"], totals)
+    release(apps)
+    return term_counts
+
+
 def _term_weights(term_counts: DataFrame) -> DataFrame:
     """The ``weight`` of each word in each document, from its mentions and its rarity.
 
     A document's weights have the length ``log(1 + mentions)``, which is its say in the fit. So a
     single mention counts, but neither many one-line apps nor the busiest one set the themes.
+
+    The rows are partitioned by document, so steps that work on documents need no further shuffle.
     """
     n_documents = term_counts.select(_DOCUMENT).distinct().count()
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    rarities = (
-        term_counts.groupBy("term")
-        .count()
-        .where((F.col("count") >= _MIN_DOCUMENTS_PER_TERM) & ~F.col("term").isin(stop_words))
-        .select("term", F.log((n_documents + 1) / F.col("count")).alias("rarity"))
+    recurs = (F.col("count") >= _MIN_DOCUMENTS_PER_TERM) & (F.col("term") != NO_TERM)
+    recurring = materialize(term_counts.groupBy("term").count().where(recurs))
+    raw = F.sqrt("mentions") * F.log((n_documents + 1) / F.col("count"))
+    whole = Window.partitionBy(*_DOCUMENT)
+    scale = F.log1p(F.sum("mentions").over(whole)) / F.sqrt(F.sum(raw * raw).over(whole))
+    return (
+        lookup_by_frequency(term_counts, recurring, "term", "count")
+        .repartition(parallelism(term_counts.sparkSession), *_DOCUMENT)
+        .select(*_DOCUMENT, "term", (raw * scale).alias("weight"))
     )
-    raw = F.sqrt("mentions") * F.col("rarity")
-    weighed = lookup(term_counts, rarities, ["term"])
-    scale = F.log1p(F.sum("mentions")) / F.sqrt(F.sum(raw * raw))
-    scales = weighed.groupBy(_DOCUMENT).agg(scale.alias("scale"))
-    weight = (raw * F.col("scale")).alias("weight")
-    return lookup(weighed, scales, _DOCUMENT).select(*_DOCUMENT, "term", weight)
 
 
 def _sparse_vector(entries: Column) -> Column:
@@ -109,7 +129,6 @@ def _document_topics(weights: DataFrame, topics: int, seed: int) -> DataFrame:
     documents = materialize(
         weights.groupBy(*_DOCUMENT, F.pmod(F.hash("term"), _HASH_BUCKETS).alias("bucket"))
         .agg(F.sum("weight").alias("weight"))
-        .repartition(parallelism(weights.sparkSession), *_DOCUMENT)
         .groupBy(_DOCUMENT)
         .agg(entries, F.sqrt(F.sum(F.pow("weight", 2))).alias("say"))
         .select(*_DOCUMENT, "say", _sparse_vector(F.col("entries")).alias("features"))
@@ -133,7 +152,7 @@ def _themes(weights: DataFrame, documents: DataFrame) -> DataFrame:
     total = documents.agg(F.sum("say")).first()[0] or 1.0
     sizes = documents.groupBy("topic").agg((F.sum("say") / total).alias("size"))
     in_topics = (
-        lookup(weights, documents, _DOCUMENT)
+        weights.join(documents, _DOCUMENT)
         .groupBy("term", "topic")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -166,22 +185,13 @@ def review_topics(
     none. ``share`` is the topic's part of the category's mentions, and ``avg_polarity`` the mean
     score of the reviews behind them.
     """
-    term_counts = materialize(
-        sentiment.scored_reviews(reviews)
-        .withColumn("tone", F.zeroifnull(F.signum("polarity")).cast("int"))
-        .select(*_DOCUMENT, "polarity", F.explode(review_terms()).alias("term"))
-        .groupBy(*_DOCUMENT, "term")
-        .agg(F.count("*").alias("mentions"), *sentiment.polarity_totals())
-    )
-    weights = materialize(_term_weights(term_counts))
+    term_counts = _term_counts(listings, reviews)
+    weights = _term_weights(term_counts)
     themes = materialize(_themes(weights, _document_topics(weights, topics, seed)))
-    release(weights)
     sums = [F.sum("mentions").alias("mentions"), *sentiment.merged_polarity_totals()]
+    listed = term_counts.where(F.col("category").isNotNull())
     mixes = (
-        lookup(term_counts, themes, ["term"])
-        .groupBy("app", "topic")
-        .agg(*sums)
-        .join(sentiment.app_categories(listings), "app")
+        lookup(listed.groupBy("category", "term").agg(*sums), themes, ["term"])
         .groupBy("category", "topic")
         .agg(*sums)
         .join(_labels(themes), "topic")

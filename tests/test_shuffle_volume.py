@@ -10,8 +10,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from storelens.models.topics import review_topics
 from storelens.plans.wording import similar_apps_by_reviews
-from tests.building import frame, review
+from tests.building import frame, listing, review
 
 
 @pytest.fixture
@@ -61,3 +62,12 @@ def test_rival_search_shuffles_no_row_per_pair_and_word(spark, reviews, shuffled
     found = similar_apps_by_reviews(frame(spark, "app_reviews", reviews)).collect()
     assert len(found) == 5 * 400 and all(row.app[-1] == row.similar_app[-1] for row in found)
     assert 0 < shuffled_bytes() / different_words(reviews, "app") < 250
+
+
+def test_topics_shuffle_a_documents_words_together(spark, reviews, shuffled_bytes):
+    listings = [listing(app, f"THEME_{app[-1]}") for app in {row["app"] for row in reviews}]
+    tables = frame(spark, "apps", listings), frame(spark, "app_reviews", reviews)
+    found = review_topics(*tables, topics=10).collect()
+    assert len({row.topic for row in found}) == len({row.category for row in found}) == 10
+    assert [row.mentions for row in found] == [2 * 50 * 40] * 10
+    assert 0 < shuffled_bytes() / different_words(reviews, "app", "sentiment_polarity") < 85
